@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 DECIMALS = 6
 NOISE = 1e-9
+_STEPS_PER_UNIT = 1 << 20
 
 # Spark's own casts also accept "NaN", "Infinity", "1d", hexadecimal floats and control characters.
 _INTEGER = r"\A\s*+[+-]?+[0-9]++\s*+\z"
@@ -41,11 +42,13 @@ def rounded(value: Column) -> Column:
 def rounded_sum(value: Column) -> Column:
     """Aggregate: the rounded sum, null without values.
 
-    Whole parts add up exactly in a double. Summing them apart from the fractions keeps the error of a large group
-    small, so that row order does not decide a tie.
+    Whole numbers add up exactly in a double. Each value is split into its whole part, a whole number of tiny steps
+    and a remainder too small to matter, so that row order does not decide a tie between large groups.
     """
     whole = F.rint(value)
-    return rounded(F.sum(whole) + F.sum(value - whole))
+    steps = (value - whole) * _STEPS_PER_UNIT
+    fraction = (F.sum(F.rint(steps)) + F.sum(steps - F.rint(steps))) / _STEPS_PER_UNIT
+    return rounded(F.sum(whole) + fraction)
 
 
 def without_noise(value: Column) -> Column:

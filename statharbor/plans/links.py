@@ -121,7 +121,8 @@ def crawl_directories(index_pages: DataFrame) -> DataFrame:
     )
     pages = mirror_places(index_pages).select("mirror_id", F.col("base").alias("node"))
     roots = pages.where(F.col("node") == site_root(F.col("node"))).withColumnRenamed("mirror_id", "root_id")
-    return pages.join(shortest_depths(edges, roots), "node", "left").select("mirror_id", "depth", "root_id")
+    root_id = F.when(F.col("depth") == 0, F.col("mirror_id")).otherwise(F.col("root_id")).alias("root_id")
+    return pages.join(shortest_depths(edges, roots), "node", "left").select("mirror_id", "depth", root_id)
 
 
 def resolve_redirects(probes: DataFrame, max_redirects: int = MAX_REDIRECTS) -> DataFrame:

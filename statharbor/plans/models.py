@@ -125,7 +125,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 8, seed: int = 1) -> DataF
     """Group shapes by k-means. Gives each series' `cluster` and its `distance` from that cluster's mean shape."""
     shapes = materialize(shapes, "shapes")
     example = shapes.first()
-    if example is None:
+    # K-means needs at least two different points.
+    if example is None or shapes.where(F.col("shape") != F.lit(example.shape)).isEmpty():
         return shapes.select("series_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     points = shapes.withColumn("features", array_to_vector("shape"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)

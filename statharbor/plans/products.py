@@ -63,6 +63,12 @@ def product_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return first.select("position", *FILE_ORDER, "product_name", "brand", "upc", "star_rating")
 
 
+def product_name_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name of every product, with its position in file order."""
+    products = parse_products(product_lines(load_table(spark, data_dir, "product_lines")))
+    return number_rows(products.select(*FILE_ORDER, "product_name"), FILE_ORDER).drop(*FILE_ORDER)
+
+
 def product_name_slice(spark: SparkSession, data_dir: str, start: int = 5, stop: int = 10) -> DataFrame:
     """Take a slice of the product names by row position."""
     return slice_column(load_table(spark, data_dir, "product_lines"), "product_name", start, stop)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statharbor.functions.numbers import digits_to_long, is_digits
-from statharbor.functions.paths import base_name, leaves_folder
+from statharbor.functions.paths import base_name, enclosing_folders, leaves_folder
 from statharbor.functions.responses import body_bytes, byte_count
 from statharbor.functions.urls import resolve
 from statharbor.operators.joins import salted_join
@@ -129,6 +129,15 @@ def plan_by_size(offered: DataFrame, inventory: DataFrame, delete: bool = False)
     return both.select(*FILE_KEY, "url", "remote_size", "local_size", action.alias("action"))
 
 
+def _requests(plan: DataFrame) -> DataFrame:
+    """The downloads of a plan. A new file gives way to new files that need its name for their folder."""
+    added = plan.where(F.col("action") == "add")
+    nested = added.where(F.col("path").contains("/"))
+    folders = nested.select("mirror_id", F.explode(enclosing_folders(F.col("path"))).alias("folder")).distinct()
+    added = added.withColumn("folder", F.concat("path", F.lit("/"))).join(folders, folders.columns, "left_anti")
+    return added.select("url", "file").union(plan.where(F.col("action") == "update").select("url", "file"))
+
+
 def _outcome() -> Column:
     """What became of a planned action, given whether its download was `ok`."""
     action = F.col("action")
@@ -170,8 +179,7 @@ def sync_folders(
     survives = F.col("local_size").isNotNull() & (F.col("action") != "delete")
     left_alone = inventory.where(~takes_part).select(mirror_file(F.col("mirror_id"), F.col("rel_path")))
     adopt_files(plan.where(survives).select("file").union(left_alone).toDF("path"), before, after)
-    requests = plan.where(F.col("action").isin("add", "update")).select("url", "file")
-    downloads = materialize(web.download(requests, after, ONE_TRY, concurrency), "downloads")
+    downloads = materialize(web.download(_requests(plan), after, ONE_TRY, concurrency), "downloads")
     mirrors.commit(previous, [generation])
 
     results = plan.join(downloads.select("file", "ok", "error"), "file", "left")
