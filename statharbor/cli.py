@@ -72,7 +72,7 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sync_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mirror web directories into folders, by size."""
     layout = NamePattern(args.pattern) if args.pattern else RawHrefs() if args.raw_hrefs else FileNames()
-    outcomes = sync_folders(*_pages_and_web(spark, args), args.output, args.concurrency, args.delete, layout)
+    outcomes = sync_folders(*_pages_and_web(spark, args), args.output, args.concurrency, args.delete, layout, args.md5)
     outcomes.groupBy("outcome").count().show()
     print(f"The mirrors are in {MirrorFolders(spark, args.output).current().uri}")
 
@@ -81,7 +81,9 @@ def _sync_store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mirror web directories into an object store, by fingerprint."""
     pages, web = _pages_and_web(spark, args)
     store = ObjectStore(spark, args.output, spark.read.parquet(args.existing) if args.existing else None)
-    options = SyncOptions(args.concurrency, args.delete, args.strict_md5, args.owner, commits=args.commits)
+    options = SyncOptions(
+        args.concurrency, args.delete, args.strict_md5, args.owner, commits=args.commits, resume=not args.start_over
+    )
     print(run_totals(summarize_run(pages, sync_store(pages, web, store, options))))
 
 
@@ -133,6 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     folders = add("sync-folders", _sync_folders)
     _add_sync_options(folders, concurrency=4)
+    folders.add_argument("--md5", action="store_true", help="read every file and report its MD5")
     layout = folders.add_mutually_exclusive_group()
     layout.add_argument("--raw-hrefs", action="store_true", help="keep each link's own relative path")
     layout.add_argument("--pattern", help="mirror only names whose start matches this regular expression")
@@ -144,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     store.add_argument("--strict-md5", action="store_true", help="let a differing MD5 force an upload")
     store.add_argument("--owner", default=SyncOptions.owner, help="the source tag of this job's uploads")
     store.add_argument("--commits", type=int, default=SyncOptions.commits, help="points to resume from")
+    store.add_argument("--start-over", action="store_true", help="do not finish an interrupted run")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

@@ -13,8 +13,9 @@ def named(name: str) -> Column:
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
-    """Remove outer white space and all spaces from column names. Case is kept."""
-    return df.withColumnsRenamed({name: "".join(name.strip().split(" ")) for name in df.columns})
+    """Remove outer white space and all spaces from column names. Of columns that end up alike, the last stays."""
+    columns = {name.strip().replace(" ", ""): named(name) for name in df.columns}
+    return df.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def trim_strings(df: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A small row can have a large result, such as a URL and its page, so results are sent on at this size.
+MAX_HELD_BYTES = 16 << 20
+
 
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
@@ -30,11 +33,23 @@ def with_io_results(
     added_arrow = to_arrow_schema(added)
     kept = df.drop(*drop).schema
 
+    def joined(rows: pa.RecordBatch, answers: list[dict]) -> pa.RecordBatch:
+        columns = rows.select(kept.names).columns + pa.RecordBatch.from_pylist(answers, schema=added_arrow).columns
+        return pa.RecordBatch.from_arrays(columns, kept.names + added.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(name).to_pylist() for name in arguments))
-            answers = pa.RecordBatch.from_pylist([action(*row) for row in rows], schema=added_arrow)
-            columns = batch.select(kept.names).columns + answers.columns
-            yield pa.RecordBatch.from_arrays(columns, kept.names + added.names)
+            answers, held = [], 0
+            for done, row in enumerate(zip(*(batch.column(name).to_pylist() for name in arguments)), start=1):
+                answers.append(action(*row))
+                held += sum(len(value) for value in answers[-1].values() if isinstance(value, (bytes, str)))
+                if held >= MAX_HELD_BYTES or done == len(batch):
+                    yield joined(batch.slice(done - len(answers), len(answers)), answers)
+                    answers, held = [], 0
 
     return df.mapInArrow(run, StructType(kept.fields + added.fields))
+
+
+def run_to_completion(df: DataFrame) -> None:
+    """Compute every row for its side effects and keep none."""
+    df.write.format("noop").mode("append").save()

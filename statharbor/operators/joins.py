@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS_PER_TASK = 8
 # Bounds the broadcast. A key beyond this many holds under 1/HOT_KEYS of the rows and is joined without salt.
 HOT_KEYS = 10_000
 
@@ -28,7 +29,9 @@ def salted_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     counts = facts.groupBy(key).count().where(F.col("count") > rows_per_salt)
     hottest = counts.orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot = F.broadcast(hottest.select(key, F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
+    max_salts = MAX_SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(max_salts))
+    hot = F.broadcast(hottest.select(key, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     spread = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -23,6 +23,11 @@ def landing_file(url: Column) -> Column:
     return F.concat(F.substring(digest, 1, 2), F.lit("/"), digest)
 
 
+def download_requests(urls: DataFrame) -> DataFrame:
+    """Each distinct `url` with its `landing_file`, so that a URL which many rows want is requested once."""
+    return urls.select("url").distinct().withColumn("file", landing_file(F.col("url")))
+
+
 def download_files(
     urls: DataFrame, web: Web, output: str, policy: RetryPolicy = ONE_EXACT_TRY, concurrency: int = 4
 ) -> DataFrame:
@@ -31,9 +36,8 @@ def download_files(
     The log has each URL's `file`, `status`, `ok`, `error`, and the `size` and `md5` of the landed bytes. A failed
     request writes nothing, and a rerun replaces files in place.
     """
-    requests = urls.select("url").distinct().withColumn("file", landing_file(F.col("url")))
     folder = Folder(urls.sparkSession, f"{output}/files")
-    return publish(web.download(requests, folder, policy, concurrency), f"{output}/index")
+    return publish(web.download(download_requests(urls), folder, policy, concurrency), f"{output}/index")
 
 
 def fingerprint_bodies(responses: DataFrame) -> DataFrame:

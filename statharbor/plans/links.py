@@ -13,7 +13,7 @@ from statharbor.operators.evaluation import with_costly_column
 from statharbor.operators.graphs import chain_ends, shortest_depths
 from statharbor.operators.ranking import greatest_per_key
 from statharbor.sources.published import publish
-from statharbor.sources.tables import load_table
+from statharbor.sources.tables import load_documents, load_table
 from statharbor.sources.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -153,7 +153,7 @@ def link_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_link_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrape the file links of ordinary web pages."""
-    return scrape_pages(load_table(spark, data_dir, "pages"), scratch_path(spark, "page-links"))
+    return scrape_pages(load_documents(spark, data_dir, "pages"), scratch_path(spark, "page-links"))
 
 
 def directory_crawl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statharbor.functions.entries import entry_value
-from statharbor.functions.paths import enclosing_folders, relative_name
+from statharbor.functions.paths import enclosing_folders, parent_folder, relative_name
 from statharbor.functions.responses import failure_text, succeeded, unquoted
 from statharbor.operators.joins import salted_join
 from statharbor.plans.links import listed_files, mirror_places, parse_listings
@@ -49,20 +49,25 @@ def objects_by_mirror(mirrors: DataFrame, objects: DataFrame, owner: str = DEFAU
     """Pair `mirrors(mirror_id, base, prefix)` with the objects under their prefix; prefixes may nest.
 
     Adds the object's `name` within the mirror, `object_key`, `object_etag`, the `RECORDED` metadata, and `owned`:
-    whether its tags say that `owner` uploaded it from this very directory. Each key is expanded into its enclosing
-    folders, which turns "starts with" into an equi-join. That join is salted, as top folders enclose most keys.
+    whether its tags say that `owner` uploaded it from this very directory.
+
+    Expanding each distinct folder into those that enclose it turns "starts with" into an equi-join. The objects are
+    then joined once, by their own folder, with salt for the folders that hold most of them.
     """
-    candidates = objects.select(
+    described = objects.select(
         "object_key",
+        parent_folder(F.col("object_key")).alias("_folder"),
         unquoted(F.col("etag")).alias("object_etag"),
         *[recorded(name) for name in RECORDED],
         F.when(tag("source") == owner, tag("source_url_base")).alias("_uploaded_from"),
-    ).withColumn("prefix", F.explode(enclosing_folders(F.col("object_key"))))
+    )
+    folders = described.select("_folder").distinct()
+    covered = folders.withColumn("prefix", F.explode(enclosing_folders(F.col("_folder")))).join(mirrors, "prefix")
     return (
-        salted_join(candidates, mirrors, "prefix", ["object_key"])
+        salted_join(described, covered, "_folder", ["object_key"])
         .withColumn("name", relative_name(F.col("object_key"), F.col("prefix")))
         .withColumn("owned", F.coalesce(F.col("_uploaded_from") == F.col("base"), F.lit(False)))
-        .drop("_uploaded_from")
+        .drop("_folder", "_uploaded_from")
     )
 
 

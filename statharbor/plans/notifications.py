@@ -12,7 +12,7 @@ from statharbor.functions.urls import form_decode
 from statharbor.operators.evaluation import with_costly_column
 from statharbor.operators.ranking import greatest_per_key
 from statharbor.sources.published import publish
-from statharbor.sources.tables import load_table
+from statharbor.sources.tables import load_documents, load_table
 from statharbor.sources.workspace import materialize, scratch_path
 
 CREATED = "ObjectCreated:"
@@ -108,15 +108,15 @@ def busy_folders(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
 
 def object_created_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the queue's messages into a typed log of creation events, setting test and broken messages aside."""
-    return log_events(load_table(spark, data_dir, "queue_batches"), scratch_path(spark, "event-log"))
+    return log_events(load_documents(spark, data_dir, "queue_batches"), scratch_path(spark, "event-log"))
 
 
 def notification_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost notifications, vanished objects and differing versions."""
-    events = creation_events(load_table(spark, data_dir, "queue_batches"))
+    events = creation_events(load_documents(spark, data_dir, "queue_batches"))
     return reconcile(events, load_table(spark, data_dir, "stored_objects"))
 
 
 def approx_busy_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the folders that flood the queue with notifications."""
-    return busy_folders(creation_events(load_table(spark, data_dir, "queue_batches")))
+    return busy_folders(creation_events(load_documents(spark, data_dir, "queue_batches")))

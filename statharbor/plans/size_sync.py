@@ -4,6 +4,7 @@ Size is a cheap test that misses edits of equal length; `missed_edits` finds tho
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,13 @@ from statharbor.functions.numbers import digits_to_long, is_digits
 from statharbor.functions.paths import base_name, enclosing_folders, leaves_folder
 from statharbor.functions.responses import body_bytes, byte_count
 from statharbor.functions.urls import resolve
+from statharbor.operators.evaluation import with_io_results
 from statharbor.operators.joins import salted_join
-from statharbor.plans.downloads import DATA_FILE_MARK
+from statharbor.plans.downloads import DATA_FILE_MARK, download_requests
 from statharbor.plans.links import listed_files, parse_listings
 from statharbor.plans.manifests import probe_files
 from statharbor.plans.observations import COLUMNS, clean_observations
-from statharbor.sources.folders import Folder, adopt_files, read_line_blocks, spread_files, with_fingerprints
+from statharbor.sources.folders import Folder, UnusableName, read_line_blocks, spread_files
 from statharbor.sources.mirror_folders import MirrorFolders, mirror_file, mirror_inventory
 from statharbor.sources.published import publish
 from statharbor.sources.tables import load_table
@@ -28,6 +30,16 @@ from statharbor.sources.workspace import materialize, scratch_path
 
 UNKNOWN_SIZE = -1
 FILE_KEY = ["mirror_id", "path"]
+# What each planned action is called once it is done.
+OUTCOMES = {
+    "add": "added",
+    "update": "updated",
+    "skip": "skipped",
+    "delete": "deleted",
+    "keep": "kept",
+    "reject": "rejected",
+    "fail": "failed",
+}
 
 
 class Layout(Protocol):
@@ -129,25 +141,44 @@ def plan_by_size(offered: DataFrame, inventory: DataFrame, delete: bool = False)
     return both.select(*FILE_KEY, "url", "remote_size", "local_size", action.alias("action"))
 
 
-def _requests(plan: DataFrame) -> DataFrame:
-    """The downloads of a plan. A new file gives way to new files that need its name for their folder."""
-    added = plan.where(F.col("action") == "add")
-    nested = added.where(F.col("path").contains("/"))
-    folders = nested.select("mirror_id", F.explode(enclosing_folders(F.col("path"))).alias("folder")).distinct()
-    added = added.withColumn("folder", F.concat("path", F.lit("/"))).join(folders, folders.columns, "left_anti")
-    return added.select("url", "file").union(plan.where(F.col("action") == "update").select("url", "file"))
+def _place(files: DataFrame, before: Folder, incoming: Folder, after: Folder, with_md5: bool) -> DataFrame:
+    """Put each planned file into the new generation, and give its outcome with the size and MD5 that it has there.
+
+    A file comes from its `download` if it has one, and otherwise from the generation before.
+    """
 
+    def place(file: str, download: str | None, has_copy: bool, error: str | None) -> dict:
+        if not (download or has_copy):
+            return {"error": error}
+        try:
+            after.adopt(file, *((incoming, download) if download else (before, file)))
+        except UnusableName as problem:
+            return {"error": str(problem)}
+        return {"error": error, **(after.fingerprint(file) if with_md5 else {"size": after.size(file)})}
 
-def _outcome() -> Column:
-    """What became of a planned action, given whether its download was `ok`."""
     action = F.col("action")
-    return (
-        F.when(action == "skip", "skipped")
-        .when(action == "keep", "kept")
-        .when(action == "delete", "deleted")
-        .when(action == "reject", "rejected")
-        .when(F.col("ok"), F.when(action == "add", "added").otherwise("updated"))
-        .otherwise("failed")
+    files = files.withColumns(
+        {
+            "file": mirror_file(F.col("mirror_id"), F.col("path")),
+            "has_copy": F.col("local_size").isNotNull() & (action != "delete"),
+        }
+    )
+    arguments = ["file", "download", "has_copy", "error"]
+    files = spread_files(files.select(*FILE_KEY, "action", *arguments), "file")
+    placed = with_io_results(files, place, arguments, "error string, size bigint, md5 string", drop=arguments)
+    outcomes = F.create_map(*[F.lit(word) for pair in OUTCOMES.items() for word in pair])
+    outcome = F.when(F.col("error").isNotNull(), "failed").otherwise(outcomes[action])
+    return placed.select(*FILE_KEY, outcome.alias("outcome"), "error", "size", "md5")
+
+
+def _yield_to_folders(added: DataFrame) -> DataFrame:
+    """Fail a new file whose name other new files need for their folder, so that task order does not decide."""
+    nested = added.where(F.col("path").contains("/") & F.col("download").isNotNull())
+    folders = nested.select("mirror_id", F.explode(enclosing_folders(F.col("path"))).alias("folder")).distinct()
+    clashes = folders.withColumn("clash", F.lit("the name is needed for a folder"))
+    marked = added.withColumn("folder", F.concat("path", F.lit("/"))).join(clashes, folders.columns, "left")
+    return marked.withColumns(
+        {"download": F.when(F.col("clash").isNull(), F.col("download")), "error": F.coalesce("error", "clash")}
     )
 
 
@@ -158,34 +189,41 @@ def sync_folders(
     concurrency: int = 4,
     delete: bool = False,
     layout: Layout = FileNames(),
+    with_md5: bool = True,
 ) -> DataFrame:
     """Bring the `MirrorFolders` at `destination` up to date, and publish the outcomes to `<destination>/outcomes`.
 
     Returns one row per listed or existing file: `outcome`, the `error` of a failed download, and the `size` and `md5`
     that the file has in its folder after the run. A failed download leaves the earlier copy. A run that is stopped
-    commits nothing, so running it again ends with the same files.
+    commits nothing, so running it again ends with the same files. Without `with_md5`, unchanged files are not read.
     """
     spark = index_pages.sparkSession
     mirrors = MirrorFolders(spark, destination)
     previous, generation = mirrors.last_commit(), mirrors.new_folder()
     before, after = mirrors.folder(previous), Folder(spark, mirrors.path(generation))
+    incoming = Folder(spark, mirrors.path(f"{generation}-downloads"))
 
     inventory = mirror_inventory(spark, before)
     takes_part = F.col("top_level") | F.lit(layout.recursive)
     offered = layout.offered(parse_listings(index_pages), web, concurrency)
-    plan = plan_by_size(offered, inventory.where(takes_part), delete)
-    plan = materialize(plan.withColumn("file", mirror_file(F.col("mirror_id"), F.col("path"))), "size-plan")
+    plan = materialize(plan_by_size(offered, inventory.where(takes_part), delete), "size-plan")
+    left_alone = inventory.where(~takes_part).select(
+        "mirror_id", F.col("rel_path").alias("path"), F.col("size").alias("local_size"), F.lit("leave").alias("action")
+    )
 
-    survives = F.col("local_size").isNotNull() & (F.col("action") != "delete")
-    left_alone = inventory.where(~takes_part).select(mirror_file(F.col("mirror_id"), F.col("rel_path")))
-    adopt_files(plan.where(survives).select("file").union(left_alone).toDF("path"), before, after)
-    downloads = materialize(web.download(_requests(plan), after, ONE_TRY, concurrency), "downloads")
+    is_wanted, is_new = F.col("action").isin("add", "update"), F.col("action") == "add"
+    downloads = web.download(download_requests(plan.where(is_wanted)), incoming, ONE_TRY, concurrency)
+    downloads = downloads.select("url", F.when(F.col("ok"), F.col("file")).alias("download"), "error")
+    fetched = plan.where(is_wanted).join(materialize(downloads, "downloads"), "url", "left")
+
+    # Names that are in use go first, so that a new file can never take the place of an existing one.
+    known = fetched.where(~is_new).unionByName(plan.where(~is_wanted), allowMissingColumns=True)
+    known = known.unionByName(left_alone, allowMissingColumns=True)
+    place = partial(_place, before=before, incoming=incoming, after=after, with_md5=with_md5)
+    settled = materialize(place(known), "placed").dropna(subset=["outcome"])
+    added = materialize(place(_yield_to_folders(fetched.where(is_new))), "added")
     mirrors.commit(previous, [generation])
-
-    results = plan.join(downloads.select("file", "ok", "error"), "file", "left")
-    results = spread_files(results, "file").withColumn("present", F.when(survives | F.col("ok"), F.col("file")))
-    results = results.select(*FILE_KEY, _outcome().alias("outcome"), "error", "present")
-    return publish(with_fingerprints(results, after, "present").drop("present"), f"{destination}/outcomes")
+    return publish(settled.unionByName(added), f"{destination}/outcomes")
 
 
 def read_mirrored_observations(spark: SparkSession, destination: str) -> DataFrame:
@@ -214,8 +252,11 @@ def missed_edits(offered: DataFrame, local_files: DataFrame, fetches: DataFrame)
     )
     skipped = offered.where(F.col("refusal").isNull()).join(local, [*FILE_KEY, "remote_size"])
     remote = replay_attempts(fetches, WITH_RETRIES, remote=digests(body_bytes(content))).select("url", "remote")
-    edited = skipped.join(remote, "url").where(F.col("local.sha256") != F.col("remote.sha256"))
-    return edited.select(*FILE_KEY, "url", F.col("local.md5").alias("local_md5"), F.col("remote.md5").alias("remote_md5"))
+    return (
+        skipped.join(materialize(remote, "remote-digests"), "url")
+        .where(F.col("local.sha256") != F.col("remote.sha256"))
+        .select(*FILE_KEY, "url", F.col("local.md5").alias("local_md5"), F.col("remote.md5").alias("remote_md5"))
+    )
 
 
 def _offered_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,12 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The inputs compress well and are costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Recording a Python call site for every expression makes building the larger plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep a sketch for every year and period in memory instead of sorting the input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Split a skewed join partition even when that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Redeliveries are recognised however late they come, so stream state must be able to outgrow the heap.

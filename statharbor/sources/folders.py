@@ -10,6 +10,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import cached_property, reduce
 from itertools import batched
 
@@ -37,6 +38,17 @@ class UnusableName(Exception):
     """A path would leave its folder, or the file system cannot hold a file of that name."""
 
 
+@contextmanager
+def _name_errors(path: str) -> Iterator[None]:
+    """Tell a name that can never be written from a storage failure, which should fail the task and be retried."""
+    try:
+        yield
+    except OSError as error:
+        if error.errno in _NAME_ERRORS:
+            raise UnusableName(f"{path!r}: {os.strerror(error.errno)}") from error
+        raise
+
+
 class Folder:
     """A folder that tasks reach by its URI. Paths are relative to it and can never leave it."""
 
@@ -67,10 +79,11 @@ class Folder:
     def children(self, path: str) -> Iterator[tuple[str, int | None]]:
         """The paths and sizes directly inside a subfolder ("" is the folder itself). Folders have no size."""
         where, lead = (self._locate(path), f"{path}/") if path else (self._opened[1], "")
-        if not self._is_mounted:
-            for info in self._fs.get_file_info(fs.FileSelector(where)):
+        if not (self._is_mounted and os.path.isdir(where)):
+            for info in self._fs.get_file_info(fs.FileSelector(where, allow_not_found=True)):
                 yield lead + info.base_name, info.size if info.is_file else None
             return
+        # Unlike Arrow's listing, this does not hold a whole folder in memory.
         with os.scandir(where) as entries:
             for entry in entries:
                 if entry.is_dir(follow_symlinks=False):
@@ -78,8 +91,9 @@ class Folder:
                 elif entry.is_file():
                     yield lead + entry.name, entry.stat().st_size
 
-    def has_file(self, path: str) -> bool:
-        return self._fs.get_file_info(self._locate(path)).is_file
+    def size(self, path: str) -> int | None:
+        """A file's size in bytes; None if there is no such file."""
+        return self._fs.get_file_info(self._locate(path)).size
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's bytes, a piece at a time."""
@@ -88,10 +102,8 @@ class Folder:
             for start in range(0, size, CHUNK_BYTES):
                 yield file.read(min(CHUNK_BYTES, size - start))
 
-    def fingerprint(self, path: str | None) -> dict:
-        """The `size` and `md5` of a file as stored; neither for a null path."""
-        if path is None:
-            return {}
+    def fingerprint(self, path: str) -> dict:
+        """The `size` and `md5` of a file as stored."""
         size, digest = 0, hashlib.md5(usedforsecurity=False)
         for chunk in self.chunks(path):
             size += len(chunk)
@@ -101,7 +113,7 @@ class Folder:
     def write(self, path: str, chunks: Iterable[bytes], expected_md5: str | None = None) -> dict:
         """Write a file that appears whole or not at all, and return the fingerprint of the bytes that landed."""
         self._locate(path)
-        draft_path = f".drafts/{uuid.uuid4().hex}"
+        draft_path = f".drafts/{os.getpid() % 256}/{uuid.uuid4().hex}"
         draft = self._make_room(draft_path)
         stream = self._fs.open_output_stream(draft, compression=None)
         try:
@@ -111,26 +123,19 @@ class Folder:
             landed = self.fingerprint(draft_path)
             if expected_md5 not in (None, landed["md5"]):
                 raise OSError(f"{path}: stored MD5 {landed['md5']} is not the expected {expected_md5}")
-            self._fs.move(draft, self._make_room(path))
-        except Exception as error:
+            with _name_errors(path):
+                self._fs.move(draft, self._make_room(path))
+        except Exception:
             self._fs.delete_file(draft)
-            if getattr(error, "errno", None) in _NAME_ERRORS:
-                raise UnusableName(f"{path!r}: {os.strerror(error.errno)}") from error
             raise
         return landed
 
-    def adopt(self, source: "Folder", path: str) -> None:
-        """Give this folder the file that `source` has at `path`: a hard link where possible, else a copy."""
+    def adopt(self, path: str, source: "Folder", source_path: str) -> None:
+        """Put a file of another folder at the unused `path`: as a hard link where possible, else as a copy."""
         if self._is_mounted and source._is_mounted:
-            try:
-                os.link(source._locate(path), self._make_room(path))
-                return
-            except FileExistsError:
-                return
-            except OSError as error:
-                if error.errno not in (errno.EXDEV, errno.EPERM, errno.EMLINK, errno.ENOTSUP):
-                    raise
-        self.write(path, source.chunks(path))
+            with suppress(OSError):
+                return os.link(source._locate(source_path), self._make_room(path))
+        self.write(path, source.chunks(source_path))
 
     def line_block(self, path: str, start: int, stop: int) -> dict:
         """The whole lines that begin in a byte range as `content`; `is_first` if only blanks come before them."""
@@ -214,22 +219,6 @@ def write_files(files: DataFrame, root: Folder) -> DataFrame:
     return materialize(landed, "landed")
 
 
-def adopt_files(files: DataFrame, source: Folder, target: Folder) -> None:
-    """Carry the files at `path` over from `source` to `target`."""
-
-    def adopt(path: str) -> dict:
-        target.adopt(source, path)
-        return {"adopted": True}
-
-    adopted = with_io_results(spread_files(files.select("path")), adopt, ["path"], "adopted boolean")
-    adopted.write.format("noop").mode("append").save()
-
-
-def with_fingerprints(files: DataFrame, root: Folder, column: str = "path") -> DataFrame:
-    """Add the `size` and `md5` of the file that `column` names; both are null where it is null."""
-    return with_io_results(files, root.fingerprint, [column], "size bigint, md5 string")
-
-
 def read_line_blocks(files: DataFrame, root: Folder, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read the text `files(path, size)` as blocks of whole lines, so that many tasks share a large file.
 

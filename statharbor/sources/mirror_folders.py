@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from statharbor.functions.paths import base_name
 from statharbor.sources.folders import Folder, scan_files
-from statharbor.sources.locations import Location
-from statharbor.sources.published import Commit, Versions, no_rows
+from statharbor.sources.published import Commit, Versions
 
 
 def mirror_file(mirror_id: Column, rel_path: Column) -> Column:
@@ -19,10 +18,7 @@ def mirror_inventory(spark: SparkSession, root: Folder, recursive: bool = True)
 
     The columns are `mirror_id`, `rel_path`, `base_name`, `size` and `top_level`. A flat scan sees only the latter.
     """
-    if Location(spark, root.uri).exists():
-        files = scan_files(spark, root, None if recursive else 2, top_names=r"\A(?:0|-?[1-9][0-9]*)\z")
-    else:
-        files = no_rows(spark, "path string, size bigint")
+    files = scan_files(spark, root, None if recursive else 2, top_names=r"\A(?:0|-?[1-9][0-9]*)\z")
     parts = F.split("path", "/", 2)
     rel_path = F.get(parts, 1)
     return files.select(

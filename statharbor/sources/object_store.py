@@ -1,32 +1,27 @@
-"""A mirror's place in a bucket or shared folder: the bodies, and the manifest table that says which are current."""
+"""The mirrors' place in a bucket or shared folder: the bodies, and the manifest table that describes them."""
 
-from urllib.parse import quote
+import hashlib
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from statharbor.operators.evaluation import with_io_results
-from statharbor.sources.folders import Folder, spread_files
+from statharbor.operators.evaluation import run_to_completion, with_io_results
+from statharbor.sources.folders import Folder, UnusableName, scan_files, spread_files
 from statharbor.sources.published import PublishedTable, no_rows
 from statharbor.sources.tables import SCHEMAS
 
-_LONGEST_NAME = 255
-
-
-def body_path(object_key: str, md5: str) -> str:
-    """Where one version of an object lies: `<key>/md5=<digest>`, with the key's segments made safe for any storage.
-
-    A body never changes once written, so uploads can be repeated and every manifest version stays readable. Two keys
-    that are made safe to the same text share a file only if they have the same bytes.
-    """
-    segments = [quote(segment, safe=" ") if segment.strip(".") else f"%{segment}" for segment in object_key.split("/")]
-    return "/".join([*(segment[:_LONGEST_NAME] for segment in segments), f"md5={md5}"])
+# A body lies under its own key. A file system cannot hold every key that a bucket can, such as both "a" and "a/b";
+# such a body lies in the overflow folder under the SHA-256 of its key.
+OBJECTS, OVERFLOW = "objects/", "overflow/"
 
 
 class ObjectStore:
     """`existing` is an inventory of the objects that were there before the first sync, if there were any."""
 
     def __init__(self, spark: SparkSession, location: str, existing: DataFrame | None = None):
-        self.bodies = Folder(spark, f"{location}/objects")
+        self.spark = spark
+        self.root = Folder(spark, location)
         self.manifest = PublishedTable(spark, f"{location}/manifest")
         self.outcomes = PublishedTable(spark, f"{location}/outcomes")
         self._existing = no_rows(spark, SCHEMAS["stored_objects"]) if existing is None else existing
@@ -36,15 +31,25 @@ class ObjectStore:
         return self.manifest.read(default=self._existing)
 
     def upload(self, uploads: DataFrame, source: Folder) -> None:
-        """Store the `file` in `source` of each row under its `object_key`. Fails unless it arrives with its `md5`."""
-        bodies = self.bodies
+        """Store each row's `file` from `source` under its `object_key`. Fails unless it arrives with its `md5`."""
+        root = self.root
 
         def put(object_key: str, file: str, md5: str) -> dict:
-            path = body_path(object_key, md5)
-            if not bodies.has_file(path):
-                bodies.write(path, source.chunks(file), expected_md5=md5)
-            return {"body_path": path}
+            with suppress(UnusableName):
+                return root.write(OBJECTS + object_key, source.chunks(file), expected_md5=md5)
+            digest = hashlib.sha256(object_key.encode()).hexdigest()
+            return root.write(OVERFLOW + digest, source.chunks(file), expected_md5=md5)
 
         arguments = ["object_key", "file", "md5"]
         rows = spread_files(uploads.select(*arguments), "object_key")
-        with_io_results(rows, put, arguments, "body_path string").write.format("noop").mode("append").save()
+        run_to_completion(with_io_results(rows, put, arguments, "size bigint"))
+
+    def unreferenced_bodies(self) -> DataFrame:
+        """The `path` and `size` of the bodies that the manifest does not name, such as those of deleted objects.
+
+        The store removes no bytes itself. Between runs, this is the list for its owner to expire.
+        """
+        key = F.col("object_key")
+        places = F.array(F.concat(F.lit(OBJECTS), key), F.concat(F.lit(OVERFLOW), F.sha2(key, 256)))
+        bodies = scan_files(self.spark, self.root, top_names=r"\A(?:objects|overflow)\z")
+        return bodies.join(self.objects().select(F.explode(places).alias("path")), "path", "left_anti")

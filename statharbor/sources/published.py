@@ -69,10 +69,10 @@ class PublishedTable(Versions):
         super().__init__(spark, location)
         self.file_format = file_format
 
-    def publish(self, df: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
+    def publish(self, df: DataFrame, **notes) -> DataFrame:
         """Replace the table with `df` and return it as read back."""
         previous = self.last_commit()
-        folders = [self._write(df, partition_by)]
+        folders = [self._write(df)]
         self.commit(previous, folders, schema=df.schema.jsonValue(), **notes)
         return self._load(folders, df.schema)
 
@@ -85,10 +85,9 @@ class PublishedTable(Versions):
             raise FileNotFoundError(f"nothing has been published at {self.location}")
         return default
 
-    def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, df: DataFrame) -> str:
         folder = self.new_folder()
-        writer = df.write.format(self.file_format).option("ignoreNullFields", False)
-        writer.partitionBy(*partition_by).save(self.path(folder))
+        df.write.format(self.file_format).option("ignoreNullFields", False).save(self.path(folder))
         return folder
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
@@ -123,9 +122,9 @@ class KeyedTable(PublishedTable):
         return greatest_per_key(rows, self.keys, self.order) if len(folders) > 1 else rows
 
 
-def publish(df: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
+def publish(df: DataFrame, location: str) -> DataFrame:
     """Replace the table at `location` with `df` and return it as read back."""
-    return PublishedTable(df.sparkSession, location, file_format).publish(df)
+    return PublishedTable(df.sparkSession, location).publish(df)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statharbor.functions.entries import entry_value
 from statharbor.functions.responses import FIRST_ERROR_STATUS, OK, body_bytes, failure_text
 from statharbor.operators.evaluation import with_io_results
-from statharbor.sources.folders import Folder, UnusableName
+from statharbor.sources.folders import Folder, UnusableName, spread_files
 from statharbor.sources.tables import load_table
 
 # The headers that tell whether a file has changed, by the column that holds each.
@@ -50,7 +50,7 @@ class Web(Protocol):
         """Add `status`, `error` and the `VALIDATORS` of each `url`, without reading its body."""
 
     def download(self, requests: DataFrame, folder: Folder, policy: RetryPolicy, concurrency: int) -> DataFrame:
-        """Land each `url` at its `file` in `folder`; adds `ok`, `status`, `error` and the landed `size` and `md5`."""
+        """Land each distinct `url` at its `file` in `folder`; adds `ok`, `status`, `error`, `size` and `md5`."""
 
 
 def replay_attempts(attempts: DataFrame, policy: RetryPolicy, **body: Column) -> DataFrame:
@@ -95,8 +95,12 @@ class RecordedWeb:
         return requests.join(self.probes.select("url", "status", "error", *validators), "url", "left")
 
     def download(self, requests: DataFrame, folder: Folder, policy: RetryPolicy, concurrency: int) -> DataFrame:
-        answers = replay_attempts(self.fetches, policy, content=body_bytes(F.col("content")))
-        answered = requests.join(answers.select("url", "status", "error", "content"), "url", "left")
+        # Both sides are dealt out by URL, so choosing the attempt and joining it need no further shuffle of bodies.
+        attempts = spread_files(self.fetches.where(F.col("attempt") <= policy.max_tries), "url")
+        answers = replay_attempts(attempts, policy, content=body_bytes(F.col("content")))
+        # Compressed bodies can look small enough to broadcast when they are not.
+        answers = answers.select("url", "status", "error", "content").hint("merge")
+        answered = spread_files(requests, "url").join(answers, "url", "left")
 
         def land(file: str, content: bytes | None, error: str | None) -> dict:
             if content is None:

@@ -11,7 +11,6 @@ from statharbor.functions.json_text import to_json_line
 from statharbor.functions.paths import parent_folder, top_folder
 from statharbor.functions.times import hour_start, time_slot
 from statharbor.plans.notifications import VERSION_ORDER, creation_events, deliveries
-from statharbor.sources.workspace import materialize
 from statharbor.streaming.runner import Stream
 
 BURST_GAP_SECONDS = 300
@@ -79,9 +78,9 @@ def group_upload_bursts(stream: Stream, gap_seconds: int = BURST_GAP_SECONDS) ->
     def changes(batch: DataFrame, step: int) -> DataFrame:
         time = F.col("event_time")
         slots = batch.groupBy(parent_folder(F.col("object_key")), time_slot(time, gap_seconds).alias("slot"))
-        slots = materialize(slots.agg(F.min(time), F.max(time), F.count("*")).drop("slot").toDF(*BURST_COLUMNS), "slots")
+        slots = slots.agg(F.min(time), F.max(time), F.count("*")).drop("slot").toDF(*BURST_COLUMNS)
         touched = live(table.read(default=slots.limit(0))).join(slots, "folder", "left_semi")
         retired = touched.withColumn("write_count", F.lit(0))
         return merge_spans(touched.unionByName(slots), gap_seconds).unionByName(retired).withColumn("step", F.lit(step))
 
-    return live(stream.upsert(writes, table, changes))
+    return live(stream.upsert(writes, table, changes, cache_steps=True))

@@ -7,7 +7,6 @@ from statharbor.plans.ingest import RECENCY, latest_usable, unnest_envelopes
 from statharbor.plans.observations import clean_observations
 from statharbor.plans.population import REPORT_YEARS, parse_lines, range_statistics
 from statharbor.plans.reports import best_of_totals, yearly_totals
-from statharbor.sources.workspace import materialize
 from statharbor.streaming.runner import Stream
 
 
@@ -20,14 +19,14 @@ def track_best_years(stream: Stream) -> DataFrame:
     running = yearly_totals(clean_observations(stream.read("observations"))).drop("value_count")
     totals = stream.table("totals", ("series_id", "year"), ("step",))
 
-    def changes(batch: DataFrame, step: int) -> DataFrame:
-        changed = materialize(batch.withColumn("step", F.lit(step)), "changed-totals")
-        totals.upsert(changed)
+    def changes(changed: DataFrame, step: int) -> DataFrame:
+        totals.upsert(changed.withColumn("step", F.lit(step)))
         touched = changed.select(F.col("series_id").alias("touched"))
         affected = totals.read().join(touched, F.col("series_id").eqNullSafe(F.col("touched")), "left_semi")
         return best_of_totals(affected).withColumn("step", F.lit(step))
 
-    return stream.upsert(running, stream.table("best_years", ("series_id",), ("step",)), changes).drop("step")
+    report = stream.table("best_years", ("series_id",), ("step",))
+    return stream.upsert(running, report, changes, cache_steps=True).drop("step")
 
 
 def track_population_statistics(stream: Stream, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from statharbor.operators.evaluation import run_to_completion
 from statharbor.sources.published import KeyedTable, no_rows
 from statharbor.sources.tables import SCHEMAS
 
+Changes = Callable[[DataFrame, int], DataFrame]
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -50,18 +53,21 @@ class Stream:
         """The keyed table `<output>/<name>`."""
         return KeyedTable(self.spark, f"{self.output}/{name}", keys, order)
 
-    def upsert(self, rows: DataFrame, table: KeyedTable, changes: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    def upsert(self, rows: DataFrame, table: KeyedTable, changes: Changes, cache_steps: bool = False) -> DataFrame:
         """Upsert `changes(step's rows, step number)` into the table after each step, and return the table.
 
         The step number is committed with its rows, so a step that is replayed after a stop changes nothing.
+        Set `cache_steps` if `changes` reads its rows more than once.
         """
 
         def apply(batch: DataFrame, step: int) -> None:
-            if step > table.last_commit().notes.get("step", -1):
-                table.upsert(changes(batch, step), step=step)
-            else:
+            if step <= table.last_commit().notes.get("step", -1):
                 # Stream state advances only when the step's rows are consumed.
-                batch.write.format("noop").mode("append").save()
+                return run_to_completion(batch)
+            try:
+                table.upsert(changes(batch.persist() if cache_steps else batch, step), step=step)
+            finally:
+                batch.unpersist()
 
         self.run(rows.writeStream.outputMode("update").foreachBatch(apply))
         if not table.last_commit().version:

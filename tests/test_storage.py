@@ -93,6 +93,16 @@ def test_unusable_names_write_nothing(spark, tmp_path, path):
     assert files_in(tmp_path) == files
 
 
+def test_folders_work_through_arrow_alone_as_on_a_bucket(spark, tmp_path):
+    source, target = folders.Folder(spark, str(tmp_path / "a")), folders.Folder(spark, str(tmp_path / "b"))
+    source._is_mounted = target._is_mounted = False
+    assert folders.scan_files(spark, target).isEmpty()
+    written = source.write("x/file.gz", [b"not ", b"compressed"])
+    target.adopt("y/z/copy.gz", source, "x/file.gz")
+    assert target.fingerprint("y/z/copy.gz") == written
+    assert_rows(folders.scan_files(spark, target), [("y/z/copy.gz", 14)])
+
+
 def test_a_cut_or_corrupted_write_leaves_the_earlier_file(spark, tmp_path):
     def cut():
         yield b"half"
