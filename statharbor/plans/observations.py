@@ -70,9 +70,8 @@ def load_validated(raw: DataFrame, output: str, strict: bool = False) -> DataFra
     quarantine = publish(raw.where(F.size(bad) > 0), f"{output}/quarantine")
     cells = quarantine.select("file_id", F.inline(bad))
     if strict and (example := cells.first()):
-        raise BadCellsError(
-            f"file {example.file_id} has {example.column_name} {example.cell!r}; all bad rows are in {output}/quarantine"
-        )
+        file_id, column, cell = example
+        raise BadCellsError(f"file {file_id} has {column} {cell!r}; all bad rows are in {output}/quarantine")
     publish(clean_observations(raw.where(F.size(bad) == 0)), f"{output}/accepted")
     return cells.groupBy("file_id", "column_name", "cell").agg(F.count("*").alias("row_count"))
 

@@ -106,8 +106,9 @@ def growth_rates(current: DataFrame) -> DataFrame:
 def population_correlation(current: DataFrame, population: DataFrame, min_years: int = 3) -> DataFrame:
     """The Pearson correlation of each series' annual averages with the population; null if either is constant."""
     pairs = known_values(current, [ANNUAL]).join(yearly_population(population).dropna(), "year")
-    spread = F.stddev_pop("value") * F.stddev_pop("population")
-    correlation = F.when(varies("value") & varies("population"), F.try_divide(F.covar_pop("value", "population"), spread))
+    # The built-in corr raises on a constant series in ANSI mode.
+    pearson = F.try_divide(F.covar_pop("value", "population"), F.stddev_pop("value") * F.stddev_pop("population"))
+    correlation = F.when(varies("value") & varies("population"), pearson)
     correlations = pairs.groupBy("series_id").agg(F.count("*").alias("year_count"), correlation.alias("correlation"))
     return correlations.where(F.col("year_count") >= min_years)
 

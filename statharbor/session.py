@@ -1,30 +1,49 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
-from pyspark import SparkConf
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression slows down building the larger plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The inputs compress well and are costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Recording a Python call site for every expression makes building the larger plans several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep a sketch for every year and period in memory instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Split a skewed join partition even when that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Redeliveries are recognised however late they come, so stream state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def _set_missing(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply the defaults that nobody has set, and return their names."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    return missing
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Use these values, inside the block only, for the settings that the session leaves unset."""
+    applied = _set_missing(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session with `DEFAULTS`, overridden by `settings`."""
-    conf = SparkConf().setAppName("statharbor").setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. `settings` and the cluster's own configuration win over `SQL_DEFAULTS`."""
+    builder = SparkSession.builder.appName("statharbor").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, SQL_DEFAULTS)
+    return spark

@@ -32,6 +32,10 @@ class Location:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names directly inside the folder."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

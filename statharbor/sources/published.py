@@ -1,8 +1,8 @@
 """Outputs that are replaced whole or not at all.
 
 A writer fills a new folder and then adds a numbered commit file that names it. Readers follow the last commit, so a
-stopped job leaves the earlier version in place. Nothing is overwritten or removed; expiring superseded folders is left
-to the storage's owner. An output has one writer at a time.
+stopped job leaves the earlier version in place. Nothing is overwritten or removed; expiring `superseded` folders is
+left to the storage's owner. An output has one writer at a time.
 """
 
 import json
@@ -57,6 +57,11 @@ class Versions:
         draft = f"_commits/draft-{uuid.uuid4().hex}"
         self._root.create_text(self._commit_file(commit.version), json.dumps(asdict(commit)), draft)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions and of stopped runs. They may be expired while no job uses the output."""
+        current = self.last_commit().folders
+        return [self.path(name) for name in self._root.names() if name.startswith("data-") and name not in current]
+
     @staticmethod
     def _commit_file(version: int) -> str:
         return f"_commits/{version:010d}.json"

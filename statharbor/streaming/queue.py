@@ -1,7 +1,7 @@
 """Consumers of an unordered, at-least-once queue whose batches land as files.
 
 No job here has a watermark: a message counts however late it is, and a repeat is recognised however late it is. The
-price is state that grows with the number of distinct messages, which `build_session` keeps in RocksDB.
+price is state that grows with the number of distinct messages, which is kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from statharbor.operators.evaluation import run_to_completion
+from statharbor.session import default_settings
 from statharbor.sources.published import KeyedTable, no_rows
 from statharbor.sources.tables import SCHEMAS
 
+# Repeats are recognised however late they come, so the state must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Changes = Callable[[DataFrame, int], DataFrame]
 
 
@@ -37,7 +46,8 @@ class Stream:
 
     def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+        with default_settings(self.spark, STATE_SETTINGS):
+            query = writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -57,7 +67,8 @@ class Stream:
         """Upsert `changes(step's rows, step number)` into the table after each step, and return the table.
 
         The step number is committed with its rows, so a step that is replayed after a stop changes nothing.
-        Set `cache_steps` if `changes` reads its rows more than once.
+        Set `cache_steps` if `changes` reads its rows more than once. That also measures them, which lets Spark look
+        a small step up in a large table without shuffling the table.
         """
 
         def apply(batch: DataFrame, step: int) -> None:
@@ -65,7 +76,9 @@ class Stream:
                 # Stream state advances only when the step's rows are consumed.
                 return run_to_completion(batch)
             try:
-                table.upsert(changes(batch.persist() if cache_steps else batch, step), step=step)
+                if cache_steps:
+                    batch.persist().count()
+                table.upsert(changes(batch, step), step=step)
             finally:
                 batch.unpersist()
 

@@ -53,7 +53,8 @@ def _observations():
     periods = ["Q01", "Q01 ", "Q02", "Q03", "Q04", "Q05", "q01", "", None]
     cells = [tuple(map(pick.choice, (series, years, periods, values, [None, " ", "R "]))) for _ in range(900)]
     cells += [(None,) * 5, ("ONLY NULL", "2018", "Q01", "-", None), ("PRS30006032", "2018", "Q01", "1.9", None)]
-    cells += [("TIE", "2016", "Q01", "0.1", None), ("TIE", "2016", "Q02", "0.2", None), ("TIE", "2015", "Q01", ".3", None)]
+    cells += [("TIE", "2016", "Q01", "0.1", None), ("TIE", "2016", "Q02", "0.2", None)]
+    cells += [("TIE", "2015", "Q01", ".3", None)]
     cells += [("HOT", "2018", "Q01", pick.choice(["1", "1.0", "2", "-"]), None) for _ in range(400)]
     for year in range(2012, 2025):
         for quarter in range(1, 6):
@@ -136,6 +137,8 @@ _OTHER_LINKS = [
     *("../", "./", "sub/", "/", ".", "..", "x/..", "../up", "/abs/./a/../b", "//other.example/c", "mailto:a@b.example"),
     *("?C=N", "#top", "a//b", "http://[bad", "old/pr.same", "./pr.same", "pr.flaky", "pr.dead", "pr.data.late"),
 ]
+_REPEATED_HEADERS = entries(("Content-Length", "1"), None, (None, "x"), ("content-length", "2"))
+_ODD_TAGS = entries(("b", "1"), None, (None, "x"), ("😀", "~*"), ("ｚ", "a b&c=é"), ("b", None))
 
 TABLES = {
     "observations": _observations(),
@@ -163,7 +166,7 @@ TABLES = {
         probe(f"{_PUB}pr.garbled", "7, 7"),
         probe(f"{_PUB}pr.dead", "4", "Mon", status=404),
         (f"{_PUB}pr.flaky", None, "timeout", entries(("Content-Length", "5")), None),
-        (f"{_PUB}pr.data.0", 200, None, entries(("Content-Length", "1"), None, (None, "x"), ("content-length", "2")), None),
+        (f"{_PUB}pr.data.0", 200, None, _REPEATED_HEADERS, None),
         (f"{_PUB}pr.data.empty", 200, None, None, None),
         *[(f"{SITE}hop/{n}", 200, None, None, f"{SITE}hop/{n + 1}") for n in range(35)],
         *[(f"{SITE}{a}", None, "loop", None, f"{SITE}{b}") for a, b in ("ab", "ba", "ca", "dd")],
@@ -198,11 +201,12 @@ TABLES = {
         ("parts", 1, '"a-2"', at(9), entries(source_md5="a", source_length="1"), []),
         ("short", 2, '"b"', START, entries(source_md5="b", source_length="2", SOURCE_LENGTH="02"), None),
         ("damaged", 3, '"c"', START, entries(None, source_md5="C", source_length="3"), None),
-        ("tags", 0, '""', START, [], entries(("b", "1"), None, (None, "x"), ("😀", "~*"), ("ｚ", "a b&c=é"), ("b", None))),
+        ("tags", 0, '""', START, [], _ODD_TAGS),
     ],
     "local_files": [
         *[(1, "pr.same", b"same"), (1, "pr.grown", b"grown"), (1, "pr.edited", b"old!"), (1, "pr.dead", b"dead")],
-        *[(1, "pr.gone", b"gone"), (1, "backup/pr.same", b"copy"), (1, ".a/_b/ é?#%20", b""), (1, "pr.data.empty", b"")],
+        *[(1, "pr.gone", b"gone"), (1, "backup/pr.same", b"copy"), (1, ".a/_b/ é?#%20", b"")],
+        (1, "pr.data.empty", b""),
         *[(1, "pr.data.old", _TSV), (3, "pr.data.0", _TSV), (4, "pr.old", b"old"), (99, "orphan.gz", b"orphan")],
     ],
     "queue_batches": [
@@ -211,12 +215,14 @@ TABLES = {
         batch(2, [creation("a/d", at(14), eTag="a")], [creation("a/d", at(14), eTag="b")], [creation("a/d", at(14))]),
         batch(3, [creation("a/e", at(19.01)), creation("bare", at(40), eTag="a-2"), creation("parts", at(40))]),
         batch(4, [creation("short", "2025-03-09T07:45:00.0005+05:30", eTag="z"), creation("z", "20250309T0210-0030")]),
-        batch(5, [creation("%EF%BF%BD", "2025-03-09T02:30:00"), creation("", at(0)), creation("/", "1969-12-31T23:59:59Z")]),
+        batch(5, [creation("%EF%BF%BD", "2025-03-09T02:30:00"), creation("", at(0))]),
+        batch(15, [creation("/", "1969-12-31T23:59:59Z")]),
         batch(6, [creation(key, at(0)) for key in ("%", "%zz", "%FF", "%+1", "%C3", None)]),
         batch(7, [creation("k", time) for time in ("yesterday", "2025-02-30T00:00:00Z", "2025", "")]),
         batch(8, [1, None, "text", [], {"s3": "flat"}, creation("after/junk", at(1), size=3)]),
         batch(9, [creation("k", at(0), "ObjectRemoved:Delete")], None, "", "{}", '{"Records": [', '{"Records": 1}'),
-        batch(10, json.dumps({"Records": [creation("k", at(0))]}) + " x", json.dumps({"records": [creation("k", at(0))]})),
+        batch(10, json.dumps({"Records": [creation("k", at(0))]}) + " x"),
+        batch(14, json.dumps({"records": [creation("k", at(0))]})),
         (11, at(11), None),
         (12, at(12), []),
         (13, at(13), [None, {"message_id": None, "sent_at": None, "body": None}]),

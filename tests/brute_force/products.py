@@ -4,7 +4,8 @@ import re
 
 
 def integer(text, bits=64):
-    if text and re.fullmatch(r"\s*[+-]?[0-9]+\s*", text, re.ASCII) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+    limit = 2 ** (bits - 1)
+    if text and re.fullmatch(r"\s*[+-]?[0-9]+\s*", text, re.ASCII) and -limit <= int(text) < limit:
         return int(text)
     return None
 

@@ -118,4 +118,5 @@ def tag_strings(data):
         return quote_plus(text or "", safe="*").replace("~", "%7E")
 
     for key, stored in _initial_store(data).items():
-        yield key, len(stored.tags), "&".join(f"{encode(name)}={encode(stored.tags[name])}" for name in sorted(stored.tags))
+        pairs = [f"{encode(name)}={encode(stored.tags[name])}" for name in sorted(stored.tags)]
+        yield key, len(pairs), "&".join(pairs)

@@ -83,7 +83,8 @@ def test_forecast_continues_a_seasonal_line_despite_a_misprint(spark):
 
 
 def clustered_shapes(spark, data):
-    query = """SELECT series_id, list(value ORDER BY year) FROM figures WHERE period = 'Q05' AND year BETWEEN 2015 AND 2024
+    query = """SELECT series_id, list(value ORDER BY year) FROM figures
+               WHERE period = 'Q05' AND year BETWEEN 2015 AND 2024
                GROUP BY ALL HAVING count(value) = 10 AND min(value) < max(value)"""
     values = dict(exact(data, query))
     rows = models.series_shape_clusters(spark, data.path).collect()

@@ -18,7 +18,8 @@ def published(spark, location):
 
 
 def test_analysis_delivers_three_reports_and_a_rerun_replaces_them(spark, tmp_path, capsys):
-    series = "A \t2017\tQ01\t 1.5\nA\t2017\tQ02\t2.5\nA\t2018\tQ01\t3.0\nB\t2018\tQ01\t2\nB\t2017\tQ01\t2\nE\t2018\tQ01\t-\n"
+    series = "A \t2017\tQ01\t 1.5\nA\t2017\tQ02\t2.5\nA\t2018\tQ01\t3.0\n"
+    series += "B\t2018\tQ01\t2\nB\t2017\tQ01\t2\nE\t2018\tQ01\t-\n"
     people = [(2012, 1), (2013, 100), (2015, "null"), (2017, 200), (2018, 300), (2019, 9999)]
     lines = "".join(f'{{"ID Year": {year}, "Population": {count}}}\n' for year, count in people)
     lay_out(tmp_path, {"series/1": f"series_id  \tyear\n{series}".encode(), "people.jsonl": lines.encode()})

@@ -31,6 +31,7 @@ def test_a_failed_write_leaves_the_published_version(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.publish(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop"))))
     assert_rows(PublishedTable(spark, tmp_path.as_uri()).read(), [(0,), (1,)])
+    assert len(table.superseded()) == 2 and table.path(table.last_commit().folders[0]) not in table.superseded()
 
 
 def test_a_version_number_is_taken_once(spark, tmp_path):
@@ -44,7 +45,8 @@ def test_a_version_number_is_taken_once(spark, tmp_path):
 
 def test_upserts_keep_the_greatest_row_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], max_folders=2)
-    loads = [[("a", 2, "new"), (None, 1, "x")], [("a", 1, "late"), ("b", 1, "y")], [(None, 2, None)], [("a", 1, "late")]]
+    late = ("a", 1, "late")
+    loads = [[("a", 2, "new"), (None, 1, "x")], [late, ("b", 1, "y")], [(None, 2, None)], [late]]
     for rows in loads:
         table.upsert(spark.createDataFrame(rows, "key string, version int, text string"))
         assert len(table.last_commit().folders) <= 2
@@ -81,7 +83,8 @@ def test_scan_sees_empty_hidden_and_deep_files(spark, tmp_path, subfolders_per_t
     found = folders.scan_files(spark, root, subfolders_per_task=subfolders_per_task)
     assert_rows(found, [(path, len(content)) for path, content in files.items()])
     assert_rows(folders.scan_files(spark, root, max_depth=1), [("top", 1)])
-    assert_rows(mirror_inventory(spark, root, recursive=False), [(1, "_empty", "_empty", 0, True), (-2, "x", "x", 2, True)])
+    flat = mirror_inventory(spark, root, recursive=False)
+    assert_rows(flat, [(1, "_empty", "_empty", 0, True), (-2, "x", "x", 2, True)])
 
 
 @pytest.mark.parametrize("path", ["../out", "/abs", "a/./b", "a/", "nul\0", "x" * 300, "file/below", "folder"])
