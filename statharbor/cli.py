@@ -1,12 +1,16 @@
 """Run the jobs from a shell or with spark-submit. Locations are paths or URIs."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Iterator, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statharbor import plans
 from statharbor.functions.paths import with_trailing_slash
 from statharbor.plans.downloads import download_files
 from statharbor.plans.fingerprint_sync import SyncOptions, run_totals, summarize_run, sync_store
@@ -18,6 +22,7 @@ from statharbor.session import build_session
 from statharbor.sources.live_web import LiveWeb
 from statharbor.sources.mirror_folders import MirrorFolders
 from statharbor.sources.object_store import ObjectStore
+from statharbor.sources.published import publish
 from statharbor.sources.tables import load_table
 from statharbor.sources.web import RecordedWeb, Web
 from statharbor.streaming import arrivals, queue, reports
@@ -92,6 +97,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.job](Stream(spark, args.source, args.output, args.files_per_step, args.interval)).show()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the result of a ready-made query on a folder of raw tables."""
+    publish(args.query(spark, args.data), args.output).show()
+
+
+def ready_made_queries() -> Iterator[Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of `statharbor.plans` that take a session and a data folder."""
+    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+            is_public = function.__module__ == found.name and not name.startswith("_")
+            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                yield function
+
+
 def _add_web_options(command: argparse.ArgumentParser, concurrency: int, always_live: bool) -> None:
     command.add_argument("--user-agent", required=always_live, help="who is asking, with contact details")
     command.add_argument("--concurrency", type=int, default=concurrency, help="simultaneous requests per host")
@@ -111,7 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="statharbor", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--output", required=True, help="where the job keeps its results and progress")
         command.set_defaults(run=run)
@@ -154,6 +173,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="the landing folder")
     stream.add_argument("--files-per-step", type=int, default=Stream.files_per_step)
     stream.add_argument("--interval", help='keep running, with a step every interval such as "1 minute"')
+
+    query = add("query", _query)
+    query.add_argument("--data", required=True, help="the folder of raw tables")
+    names = query.add_subparsers(required=True, metavar="name")
+    for function in ready_made_queries():
+        names.add_parser(function.__name__, help=function.__doc__).set_defaults(query=function)
     return parser
 
 

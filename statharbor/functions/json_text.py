@@ -11,7 +11,7 @@ from statharbor.functions.numbers import digits_to_long, to_double, to_integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _END = "end_of_the_parsed_text"
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 
 def utf8_text(content: Column) -> Column:
@@ -39,23 +39,29 @@ def parse_object(text: Column, fields: str) -> Column:
 
 
 def object_members(text: Column) -> Column:
-    """The top-level members of one JSON object as `array<struct<name, token>>` in order; null for other text.
+    """The top-level members of one JSON object, for the functions below; null for other text.
 
-    A token is null for JSON null. Otherwise its first character tells its kind, because strings keep their opening
-    quote: the number 5 is `5` and the string "5" is `"5`.
+    The result maps name tokens to value tokens, in order and with repeats. A token is null for JSON null. Otherwise
+    its first character tells its kind, because strings keep their opening quote: 5 gives `5` and "5" gives `"5`.
     """
-    quoted = F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1"')
-    return F.transform(
-        F.map_entries(_parse_whole(quoted, "map<string, string>")),
-        lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), entry["value"].alias("token")),
-    )
+    return _parse_whole(F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1'), "map<string, string>")
+
+
+def member_names(members: Column) -> Column:
+    """The names of `object_members`, in order and with repeats."""
+    return F.transform(F.map_keys(members), lambda token: F.substr(token, F.lit(2)))
+
+
+def index_members(members: Column) -> Column:
+    """Prepare `object_members` for any number of `member` lookups: last member first, names without spaces."""
+    names = F.transform(F.map_keys(members), lambda token: F.replace(token, F.lit(" ")))
+    return F.struct(F.reverse(names).alias("names"), F.reverse(F.map_values(members)).alias("tokens"))
 
 
-def member(members: Column, name: str) -> Column:
-    """The token of the last member called `name`, with spaces in names ignored."""
-    wanted = name.replace(" ", "")
-    matches = F.filter(members, lambda entry: F.replace(entry["name"], F.lit(" ")) == wanted)
-    return F.try_element_at(matches, F.lit(-1))["token"]
+def member(index: Column, name: str) -> Column:
+    """The token of the last member called `name`, with spaces in names ignored; null if there is none."""
+    position = F.array_position(index["names"], '"' + name.replace(" ", ""))
+    return F.get(index["tokens"], position.cast("int") - 1)
 
 
 def string_value(token: Column) -> Column:

@@ -10,6 +10,7 @@ QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 ANNUAL = "Q05"
 
 _EPOCH = datetime(1970, 1, 1)
+_USUAL_ISO_8601 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d++Z\z"
 _ISO_8601 = (
     r"(?i)\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
@@ -22,8 +23,8 @@ def parse_iso_time(text: Column) -> Column:
     local = wall_clock.try_cast("timestamp_ntz")
     hours = F.regexp_replace(text, _ISO_8601, r"$8\0$9").try_cast("int")
     minutes = F.regexp_replace(text, _ISO_8601, r"$8\0$10").try_cast("int")
-    utc = F.when(text.endswith("Z"), local).otherwise(local - F.make_dt_interval(hours=hours, mins=minutes))
-    return F.when(text.rlike(_ISO_8601), utc)
+    utc = F.when(text.rlike(_ISO_8601), local - F.make_dt_interval(hours=hours, mins=minutes))
+    return F.when(text.rlike(_USUAL_ISO_8601), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")).otherwise(utc)
 
 
 def utc_now() -> Column:

@@ -7,6 +7,9 @@ _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
 _ORIGIN = rf"(?:{_SCHEME})?+(?://[^/?#]*+)?+"
 _PARTS = rf"(?s)\A({_ORIGIN})([^?#]*+)(.*)"
 _DOT_SEGMENT = r"(?:\A|[/:])\.\.?(?:[/?#]|\z)"
+# The usual case in a directory listing, which needs no more than joining the two.
+_PLAIN_FOLDER = r"\Ahttps?://(?:[^/?#.][^/?#]*+/)++\z"
+_PLAIN_NAME = r"\A[^/?#.:][^/:]*+\z"
 
 
 def origin(url: Column) -> Column:
@@ -14,6 +17,11 @@ def origin(url: Column) -> Column:
     return F.regexp_extract(url, rf"\A{_ORIGIN}", 0)
 
 
+def host(url: Column) -> Column:
+    """The authority in lower case; empty if the URL has none."""
+    return F.lower(F.regexp_extract(url, rf"\A(?:{_SCHEME})?+//([^/?#]*+)", 1))
+
+
 def site_root(url: Column) -> Column:
     """The scheme and authority followed by "/"; null if the URL lacks either."""
     return F.concat(F.regexp_substr(url, F.lit(rf"\A{_SCHEME}//[^/?#]++")), F.lit("/"))
@@ -47,6 +55,7 @@ def resolve(base: Column, href: Column) -> Column:
     merged = F.concat(inherited, href)
     return (
         F.when(base.isNull(), None)
+        .when(href.rlike(_PLAIN_NAME) & base.rlike(_PLAIN_FOLDER), F.concat(base, href))
         .when((href == "") | href.startswith("#"), F.concat(F.substring_index(base, "#", 1), href))
         .when(href.startswith("?"), F.concat(F.regexp_extract(base, r"\A[^?#]*+", 0), href))
         .when(href.rlike(_DOT_SEGMENT) | base.contains("./"), F.transform(F.array(merged), _remove_dot_segments)[0])

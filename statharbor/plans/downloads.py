@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statharbor.functions.responses import body_bytes, byte_count, content_md5, succeeded
+from statharbor.functions.urls import host
 from statharbor.plans.observations import COLUMNS
 from statharbor.sources.folders import Folder
 from statharbor.sources.published import publish
@@ -47,6 +48,17 @@ def fingerprint_bodies(responses: DataFrame) -> DataFrame:
     return hashed.withColumns({"md5_base64": content_md5(F.col("md5_hex")), "size": byte_count(body)}).drop("content")
 
 
+def reliability_by_host(fetched: DataFrame) -> DataFrame:
+    """Roll the rows of `replay_attempts` up by host: URLs served at once, saved by a retry or lost, and the waiting."""
+    ok, retried = F.col("ok"), F.col("tries") > 1
+    return fetched.groupBy(host(F.col("url")).alias("host")).agg(
+        F.count_if(ok & ~retried).alias("first_try"),
+        F.count_if(ok & retried).alias("recovered"),
+        F.count_if(~ok).alias("failed"),
+        F.sum("wait_seconds").alias("wait_seconds"),
+    )
+
+
 def _data_file_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "url_fetches").where(F.col("url").contains(DATA_FILE_MARK))
 
@@ -65,6 +77,11 @@ def fetch_with_retries(spark: SparkSession, data_dir: str, max_tries: int = 5) -
     return publish(fetched, scratch_path(spark, "fetch-log")).drop("error")
 
 
+def host_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which hosts make a sync slow or incomplete, and whether retrying them pays."""
+    return reliability_by_host(replay_attempts(load_table(spark, data_dir, "url_fetches"), WITH_RETRIES))
+
+
 def payload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint the body of every successful download."""
     answered = load_table(spark, data_dir, "url_fetches").where(succeeded(F.col("status")))

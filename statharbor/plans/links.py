@@ -57,17 +57,27 @@ def stored_listings(index_pages: DataFrame) -> DataFrame:
     return materialize(parse_listings(index_pages), "listings")
 
 
+def _named_hrefs(pages: DataFrame) -> DataFrame:
+    links = pages.select("*", F.posexplode(file_hrefs()).alias("position", "href")).drop("hrefs")
+    return links.withColumn("name", base_name(F.col("href")))
+
+
+def _resolved(links: DataFrame) -> DataFrame:
+    return links.withColumn("url", resolve(F.col("base"), F.col("href"))).drop("href")
+
+
 def file_links(pages: DataFrame) -> DataFrame:
     """One row per file link of `pages(base, hrefs)`, repeats kept: its `position`, file `name` and absolute `url`."""
-    links = pages.select("*", F.posexplode(file_hrefs()).alias("position", "href"))
-    located = {"name": base_name(F.col("href")), "url": resolve(F.col("base"), F.col("href"))}
-    return links.withColumns(located).drop("hrefs", "href")
+    return _resolved(_named_hrefs(pages))
 
 
 def listed_files(listings: DataFrame) -> DataFrame:
-    """One row per mirror and file name. Where a listing repeats a name, its last link gives the `url`."""
-    links = file_links(listings).select("mirror_id", "name", "position", "url", "base", "prefix")
-    return greatest_per_key(links, ["mirror_id", "name"], ["position"]).drop("position")
+    """One row per mirror and file name. Where a listing repeats a name, its last link gives the `url`.
+
+    URLs are resolved after the shuffle, which spreads that work for a page with very many links.
+    """
+    links = _named_hrefs(listings.select("mirror_id", "base", "prefix", "hrefs"))
+    return _resolved(greatest_per_key(links, ["mirror_id", "name"], ["position"])).drop("position")
 
 
 def count_links(listings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statharbor.functions.times import epoch_micros
 from statharbor.operators.cleaning import bad_cells, cast_columns, trim_strings
 from statharbor.operators.ranking import greatest_per_key
 from statharbor.operators.sequences import time_spans, with_previous
@@ -60,6 +61,31 @@ def revisions(clean: DataFrame) -> DataFrame:
     )
 
 
+def revision_sizes(clean: DataFrame) -> DataFrame:
+    """Per series, how far figures have moved between their first and their latest release.
+
+    Only figures with two releases and a number in both count. A `mean_revision` away from 0 shows that first releases
+    are biased; `mean_abs_revision` tells how far to trust one.
+    """
+    value, released_at = F.col("value"), F.col("released_at")
+    figures = (
+        released_figures(clean)
+        .groupBy(*FIGURE_KEY)
+        .agg(
+            F.max_by(value, F.struct(-epoch_micros(released_at), value)).alias("first"),
+            F.max_by(value, F.struct(*RECENCY)).alias("latest"),
+            (F.min(released_at) < F.max(released_at)).alias("reissued"),
+        )
+    )
+    moves = figures.where("reissued").select("series_id", (F.col("latest") - F.col("first")).alias("move")).dropna()
+    return moves.groupBy("series_id").agg(
+        F.count("*").alias("figure_count"),
+        F.count_if(F.col("move") != 0).alias("revised_count"),
+        F.avg("move").alias("mean_revision"),
+        F.avg(F.abs("move")).alias("mean_abs_revision"),
+    )
+
+
 def load_validated(raw: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Publish sound rows typed to `<output>/accepted` and rows with a bad cell unchanged to `<output>/quarantine`.
 
@@ -118,3 +144,8 @@ def observations_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> D
 def observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every restatement of a published figure from one release to the next."""
     return revisions(load_clean(spark, data_dir))
+
+
+def series_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each series is revised after its first release."""
+    return revision_sizes(load_clean(spark, data_dir))

@@ -60,6 +60,16 @@ WINDOW history AS (PARTITION BY series_id, year, period ORDER BY released_at)
 QUALIFY previous_released_at IS NOT NULL AND value IS DISTINCT FROM previous_value
 """
 
+REVISION_SIZES = f"""{WITH_CLEAN_INPUTS}
+SELECT series_id, count(*) AS figure_count, count(*) FILTER (move <> 0) AS revised_count,
+       avg(move) AS mean_revision, avg(abs(move)) AS mean_abs_revision
+FROM (
+    SELECT series_id, arg_max_null(value, released_at) - arg_min_null(value, released_at) AS move
+    FROM releases GROUP BY series_id, year, period HAVING count(*) > 1
+)
+WHERE move IS NOT NULL GROUP BY series_id
+"""
+
 YEAR_RANKS = f"{WITH_CLEAN_INPUTS} SELECT * FROM ranked_years"
 
 OBSERVATIONS_WITH_POPULATION = f"""{WITH_CLEAN_INPUTS}

@@ -36,6 +36,13 @@ SELECT t.url, success IS NOT NULL AS ok, coalesce(success, 5)::INTEGER AS tries,
 FROM tried t LEFT JOIN url_fetches f ON f.url = t.url AND f.attempt = coalesce(success, 5)
 """
 
+HOST_RELIABILITY = f"""
+SELECT lower(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 2)) AS host,
+       count(*) FILTER (ok AND tries = 1) AS first_try, count(*) FILTER (ok AND tries > 1) AS recovered,
+       count(*) FILTER (NOT ok) AS failed, sum(wait_seconds)::BIGINT AS wait_seconds
+FROM ({RETRIED_FETCHES}) GROUP BY host
+"""
+
 BODY_FINGERPRINTS = """
 SELECT url, attempt, md5(body) AS md5_hex, to_base64(unhex(md5(body))) AS md5_base64, octet_length(body) AS size
 FROM (SELECT *, coalesce(content, ''::BLOB) AS body FROM url_fetches WHERE status < 400)

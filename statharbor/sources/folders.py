@@ -6,6 +6,7 @@ all of those, so tasks use Arrow's file systems: a shared mount, HDFS or a cloud
 
 import errno
 import hashlib
+import math
 import os
 import re
 import uuid
@@ -13,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from functools import cached_property, reduce
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,8 +27,8 @@ from statharbor.sources.workspace import materialize
 
 CHUNK_BYTES = 1 << 20
 BLOCK_BYTES = 16 << 20
-# A listing task descends into this many subfolders itself and hands the rest to the next pass.
-SUBFOLDERS_PER_TASK = 1_000
+# A listing task examines this many of the entries that it finds, and hands the rest to the next pass.
+ENTRIES_PER_TASK = 20_000
 
 _NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
 _LISTING = pa.schema([("path", pa.string()), ("size", pa.int64())])
@@ -34,6 +36,14 @@ _LINE_BREAK = re.compile(rb"[\r\n]")
 _NOT_BLANK = re.compile(rb"[^ \t\r\n]")
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing. A file has its `size` if the listing gives that for free."""
+
+    path: str
+    is_folder: bool
+    size: int | None
+
+
 class UnusableName(Exception):
     """A path would leave its folder, or the file system cannot hold a file of that name."""
 
@@ -76,20 +86,18 @@ class Folder:
         self._fs.create_dir(target.rpartition("/")[0])
         return target
 
-    def children(self, path: str) -> Iterator[tuple[str, int | None]]:
-        """The paths and sizes directly inside a subfolder ("" is the folder itself). Folders have no size."""
+    def children(self, path: str) -> Iterator[Entry]:
+        """What lies directly inside a subfolder, where "" is the folder itself. Links to folders are not followed."""
         where, lead = (self._locate(path), f"{path}/") if path else (self._opened[1], "")
         if not (self._is_mounted and os.path.isdir(where)):
             for info in self._fs.get_file_info(fs.FileSelector(where, allow_not_found=True)):
-                yield lead + info.base_name, info.size if info.is_file else None
+                yield Entry(lead + info.base_name, not info.is_file, info.size)
             return
-        # Unlike Arrow's listing, this does not hold a whole folder in memory.
+        # Unlike Arrow's listing, this neither holds a whole folder in memory nor asks for every size.
         with os.scandir(where) as entries:
             for entry in entries:
-                if entry.is_dir(follow_symlinks=False):
-                    yield lead + entry.name, None
-                elif entry.is_file():
-                    yield lead + entry.name, entry.stat().st_size
+                if entry.is_dir(follow_symlinks=False) or entry.is_file():
+                    yield Entry(lead + entry.name, entry.is_dir(), None)
 
     def size(self, path: str) -> int | None:
         """A file's size in bytes; None if there is no such file."""
@@ -165,47 +173,54 @@ def spread_files(files: DataFrame, column: str = "path") -> DataFrame:
     return files.repartition(tasks, column)
 
 
-def _list_folders(folders: DataFrame, root: Folder, budget: int) -> DataFrame:
-    """List `folders(path)`. Each task enters `budget` subfolders and returns the others as rows without a size."""
+def _examine(paths: DataFrame, root: Folder, max_depth: float, budget: int) -> DataFrame:
+    """Size the files and list the folders among `paths`.
+
+    Each task does the same for `budget` of the entries that it finds, and returns the others without a size.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        entered = 0
+        taken = 0
         for batch in batches:
             pending = batch.column("path").to_pylist()
             while pending:
-                for path, size in root.children(pending.pop()):
-                    if size is None and entered < budget:
-                        entered += 1
-                        pending.append(path)
+                path = pending.pop()
+                if path and (size := root.size(path)) is not None:
+                    yield {"path": path, "size": size}
+                    continue
+                for entry in root.children(path):
+                    if entry.is_folder and entry.path.count("/") + 1 >= max_depth:
+                        continue
+                    if entry.size is None and taken < budget:
+                        taken += 1
+                        pending.append(entry.path)
                     else:
-                        yield {"path": path, "size": size}
+                        yield {"path": entry.path, "size": entry.size}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(walk(batches), 10_000):
             yield pa.RecordBatch.from_pylist(list(rows), schema=_LISTING)
 
-    return materialize(folders.mapInArrow(run, "path string, size bigint"), "listing")
+    return materialize(paths.mapInArrow(run, "path string, size bigint"), "listing")
 
 
 def scan_files(
     spark: SparkSession,
     root: Folder,
-    max_depth: int | None = None,
+    max_depth: float = math.inf,
     top_names: str = "",
-    subfolders_per_task: int = SUBFOLDERS_PER_TASK,
+    entries_per_task: int = ENTRIES_PER_TASK,
 ) -> DataFrame:
     """The `path` and `size` of every file under `root`, without opening any.
 
-    `max_depth` limits the scan to that many levels, so 1 is a flat listing. Of the entries directly in `root`, only
-    those that match the regular expression `top_names` are taken.
+    The scan runs in passes, so one task reads only the names of a huge folder and all tasks share the rest.
+    `max_depth` limits it to that many levels; 1 is a flat listing. Of the entries directly in `root`, only those that
+    match the regular expression `top_names` are taken.
     """
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    passes = [_list_folders(start, root, budget=0).where(F.col("path").rlike(top_names))]
-    while max_depth is None or len(passes) < max_depth:
-        folders = passes[-1].where(F.col("size").isNull())
-        if folders.isEmpty():
-            break
-        passes.append(_list_folders(spread_files(folders), root, 0 if max_depth else subfolders_per_task))
+    passes = [_examine(start, root, max_depth, budget=0).where(F.col("path").rlike(top_names))]
+    while not (pending := passes[-1].where(F.col("size").isNull())).isEmpty():
+        passes.append(_examine(spread_files(pending), root, max_depth, entries_per_task))
     return reduce(DataFrame.unionByName, passes).where(F.col("size").isNotNull())
 
 

@@ -12,7 +12,7 @@ from urllib3.exceptions import HTTPError as TransportError
 
 from statharbor.functions.paths import with_trailing_slash
 from statharbor.functions.times import utc_now
-from statharbor.functions.urls import origin
+from statharbor.functions.urls import host
 from statharbor.operators.evaluation import with_io_results
 from statharbor.sources.folders import CHUNK_BYTES, Folder, UnusableName, spread_files
 from statharbor.sources.web import VALIDATORS, RetryPolicy
@@ -30,8 +30,7 @@ def limit_per_host(requests: DataFrame, concurrency: int) -> DataFrame:
     """Put each host's URLs in at most `concurrency` tasks. Different hosts proceed side by side."""
     if concurrency < 1:
         raise ValueError(f"concurrency must be at least 1, not {concurrency}")
-    host = F.lower(F.substring_index(origin(F.col("url")), "/", -1))
-    lane = F.xxhash64(host, F.pmod(F.xxhash64("url"), F.lit(concurrency)))
+    lane = F.xxhash64(host(F.col("url")), F.pmod(F.xxhash64("url"), F.lit(concurrency)))
     return spread_files(requests.withColumn("_lane", lane), "_lane").drop("_lane")
 
 

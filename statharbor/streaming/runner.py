@@ -42,6 +42,7 @@ class Stream:
     def read_files(self, schema: str, file_format: str) -> DataFrame:
         """The files that arrive at any depth, oldest first. A path is read once, so new data needs a new name."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_step, recursiveFileLookup=True)
+        # By default a file is ignored if it was last modified a week before the newest one.
         return reader.schema(schema).format(file_format).option("maxFileAge", "36500d").load(self.source)
 
     def run(self, writer: DataStreamWriter) -> None:

@@ -44,6 +44,11 @@ def test_analysis_names_a_missing_input_and_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_ready_made_query_can_be_published_from_the_command_line(spark, awkward, tmp_path):
+    cli.main(["query", "--data", awkward.path, "--output", str(tmp_path), "feed_outages"], spark)
+    assert_rows(published(spark, tmp_path), slow_population.outages(awkward))
+
+
 def test_validation_splits_the_input_and_strict_mode_accepts_nothing(spark, awkward, tmp_path):
     raw = load_table(spark, awkward.path, "observations")
     with pytest.raises(observations.BadCellsError):

@@ -32,6 +32,7 @@ SQL = {
     observations.observations_strict_rejects: series_sql.REJECTED_CELLS,
     observations.observations_upsert: series_sql.CURRENT_FIGURES,
     observations.observation_revisions: series_sql.REVISIONS,
+    observations.series_revision_sizes: series_sql.REVISION_SIZES,
     reports.series_year_ranks: series_sql.YEAR_RANKS,
     reports.observations_with_population: series_sql.OBSERVATIONS_WITH_POPULATION,
     series.best_full_year_with_population: series_sql.BEST_COMPLETE_YEAR,
@@ -46,6 +47,7 @@ SQL = {
     store_audit.stored_object_audit: store_sql.OBJECT_AUDIT,
     store_audit.storage_by_folder: store_sql.FOLDER_USAGE,
     downloads.fetch_with_retries: store_sql.RETRIED_FETCHES,
+    downloads.host_reliability: store_sql.HOST_RELIABILITY,
     downloads.payload_fingerprints: store_sql.BODY_FINGERPRINTS,
     links.redirect_chains: store_sql.REDIRECT_ENDS,
 }

@@ -74,13 +74,13 @@ def test_tsv_cells_bind_by_position(spark, tmp_path):
     assert_rows(text_files.read_tsv(spark, str(tmp_path), ["x", "y"]), [("1 ", "2"), ("short", None), (None, "")])
 
 
-@pytest.mark.parametrize("subfolders_per_task", [0, 1_000])
-def test_scan_sees_empty_hidden_and_deep_files(spark, tmp_path, subfolders_per_task):
+@pytest.mark.parametrize("entries_per_task", [0, 2, 1_000])
+def test_scan_sees_empty_hidden_and_deep_files(spark, tmp_path, entries_per_task):
     files = {"top": b"1", "1/_empty": b"", "1/.a/b/c/é #?%20": b"123", "-2/x": b"12", "007/x": b""}
     lay_out(tmp_path, files)
     (tmp_path / "1" / "vacant").mkdir()
     root = folders.Folder(spark, str(tmp_path))
-    found = folders.scan_files(spark, root, subfolders_per_task=subfolders_per_task)
+    found = folders.scan_files(spark, root, entries_per_task=entries_per_task)
     assert_rows(found, [(path, len(content)) for path, content in files.items()])
     assert_rows(folders.scan_files(spark, root, max_depth=1), [("top", 1)])
     flat = mirror_inventory(spark, root, recursive=False)
