@@ -19,6 +19,7 @@ from statharbor.plans.population import REPORT_YEARS
 from statharbor.plans.reports import Figure, run_analysis
 from statharbor.plans.size_sync import FileNames, NamePattern, RawHrefs, sync_folders
 from statharbor.session import build_session
+from statharbor.sources.feed_files import write_feed_files
 from statharbor.sources.live_web import LiveWeb
 from statharbor.sources.mirror_folders import MirrorFolders
 from statharbor.sources.object_store import ObjectStore
@@ -64,8 +65,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Call the population feeds and replace their snapshots."""
     answers = LiveWeb(args.user_agent).call(spark.read.parquet(args.feeds).select("feed_id", "url"), args.concurrency)
     responses = answers.withColumn("response_id", F.xxhash64("feed_id", "url", "fetched_at"))
-    ingest_responses(responses, args.output)
+    snapshots = ingest_responses(responses, args.output)
     validate_responses(responses).groupBy("outcome", "status").count().show()
+    if args.feed_files:
+        print(f"The snapshot files are in {write_feed_files(snapshots, f'{args.output}/files')}")
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = add("ingest", _ingest)
     ingest.add_argument("--feeds", required=True, help="Parquet table of feed_id and url")
+    ingest.add_argument("--feed-files", action="store_true", help="also write plain JSON Lines files per feed")
     _add_web_options(ingest, concurrency=4, always_live=True)
 
     download = add("download", _download)

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statharbor.functions.numbers import floor_divide
+
 # Period codes of the four quarters and of their published annual average.
 QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 ANNUAL = "Q05"
@@ -43,11 +45,6 @@ def epoch_micros(time: Column) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
-def floor_divide(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, for negative numbers too."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the slot of `seconds` that a time falls in."""
     return floor_divide(epoch_micros(time), seconds * 1_000_000)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statharbor.functions.json_text import parse_object
-from statharbor.functions.numbers import to_integer
+from statharbor.functions.numbers import floor_divide, to_integer
 from statharbor.functions.paths import parent_folder
 from statharbor.functions.responses import unquoted
-from statharbor.functions.times import epoch_micros, floor_divide, parse_iso_time
+from statharbor.functions.times import epoch_micros, parse_iso_time
 from statharbor.functions.urls import form_decode
 from statharbor.operators.evaluation import with_costly_column
 from statharbor.operators.ranking import greatest_per_key

@@ -22,6 +22,17 @@ SQL_DEFAULTS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot choose. A cluster may grow beyond its present cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _set_missing(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     """Apply the defaults that nobody has set, and return their names."""
     missing = [name for name in defaults if spark.conf.get(name, None) is None]

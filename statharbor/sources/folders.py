@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statharbor.operators.evaluation import with_io_results
+from statharbor.session import task_count
 from statharbor.sources.locations import Location
 from statharbor.sources.workspace import materialize
 
@@ -168,9 +169,7 @@ def spread_files(files: DataFrame, column: str = "path") -> DataFrame:
 
     The rows are small although the work is not, so adaptive execution would otherwise pack them into few tasks.
     """
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, column)
+    return files.repartition(task_count(files.sparkSession), column)
 
 
 def _examine(paths: DataFrame, root: Folder, max_depth: float, budget: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Mirror folders: one subfolder per `mirror_id`, kept in generations."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def mirror_inventory(spark: SparkSession, root: Folder, recursive: bool = True)
 
     The columns are `mirror_id`, `rel_path`, `base_name`, `size` and `top_level`. A flat scan sees only the latter.
     """
-    files = scan_files(spark, root, None if recursive else 2, top_names=r"\A(?:0|-?[1-9][0-9]*)\z")
+    files = scan_files(spark, root, math.inf if recursive else 2, top_names=r"\A(?:0|-?[1-9][0-9]*)\z")
     parts = F.split("path", "/", 2)
     rel_path = F.get(parts, 1)
     return files.select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from statharbor.operators.evaluation import run_to_completion
-from statharbor.session import default_settings
+from statharbor.session import default_settings, task_count
 from statharbor.sources.published import KeyedTable, no_rows
 from statharbor.sources.tables import SCHEMAS
 
@@ -47,7 +47,8 @@ class Stream:
 
     def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(self.spark, STATE_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | state_partitions):
             query = writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()

@@ -10,12 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from urllib3 import HTTPResponse
 
+from statharbor import cli
 from statharbor.plans.fingerprint_sync import SyncOptions, sync_store
-from statharbor.plans.ingest import ingest_responses
 from statharbor.sources.folders import CHUNK_BYTES
 from statharbor.sources.live_web import LiveWeb, limit_per_host
+from statharbor.sources.mirror_folders import MirrorFolders
 from statharbor.sources.object_store import ObjectStore
-from tests.support import assert_rows, files_in
+from tests.support import assert_rows, files_in, local_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -90,10 +91,33 @@ def test_live_sync_follows_redirects_backs_off_and_survives_failures(spark, web,
     assert_rows(second, failed + [(name, "skipped", reason) for name, reason in reasons.items()])
 
 
-def test_live_calls_can_be_ingested(spark, web, tmp_path):
+@pytest.fixture
+def run_live(spark, web, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "LiveWeb", lambda user_agent: web)
     feeds = spark.createDataFrame([(1, f"{SITE}/elsewhere"), (2, f"{SITE}/gone")], "feed_id long, url string")
-    responses = web.call(feeds, concurrency=1).withColumn("response_id", F.col("feed_id"))
-    assert_rows(ingest_responses(responses, str(tmp_path)), [(1, 0, 1, '{"a":1}')])
+    feeds.write.parquet(str(tmp_path / "feeds"))
+    return lambda *command: cli.main([*command, "--output", str(tmp_path / "out"), "--user-agent", AGENT], spark)
+
+
+def test_feeds_are_called_and_ingested(run_live, tmp_path):
+    run_live("ingest", "--feeds", str(tmp_path / "feeds"), "--feed-files")
+    assert {file.name: file.read_text() for file in tmp_path.rglob("*.jsonl")} == {"1.00000000.jsonl": '{"a":1}\n'}
+
+
+def test_single_files_are_landed(run_live, tmp_path):
+    run_live("download", "--urls", str(tmp_path / "feeds"))
+    assert list(files_in(tmp_path / "out/files").values()) == [b'{"data": [{"a": 1}]}']
+
+
+def test_one_directory_is_mirrored_into_a_new_folder_and_kept_in_step(spark, run_live, tmp_path):
+    def mirrored():
+        files = files_in(local_path(MirrorFolders(spark, str(tmp_path / "out")).current().uri))
+        return {path.partition("/")[2]: len(content) for path, content in files.items()}
+
+    run_live("sync-folders", "--base-url", f"{SITE}/pub")
+    assert mirrored() == {"large": len(LARGE), "moved": 20, "é": 20}
+    run_live("sync-folders", "--base-url", f"{SITE}/pub/", "--pattern", "large", "--delete")
+    assert mirrored() == {"large": len(LARGE)}
 
 
 def test_a_host_is_served_by_a_bounded_number_of_tasks(spark):

@@ -91,9 +91,6 @@ def test_only_a_usable_response_replaces_a_snapshot(spark, tmp_path):
     failures = published(spark, tmp_path / "failures").select("response_id", "status", "reason")
     assert_rows(failures, [(3, 200, "empty"), (4, 503, "http_error")])
 
-    ingest.export_snapshot(spark, str(tmp_path), 1, str(tmp_path / "feed"))
-    assert "".join(part.read_text() for part in sorted(tmp_path.glob("feed/part-*"))) == '{"a":1}\n{"a":null}\n'
-
 
 def test_messages_without_events_are_quarantined_with_the_reason(spark, tmp_path):
     bodies = None, '{"Records": [', '{"Event": "test"}', [creation("%", at(0))], [creation("k", at(0))]

@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from statharbor.sources import folders, text_files, workspace
+from statharbor.sources import feed_files, folders, text_files, workspace
 from statharbor.sources.mirror_folders import mirror_inventory
 from statharbor.sources.published import Commit, KeyedTable, PublishedTable
 from tests.brute_force.downloads import tsv_rows
-from tests.support import assert_rows, files_in, lay_out
+from tests.support import assert_rows, files_in, lay_out, local_path
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
@@ -60,6 +60,15 @@ def test_json_lines_round_trip_keeps_null_members(spark, tmp_path):
     assert_rows(text_files.read_jsonl(spark, str(tmp_path / "out"), df.schema), df.collect())
 
 
+def test_feed_files_hold_each_snapshot_in_order_and_in_bounded_parts(spark, tmp_path):
+    rows = [(1, 2, '{"cut'), (1, 0, '{"a": "é"}'), (1, 1, ""), (-2, 0, "{}")]
+    lines = spark.createDataFrame(rows, "feed_id bigint, line_no bigint, line string")
+    folder = feed_files.write_feed_files(lines, str(tmp_path), lines_per_part=2)
+    parts = sorted(local_path(folder).glob("1.*.jsonl"))
+    assert [part.read_text(encoding="utf-8") for part in parts] == ['{"a": "é"}\n\n', '{"cut\n']
+    assert_rows(feed_files.read_feed_files(spark, folder), [(feed, line) for feed, _, line in rows])
+
+
 def test_csv_names_and_types_can_be_inferred(spark, tmp_path):
     lay_out(tmp_path, {"p.csv": b'Product Name,Mrp,Star Rating\n"A, 6"" x",10,4.5\n'})
     assert text_files.read_csv(spark, str(tmp_path)).first().asDict() == {
@@ -83,6 +92,7 @@ def test_scan_sees_empty_hidden_and_deep_files(spark, tmp_path, entries_per_task
     found = folders.scan_files(spark, root, entries_per_task=entries_per_task)
     assert_rows(found, [(path, len(content)) for path, content in files.items()])
     assert_rows(folders.scan_files(spark, root, max_depth=1), [("top", 1)])
+    assert mirror_inventory(spark, root).count() == 3
     flat = mirror_inventory(spark, root, recursive=False)
     assert_rows(flat, [(1, "_empty", "_empty", 0, True), (-2, "x", "x", 2, True)])
 
