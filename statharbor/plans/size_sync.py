@@ -207,6 +207,7 @@ def sync_folders(
     takes_part = F.col("top_level") | F.lit(layout.recursive)
     offered = layout.offered(parse_listings(index_pages), web, concurrency)
     plan = materialize(plan_by_size(offered, inventory.where(takes_part), delete), "size-plan")
+    # These are carried over too, but their action has no outcome, which keeps them out of the report.
     left_alone = inventory.where(~takes_part).select(
         "mirror_id", F.col("rel_path").alias("path"), F.col("size").alias("local_size"), F.lit("leave").alias("action")
     )

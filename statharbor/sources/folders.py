@@ -164,12 +164,12 @@ def _find(file: pa.NativeFile, pattern: re.Pattern, start: int, window: int = 1
     return file.size()
 
 
-def spread_files(files: DataFrame, column: str = "path") -> DataFrame:
-    """Deal rows that stand for files out to all cores.
+def spread_files(files: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows that stand for files out to all cores, by a hash of `columns`.
 
     The rows are small although the work is not, so adaptive execution would otherwise pack them into few tasks.
     """
-    return files.repartition(task_count(files.sparkSession), column)
+    return files.repartition(task_count(files.sparkSession), *columns)
 
 
 def _examine(paths: DataFrame, root: Folder, max_depth: float, budget: int) -> DataFrame:
@@ -219,7 +219,7 @@ def scan_files(
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     passes = [_examine(start, root, max_depth, budget=0).where(F.col("path").rlike(top_names))]
     while not (pending := passes[-1].where(F.col("size").isNull())).isEmpty():
-        passes.append(_examine(spread_files(pending), root, max_depth, entries_per_task))
+        passes.append(_examine(spread_files(pending, "path"), root, max_depth, entries_per_task))
     return reduce(DataFrame.unionByName, passes).where(F.col("size").isNotNull())
 
 
@@ -242,12 +242,12 @@ def read_line_blocks(files: DataFrame, root: Folder, block_bytes: int = BLOCK_BY
     ranges = (
         files.where(F.col("size") > 0)
         .withColumn("_start", F.explode(starts))
-        .withColumns({"_stop": F.col("_start") + block_bytes, "_block": F.xxhash64("path", "_start")})
+        .withColumn("_stop", F.col("_start") + block_bytes)
     )
     return with_io_results(
-        spread_files(ranges, "_block"),
+        spread_files(ranges, "path", "_start"),
         root.line_block,
         ["path", "_start", "_stop"],
         "content binary, is_first boolean",
-        drop=["_start", "_stop", "_block"],
+        drop=["_start", "_stop"],
     )

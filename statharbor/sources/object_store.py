@@ -41,7 +41,7 @@ class ObjectStore:
             return root.write(OVERFLOW + digest, source.chunks(file), expected_md5=md5)
 
         arguments = ["object_key", "file", "md5"]
-        rows = spread_files(uploads.select(*arguments), "object_key")
+        rows = spread_files(uploads.select(*arguments), *arguments)
         run_to_completion(with_io_results(rows, put, arguments, "size bigint"))
 
     def unreferenced_bodies(self) -> DataFrame:

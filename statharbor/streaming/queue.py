@@ -7,10 +7,10 @@ price is state that grows with the number of distinct messages, which is kept in
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statharbor.functions.json_text import to_json_line
 from statharbor.functions.paths import parent_folder, top_folder
 from statharbor.functions.times import hour_start, time_slot
 from statharbor.plans.notifications import VERSION_ORDER, creation_events, deliveries
+from statharbor.streaming.repeats import first_occurrences
 from statharbor.streaming.runner import Stream
 
 BURST_GAP_SECONDS = 300
@@ -24,11 +24,9 @@ def consume_messages(stream: Stream) -> DataFrame:
 
 
 def deduplicate_messages(stream: Stream) -> DataFrame:
-    """Append each distinct message once. The state holds a SHA-256 per message rather than its body."""
+    """Append each message once. Deliveries that are equal in id, sending time and body are one message."""
     messages = deliveries(stream.read("queue_batches")).where(F.col("message").isNotNull()).select("message.*")
-    identity = to_json_line(F.struct("message_id", F.col("sent_at").cast("string"), "body"))
-    distinct = messages.withColumn("digest", F.unhex(F.sha2(identity, 256))).dropDuplicates(["digest"])
-    return stream.append(distinct.drop("digest"), "messages")
+    return stream.append(first_occurrences(messages), "messages")
 
 
 def track_latest_versions(stream: Stream) -> DataFrame:
@@ -39,7 +37,7 @@ def track_latest_versions(stream: Stream) -> DataFrame:
 
 def count_hourly_arrivals(stream: Stream) -> DataFrame:
     """Keep a table of distinct writes and their bytes per hour and top folder, corrected as late events arrive."""
-    writes = creation_events(stream.read("queue_batches")).select("object_key", *VERSION_ORDER).dropDuplicates()
+    writes = first_occurrences(creation_events(stream.read("queue_batches")).select("object_key", *VERSION_ORDER))
     hours = writes.groupBy(
         hour_start(F.col("event_time")).alias("hour_start"), top_folder(F.col("object_key")).alias("top_folder")
     ).agg(F.count("*").alias("write_count"), F.coalesce(F.sum("size"), F.lit(0)).alias("total_bytes"))
@@ -69,7 +67,7 @@ def group_upload_bursts(stream: Stream, gap_seconds: int = BURST_GAP_SECONDS) ->
     per slot. Each step fuses its slots with the stored bursts of the same folders. A burst that a late write has
     joined to an earlier one is retired by a row with no writes.
     """
-    writes = creation_events(stream.read("queue_batches")).select("object_key", "event_time").dropDuplicates()
+    writes = first_occurrences(creation_events(stream.read("queue_batches")).select("object_key", "event_time"))
     table = stream.table("bursts", ("folder", "first_at"), ("step", "write_count"))
 
     def live(bursts: DataFrame) -> DataFrame:

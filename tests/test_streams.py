@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from statharbor.plans.series_sql import WITH_CLEAN_INPUTS
 from statharbor.sources.published import KeyedTable
 from statharbor.streaming import arrivals, queue, reports
+from statharbor.streaming.repeats import thin_repeats
 from statharbor.streaming.runner import Stream
 from tests.awkward_tables import TABLES, at, batch, creation
 from tests.brute_force import population
@@ -88,6 +89,13 @@ def test_upserting_streams_survive_a_stop_between_table_and_checkpoint(
     assert_rows(job(stream), expected(awkward))
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(100_000, numPartitions=2).selectExpr("if(id % 1000 = 0, id, null) AS key", "'text' AS body")
+    thinned = thin_repeats(rows)
+    assert thinned.count() <= 110
+    assert_rows(thinned.distinct(), rows.distinct().collect())
+
+
 def test_a_late_write_joins_two_bursts(stream):
     land(stream, "queue_batches", 0, [batch(1, [creation("a/1", at(0)), creation("a/2", at(10))])])
     assert_rows(queue.group_upload_bursts(stream), [("a/", at(0), at(0), 1), ("a/", at(10), at(10), 1)])
