@@ -5,10 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statharbor.session import is_single_machine
+from statharbor.session import default_settings, is_single_machine
 from statharbor.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a written table again, so their disk space need not wait for garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,5 +33,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a Parquet table and return that table, cutting the lineage."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
