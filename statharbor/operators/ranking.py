@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from statharbor.sources.workspace import materialize
 
-# Up to this many leading rows are found by a top-k scan that ends in one task.
-TOP_K_ROWS = 10_000
 # monotonically_increasing_id() keeps the partition number above this many bits and the row number below them.
 _ROW_BITS = 33
 
@@ -56,17 +54,13 @@ def number_rows(df: DataFrame, order: Order) -> DataFrame:
 
 
 def slice_rows(df: DataFrame, order: Order, start: int, stop: int) -> DataFrame:
-    """The rows at positions `start` up to but excluding `stop`, with `position` before the columns."""
+    """The rows at positions `start` up to but excluding `stop`, at any depth, by numbering the whole table."""
     if start < 0 or stop < 0:
         raise ValueError(f"positions count from 0; got start={start}, stop={stop}")
-    if stop <= TOP_K_ROWS:
-        position = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
-        numbered = df.orderBy(*order).limit(stop).select(position.alias("position"), "*")
-    else:
-        numbered = number_rows(df, order)
-    return numbered.where(F.col("position").between(start, stop - 1))
+    return number_rows(df, order).where(F.col("position").between(start, stop - 1))
 
 
-def head(df: DataFrame, order: Order, n: int = 5) -> DataFrame:
-    """The first `n` rows, with `position` before the columns."""
-    return slice_rows(df, order, 0, n)
+def head(df: DataFrame, order: Order, n: int = 5, skip: int = 0) -> DataFrame:
+    """The first `n` rows less the first `skip`, with `position`. A top-k scan that ends in one task: keep `n` small."""
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
+    return df.orderBy(*order).limit(n).select(position.alias("position"), "*").where(F.col("position") >= skip)

@@ -7,6 +7,7 @@ from statharbor.operators.cleaning import cast_columns
 from statharbor.operators.ranking import head, number_rows, slice_rows
 from statharbor.sources.tables import load_table
 from statharbor.sources.text_files import CSV_DIALECT, read_csv, text_schema
+from statharbor.sources.workspace import materialize
 
 # The fields of a product file, in order.
 FIELD_TYPES = {
@@ -48,8 +49,10 @@ def parse_products(lines: DataFrame) -> DataFrame:
 
 
 def slice_column(lines: DataFrame, column: str, start: int, stop: int) -> DataFrame:
-    """One field of the products at positions `start` up to but excluding `stop` in file order."""
-    return parse_products(slice_rows(product_lines(lines), FILE_ORDER, start, stop)).select("position", column)
+    """One field of the products at positions `start` up to but excluding `stop`. Only line numbers are sorted."""
+    products = product_lines(lines)
+    wanted = slice_rows(products.select(*FILE_ORDER), FILE_ORDER, start, stop)
+    return parse_products(products.join(materialize(wanted, "slice"), list(FILE_ORDER))).select("position", column)
 
 
 def order_by_rating(products: DataFrame) -> DataFrame:

@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statharbor.functions.entries import ENTRIES
-from statharbor.sources.locations import Location
-
-_ONE_SMALL_FILE = range(256 << 10, 32 << 20)
 
 SCHEMAS = {
     "observations": (
@@ -34,14 +31,3 @@ SCHEMAS = {
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table whose rows are costly to parse.
-
-    A table that is one small file would be parsed by one core, so its rows are dealt out first. Any larger table is
-    read as it lies, without a shuffle.
-    """
-    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Location(spark, f"{data_dir}/{name}.parquet").file_size()
-    return table.repartition(cores) if size in _ONE_SMALL_FILE else table

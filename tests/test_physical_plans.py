@@ -1,5 +1,7 @@
 """The properties of the physical plans that matter on a cluster."""
 
+import os
+
 import pytest
 
 from statharbor.plans import downloads, ingest, links, notifications, population, products, reports, series, store_audit
@@ -30,8 +32,9 @@ def test_best_year_reads_three_columns_and_reduces_before_each_shuffle(spark, ge
         (ingest.feed_outages, 2),
     ],
 )
-def test_queries_stay_in_the_jvm_with_few_shuffles(spark, generated, query, shuffles):
-    plan = physical_plan(query(spark, generated.path))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_queries_stay_in_the_jvm_with_few_shuffles(spark, scale, query, shuffles):
+    plan = physical_plan(query(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)))
     assert "Python" not in plan and "Arrow" not in plan
     assert plan.count("Exchange") <= shuffles
 
