@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows, and cheap when few rows match."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,8 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS_PER_TASK = 8
 # Bounds the broadcast. A key beyond this many holds under 1/HOT_KEYS of the rows and is joined without salt.
 HOT_KEYS = 10_000
+# Bounds the broadcast of `likely_matches`.
+FILTER_SLOTS = 1 << 22
 
 
 def salted_join(
@@ -36,3 +38,14 @@ def salted_join(
     spread = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose `keys` are among the `wanted`, and a few others, without shuffling `rows`.
+
+    This is a Bloom filter with one hash: the slots that the wanted keys fall in are broadcast. Use it to thin wide
+    rows before the exact join. The keys must have the same types on both sides.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.withColumn("_slot", slot).join(slots, "_slot", "left_semi").drop("_slot")

@@ -21,14 +21,13 @@ class Location:
         """Whether the location names a file or folder, or is a glob that matches one."""
         return self._fs.exists(self._path) or bool(self._fs.globStatus(self._path))
 
-    def file_size(self) -> int:
-        """The bytes of a file; 0 for a folder."""
-        status = self._fs.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else 0
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with all it holds. Only for folders that this run has made itself."""
+        self._fs.delete(self._path, True)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

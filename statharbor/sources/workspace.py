@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nothing reads the shuffles behind a written table again, so their disk space need not wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -27,12 +32,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder."""
-    return Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}").uri
+    location = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    _made_in_block.get([]).append(location)
+    return location.uri
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes, and only those, when it ends. Nothing may read them later."""
+    made: list[Location] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for location in made:
+            location.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a Parquet table and return that table, cutting the lineage."""
-    path = scratch_path(df.sparkSession, label)
-    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        df.write.parquet(path)
+    return materialize_result(df.sparkSession, lambda: df, label)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `job` returns, and release the scratch that it needed on the way."""
+    path = scratch_path(spark, label)
+    with temporary_scratch():
+        df = job()
+        with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+            df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
