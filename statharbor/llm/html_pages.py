@@ -24,16 +24,19 @@ _WITHOUT_CONTENT = frozenset("area base body col embed head html img input link
 _ENDED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY_SIBLING |= {"tr": ("td", "th", "tr"), "tbody": ("td", "th", "tr", "thead", "tbody")}
 
+_HIDDEN = "#hidden"
 # Words in a class, id or role by which sites name their furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog discussion foot footer masthead menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar".split()
-)
+) | {_HIDDEN}
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Elements nested deeper than this only separate texts, which bounds every recursion over a wrapper.
 _MAX_DEPTH = 60
 _LINK_SHARE = 0.7
+_LONGEST_TAGLINE = 100
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""", re.S
@@ -41,7 +44,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAMING = re.compile(r"(?:^|[\s\"'])(?:class|id|role|style|hidden)\b", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HASH_LIKE = re.compile(r"[A-Za-z]*\d+[A-Za-z][A-Za-z\d]*|\d+")
+_HASH_LIKE = re.compile(r"[A-Za-z]*\d+[A-Za-z][A-Za-z\d]*")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 
@@ -61,15 +65,25 @@ def _tokens(source: str) -> Iterator[tuple[str, str | None, bool, str]]:
     yield source[position:], None, False, ""
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's name, without the numbers that vary between pages, and whether its attributes mark furniture."""
+def _describe(attributes: str) -> tuple[str, set[str]]:
+    """An element's name, without the numbers that vary between pages, and the words of its class, id and role."""
     if not _NAMING.search(attributes):
-        return "", False
+        return "", set()
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
-    names = _HASH_LIKE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-    hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
-    named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
-    return "".join(names.split()[:1])[:40], bool(hidden or named)
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = {word.lower() for word in _NAME_WORD.findall(_HASH_LIKE.sub("", names))}
+    if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
+        words.add(_HIDDEN)
+    return _SERIAL_NUMBER.sub("", "".join(names.split()[:1]))[:40], words
+
+
+def _is_furniture(tag: str, words: set[str], in_article: bool) -> bool:
+    """An article's own header holds its title; any other is the site's."""
+    if words & _FURNITURE_WORDS:
+        return True
+    if tag == "header" or "header" in words:
+        return not (in_article or words & _ARTICLE_WORDS or tag in HEADINGS)
+    return tag in _FURNITURE_TAGS
 
 
 @dataclass
@@ -80,6 +94,7 @@ class _Open:
     term: Term
     prose_before: int
     titles_before: int
+    in_furniture: bool = False
 
 
 class Page:
@@ -90,7 +105,8 @@ class Page:
         self.wrapper = Term("html")
         self._stack, self._open_tags = [_Open("html", self.wrapper, 0, 0)], Counter()
         self._run, self._linked_chars, self._in_link = [], 0, False
-        self._slots, self._prose, self._titles, self._doubtful = [], 0, 0, []
+        self._slots, self._headings, self._doubtful = [], [], []
+        self._prose = self._free_prose = self._titles = 0
         for text, tag, is_end, attributes in _tokens(source):
             if text:
                 self._run.append(html.unescape(text))
@@ -104,9 +120,8 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         in_code = self._open_tags["pre"] and tag not in _BLOCKS
-        name, marked = _describe(attributes) if attributes and not in_code else ("", False)
-        in_article = self._open_tags["article"] or self._open_tags["main"]
-        is_furniture = marked or (not in_article if "header" in (tag, name) else tag in _FURNITURE_TAGS)
+        name, words = _describe("" if in_code else attributes)
+        is_furniture = _is_furniture(tag, words, self._open_tags["article"] + self._open_tags["main"] > 0)
         if not (is_furniture or tag in _BLOCKS or tag in _FURNITURE_TAGS):
             return
         self._end_block()
@@ -117,7 +132,7 @@ class Page:
         if len(self._stack) < _MAX_DEPTH or (is_furniture and not parent.label.startswith(FURNITURE)):
             term = Term(FURNITURE * is_furniture + (f"{tag}.{name}" if name else tag))
             parent.children.append(term)
-        self._stack.append(_Open(tag, term, self._prose, self._titles))
+        self._stack.append(_Open(tag, term, self._prose, self._titles, is_furniture or self._stack[-1].in_furniture))
         self._open_tags[tag] += 1
         self._titles += tag in ("h1", "main")
 
@@ -142,20 +157,28 @@ class Page:
         if text := " ".join("".join(self._run).split()):
             slot = Term(LINK if self._linked_chars >= _LINK_SHARE * len(text) else TEXT)
             slot.chars, slot.literals, slot.blocks = len(text), {text_hash(text): len(text)}, [len(self.blocks)]
-            self._stack[-1].term.children.append(slot)
+            element, prose = self._stack[-1], len(text) * (slot.label == TEXT)
+            element.term.children.append(slot)
             self._slots.append(slot)
-            self._prose += len(text) * (slot.label == TEXT)
+            self._prose += prose
+            self._free_prose += 0 if element.in_furniture else prose
+            if element.tag in ("h1", "h2") and not element.in_furniture:
+                self._headings.append(text)
             self.blocks.append(text)
         self._run, self._linked_chars = [], 0
 
     def _finish(self) -> None:
-        """Close what is open. A frame around the title and most prose, such as "with-sidebar", is no furniture."""
+        """Close what is open, and tell this page's article from others by its title and its fullest slot.
+
+        A frame such as "with-sidebar" is no furniture after all if it holds a title and more prose than lies free.
+        """
         self._end_block()
         while self._stack:
             self._pop()
         for element, prose in self._doubtful:
-            if element.tag in ("article", "div", "form", "main", "section") and 2 * prose > self._prose:
+            if element.tag in ("article", "div", "form", "main", "section") and prose > max(self._free_prose, _LONGEST_TAGLINE):
                 element.term.label = element.term.label.removeprefix(FURNITURE)
-        witnesses = [text_hash(max(self.blocks, key=len, default=""))]
+        fullest = max(self._slots, key=lambda slot: slot.chars, default=self.wrapper)
+        witnesses = [text_hash(" ".join([*self._headings[:2], *(self.blocks[block] for block in fullest.blocks[:1])]))]
         for slot in self._slots:
             slot.witnesses = witnesses

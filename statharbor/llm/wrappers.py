@@ -8,7 +8,7 @@ texts become a slot, a stretch that repeats its neighbour becomes a repeated gro
 
 import heapq
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 TEXT, LINK, GROUP = "#text", "#link", "()"
@@ -66,14 +66,19 @@ def _outline(term: Term, depth: int = 3) -> set[str]:
     return {f"{child.label}/{path}" for child in term.members() for path in _outline(child, depth - 1) or [""]}
 
 
-def alike(left: Term, right: Term) -> bool:
-    """Whether two terms can stand for the same part of a template."""
+def alike(left: Term, right: Term, measure: Callable[[int, int], int] = min) -> bool:
+    """Whether two terms can stand for the same part of a template: most of the smaller one's outline is shared."""
     if left.label != right.label:
         return False
     if left.label not in _PLAIN_CONTAINERS:
         return True
     ours, theirs = _outline(left), _outline(right)
-    return ours == theirs or 2 * len(ours & theirs) > min(len(ours), len(theirs))
+    return ours == theirs or 2 * len(ours & theirs) > measure(len(ours), len(theirs))
+
+
+def _repeats(left: Term, right: Term) -> bool:
+    """Neighbours are turns of one repetition only if most of the larger one's outline is shared too."""
+    return alike(left, right, max)
 
 
 def align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
@@ -94,10 +99,21 @@ def align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term |
     yield from ((None, term) for term in right[j:])
 
 
+def _bracket(terms: list[Term], others: Sequence[Term]) -> list[Term]:
+    """Make a group of each stretch that is one turn of a group among the `others`, so that the two can be aligned."""
+    for body in (other.children for other in others if other.label == GROUP and len(other.children) > 1):
+        terms, start = list(terms), 0
+        while (stop := start + len(body)) <= len(terms):
+            if all(map(alike, terms[start:stop], body)):
+                terms[start:stop] = [_as_group(terms[start:stop])]
+            start += 1
+    return terms
+
+
 def generalise(term: Term, other: Term, same_page: bool = False) -> Term:
     """Widen `term`, in place, so that it also matches all that `other` does. `other` is used up."""
     children, mismatched = [], False
-    for ours, theirs in align(term.children, other.children):
+    for ours, theirs in align(_bracket(term.children, other.children), _bracket(other.children, term.children)):
         children.append(generalise(ours, theirs, same_page) if ours and theirs else ours or theirs)
         if not (ours and theirs):
             children[-1].optional, mismatched = True, mismatched or ours is None
@@ -118,7 +134,7 @@ def _as_group(terms: list[Term]) -> Term:
     if len(terms) == 1:
         return terms[0]
     group = Term(GROUP)
-    group.children = terms
+    group.children, group.pages = terms, max(term.pages for term in terms)
     return group
 
 
@@ -126,15 +142,14 @@ def _fold_tail(terms: list[Term], same_page: bool) -> bool:
     """Make a repeated term of the last ones if they say the same twice, or continue the group before them."""
     for width in range(1, min(_LONGEST_GROUP, len(terms) // 2) + 1):
         first, second = terms[-2 * width : -width], terms[-width:]
-        if all(map(alike, first, second)):
+        if all(map(_repeats, first, second)):
             terms[-2 * width :] = [generalise(_as_group(first), _as_group(second), same_page)]
             terms[-1].repeated = True
             return True
-    for width in range(1, min(_LONGEST_GROUP, len(terms) - 1) + 1):
-        group, again = terms[-width - 1], Term(GROUP)
-        again.children = terms[-width:]
-        if group.label == GROUP and len(group.children) == width and all(map(alike, group.children, again.children)):
-            terms[-width - 1 :] = [generalise(group, again, same_page)]
+    for width in range(2, min(_LONGEST_GROUP, len(terms) - 1) + 1):
+        group, again = terms[-width - 1], terms[-width:]
+        if group.label == GROUP and len(group.children) == width and all(map(_repeats, group.children, again)):
+            terms[-width - 1 :] = [generalise(group, _as_group(again), same_page)]
             return True
     return False
 
