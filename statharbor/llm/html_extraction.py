@@ -5,7 +5,7 @@ with it, the element that holds the article is found by those host-wide weights,
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,9 @@ LANES = 16
 
 _PRUNE_EVERY = 32
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "dl", "ol", "ul", "figure"}
-# Prose with this share of an element's weight makes it the article; so does having no child with twice that share.
-_ARTICLE_SHARE = 0.2
+_RICH_CONTENT = frozenset({"blockquote", "figure", "pre", "table"})
+# What weighs less than this share of the heaviest part beside it is minor.
+_MINOR_SHARE = 0.2
 
 
 def host_of(url: Column | str) -> Column:
@@ -36,7 +37,8 @@ def _merge_by_host(rows: DataFrame, parse: Callable[[str], Term]) -> DataFrame:
     """Align the `(host, source)` rows of each task one after another into `(host, source)` of wrappers."""
 
     def as_batch(wrappers: dict[str, Term]) -> pa.RecordBatch:
-        return pa.record_batch({"host": list(wrappers), "source": [to_json(each).encode() for each in wrappers.values()]})
+        stored = [to_json(wrapper).encode() for wrapper in wrappers.values()]
+        return pa.record_batch({"host": list(wrappers), "source": stored})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers = {}
@@ -57,10 +59,11 @@ def _merge_by_host(rows: DataFrame, parse: Callable[[str], Term]) -> DataFrame:
 
 def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row per `host` with its `wrapper` as JSON, inferred from all its pages. Only wrappers are shuffled."""
-    sources = pages.select(host_of(url_column).alias("host"), F.col(html_column).cast("binary").alias("source")).dropna()
-    wrappers = _merge_by_host(sources, lambda source: Page(source).wrapper)
+    sources = pages.select(host_of(url_column).alias("host"), F.col(html_column).cast("binary").alias("source"))
+    wrappers = _merge_by_host(sources.dropna(), lambda source: Page(source).wrapper)
     for spread in ([F.pmod(F.hash("source"), F.lit(LANES))], []):
-        wrappers = _merge_by_host(wrappers.repartition("host", *spread).sortWithinPartitions("host", "source"), from_json)
+        gathered = wrappers.repartition("host", *spread).sortWithinPartitions("host", "source")
+        wrappers = _merge_by_host(gathered, from_json)
     return wrappers.select("host", F.col("source").cast("string").alias("wrapper"))
 
 
@@ -68,6 +71,14 @@ def _tag(term: Term) -> str:
     return term.label.partition(".")[0]
 
 
+def _is_record(term: Term) -> bool:
+    """Whether a term is an entry in a list of comments or teasers: repeated, of several parts, and not a section."""
+    if not (term.repeated and _tag(term) in ("article", "div", "li") and len(term.children) > 1):
+        return False
+    first = term.members()[0]
+    return not (_tag(first) in ("h2", "h3") and any(child.label == TEXT for child in first.children))
+
+
 def _variable_prose(term: Term) -> float:
     """The characters, over all pages, that are neither furniture, links nor template. A list of records counts once."""
     if term.label == TEXT:
@@ -75,73 +86,102 @@ def _variable_prose(term: Term) -> float:
     if term.label.startswith(FURNITURE):
         return 0
     total = sum(map(_variable_prose, term.children))
-    is_record = term.repeated and _tag(term) in ("article", "div", "li") and len(term.children) > 1
-    return total * term.pages / term.times if is_record else total
+    return total * term.pages / term.times if _is_record(term) else total
 
 
-@dataclass
 class _Match:
     """A term of the page, and the term of the host's wrapper that it aligns with, or else itself."""
 
-    own: Term
-    known: Term
+    def __init__(self, own: Term, known: Term):
+        self.own, self.known, self.tag = own, known, _tag(own)
+        self.is_prose = own.is_slot or self.tag in _PROSE
 
+    @cached_property
     def children(self) -> list["_Match"]:
         known = self.known.members()
-        pairs = ((own, twin) for twin, own in align(known, self.own.members()) if own)
         return [
             _Match(own, twin or next((term for term in known if alike(term, own)), own))
-            for own, twin in pairs
-            if not own.label.startswith(FURNITURE)
+            for twin, own in align(known, self.own.members())
+            if own and not own.label.startswith(FURNITURE)
         ]
 
+    @cached_property
     def weight(self) -> float:
+        """How much variable prose the host has here on an average page."""
         return _variable_prose(self.known) / self.known.pages
 
+    @cached_property
     def holds_title(self) -> bool:
-        tag = _tag(self.own)
-        return self.weight() > 0 and (tag == "h1" or any(child.holds_title() for child in self.children()))
+        return self.weight > 0 and (self.tag == "h1" or any(child.holds_title for child in self.children))
 
+    @cached_property
     def holds_article(self) -> bool:
-        is_article = _tag(self.own) in ("article", "main") and not self.own.repeated
-        return is_article or any(child.holds_article() for child in self.children())
-
-
-def _find_article(match: _Match) -> _Match:
-    """Descend towards the weight, or to the one declared article, until going on would leave prose or a title behind."""
-    while _tag(match.own) != "article" and (children := match.children()):
-        weights = [child.weight() for child in children]
-        declared = [child for child in children if child.holds_article()]
-        best = max(declared or children, key=_Match.weight)
-        prose = sum(weight for child, weight in zip(children, weights) if child.own.is_slot or _tag(child.own) in _PROSE)
-        is_spread = prose >= _ARTICLE_SHARE * sum(weights) or best.weight() < 2 * _ARTICLE_SHARE * sum(weights)
-        if best.holds_title() and _tag(best.own) not in _PROSE and not best.known.repeated:
-            match = best
-        elif any(child.holds_title() for child in children) or not declared and (is_spread or best.known.repeated):
-            break
-        else:
-            match = best
-    return match
-
-
-def _variable_blocks(match: _Match, page: Page) -> Iterator[int]:
-    """The blocks below a term, less template texts and the links of elements that hold little else."""
-    children = match.children()
+        is_article = self.tag in ("article", "main") and not self.own.repeated and not _is_record(self.known)
+        return is_article or any(child.holds_article for child in self.children)
+
+    def holds(self, wanted: Callable[["_Match"], bool]) -> bool:
+        return wanted(self) or any(child.holds(wanted) for child in self.children)
+
+
+def _continues(core: _Match, other: _Match) -> bool:
+    """Whether a sibling carries on the text of `core`: as more prose, a container like it, or a heavy one of prose."""
+    if other.is_prose or other.tag == "table":
+        return other.weight > 0 if core.is_prose else other.weight >= _MINOR_SHARE * core.weight > 0
+    own_prose = sum(child.weight for child in other.children if child.is_prose)
+    return 2 * own_prose >= core.weight > 0 or other.own.label != other.tag and alike(core.own, other.own)
+
+
+def _is_inset(box: _Match, core: _Match) -> bool:
+    """Whether a box amid or after the text is something else: a list of comments, or a small, named box of plain text."""
+    if box.tag not in ("article", "div", "section") or box.holds(lambda inner: inner.tag in _RICH_CONTENT):
+        return False
+    is_small = box.own.label != box.tag and box.weight < _MINOR_SHARE * core.weight
+    return is_small or box.holds(lambda inner: _is_record(inner.known))
+
+
+def _article_parts(match: _Match, in_article: bool = False) -> list[_Match]:
+    """The terms that make up the article below `match`.
+
+    The core among the children is the declared article, else the one with the title, else the heaviest. The article
+    runs from the title before it to the last sibling that continues it, or through a whole `article` element.
+    """
+    if not (children := match.children):
+        return []
+    heaviest, in_article = max(child.weight for child in children), in_article or match.tag == "article"
+    weighty = [child for child in children if child.weight >= _MINOR_SHARE * heaviest]
+    declared = [child for child in children if child.holds_article and (child in weighty or child.holds_title)]
+    titled = [child for child in weighty if child.holds_title and not child.is_prose]
+    core = max(children if in_article else declared or titled or children, key=lambda child: child.weight)
+    stands_alone = core in declared and not in_article
+    body = [at for at, child in enumerate(children) if child is core or not stands_alone and _continues(core, child)]
+    titles = [] if core.holds_title else [at for at in range(body[0]) if children[at].holds_title]
+    span = range(len(children)) if in_article else range((titles or body[:1])[-1], body[-1] + 1)
+
+    parts, body_places = [], set(body)
+    for at in span:
+        child = children[at]
+        if child is core and not (core.is_prose or core.known.repeated):
+            parts += _article_parts(core, in_article)
+        elif at in body_places or at < body[0] or not _is_inset(child, core):
+            parts.append(child)
+    return parts
+
+
+def _variable_blocks(match: _Match, page: Page, keep_links: bool = False) -> Iterator[int]:
+    """The blocks of a term, less template texts and the links of elements that hold little else."""
+    if match.own.label == TEXT or match.own.label == LINK and keep_links:
+        template = match.known.template_texts
+        yield from (block for block in match.own.blocks if not (template and text_hash(page.blocks[block]) in template))
     chars = {label: sum(term.chars for term in match.known.members() if term.label == label) for label in (TEXT, LINK)}
-    is_menu = chars[LINK] > chars[TEXT] and _tag(match.own) not in _PROSE
-    for child in children:
-        if not child.own.is_slot:
-            yield from _variable_blocks(child, page)
-        elif not (is_menu and child.own.label == LINK):
-            template = child.known.template_texts
-            yield from (block for block in child.own.blocks if not template or text_hash(page.blocks[block]) not in template)
+    for child in match.children:
+        yield from _variable_blocks(child, page, keep_links=match.is_prose or chars[TEXT] >= chars[LINK])
 
 
 def main_text(source: str, wrapper: Term | None = None) -> str:
     """The article of one page. Without a `wrapper` the page is its own."""
     page = Page(source)
-    article = _find_article(_Match(page.wrapper, wrapper or page.wrapper))
-    return " ".join(page.blocks[block] for block in sorted(_variable_blocks(article, page)))
+    parts = _article_parts(_Match(page.wrapper, wrapper or page.wrapper))
+    return " ".join(page.blocks[block] for block in sorted(at for part in parts for at in _variable_blocks(part, page)))
 
 
 def extract_main_text(
@@ -171,6 +211,6 @@ def extract_main_text(
 
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages, url_column, html_column), "wrappers")
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), text_bytes(html_column).alias("html"))
+    rows = pages.select(id_column, url_column, text_bytes(html_column)).toDF("id", "url", "html")
     matched = rows.withColumn("host", host_of("url")).join(wrappers, "host", "left")
     return matched.select("id", "url", extract("html", "wrapper")).toDF(id_column, url_column, "text")

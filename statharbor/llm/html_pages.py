@@ -18,7 +18,10 @@ _BLOCKS = HEADINGS | frozenset(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure hgroup li main ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header label menu nav object select video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav object select video".split()
+)
+_FRAMES = frozenset("article div form main section".split())
 _UNSHOWN = frozenset("iframe noscript script style svg template textarea title".split())
 _WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
@@ -176,7 +179,7 @@ class Page:
         while self._stack:
             self._pop()
         for element, prose in self._doubtful:
-            if element.tag in ("article", "div", "form", "main", "section") and prose > max(self._free_prose, _LONGEST_TAGLINE):
+            if element.tag in _FRAMES and prose > max(self._free_prose, _LONGEST_TAGLINE):
                 element.term.label = element.term.label.removeprefix(FURNITURE)
         fullest = max(self._slots, key=lambda slot: slot.chars, default=self.wrapper)
         witnesses = [text_hash(" ".join([*self._headings[:2], *(self.blocks[block] for block in fullest.blocks[:1])]))]

@@ -86,7 +86,8 @@ def align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term |
     i = j = 0
     while i < len(left) and j < len(right):
         skips = ((ours, total - ours) for total in range(_LOOKAHEAD) for ours in range(total, -1, -1))
-        agreeing = ((a, b) for a, b in skips if i + a < len(left) and j + b < len(right) and alike(left[i + a], right[j + b]))
+        inside = ((a, b) for a, b in skips if i + a < len(left) and j + b < len(right))
+        agreeing = ((a, b) for a, b in inside if alike(left[i + a], right[j + b]))
         if (skip := next(agreeing, None)) is None:
             yield from ((left[i], None), (None, right[j]))
         else:
@@ -188,8 +189,9 @@ def to_json(wrapper: Term) -> str:
 
 def from_json(text: str) -> Term:
     def build(fields: list) -> Term:
-        term = Term(fields[0])
-        term.optional, term.repeated, term.pages, term.times, term.chars, literals, term.witnesses, children = fields[1:]
+        label, *facts, children = fields
+        term = Term(label)
+        term.optional, term.repeated, term.pages, term.times, term.chars, literals, term.witnesses = facts
         term.literals, term.children = dict(literals), [build(child) for child in children]
         return term
 

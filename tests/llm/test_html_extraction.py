@@ -26,9 +26,12 @@ TEMPLATES = {
     ),
     "opaque": (
         '<div class=q>{menu}</div><div class=z><div class=k><p>{aside}</p></div><div class=m><h1>{title}</h1>{body}'
-        "<p>Thank you for reading; do come back tomorrow.</p></div><div class=r>{comments}</div></div><div class=f>{legal}</div>"
+        "<p>Thank you for reading; do come back tomorrow.</p></div>"
+        "<div class=r>{comments}</div></div><div class=f>{legal}</div>"
     ),
-    "nameless": "<div>{menu}</div><div><h2>{title}</h2>{body}</div><div><h3>Replies</h3>{comments}</div><div>{legal}</div>",
+    "nameless": "<div>{menu}</div><div><h2>{title}</h2>{body}</div><div><h3>Said</h3>{comments}</div><div>{legal}",
+    "flat": "<div class=q>{menu}</div><h1>{title}</h1><div class=m>{body}</div><div>{comments}</div><p>{legal}",
+    "inset": "<article><h1>{title}</h1>{body}<div class=x7>{aside}</div><div>{comments}</div></article>{legal}",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{aside}<tr><td>{legal}</table>",
 }
 
@@ -36,9 +39,13 @@ TEMPLATES = {
 def page(template, number):
     """A page's HTML and its main text."""
     title, paragraphs = prose(number, 5), [prose(f"{number}.{n}", 30 + n) for n in range(2 + number % 4)]
-    replies = "".join(f"<div><h4>{prose(n + number, 1)}</h4><p>{prose(f'{n}/{number}', 25)}</p></div>" for n in range(number % 7))
+    replies = "".join(
+        f"<div><h4>{prose(n + number, 1)}</h4><p>{prose(f'{n}/{number}', 25)}</p></div>" for n in range(number % 7)
+    )
     parts = {"menu": MENU, "legal": LEGAL, "aside": prose(-number - 1, 12), "comments": replies, "number": number}
-    source = TEMPLATES[template].format(title=title, body="".join(f"<p>{text}" for text in paragraphs) + "</p>", **parts)
+    source = TEMPLATES[template].format(
+        title=title, body="".join(f"<p>{text}" for text in paragraphs) + "</p>", **parts
+    )
     return source, " ".join([title, *paragraphs])
 
 
@@ -70,7 +77,10 @@ def test_named_furniture_is_left_out_even_of_a_hosts_only_page(template):
     "source, text",
     [
         ("plain &amp;amp; &eacute;&#233;&#xE9; a < b", "plain &amp; ééé a < b"),
-        ("<P title='>'>in<b>line</B> <a href=x>link</a>,\n\t then<br>break<p>next<!-- <p>no", "inline link, then break next"),
+        (
+            "<P title='>'>in<b>line</B> <a href=x>link</a>,\n\t then<br>break<p>next<!-- <p>no",
+            "inline link, then break next",
+        ),
         ("<article><ul><li>one<li><a>two</a></ul><pre><i class=comment>c</i>  d</pre></div></article>", "one two c d"),
         ("<nav>menu</nav><footer>legal</footer><style>p {", ""),
         ("<div>" * 5_000 + "deep<nav>menu</nav>" + "</span>" * 5_000, "deep"),
@@ -93,7 +103,9 @@ def test_a_wrapper_stays_bounded_and_a_page_beyond_it_is_still_read_whole():
 def test_odd_pages_and_hosts(spark):
     long_text = prose(1, 150_000)
     cases = [(f"https://{'ONE' if n % 2 else 'one'}.example:80/{n}", *page("opaque", n)) for n in range(40)]
-    cases += [("http://copies.example/", *page("semantic", 1))] * 5 + [("http://one.example/a", None, ""), ("x", "", "")]
+    cases += [("http://copies.example/", *page("semantic", 1))] * 5 + [
+        ("http://one.example/a", None, ""), ("x", "", "")
+    ]
     cases += [(None, *page("named", 2)), ("http://one.example/long", f"<main><p>{long_text}", long_text)]
     rows = [(number // 2 or None, url, source) for number, (url, source, _) in enumerate(cases)]
     extracted = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["pages"])))
