@@ -102,7 +102,8 @@ def _tiles(placed: DataFrame, cells_per_region: int, tile_rows: int) -> DataFram
     visits = placed.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region_of))))
     visits = visits.withColumn("at_home", F.col("region") == region_of(F.col("cells")[0]))
     visits = visits.withColumn("cells", F.filter("cells", lambda cell: region_of(cell) == F.col("region")))
-    sizes = visits.groupBy("region").agg(blocks(F.count_if("at_home")).alias("down"), blocks(F.count("*")).alias("across"))
+    members, visitors = F.count_if("at_home"), F.count("*")
+    sizes = visits.groupBy("region").agg(blocks(members).alias("down"), blocks(visitors).alias("across"))
     visits = visits.join(materialize(sizes.where("down > 0"), "regions"), "region")
 
     def seat(down: Column, across: Column, is_member: bool) -> Column:

@@ -70,14 +70,16 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"language": pa.repeat(language, len(seen)), "feature": seen, "count": row[seen]})
 
 
-def train_language_classifier(docs: DataFrame, text_column: str = "text", label_column: str = "lang") -> LanguageClassifier:
+def train_language_classifier(
+    docs: DataFrame, text_column: str = "text", label_column: str = "lang"
+) -> LanguageClassifier:
     """Count the n-grams of every whole labelled text. Rows with a null label or without a letter teach nothing.
 
     Repeated rows count as often as they occur, and other columns are ignored. Without a usable row the classifier
     knows no language. More than `MAX_LANGUAGES` distinct labels are refused.
     """
     labelled = docs.where(F.col(label_column).isNotNull() & has_letter(text_column))
-    labelled = labelled.select(F.col(label_column).cast("string").alias("language"), text_bytes(text_column).alias("text"))
+    labelled = labelled.select(F.col(label_column).cast("string"), text_bytes(text_column)).toDF("language", "text")
     languages = sorted(row.language for row in labelled.select("language").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} distinct values")

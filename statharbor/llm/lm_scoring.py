@@ -75,8 +75,9 @@ class _Encoded:
         self.targets = np.where((rank >= 0) & (rank < OUTPUT_TOKENS), rank, lexicon.ending_units[endings])[each]
         inputs = np.where((rank >= 0) & (rank < INPUT_TOKENS), rank, INPUT_TOKENS + endings)[each]
         position = np.arange(len(each)) - np.repeat(self.offsets[:-1], words.counts + 1)
-        before = (np.where(position > back, np.roll(inputs, back + 1), shape.inputs - 1) for back in range(shape.context))
-        self.contexts = np.column_stack(list(before))
+        text_start = shape.inputs - 1
+        before = [np.where(position > back, np.roll(inputs, back + 1), text_start) for back in range(shape.context)]
+        self.contexts = np.column_stack(before)
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,8 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 def _frequent_tokens(counts: DataFrame, most: int) -> pa.Table:
     """At most `most` of the commonest tokens. A histogram of a few hundred rows finds the cut, so nothing is sorted."""
-    short = counts.where(F.length("token") <= MAX_BROADCAST_TOKEN_BYTES).withColumn("level", F.floor(8 * F.log2("count")))
+    short = counts.where(F.length("token") <= MAX_BROADCAST_TOKEN_BYTES)
+    short = short.withColumn("level", F.floor(8 * F.log2("count")))
     at_or_above = F.sum("count").over(Window.orderBy(F.desc("level")))
     levels = short.groupBy("level").count().withColumn("tokens", at_or_above).where(F.col("tokens") <= most)
     frequent = short.join(F.broadcast(levels), "level", "left_semi").drop("level").toArrow()
@@ -111,10 +113,12 @@ def _frequent_tokens(counts: DataFrame, most: int) -> pa.Table:
 
 
 def _build_lexicon(frequent: pa.Table, by_ending: pa.Table) -> Lexicon:
+    """Give the commonest tokens their own output units, and deal the endings, heaviest first, to the other units."""
     counts, own_endings = frequent["count"].to_numpy(), frequent["ending"].to_numpy()[:OUTPUT_TOKENS]
     mass, ending_mass = np.zeros(OUTPUT_TOKENS + OUTPUT_CLASSES), np.zeros(1 << ENDING_BITS)
     mass[: len(own_endings)], mass[OUTPUT_TOKENS:] = counts[:OUTPUT_TOKENS] + SMOOTHING, SMOOTHING
-    ending_mass[by_ending["ending"].to_numpy()] = by_ending["total"].to_numpy() + SMOOTHING * by_ending["distinct"].to_numpy()
+    endings, totals, distinct = (by_ending[name].to_numpy() for name in ("ending", "total", "distinct"))
+    ending_mass[endings] = totals + SMOOTHING * distinct
     np.subtract.at(ending_mass, own_endings, mass[: len(own_endings)])
     ending_units = OUTPUT_TOKENS + np.argsort(np.argsort(-ending_mass, kind="stable")) % OUTPUT_CLASSES
     np.add.at(mass, ending_units, ending_mass)

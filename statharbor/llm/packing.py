@@ -76,7 +76,8 @@ def pack_pieces(
 
     # Numbering the copies of a repeated row, in runs of bounded length, spreads them over the groups too.
     runs = counted.withColumn("_run", F.explode(F.sequence(F.lit(1), "_copies", F.lit(group_pieces))))
-    copies = runs.withColumn("_copy", F.explode(F.sequence("_run", F.least(F.col("_run") + group_pieces - 1, "_copies"))))
+    run_end = F.least(F.col("_run") + group_pieces - 1, "_copies")
+    copies = runs.withColumn("_copy", F.explode(F.sequence("_run", run_end)))
     dealt = copies.select(*columns, F.pmod(F.xxhash64(*columns, "_copy"), F.lit(groups)).alias("_group"))
     schema = StructType(counted.schema.fields[:-1]).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("_group").applyInArrow(pack_group, schema)

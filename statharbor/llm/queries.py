@@ -47,8 +47,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = load_corpus_table(spark, data_dir, "documents"), _in_fold(5, 1)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.total).cast("bigint").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ class SlotMaps:
 
     def add(self, rows: Sequence[tuple[int, int, int, int]]) -> None:
         entries = json.dumps([dict(zip(("virtual_slot", "shard", "bytes", "rows"), row)) for row in rows])
-        table = self._spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(entries), f"array<struct<{_MAP_SCHEMA}>>")))
+        literal = F.from_json(F.lit(entries), f"array<struct<{_MAP_SCHEMA}>>")
+        table = self._spark.range(1, numPartitions=1).select(F.inline(literal))
         table.write.parquet(f"{self._folder.uri}/version={max(self._begun(), default=0) + 1}")
 
     def _begun(self) -> list[int]:
@@ -121,7 +122,8 @@ def assign_shards(
     entries = slot_map.select(F.col("virtual_slot").alias(own), F.struct("shard", before.alias("before")).alias(entry))
     position = F.col(entry).before + F.row_number().over(Window.partitionBy(own).orderBy(key_column, size)) - 1
     placed = records.withColumn(own, slot).join(F.broadcast(entries), own)
-    return placed.withColumns({"virtual_slot": F.col(own), "shard": F.col(entry).shard, "position": position}).drop(own, entry)
+    results = {"virtual_slot": F.col(own), "shard": F.col(entry).shard, "position": position}
+    return placed.withColumns(results).drop(own, entry)
 
 
 def write_shards(assigned: DataFrame, location: str) -> None:

@@ -52,7 +52,8 @@ class _WordEncoder(_WholeTextEncoder):
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
         ids = np.array(encoding.ids, _ID).tobytes()
-        firsts = np.searchsorted([start for start, _ in encoding.offsets], offsets_of([len(word) + 1 for word in decoded]))
+        word_starts = offsets_of([len(word) + 1 for word in decoded])
+        firsts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
         self._known.update(zip(words, (ids[start:end] for start, end in pairwise((firsts * _ID.itemsize).tolist()))))
         self._held_bytes += len(ids) + sum(map(len, words)) + _ENTRY_OVERHEAD_BYTES * len(words)
 

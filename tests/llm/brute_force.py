@@ -131,5 +131,7 @@ def simhash(text, width=3):
 
 
 def bit_components(fingerprints, max_distance=2):
-    pairs = ((a, b) for a, ours in fingerprints for b, theirs in fingerprints if (ours ^ theirs).bit_count() <= max_distance)
+    pairs = (
+        (a, b) for a, ours in fingerprints for b, theirs in fingerprints if (ours ^ theirs).bit_count() <= max_distance
+    )
     return smallest_reachable([], pairs)

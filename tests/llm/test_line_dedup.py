@@ -45,9 +45,13 @@ def test_bit_parallel_distance_matches_the_full_table(spark, max_edits):
 @pytest.mark.parametrize("max_edits, crowd_size", [(1, 3), (2, 0), (2, 1_000), (3, 3)])
 def test_the_join_finds_every_near_pair_with_and_without_crowds(spark, max_edits, crowd_size):
     pick = random.Random(7)
-    texts = sorted({edited(prose(family, 2 + family), pick.randrange(4), pick) for family in range(5) for _ in range(35)})
+    texts = sorted(
+        {edited(prose(family, 2 + family), pick.randrange(4), pick) for family in range(5) for _ in range(35)}
+    )
     texts = [text for text in texts if len(text) > max_edits]
-    strings = spark.createDataFrame([(n, text, len(text)) for n, text in enumerate(texts)], "id bigint, text string, length int")
+    strings = spark.createDataFrame(
+        [(n, text, len(text)) for n, text in enumerate(texts)], "id bigint, text string, length int"
+    )
     distances = ((i, j, brute_force.levenshtein(a, b)) for (i, a), (j, b) in combinations(enumerate(texts), 2))
     assert_rows(similar_pairs(strings, max_edits, crowd_size), [row for row in distances if row[2] <= max_edits])
 
@@ -55,7 +59,9 @@ def test_the_join_finds_every_near_pair_with_and_without_crowds(spark, max_edits
 def test_templated_and_hot_lines_match_brute_force(spark):
     pick = random.Random(8)
     lines = [f"Posted on day {pick.randrange(400)} by reader {pick.randrange(30)}" for _ in range(150)]
-    lines += ["Accept all cookies to continue reading"] * 150 + [" Short line\r", "Short line", "Short lime", "Yes.", ""] * 5
+    lines += ["Accept all cookies to continue reading"] * 150 + [
+        " Short line\r", "Short line", "Short lime", "Yes.", ""
+    ] * 5
     pick.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[n::40])) for n, doc_id in enumerate(pick.sample(range(-50, 50), 40))]
     cleaned = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "n_exact", "n_near")

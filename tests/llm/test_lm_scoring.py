@@ -26,10 +26,14 @@ def test_probabilities_add_up_to_one_after_any_context():
 
 def test_the_gradient_is_that_of_the_noise_contrastive_objective():
     rng = np.random.default_rng(2)
-    contexts, targets, noise = rng.integers(5, size=(6, 2)), rng.integers(4, size=6), rng.integers(4, size=(2, NOISE_SAMPLES))
+    contexts, targets, noise = rng.integers(5, size=(6, 2)), rng.integers(4, size=6), rng.integers(
+        4, size=(2, NOISE_SAMPLES)
+    )
 
     def objective(weights):
-        inputs, positions, outputs = (part.reshape(shape) for part, shape in zip(np.split(weights, [15, 33]), SHAPE.matrices()))
+        inputs, positions, outputs = (
+            part.reshape(shape) for part, shape in zip(np.split(weights, [15, 33]), SHAPE.matrices())
+        )
         odds = np.exp(inputs[contexts].reshape(6, -1) @ positions @ outputs[:, :-1].T + outputs[:, -1]) / NOISE_SAMPLES
         drawn = np.take_along_axis(odds, noise.repeat(3, axis=0), axis=1)
         return -np.log1p(1 / odds[np.arange(6), targets]).sum() - np.log1p(drawn).sum()
@@ -44,7 +48,9 @@ def test_the_model_learns_word_order_and_is_normalised_over_its_whole_vocabulary
     rare = sorted(set(prose(1, 1500).split()))
     model = train_language_model(documents(spark, [(n, " ".join(cycle * (100 + n) + rare[n::40])) for n in range(40)]))
     shuffled = random.Random(1).sample(cycle * 5, 100)
-    ordered, scrambled = sorted(score_documents(documents(spark, enumerate(map(" ".join, (cycle * 5, shuffled)))), model).collect())
+    ordered, scrambled = sorted(
+        score_documents(documents(spark, enumerate(map(" ".join, (cycle * 5, shuffled)))), model).collect()
+    )
     assert ordered.base_score == pytest.approx(scrambled.base_score)
     assert scrambled.score < ordered.base_score < ordered.score - 50
     mass = model.lexicon.value["mass"]
@@ -71,7 +77,9 @@ def test_a_model_of_no_documents_still_scores(spark):
 def test_the_query_has_exact_base_scores_and_beats_them_on_held_out_documents(spark, generated):
     rows = texts_of(generated)
     scores = queries.language_model_scores(spark, generated.path).collect()
-    expected = brute_force.unigram_scores([text for doc_id, text in rows if not brute_force.in_fold(doc_id, 5, 1)], rows)
+    expected = brute_force.unigram_scores(
+        [text for doc_id, text in rows if not brute_force.in_fold(doc_id, 5, 1)], rows
+    )
     assert_rows([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scores], expected)
     assert {row.train_tokens for row in scores} == {sum(row.n_tokens for row in scores if not row.held_out)}
     held_out = [row for row in scores if row.held_out]

@@ -54,13 +54,24 @@ def test_large_items_take_the_largest_partner_and_small_ones_the_tightest_gap():
 @pytest.mark.parametrize("name, by_word", [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_survive_the_round_trip_through_sequences(spark, name, by_word):
     tricky = "It's  ΟΔΟΣ İstanbul é ́x y\x1f z 12,5 <|endoftext|>a <|ENDOFTEXT|> 😀字\0  "
-    rows = [(1, None), (2, ""), (None, tricky), (3, "twice"), (3, "twice"), (4, prose(1, 20_000)), (5, "a " * 511), (6, "a " * 512)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, tricky),
+        (3, "twice"),
+        (3, "twice"),
+        (4, prose(1, 20_000)),
+        (5, "a " * 511),
+        (6, "a " * 512),
+    ]
     pieces = tokenize_pieces(with_clashing_columns(documents(spark, rows)), vocabulary(name), 1, 512, by_word).cache()
     expected = list(plain_pieces(rows, 512, name))
     assert_rows(pieces, expected)
     packed = pack_pieces(with_clashing_columns(pieces), 512, group_pieces=40)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces, packed).collect()}
-    assert_rows([(*row[:5], sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()], expected)
+    assert_rows(
+        [(*row[:5], sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()], expected
+    )
     pieces.unpersist()
 
 

@@ -72,7 +72,9 @@ def test_the_query_balances_bytes_and_runs_no_python(spark, generated):
     sharded = queries.document_shards(spark, generated.path)
     assert not any(word in physical_plan(sharded) for word in ("Python", "Arrow", "Pandas", "RDD"))
     rows = sharded.collect()
-    expected = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "bytes") for doc_id, text in texts_of(generated)]
+    expected = [
+        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "bytes") for doc_id, text in texts_of(generated)
+    ]
     assert_rows([row[:4] for row in rows], expected)
     assert_gapless((row.shard, row.slot) for row in rows)
     totals = loads([row.size for row in rows], [row.shard for row in rows])

@@ -23,18 +23,35 @@ def test_signatures_lose_no_link_with_and_without_crowds(spark, max_distance, cr
         flips = sum(1 << bit for bit in pick.sample(near, pick.randrange(max_distance + 2)))
         values.append(pick.choice(values) ^ flips if pick.random() < 0.9 else pick.getrandbits(64))
     fingerprints = list(zip(pick.sample(range(-500, 500), len(values)), values))
-    rows = spark.createDataFrame([(node, bits - (bits >> 63 << 64)) for node, bits in fingerprints], "id bigint, bits bigint")
+    rows = spark.createDataFrame(
+        [(node, bits - (bits >> 63 << 64)) for node, bits in fingerprints], "id bigint, bits bigint"
+    )
     grouped = group_fingerprints(rows, max_distance, crowd_size).select("id", "component_id")
     assert_rows(grouped, brute_force.bit_components(fingerprints, max_distance).items())
 
 
 def test_odd_documents(spark):
     long_text = prose(1, 120_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "One"), (5, "one\v"), (6, "É two"), (7, "é two"), (8, "a b c d"), (8, "a b c d")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " \n"),
+        (4, "One"),
+        (5, "one\v"),
+        (6, "É two"),
+        (7, "é two"),
+        (8, "a b c d"),
+        (8, "a b c d"),
+    ]
     rows += [(10, long_text), (9, f"{long_text} more"), *((100 + copy, "the same few words") for copy in range(300))]
-    docs = with_clashing_columns(documents(spark, [*rows, (None, "ONE"), (None, "alone"), (None, "ALONE"), (None, "other")]))
+    docs = with_clashing_columns(
+        documents(spark, [*rows, (None, "ONE"), (None, "alone"), (None, "ALONE"), (None, "other")])
+    )
     nameless = [(None, f"{brute_force.simhash(text):016x}", group) for text, group in [("one", 4), ("other", None)]]
-    assert_rows(group_near_duplicates(docs), [*plain_groups(rows), *nameless, *[(None, f"{brute_force.simhash('alone'):016x}", None)] * 2])
+    assert_rows(
+        group_near_duplicates(docs),
+        [*plain_groups(rows), *nameless, *[(None, f"{brute_force.simhash('alone'):016x}", None)] * 2],
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (1, 4, 6, 7, 8, 9, 100, None, None)])
