@@ -5,6 +5,8 @@ columns of `documents` and leave any others behind. An empty input gives an empt
 operator's docstring says what becomes of nulls, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from statharbor.llm.line_dedup import dedup_lines
 from statharbor.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, plan_sequences
 from statharbor.llm.simhash import drop_near_duplicates
 from statharbor.llm.tables import DOCUMENT_COLUMNS, load_corpus_table
-from statharbor.sources.workspace import materialize
+from statharbor.sources.workspace import materialize_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and read again by the next."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

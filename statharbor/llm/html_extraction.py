@@ -132,7 +132,7 @@ def _continues(core: _Match, other: _Match) -> bool:
 
 
 def _is_inset(box: _Match, core: _Match) -> bool:
-    """Whether a box amid or after the text is something else: a list of comments, or a small, named box of plain text."""
+    """Whether a box amid or after the text is a list of comments, or a small, named box of plain text."""
     if box.tag not in ("article", "div", "section") or box.holds(lambda inner: inner.tag in _RICH_CONTENT):
         return False
     is_small = box.own.label != box.tag and box.weight < _MINOR_SHARE * core.weight
