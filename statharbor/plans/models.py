@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statharbor.functions.numbers import without_noise
@@ -16,8 +16,13 @@ from statharbor.sources.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
-HISTORY_QUARTERS = 12
+# A series is forecast only if it has every quarter of this many years before the forecast.
+COMPLETE_YEARS = 3
 LEVEL_QUARTERS = 3
+# Each year of history weighs this much of the year after it, and never less than a millionth of the latest.
+# The two years before the latest outweigh it together, so a misprint in it cannot carry a median.
+YEARLY_DECAY = 0.7
+_LATEST_WEIGHT = 1_000_000
 
 
 def _side_by_side(values: DataFrame, index: str, positions: Sequence[int]) -> DataFrame:
@@ -53,32 +58,51 @@ def linear_trends(current: DataFrame, origin_year: int = 2018, min_points: int =
     return fits.where(F.col("point_count") >= min_points)
 
 
+def _fit_history(values: DataFrame, year: int) -> DataFrame:
+    """Per series: its `drift` per quarter and each quarter's `lead` over its year's mean, from all earlier years.
+
+    `values` are those of the complete years and of `year`, side by side.
+    """
+    value, age = F.col("value"), year - F.col("year").cast("bigint")
+    whole_year = Window.partitionBy("series_id", "year")
+    year_before = Window.partitionBy("series_id").orderBy("quarter").rangeBetween(-4, -4)
+    compared = values.withColumn("step", (value - F.max(value).over(year_before)) / 4).withColumn(
+        "lead", F.when(F.count(value).over(whole_year) == 4, value - F.avg(value).over(whole_year))
+    )
+
+    def weighted_median(column: Column) -> Column:
+        weight = F.when(age > 0, F.floor(_LATEST_WEIGHT * F.pow(YEARLY_DECAY, age - 1)) + 1).otherwise(0)
+        return F.percentile(column, 0.5, weight)
+
+    leads = [weighted_median(F.when(F.col("period") == period, F.col("lead"))) for period in QUARTERS]
+    recent = range((year - COMPLETE_YEARS) * 4, (year + 1) * 4)
+    return compared.groupBy("series_id").agg(
+        weighted_median(F.col("step")).alias("drift"),
+        F.array(*leads).alias("lead"),
+        F.array(*[F.max(F.when(F.col("quarter") == quarter, value)) for quarter in recent]).alias("values"),
+    )
+
+
 def forecast_year(current: DataFrame, year: int) -> DataFrame:
     """Forecast the quarters of `year` for each series that has all quarters of the three years before.
 
-    The model is level plus drift plus season. Each part is a median over the series' own history, so that one
-    misprinted value does not move it. Beside each `forecast` stand the `actual` value, which the model never sees, and
-    the `baseline` of simply repeating the year before.
+    The model is level plus drift plus season. Drift and season are medians over the series' whole history, weighted
+    by recency, so that one misprinted value does not move them. Beside each `forecast` stand the `actual` value,
+    which the model never sees, and the `baseline` of simply repeating the year before.
     """
-    history = range(HISTORY_QUARTERS)
-    recent = quarterly_values(current.where(F.col("year").between(year - HISTORY_QUARTERS // 4, year)))
-    series = _side_by_side(recent, "quarter", range(year * 4 - HISTORY_QUARTERS, year * 4 + 4))
-    values, drift, flat, season = F.col("values"), F.col("drift"), F.col("flat"), F.col("season")
+    known, values, drift = COMPLETE_YEARS * 4, F.col("values"), F.col("drift")
 
-    def above_year_mean(at: int) -> Column:
-        first = at - at % 4
-        return flat[at] - sum(flat[first + quarter] for quarter in range(4)) / 4
+    def trend_and_season(at: Column | int) -> Column:
+        return drift * (at - at % 4) + F.col("lead")[at % 4]
 
+    level = _median([values[at] - trend_and_season(at) for at in range(known - LEVEL_QUARTERS, known)])
     fitted = (
-        series.where(_all_known(F.slice(values, 1, HISTORY_QUARTERS)))
-        .withColumn("drift", _median([values[at] - values[at - 4] for at in history[4:]]) / 4)
-        .withColumn("flat", F.transform(F.slice(values, 1, HISTORY_QUARTERS), lambda value, at: value - drift * at))
-        .withColumn("season", F.array(*[_median([above_year_mean(at) for at in history[q::4]]) for q in range(4)]))
-        .withColumn("level", _median([flat[at] - season[at % 4] for at in history[-LEVEL_QUARTERS:]]))
-        .select("*", F.posexplode(F.lit(list(QUARTERS))).alias("ahead", "period"))
+        _fit_history(quarterly_values(current.where(F.col("year") <= year)), year)
+        .where(_all_known(F.slice(values, 1, known)))
+        .select("*", level.alias("level"), F.posexplode(F.lit(list(QUARTERS))).alias("ahead", "period"))
     )
-    at = F.col("ahead") + HISTORY_QUARTERS
-    prediction = F.col("level") + drift * at + season[F.col("ahead")]
+    at = F.col("ahead") + known
+    prediction = F.col("level") + trend_and_season(at)
     return fitted.select(
         "series_id",
         "period",

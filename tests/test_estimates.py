@@ -72,6 +72,13 @@ def test_forecast_does_not_see_the_held_out_year(spark, generated):
     assert_rows(models.forecast_year(current, 2024).drop("actual"), blind.collect())
 
 
+def test_forecast_learns_from_years_before_the_three_that_it_requires(spark, generated):
+    current = load_current(spark, generated.path)
+    assert not models.forecast_year(current, 2024).exceptAll(
+        models.forecast_year(current.where("year > 2020"), 2024)
+    ).isEmpty()
+
+
 def test_forecast_continues_a_seasonal_line_despite_a_misprint(spark):
     def value(step):
         return 100 + 0.5 * step + (3, -1, 0, -2)[step % 4]
