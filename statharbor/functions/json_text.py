@@ -4,14 +4,19 @@ Left to itself `from_json` accepts single quotes, ignores whatever follows the f
 start of a cut document. Feeds break in exactly those ways, so the functions here accept whole objects only.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from statharbor.functions.numbers import digits_to_long, to_double, to_integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_END = "end_of_the_parsed_text"
+# Names that no input can foresee, so none can close the frame around it or pass for a marked number.
+_ITEMS, _END, _NUMBER = (f"m{uuid.uuid4().hex}" for _ in range(3))
 _STRING_TOKEN = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+# The next number that is not a plain integer, after all that may come before it.
+_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING_TOKEN}|(?:0|-?[1-9][0-9]*+)(?![.eE]))*+)([0-9-][0-9.eE+-]*+)'
 
 
 def utf8_text(content: Column) -> Column:
@@ -21,11 +26,11 @@ def utf8_text(content: Column) -> Column:
 
 def _parse_whole(text: Column, object_type: str) -> Column:
     """Parse `text` followed by an end mark. The mark comes second only if `text` is exactly one value."""
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(framed, f"items array<{object_type}>, broken string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(framed, f"{_ITEMS} array<{object_type}>, broken string", _STRICT)
 
     def first_item(frame: Column) -> Column:
-        items = frame["items"]
+        items = frame[_ITEMS]
         whole = frame["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
         return F.when(whole, F.get(items, 0))
 
@@ -38,13 +43,34 @@ def parse_object(text: Column, fields: str) -> Column:
     return _parse_whole(text, f"struct<{fields}, {_END}: string>")
 
 
+def element_texts(text: Column, name: str) -> Column:
+    """The elements of the array member `name` of a valid JSON object, each as one line of JSON.
+
+    Spark would write numbers anew from doubles, and so change those that are too long or too large. They pass
+    through the parser as marked strings instead.
+    """
+    marked = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER}$3"')
+    elements = F.from_json(marked, f"`{name}` array<string>")[name]
+    return F.transform(elements, lambda element: F.regexp_replace(element, f'"{_NUMBER}([^"]*)"', "$1"))
+
+
+def mark_strings(text: Column) -> Column:
+    """JSON text in which every string, names too, starts with a double quote. Parsed as text, it shows its kind."""
+    return F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1')
+
+
+def marked_string(token: Column) -> Column:
+    """The string behind a token of `mark_strings`, unchanged; null for other kinds."""
+    return F.when(token.startswith('"'), F.substr(token, F.lit(2)))
+
+
 def object_members(text: Column) -> Column:
     """The top-level members of one JSON object, for the functions below; null for other text.
 
     The result maps name tokens to value tokens, in order and with repeats. A token is null for JSON null. Otherwise
     its first character tells its kind, because strings keep their opening quote: 5 gives `5` and "5" gives `"5`.
     """
-    return _parse_whole(F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1'), "map<string, string>")
+    return _parse_whole(mark_strings(text), "map<string, string>")
 
 
 def member_names(members: Column) -> Column:
@@ -66,7 +92,7 @@ def member(index: Column, name: str) -> Column:
 
 def string_value(token: Column) -> Column:
     """A JSON string without outer spaces; null for other kinds."""
-    return F.when(token.startswith('"'), F.trim(F.substr(token, F.lit(2))))
+    return F.trim(marked_string(token))
 
 
 def integer_value(token: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statharbor.functions.json_text import parse_object
+from statharbor.functions.json_text import mark_strings, marked_string, parse_object
 from statharbor.functions.numbers import floor_divide, to_integer
 from statharbor.functions.paths import parent_folder
 from statharbor.functions.responses import unquoted
@@ -19,7 +19,9 @@ CREATED = "ObjectCreated:"
 # Of two events for one object, the greater by these columns describes the later version.
 VERSION_ORDER = ("event_time", "etag", "size")
 
-_EVENT = "eventName string, eventTime string, s3 struct<object: struct<key: string, size: string, eTag: string>>"
+# Bodies are parsed with marked strings, so every member name starts with a double quote.
+_OBJECT = 'struct<`"key`: string, `"size`: string, `"eTag`: string>'
+_EVENT = f'`"eventName` string, `"eventTime` string, `"s3` struct<`"object`: {_OBJECT}>'
 
 
 def deliveries(batches: DataFrame) -> DataFrame:
@@ -28,13 +30,14 @@ def deliveries(batches: DataFrame) -> DataFrame:
 
 
 def _typed_event(record: Column) -> Column:
-    stored = record["s3"]["object"]
+    stored = record['"s3']['"object']
+    size, etag = (F.coalesce(marked_string(stored[name]), stored[name]) for name in ('"size', '"eTag'))
     return F.struct(
-        record["eventName"].alias("event_name"),
-        parse_iso_time(record["eventTime"]).alias("event_time"),
-        form_decode(stored["key"]).alias("object_key"),
-        to_integer(stored["size"], "bigint").alias("size"),
-        stored["eTag"].alias("etag"),
+        marked_string(record['"eventName']).alias("event_name"),
+        parse_iso_time(marked_string(record['"eventTime'])).alias("event_time"),
+        form_decode(marked_string(stored['"key'])).alias("object_key"),
+        to_integer(size, "bigint").alias("size"),
+        etag.alias("etag"),
     )
 
 
@@ -45,11 +48,13 @@ def _is_creation(event: Column) -> Column:
 def parse_messages(batches: DataFrame) -> DataFrame:
     """One row per delivery with its creation `events`, or else the `reason` that it has none.
 
-    Each element of a body's `Records` is read on its own, so a malformed one does not spoil its neighbours.
+    Each element of a body's `Records` is read on its own, so a malformed one does not spoil its neighbours. Only an
+    object whose key is a string is an event.
     """
     messages = deliveries(batches).select("batch_id", "received_at", "message.message_id", "message.body")
-    bodies = with_costly_column(messages, "_body", parse_object(F.col("body"), "Records: array<string>"))
-    records = F.transform("_body.Records", lambda text: F.from_json(text, _EVENT))
+    body = parse_object(mark_strings(F.col("body")), '`"Records`: array<string>')
+    bodies = with_costly_column(messages, "_body", body)
+    records = F.transform(F.col("_body")['"Records'], lambda text: F.from_json(text, _EVENT))
     parsed = with_costly_column(bodies, "events", F.filter(F.transform(records, _typed_event), _is_creation))
     reason = (
         F.when(F.col("body").isNull(), "no_body")
