@@ -1,8 +1,11 @@
 """Tidying column names, text cells and types."""
 
+from collections import defaultdict
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from statharbor.functions.numbers import to_double, to_integer
 
@@ -13,9 +16,23 @@ def named(name: str) -> Column:
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
-    """Remove outer white space and all spaces from column names. Of columns that end up alike, the last stays."""
-    columns = {name.strip().replace(" ", ""): named(name) for name in df.columns}
-    return df.select(*[column.alias(name) for name, column in columns.items()])
+    """Remove outer white space and all spaces from column names, losing no column's values.
+
+    Columns that end up alike become one, which takes the last value that is not null; it is text unless their types
+    are equal or all numeric. Spark cannot tell names apart by case, so later variants get "_2", "_3" and so on.
+    """
+    alike = defaultdict(list)
+    for number, field in enumerate(df.schema):
+        alike[field.name.strip().replace(" ", "")].insert(0, (F.col(str(number)), field.dataType))
+    merged, taken, reserved = [], set(), {name.lower() for name in alike}
+    for name, columns in alike.items():
+        types = {data_type for _, data_type in columns}
+        agree = len(types) == 1 or all(isinstance(data_type, NumericType) for data_type in types)
+        if name.lower() in taken:
+            name = next(f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in taken | reserved)
+        taken.add(name.lower())
+        merged.append(F.coalesce(*[column if agree else column.cast("string") for column, _ in columns]).alias(name))
+    return df.toDF(*map(str, range(len(df.columns)))).select(*merged)
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
