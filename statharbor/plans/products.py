@@ -7,7 +7,6 @@ from statharbor.operators.cleaning import cast_columns
 from statharbor.operators.ranking import head, number_rows, slice_rows
 from statharbor.sources.tables import load_table
 from statharbor.sources.text_files import CSV_DIALECT, read_csv, text_schema
-from statharbor.sources.workspace import materialize
 
 # The fields of a product file, in order.
 FIELD_TYPES = {
@@ -49,10 +48,8 @@ def parse_products(lines: DataFrame) -> DataFrame:
 
 
 def slice_column(lines: DataFrame, column: str, start: int, stop: int) -> DataFrame:
-    """One field of the products at positions `start` up to but excluding `stop`. Only line numbers are sorted."""
-    products = product_lines(lines)
-    wanted = slice_rows(products.select(*FILE_ORDER), FILE_ORDER, start, stop)
-    return parse_products(products.join(materialize(wanted, "slice"), list(FILE_ORDER))).select("position", column)
+    """One field of the products at positions `start` up to but excluding `stop` in file order."""
+    return parse_products(slice_rows(product_lines(lines), FILE_ORDER, start, stop)).select("position", column)
 
 
 def order_by_rating(products: DataFrame) -> DataFrame:
@@ -72,9 +69,12 @@ def product_name_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(products.select(*FILE_ORDER, "product_name"), FILE_ORDER).drop(*FILE_ORDER)
 
 
-def product_name_slice(spark: SparkSession, data_dir: str, start: int = 5, stop: int = 10) -> DataFrame:
-    """Take a slice of the product names by row position."""
-    return slice_column(load_table(spark, data_dir, "product_lines"), "product_name", start, stop)
+def product_name_slice(
+    spark: SparkSession, data_dir: str, start: int = 5, stop: int = 10, column: str = "product_name"
+) -> DataFrame:
+    """Take a slice of the first product names by row position. `slice_column` is for slices deep in the table."""
+    lines = head(product_lines(load_table(spark, data_dir, "product_lines")), FILE_ORDER, stop, skip=start)
+    return parse_products(lines).select("position", column)
 
 
 def product_rating_order(spark: SparkSession, data_dir: str) -> DataFrame:
