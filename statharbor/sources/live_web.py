@@ -14,7 +14,8 @@ from statharbor.functions.paths import with_trailing_slash
 from statharbor.functions.times import utc_now
 from statharbor.functions.urls import host
 from statharbor.operators.evaluation import with_io_results
-from statharbor.sources.folders import CHUNK_BYTES, Folder, UnusableName, spread_files
+from statharbor.session import task_count
+from statharbor.sources.folders import CHUNK_BYTES, Folder, UnusableName
 from statharbor.sources.web import VALIDATORS, RetryPolicy
 from statharbor.sources.workspace import materialize
 
@@ -27,11 +28,13 @@ def _describe(error: Exception) -> str:
 
 
 def limit_per_host(requests: DataFrame, concurrency: int) -> DataFrame:
-    """Put each host's URLs in at most `concurrency` tasks. Different hosts proceed side by side."""
+    """Deal each host's URLs to `concurrency` neighbouring tasks. Different hosts proceed side by side."""
     if concurrency < 1:
         raise ValueError(f"concurrency must be at least 1, not {concurrency}")
-    lane = F.xxhash64(host(F.col("url")), F.pmod(F.xxhash64("url"), F.lit(concurrency)))
-    return spread_files(requests.withColumn("_lane", lane), "_lane").drop("_lane")
+    tasks = max(task_count(requests.sparkSession), concurrency)
+    first_task = F.pmod(F.xxhash64(host(F.col("url"))), F.lit(tasks))
+    lane = F.pmod(F.xxhash64("url"), F.lit(concurrency))
+    return requests.repartitionById(tasks, ((first_task + lane) % tasks).cast("int"))
 
 
 @dataclass
