@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from statharbor.functions.entries import entry_value
 from statharbor.functions.responses import FIRST_ERROR_STATUS, OK, body_bytes, failure_text
 from statharbor.operators.evaluation import with_io_results
+from statharbor.operators.joins import likely_matches
 from statharbor.sources.folders import Folder, UnusableName, spread_files
 from statharbor.sources.tables import load_table
+from statharbor.sources.workspace import materialize
 
 # The headers that tell whether a file has changed, by the column that holds each.
 VALIDATORS = {"content_length": "Content-Length", "last_modified": "Last-Modified", "etag": "ETag"}
 
+_ATTEMPT_KEY = ["url", "attempt"]
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -94,13 +98,19 @@ class RecordedWeb:
         validators = [entry_value(headers, header, any_case=True).alias(name) for name, header in VALIDATORS.items()]
         return requests.join(self.probes.select("url", "status", "error", *validators), "url", "left")
 
+    def bodies_of(self, attempts: DataFrame) -> DataFrame:
+        """The `content` of these `(url, attempt)` rows and of very few others, picked before any shuffle."""
+        bodies = self.fetches.select(*_ATTEMPT_KEY, body_bytes(F.col("content")).alias("content"))
+        return likely_matches(bodies, attempts, _ATTEMPT_KEY)
+
     def download(self, requests: DataFrame, folder: Folder, policy: RetryPolicy, concurrency: int) -> DataFrame:
-        # Both sides are dealt out by URL, so choosing the attempt and joining it need no further shuffle of bodies.
-        attempts = spread_files(self.fetches.where(F.col("attempt") <= policy.max_tries), "url")
-        answers = replay_attempts(attempts, policy, content=body_bytes(F.col("content")))
+        attempts = self.fetches.drop("content").join(requests, "url", "left_semi")
+        outcome = replay_attempts(attempts, policy).withColumn("attempt", F.when(F.col("ok"), F.col("tries")))
+        outcome = outcome.select("url", "status", "error", F.col("attempt").cast("bigint"))
+        decided = materialize(requests.join(outcome, "url", "left"), "attempts")
         # Compressed bodies can look small enough to broadcast when they are not.
-        answers = answers.select("url", "status", "error", "content").hint("merge")
-        answered = spread_files(requests, "url").join(answers, "url", "left")
+        bodies = spread_files(self.bodies_of(decided), *_ATTEMPT_KEY).hint("merge")
+        answered = spread_files(decided, *_ATTEMPT_KEY).join(bodies, _ATTEMPT_KEY, "left").drop("attempt")
 
         def land(file: str, content: bytes | None, error: str | None) -> dict:
             if content is None:
