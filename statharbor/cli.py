@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from statharbor import plans
 from statharbor.functions.paths import with_trailing_slash
 from statharbor.plans.downloads import download_files
-from statharbor.plans.fingerprint_sync import SyncOptions, run_totals, summarize_run, sync_store
+from statharbor.plans.fingerprint_sync import StoreSync, SyncOptions, run_totals, summarize_run, sync_store
 from statharbor.plans.ingest import ingest_responses, validate_responses
 from statharbor.plans.population import REPORT_YEARS
 from statharbor.plans.reports import Figure, run_analysis
-from statharbor.plans.size_sync import FileNames, NamePattern, RawHrefs, sync_folders
+from statharbor.plans.size_sync import FileNames, NamePattern, RawHrefs, sync_folders, verify_outcomes
+from statharbor.plans.store_audit import audit_bodies
+from statharbor.plans.store_reports import POPULATION_KEY, report_from_store
 from statharbor.session import build_session
-from statharbor.sources.feed_files import write_feed_files
+from statharbor.sources.feed_files import feeds_folder
 from statharbor.sources.live_web import LiveWeb
-from statharbor.sources.mirror_folders import MirrorFolders
 from statharbor.sources.object_store import ObjectStore
-from statharbor.sources.published import publish
+from statharbor.sources.published import PublishedTable
 from statharbor.sources.tables import load_table
 from statharbor.sources.web import RecordedWeb, Web
+from statharbor.sources.workspace import temporary_scratch
 from statharbor.streaming import arrivals, queue, reports
 from statharbor.streaming.runner import Stream
 
@@ -37,6 +39,7 @@ STREAMS = {
     "upload-bursts": queue.group_upload_bursts,
     "best-years": reports.track_best_years,
     "population-statistics": reports.track_population_statistics,
+    "object-arrivals": arrivals.consume_arrivals,
     "snapshot-versions": arrivals.consume_versions,
 }
 
@@ -55,6 +58,16 @@ def _pages_and_web(spark: SparkSession, args: argparse.Namespace) -> tuple[DataF
     return web.list_directories(mirrors, args.concurrency), web
 
 
+def _open_stream(spark: SparkSession, args: argparse.Namespace) -> Stream:
+    return Stream(spark, args.source, args.output, args.files_per_step, args.interval, args.buckets)
+
+
+def _publish_and_show(df: DataFrame, location: str) -> None:
+    table = PublishedTable(df.sparkSession, location)
+    table.publish(df).show()
+    print("The result is in", *table.current_paths())
+
+
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the three headline reports."""
     figure = Figure(args.series, args.year, args.period)
@@ -65,10 +78,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Call the population feeds and replace their snapshots."""
     answers = LiveWeb(args.user_agent).call(spark.read.parquet(args.feeds).select("feed_id", "url"), args.concurrency)
     responses = answers.withColumn("response_id", F.xxhash64("feed_id", "url", "fetched_at"))
-    snapshots = ingest_responses(responses, args.output)
+    store = ObjectStore(spark, args.output)
+    ingest_responses(responses, store, args.keep_versions)
     validate_responses(responses).groupBy("outcome", "status").count().show()
-    if args.feed_files:
-        print(f"The snapshot files are in {write_feed_files(snapshots, f'{args.output}/files')}")
+    print(f"The snapshots are in {feeds_folder(store)}")
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,29 +93,49 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sync_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mirror web directories into folders, by size."""
     layout = NamePattern(args.pattern) if args.pattern else RawHrefs() if args.raw_hrefs else FileNames()
-    outcomes = sync_folders(*_pages_and_web(spark, args), args.output, args.concurrency, args.delete, layout, args.md5)
+    outcomes = sync_folders(*_pages_and_web(spark, args), args.output, args.concurrency, args.delete, layout)
     outcomes.groupBy("outcome").count().show()
-    print(f"The mirrors are in {MirrorFolders(spark, args.output).current().uri}")
+    if args.md5:
+        _publish_and_show(verify_outcomes(outcomes, args.output), f"{args.output}/_sync/verified")
 
 
 def _sync_store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mirror web directories into an object store, by fingerprint."""
     pages, web = _pages_and_web(spark, args)
     store = ObjectStore(spark, args.output, spark.read.parquet(args.existing) if args.existing else None)
-    options = SyncOptions(
-        args.concurrency, args.delete, args.strict_md5, args.owner, commits=args.commits, resume=not args.start_over
-    )
+    recovery = {"commits": args.commits, "resume": not args.start_over, "check_store": not args.trust_manifest}
+    options = SyncOptions(args.concurrency, args.delete, args.strict_md5, args.owner, **recovery)
     print(run_totals(summarize_run(pages, sync_store(pages, web, store, options))))
 
 
+def _rebuild_manifest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the manifest of the store at --output from the labels of its objects."""
+    print(f"The manifest now has {StoreSync(ObjectStore(spark, args.output)).rebuild_manifest().count()} objects")
+
+
+def _audit_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hash every body in a store and compare it with the manifest."""
+    _publish_and_show(audit_bodies(ObjectStore(spark, args.store)), args.output)
+
+
+def _analyze_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the three headline reports from the objects of a store."""
+    report_from_store(ObjectStore(spark, args.store), args.output, args.population_key)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow a landing folder."""
-    STREAMS[args.job](Stream(spark, args.source, args.output, args.files_per_step, args.interval)).show()
+    """Follow a landing folder, or the arrivals in a store."""
+    STREAMS[args.job](_open_stream(spark, args)).show()
+
+
+def _load_announced(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a store's data files into a table as queue events announce them."""
+    arrivals.load_announced_files(_open_stream(spark, args), ObjectStore(spark, args.store)).show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the result of a ready-made query on a folder of raw tables."""
-    publish(args.query(spark, args.data), args.output).show()
+    _publish_and_show(args.query(spark, args.data), args.output)
 
 
 def ready_made_queries() -> Iterator[Callable[[SparkSession, str], DataFrame]]:
@@ -149,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = add("ingest", _ingest)
     ingest.add_argument("--feeds", required=True, help="Parquet table of feed_id and url")
-    ingest.add_argument("--feed-files", action="store_true", help="also write plain JSON Lines files per feed")
+    ingest.add_argument("--keep-versions", action="store_true", help="keep every usable response, not only the latest")
     _add_web_options(ingest, concurrency=4, always_live=True)
 
     download = add("download", _download)
@@ -170,13 +203,22 @@ def build_parser() -> argparse.ArgumentParser:
     store.add_argument("--strict-md5", action="store_true", help="let a differing MD5 force an upload")
     store.add_argument("--owner", default=SyncOptions.owner, help="the source tag of this job's uploads")
     store.add_argument("--commits", type=int, default=SyncOptions.commits, help="points to resume from")
+    store.add_argument("--trust-manifest", action="store_true", help="do not look for lost or resized objects")
     store.add_argument("--start-over", action="store_true", help="do not finish an interrupted run")
 
-    stream = add("stream", _stream)
+    add("rebuild-manifest", _rebuild_manifest)
+    audit, store_reports = add("audit-store", _audit_store), add("analyze-store", _analyze_store)
+    store_reports.add_argument("--population-key", default=POPULATION_KEY, help="the JSON Lines object to join")
+
+    stream, announced = add("stream", _stream), add("load-announced", _load_announced)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--source", required=True, help="the landing folder")
-    stream.add_argument("--files-per-step", type=int, default=Stream.files_per_step)
-    stream.add_argument("--interval", help='keep running, with a step every interval such as "1 minute"')
+    for command in (stream, announced):
+        command.add_argument("--source", required=True, help="the landing folder; for arrivals and versions, the store")
+        command.add_argument("--files-per-step", type=int, default=Stream.files_per_step)
+        command.add_argument("--interval", help='keep running, with a step every interval such as "1 minute"')
+        command.add_argument("--buckets", type=int, default=Stream.buckets, help="parts of a looked-up table")
+    for command in (audit, store_reports, announced):
+        command.add_argument("--store", required=True, help="the object store")
 
     query = add("query", _query)
     query.add_argument("--data", required=True, help="the folder of raw tables")
@@ -191,6 +233,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("statharbor").setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(), args)
+        with temporary_scratch():
+            args.run(spark or build_session(), args)
     except FileNotFoundError as error:
         raise SystemExit(f"statharbor: {error}") from error

@@ -1,12 +1,15 @@
 """Downloading files, fingerprinting them, and reading the time-series files among them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statharbor.functions.paths import base_name
 from statharbor.functions.responses import body_bytes, byte_count, content_md5, succeeded
 from statharbor.functions.urls import host
-from statharbor.plans.observations import COLUMNS
-from statharbor.sources.folders import Folder
+from statharbor.plans.observations import COLUMNS, clean_observations
+from statharbor.sources.folders import Folder, read_line_blocks
 from statharbor.sources.published import publish
 from statharbor.sources.tables import load_table
 from statharbor.sources.text_files import split_tsv
@@ -41,6 +44,17 @@ def download_files(
     return publish(web.download(download_requests(urls), folder, policy, concurrency), f"{output}/index")
 
 
+def is_data_file(path: Column) -> Column:
+    """Whether the last part of a path or key names a time-series data file."""
+    return base_name(path).contains(DATA_FILE_MARK)
+
+
+def read_data_files(files: DataFrame, root: Folder, keys: Sequence[str] = ()) -> DataFrame:
+    """The cleaned lines of the tab-separated `files(path, size)` in `root`, each with its file's `keys`."""
+    rows = split_tsv(read_line_blocks(files, root), keys, COLUMNS, F.col("is_first"))
+    return clean_observations(rows.select(F.struct(*keys).alias("_file"), *COLUMNS)).select("_file.*", *COLUMNS)
+
+
 def fingerprint_bodies(responses: DataFrame) -> DataFrame:
     """Replace `content` by its MD5 in hexadecimal and in base64, and its size in bytes."""
     body = body_bytes(F.col("content"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statharbor.functions.entries import entry_value
+from statharbor.functions.entries import entries_to_map, entry_value, form_encode
 from statharbor.functions.paths import enclosing_folders, parent_folder, relative_name
 from statharbor.functions.responses import failure_text, succeeded, unquoted
 from statharbor.operators.joins import salted_join
@@ -48,8 +48,8 @@ def probe_files(files: DataFrame, web: Web, concurrency: int = 8) -> DataFrame:
 def objects_by_mirror(mirrors: DataFrame, objects: DataFrame, owner: str = DEFAULT_OWNER) -> DataFrame:
     """Pair `mirrors(mirror_id, base, prefix)` with the objects under their prefix; prefixes may nest.
 
-    Adds the object's `name` within the mirror, `object_key`, `object_etag`, the `RECORDED` metadata, and `owned`:
-    whether its tags say that `owner` uploaded it from this very directory.
+    Adds the object's `name` within the mirror, `object_key`, `object_etag`, `object_size`, the `RECORDED` metadata,
+    and `owned`: whether its tags say that `owner` uploaded it from this very directory.
 
     Expanding each distinct folder into those that enclose it turns "starts with" into an equi-join. The objects are
     then joined once, by their own folder, with salt for the folders that hold most of them.
@@ -58,6 +58,7 @@ def objects_by_mirror(mirrors: DataFrame, objects: DataFrame, owner: str = DEFAU
         "object_key",
         parent_folder(F.col("object_key")).alias("_folder"),
         unquoted(F.col("etag")).alias("object_etag"),
+        F.col("size").alias("object_size"),
         *[recorded(name) for name in RECORDED],
         F.when(tag("source") == owner, tag("source_url_base")).alias("_uploaded_from"),
     )
@@ -82,6 +83,13 @@ def flatten_objects(objects: DataFrame) -> DataFrame:
     )
 
 
+def describe_uploads(labelled: DataFrame) -> DataFrame:
+    """Labelled objects with their sync metadata as plain columns, their checksum, and their form-encoded tags."""
+    metadata = [recorded(name) for name in (*RECORDED, "source_url")]
+    tagging = form_encode(entries_to_map(F.col("tags")))
+    return labelled.select("object_key", "size", *metadata, "content_md5", tagging.alias("tagging"))
+
+
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every listed file by its headers. The published table also says why each failed probe failed."""
     files = listed_files(parse_listings(load_table(spark, data_dir, "index_pages")))

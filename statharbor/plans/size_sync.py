@@ -4,7 +4,6 @@ Size is a cheap test that misses edits of equal length; `missed_edits` finds tho
 """
 
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,20 +15,19 @@ from statharbor.functions.responses import body_bytes, byte_count
 from statharbor.functions.urls import resolve
 from statharbor.operators.evaluation import with_io_results
 from statharbor.operators.joins import salted_join
-from statharbor.plans.downloads import DATA_FILE_MARK, download_requests
+from statharbor.plans.downloads import DATA_FILE_MARK, download_requests, read_data_files
 from statharbor.plans.links import listed_files, parse_listings
 from statharbor.plans.manifests import probe_files
-from statharbor.plans.observations import COLUMNS, clean_observations
-from statharbor.sources.folders import Folder, UnusableName, read_line_blocks, spread_files
-from statharbor.sources.mirror_folders import MirrorFolders, mirror_file, mirror_inventory
+from statharbor.sources.folders import Folder, UnusableName, spread_files
+from statharbor.sources.mirror_folders import MirrorFolders, mirror_file
 from statharbor.sources.published import publish
 from statharbor.sources.tables import load_table
-from statharbor.sources.text_files import split_tsv
 from statharbor.sources.web import ONE_TRY, WITH_RETRIES, RecordedWeb, Web, replay_attempts
-from statharbor.sources.workspace import materialize, scratch_path
+from statharbor.sources.workspace import materialize, scratch_path, temporary_scratch
 
 UNKNOWN_SIZE = -1
 FILE_KEY = ["mirror_id", "path"]
+DOWNLOADS = ("add", "update")
 # What each planned action is called once it is done.
 OUTCOMES = {
     "add": "added",
@@ -141,45 +139,33 @@ def plan_by_size(offered: DataFrame, inventory: DataFrame, delete: bool = False)
     return both.select(*FILE_KEY, "url", "remote_size", "local_size", action.alias("action"))
 
 
-def _place(files: DataFrame, before: Folder, incoming: Folder, after: Folder, with_md5: bool) -> DataFrame:
-    """Put each planned file into the new generation, and give its outcome with the size and MD5 that it has there.
+def _yield_to_folders(plan: DataFrame) -> DataFrame:
+    """The files to download. One whose name another listed path needs for a folder gets that as its `clash`."""
+    nested = plan.where(F.col("path").contains("/") & F.col("action").isin("add", "update", "skip"))
+    folders = nested.select("mirror_id", F.explode(enclosing_folders(F.col("path"))).alias("folder")).distinct()
+    clashes = folders.withColumn("clash", F.lit("the name is needed for a folder"))
+    wanted = plan.where(F.col("action").isin(*DOWNLOADS)).withColumn("folder", F.concat("path", F.lit("/")))
+    return wanted.join(clashes, folders.columns, "left").drop("folder")
 
-    A file comes from its `download` if it has one, and otherwise from the generation before.
-    """
 
-    def place(file: str, download: str | None, has_copy: bool, error: str | None) -> dict:
-        if not (download or has_copy):
-            return {"error": error}
+def _download_into_place(wanted: DataFrame, web: Web, root: Folder, concurrency: int) -> DataFrame:
+    """Download each distinct URL once, and put it at every path that wants it. `error` says why a file failed."""
+    incoming = Folder(wanted.sparkSession, scratch_path(wanted.sparkSession, "incoming"))
+    downloads = web.download(download_requests(wanted.where(F.col("clash").isNull())), incoming, ONE_TRY, concurrency)
+    fetched = wanted.join(materialize(downloads.select("url", "file", "md5", "error"), "downloads"), "url", "left")
+
+    def place(target: str, file: str, md5: str, error: str | None) -> dict:
         try:
-            after.adopt(file, *((incoming, download) if download else (before, file)))
+            if error is None:
+                root.adopt(target, incoming, file, md5)
+            return {"error": error}
         except UnusableName as problem:
             return {"error": str(problem)}
-        return {"error": error, **(after.fingerprint(file) if with_md5 else {"size": after.size(file)})}
-
-    action = F.col("action")
-    files = files.withColumns(
-        {
-            "file": mirror_file(F.col("mirror_id"), F.col("path")),
-            "has_copy": F.col("local_size").isNotNull() & (action != "delete"),
-        }
-    )
-    arguments = ["file", "download", "has_copy", "error"]
-    files = spread_files(files.select(*FILE_KEY, "action", *arguments), "file")
-    placed = with_io_results(files, place, arguments, "error string, size bigint, md5 string", drop=arguments)
-    outcomes = F.create_map(*[F.lit(word) for pair in OUTCOMES.items() for word in pair])
-    outcome = F.when(F.col("error").isNotNull(), "failed").otherwise(outcomes[action])
-    return placed.select(*FILE_KEY, outcome.alias("outcome"), "error", "size", "md5")
 
-
-def _yield_to_folders(added: DataFrame) -> DataFrame:
-    """Fail a new file whose name other new files need for their folder, so that task order does not decide."""
-    nested = added.where(F.col("path").contains("/") & F.col("download").isNotNull())
-    folders = nested.select("mirror_id", F.explode(enclosing_folders(F.col("path"))).alias("folder")).distinct()
-    clashes = folders.withColumn("clash", F.lit("the name is needed for a folder"))
-    marked = added.withColumn("folder", F.concat("path", F.lit("/"))).join(clashes, folders.columns, "left")
-    return marked.withColumns(
-        {"download": F.when(F.col("clash").isNull(), F.col("download")), "error": F.coalesce("error", "clash")}
-    )
+    target, arguments = mirror_file(F.col("mirror_id"), F.col("path")), ["target", "file", "md5", "error"]
+    files = fetched.withColumns({"target": target, "error": F.coalesce("clash", "error")})
+    files = spread_files(files.select(*FILE_KEY, "action", *arguments), "target")
+    return with_io_results(files, place, arguments, "error string", drop=arguments)
 
 
 def sync_folders(
@@ -189,50 +175,50 @@ def sync_folders(
     concurrency: int = 4,
     delete: bool = False,
     layout: Layout = FileNames(),
-    with_md5: bool = True,
 ) -> DataFrame:
-    """Bring the `MirrorFolders` at `destination` up to date, and publish the outcomes to `<destination>/outcomes`.
+    """Bring the `MirrorFolders` at `destination` up to date in place, and publish the outcomes there.
 
-    Returns one row per listed or existing file: `outcome`, the `error` of a failed download, and the `size` and `md5`
-    that the file has in its folder after the run. A failed download leaves the earlier copy. A run that is stopped
-    commits nothing, so running it again ends with the same files. Without `with_md5`, unchanged files are not read.
+    Returns one row per listed or existing file, with its `outcome` and the `error` of a failed download. Only
+    downloaded files are touched: each appears whole, and a failed download leaves the earlier copy. Local sizes come
+    from the folders, so running a stopped sync again ends with the same files.
     """
-    spark = index_pages.sparkSession
-    mirrors = MirrorFolders(spark, destination)
-    previous, generation = mirrors.last_commit(), mirrors.new_folder()
-    before, after = mirrors.folder(previous), Folder(spark, mirrors.path(generation))
-    incoming = Folder(spark, mirrors.path(f"{generation}-downloads"))
-
-    inventory = mirror_inventory(spark, before)
-    takes_part = F.col("top_level") | F.lit(layout.recursive)
-    offered = layout.offered(parse_listings(index_pages), web, concurrency)
-    plan = materialize(plan_by_size(offered, inventory.where(takes_part), delete), "size-plan")
-    # These are carried over too, but their action has no outcome, which keeps them out of the report.
-    left_alone = inventory.where(~takes_part).select(
-        "mirror_id", F.col("rel_path").alias("path"), F.col("size").alias("local_size"), F.lit("leave").alias("action")
-    )
+    mirrors = MirrorFolders(index_pages.sparkSession, destination)
+    with temporary_scratch():
+        offered = layout.offered(parse_listings(index_pages), web, concurrency)
+        plan = materialize(plan_by_size(offered, mirrors.inventory(layout.recursive), delete), "size-plan")
+        placed = _download_into_place(materialize(_yield_to_folders(plan), "wanted"), web, mirrors.root, concurrency)
+        files = placed.unionByName(plan.where(~F.col("action").isin(*DOWNLOADS)), allowMissingColumns=True)
+        names = F.create_map(*[F.lit(word) for pair in OUTCOMES.items() for word in pair])
+        outcome = F.when(F.col("error").isNotNull(), "failed").otherwise(names[F.col("action")])
+        outcomes = mirrors.outcomes.publish(files.select(*FILE_KEY, outcome.alias("outcome"), "error"))
+    mirrors.record(*(outcomes.where(F.col("outcome") == name).select(*FILE_KEY) for name in ("deleted", "added")))
+    return outcomes
+
 
-    is_wanted, is_new = F.col("action").isin("add", "update"), F.col("action") == "add"
-    downloads = web.download(download_requests(plan.where(is_wanted)), incoming, ONE_TRY, concurrency)
-    downloads = downloads.select("url", F.when(F.col("ok"), F.col("file")).alias("download"), "error")
-    fetched = plan.where(is_wanted).join(materialize(downloads, "downloads"), "url", "left")
+def fingerprint_files(files: DataFrame, destination: str) -> DataFrame:
+    """Read `files(mirror_id, path)` from the mirror folders and add their `size` and `md5`; null if there is none."""
+    root = Folder(files.sparkSession, destination)
 
-    # Names that are in use go first, so that a new file can never take the place of an existing one.
-    known = fetched.where(~is_new).unionByName(plan.where(~is_wanted), allowMissingColumns=True)
-    known = known.unionByName(left_alone, allowMissingColumns=True)
-    place = partial(_place, before=before, incoming=incoming, after=after, with_md5=with_md5)
-    settled = materialize(place(known), "placed").dropna(subset=["outcome"])
-    added = materialize(place(_yield_to_folders(fetched.where(is_new))), "added")
-    mirrors.commit(previous, [generation])
-    return publish(settled.unionByName(added), f"{destination}/outcomes")
+    def describe(file: str) -> dict:
+        return {} if root.size(file) is None else root.fingerprint(file)
+
+    located = spread_files(files.withColumn("_file", mirror_file(F.col("mirror_id"), F.col("path"))), "_file")
+    return with_io_results(located, describe, ["_file"], "size bigint, md5 string", drop=["_file"])
+
+
+def verify_outcomes(outcomes: DataFrame, destination: str) -> DataFrame:
+    """A sync's outcomes with the `size` and `md5` of each file that it did not delete. This reads all of them."""
+    is_deleted = F.col("outcome") == "deleted"
+    verified = fingerprint_files(outcomes.where(~is_deleted), destination)
+    return materialize(verified, "verified").unionByName(outcomes.where(is_deleted), allowMissingColumns=True)
 
 
 def read_mirrored_observations(spark: SparkSession, destination: str) -> DataFrame:
-    """The cleaned lines, with their `mirror_id`, of the data files at the top of each current mirror folder."""
-    root = MirrorFolders(spark, destination).current()
-    files = mirror_inventory(spark, root, recursive=False).where(F.col("rel_path").contains(DATA_FILE_MARK))
+    """The cleaned lines, with their `mirror_id`, of the data files at the top of each mirror folder."""
+    mirrors = MirrorFolders(spark, destination)
+    files = mirrors.inventory(recursive=False).where(F.col("rel_path").contains(DATA_FILE_MARK))
     files = files.select("mirror_id", mirror_file(F.col("mirror_id"), F.col("rel_path")).alias("path"), "size")
-    return clean_observations(split_tsv(read_line_blocks(files, root), ["mirror_id"], COLUMNS, F.col("is_first")))
+    return read_data_files(files, mirrors.root, ["mirror_id"])
 
 
 def missed_edits(offered: DataFrame, local_files: DataFrame, fetches: DataFrame) -> DataFrame:

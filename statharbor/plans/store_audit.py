@@ -7,6 +7,7 @@ from statharbor.functions.entries import entries_to_map, form_encode
 from statharbor.functions.paths import enclosing_folders
 from statharbor.functions.responses import unquoted
 from statharbor.plans.manifests import recorded
+from statharbor.sources.object_store import ObjectStore
 from statharbor.sources.tables import load_table
 
 
@@ -27,6 +28,26 @@ def audit_objects(objects: DataFrame) -> DataFrame:
     return described.select("object_key", "size", verdict.alias("verdict"))
 
 
+def audit_bodies(store: ObjectStore) -> DataFrame:
+    """Hash every body that the store holds or its manifest names, changing nothing.
+
+    The `verdict` is unrecorded, lost, resized, unverifiable (no MD5 was recorded, and the ETag is none), altered or ok.
+    """
+    etag, size, expected = unquoted(F.col("etag")), F.col("size"), F.col("expected_md5")
+    md5 = F.coalesce(F.nullif(recorded("source_md5"), F.lit("")), F.when((etag != "") & ~etag.contains("-"), etag))
+    manifest = store.objects().select("object_key", F.col("size").alias("recorded_size"), md5.alias("expected_md5"))
+    bodies = store.with_fingerprints(store.stored_keys().select("object_key")).drop("path").where(size.isNotNull())
+    verdict = (
+        F.when(F.col("recorded_size").isNull(), "unrecorded")
+        .when(size.isNull(), "lost")
+        .when(size != F.col("recorded_size"), "resized")
+        .when(expected.isNull(), "unverifiable")
+        .when(F.col("md5") != expected, "altered")
+        .otherwise("ok")
+    )
+    return bodies.join(manifest, "object_key", "full").withColumn("verdict", verdict)
+
+
 def tagging_strings(objects: DataFrame) -> DataFrame:
     """Each object's tags as the form-encoded string that an upload or copy request takes."""
     tagged = objects.select("object_key", entries_to_map(F.col("tags")).alias("tags"))

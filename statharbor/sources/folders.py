@@ -10,8 +10,8 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext, suppress
 from functools import cached_property, reduce
 from itertools import batched
 from typing import NamedTuple
@@ -31,6 +31,15 @@ BLOCK_BYTES = 16 << 20
 # A listing task examines this many of the entries that it finds, and hands the rest to the next pass.
 ENTRIES_PER_TASK = 20_000
 
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+# Hadoop's S3A settings, and what Arrow calls them.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
 _NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
 _LISTING = pa.schema([("path", pa.string()), ("size", pa.int64())])
 _LINE_BREAK = re.compile(rb"[\r\n]")
@@ -60,18 +69,47 @@ def _name_errors(path: str) -> Iterator[None]:
         raise
 
 
+def _s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The session's S3A settings for a bucket as Arrow names them, so that Spark and tasks reach the same store."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    values = {
+        option: hadoop.get(f"fs.s3a.bucket.{bucket}.{setting}") or hadoop.get(f"fs.s3a.{setting}")
+        for setting, option in _S3_OPTIONS.items()
+    }
+    return {option: value for option, value in values.items() if value}
+
+
+def _fingerprint(chunks: Iterable[bytes], consume: Callable[[bytes], object] = len) -> dict:
+    size, digest = 0, hashlib.md5(usedforsecurity=False)
+    for chunk in chunks:
+        consume(chunk)
+        size += len(chunk)
+        digest.update(chunk)
+    return {"size": size, "md5": digest.hexdigest()}
+
+
+def _verify(path: str, fingerprint: dict, expected_md5: str | None) -> dict:
+    if expected_md5 not in (None, fingerprint["md5"]):
+        raise OSError(f"{path}: MD5 {fingerprint['md5']} is not the expected {expected_md5}")
+    return fingerprint
+
+
 class Folder:
     """A folder that tasks reach by its URI. Paths are relative to it and can never leave it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.uri = Location(spark, location).uri
-        self._is_mounted = self.uri.startswith("file:")
+        scheme, _, self._place = self.uri.partition(":")
+        self._is_mounted, self._is_bucket = scheme == "file", scheme in (*_S3_SCHEMES, "gs")
+        self._s3_options = _s3_options(spark, self._place.split("/")[2]) if scheme in _S3_SCHEMES else None
 
     @cached_property
     def _opened(self) -> tuple[fs.FileSystem, str]:
         if self._is_mounted:
-            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
-        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
+            return fs.LocalFileSystem(), self._place
+        if self._s3_options is not None:
+            return fs.S3FileSystem(**self._s3_options), self._place.removeprefix("//")
+        return fs.FileSystem.from_uri(self.uri)
 
     @property
     def _fs(self) -> fs.FileSystem:
@@ -101,8 +139,10 @@ class Folder:
                     yield Entry(lead + entry.name, entry.is_dir(), None)
 
     def size(self, path: str) -> int | None:
-        """A file's size in bytes; None if there is no such file."""
-        return self._fs.get_file_info(self._locate(path)).size
+        """A file's size in bytes; None if there is no such file, or can be none."""
+        with suppress(UnusableName), _name_errors(path):
+            return self._fs.get_file_info(self._locate(path)).size
+        return None
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's bytes, a piece at a time."""
@@ -113,38 +153,39 @@ class Folder:
 
     def fingerprint(self, path: str) -> dict:
         """The `size` and `md5` of a file as stored."""
-        size, digest = 0, hashlib.md5(usedforsecurity=False)
-        for chunk in self.chunks(path):
-            size += len(chunk)
-            digest.update(chunk)
-        return {"size": size, "md5": digest.hexdigest()}
+        return _fingerprint(self.chunks(path))
 
     def write(self, path: str, chunks: Iterable[bytes], expected_md5: str | None = None) -> dict:
-        """Write a file that appears whole or not at all, and return the fingerprint of the bytes that landed."""
-        self._locate(path)
-        draft_path = f".drafts/{os.getpid() % 256}/{uuid.uuid4().hex}"
-        draft = self._make_room(draft_path)
-        stream = self._fs.open_output_stream(draft, compression=None)
+        """Write a file, hashing it on the way, and return its fingerprint.
+
+        On a file system it is renamed into place, and so appears whole or not at all. In a bucket a rename is a copy,
+        and an object appears only when it is closed, so the bytes go straight to their key. There, a source that can
+        break off should be written to a spare name and then adopted.
+        """
+        target = self._locate(path)
+        with nullcontext(target) if self._is_bucket else self._draft_of(path) as place:
+            with self._fs.open_output_stream(place, compression=None) as stream:
+                return _verify(path, _fingerprint(chunks, stream.write), expected_md5)
+
+    def adopt(self, path: str, source: "Folder", source_path: str, md5: str) -> None:
+        """Put a file of another folder at `path`, whole, if it has this MD5: as a hard link or else as a copy."""
+        _verify(path, source.fingerprint(source_path), md5)
+        if self._is_mounted and source._is_mounted:
+            with suppress(OSError), self._draft_of(path) as draft:
+                return os.link(source._locate(source_path), draft)
+        self.write(path, source.chunks(source_path), md5)
+
+    @contextmanager
+    def _draft_of(self, path: str) -> Iterator[str]:
+        """An unused name for the block to fill, which then replaces `path`. No draft is left behind."""
+        draft = self._make_room(f".drafts/{os.getpid() % 256}/{uuid.uuid4().hex}")
         try:
-            with stream:
-                for chunk in chunks:
-                    stream.write(chunk)
-            landed = self.fingerprint(draft_path)
-            if expected_md5 not in (None, landed["md5"]):
-                raise OSError(f"{path}: stored MD5 {landed['md5']} is not the expected {expected_md5}")
+            yield draft
             with _name_errors(path):
                 self._fs.move(draft, self._make_room(path))
-        except Exception:
-            self._fs.delete_file(draft)
-            raise
-        return landed
-
-    def adopt(self, path: str, source: "Folder", source_path: str) -> None:
-        """Put a file of another folder at the unused `path`: as a hard link where possible, else as a copy."""
-        if self._is_mounted and source._is_mounted:
-            with suppress(OSError):
-                return os.link(source._locate(source_path), self._make_room(path))
-        self.write(path, source.chunks(source_path))
+        finally:
+            if self._fs.get_file_info(draft).is_file:
+                self._fs.delete_file(draft)
 
     def line_block(self, path: str, start: int, stop: int) -> dict:
         """The whole lines that begin in a byte range as `content`; `is_first` if only blanks come before them."""
@@ -236,12 +277,12 @@ def write_files(files: DataFrame, root: Folder) -> DataFrame:
 def read_line_blocks(files: DataFrame, root: Folder, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read the text `files(path, size)` as blocks of whole lines, so that many tasks share a large file.
 
-    Adds `content` and `is_first`, which marks the block that holds a file's first non-blank line.
+    Adds the `block` number, `content` and `is_first`, which marks the block with a file's first non-blank line.
     """
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(block_bytes).cast("bigint"))
     ranges = (
         files.where(F.col("size") > 0)
-        .withColumn("_start", F.explode(starts))
+        .select("*", F.posexplode(starts).alias("block", "_start"))
         .withColumn("_stop", F.col("_start") + block_bytes)
     )
     return with_io_results(

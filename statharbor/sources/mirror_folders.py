@@ -1,4 +1,4 @@
-"""Mirror folders: one subfolder per `mirror_id`, kept in generations."""
+"""Mirror folders: each file lies at `<destination>/<mirror_id>/<path>`, where other tools can point at it."""
 
 import math
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from statharbor.functions.paths import base_name
 from statharbor.sources.folders import Folder, scan_files
-from statharbor.sources.published import Commit, Versions
+from statharbor.sources.published import PublishedTable, no_rows
+
+_FILE_KEY = ["mirror_id", "rel_path"]
 
 
 def mirror_file(mirror_id: Column, rel_path: Column) -> Column:
@@ -32,17 +34,27 @@ def mirror_inventory(spark: SparkSession, root: Folder, recursive: bool = True)
     ).dropna(subset=["mirror_id", "rel_path"])
 
 
-class MirrorFolders(Versions):
-    """The destination of a folder sync.
+class MirrorFolders:
+    """The destination of a folder sync. Its bookkeeping lies in `_sync`, outside every mirror's folder.
 
-    It starts as whatever `<location>/<mirror_id>/` folders exist. Each sync then builds a generation beside them, with
-    unchanged files hard-linked and deleted files left out, and commits it. Readers never see half a sync, and a
-    mistaken delete can be undone from the generation before.
+    The library removes no file that it did not make. A deleted file is recorded instead: `inventory` leaves it out,
+    and `deleted_files` lists it for the folders' owner to expire.
     """
 
-    def folder(self, commit: Commit) -> Folder:
-        """The folder that holds the mirrors as of `commit`."""
-        return Folder(self.spark, self.path(commit.folders[0]) if commit.version else self.location)
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.root = spark, Folder(spark, location)
+        self.outcomes = PublishedTable(spark, f"{location}/_sync/outcomes")
+        self._deleted = PublishedTable(spark, f"{location}/_sync/deleted")
+
+    def deleted_files(self) -> DataFrame:
+        """The `mirror_id` and `rel_path` of the files that a sync has deleted and none has brought back."""
+        return self._deleted.read(default=no_rows(self.spark, "mirror_id bigint, rel_path string"))
+
+    def inventory(self, recursive: bool = True) -> DataFrame:
+        """The rows of `mirror_inventory`, less the deleted files."""
+        return mirror_inventory(self.spark, self.root, recursive).join(self.deleted_files(), _FILE_KEY, "left_anti")
 
-    def current(self) -> Folder:
-        return self.folder(self.last_commit())
+    def record(self, deleted: DataFrame, added: DataFrame) -> None:
+        """Record deletes, and forget those of the files that were added again. Both have a mirror id and a path."""
+        remaining = self.deleted_files().join(added.toDF(*_FILE_KEY), _FILE_KEY, "left_anti")
+        self._deleted.publish(remaining.union(deleted))

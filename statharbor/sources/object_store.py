@@ -1,19 +1,78 @@
-"""The mirrors' place in a bucket or shared folder: the bodies, and the manifest table that describes them."""
+"""A place in a bucket or shared folder that holds objects, what is known about them, and a log of their arrivals.
+
+    objects/<key>      the bodies
+    overflow/<digest>  the bodies whose key a file system cannot hold, such as "a" beside "a/b"
+    labels/<digest>    beside each body: its key, size, checksum, metadata and tags, or the mark that it is deleted
+    versions/<digest>  earlier and current bodies of the objects that are written in versions
+    arrivals/          one Parquet row for every write, added once the object is whole
+    manifest/          the table of the objects that syncs know of
+"""
 
 import hashlib
-from contextlib import suppress
+import json
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from statharbor.functions.responses import content_md5, unquoted
+from statharbor.functions.times import utc_now
 from statharbor.operators.evaluation import run_to_completion, with_io_results
-from statharbor.sources.folders import Folder, UnusableName, scan_files, spread_files
-from statharbor.sources.published import PublishedTable, no_rows
+from statharbor.sources.folders import Folder, UnusableName, read_line_blocks, scan_files, spread_files
+from statharbor.sources.published import KeyedTable, PublishedTable, no_rows
 from statharbor.sources.tables import SCHEMAS
+from statharbor.sources.workspace import materialize, scratch_path, temporary_scratch
+
+OBJECTS, OVERFLOW, LABELS = "objects/", "overflow/", "labels/"
+ARRIVAL_SCHEMA = "object_key string, version bigint, path string, size bigint, md5 string, written_at timestamp_ntz"
+
+_LABEL_SCHEMA = f"{SCHEMAS['stored_objects']}, content_md5 string, deleted boolean"
+_LABEL_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _digest(key: str) -> str:
+    digest = hashlib.sha256(key.encode()).hexdigest()
+    return f"{digest[:2]}/{digest}"
+
+
+class _Bodies:
+    """What tasks do to single objects."""
 
-# A body lies under its own key. A file system cannot hold every key that a bucket can, such as both "a" and "a/b";
-# such a body lies in the overflow folder under the SHA-256 of its key.
-OBJECTS, OVERFLOW = "objects/", "overflow/"
+    def __init__(self, root: Folder):
+        self.root = root
+
+    def find(self, key: str) -> dict:
+        """The `path` and `size` of the bytes at a key, if there are any. Nothing is opened."""
+        for path in (OBJECTS + key, OVERFLOW + _digest(key)):
+            if (size := self.root.size(path)) is not None:
+                return {"path": path, "size": size}
+        return {}
+
+    def examine(self, key: str) -> dict:
+        """Like `find`, with the `md5` of the bytes. A deleted object has none."""
+        found = self.find(key)
+        if not found or json.loads(self.read_label(LABELS + _digest(key))["label"] or "{}").get("deleted"):
+            return {}
+        return found | self.root.fingerprint(found["path"])
+
+    def read_label(self, path: str) -> dict:
+        return {"label": None if self.root.size(path) is None else b"".join(self.root.chunks(path)).decode()}
+
+    def write_label(self, key: str, label: str) -> dict:
+        return self.root.write(LABELS + _digest(key), [label.encode()])
+
+    def adopt(self, source: Folder, key: str, file: str, md5: str, label: str) -> dict:
+        try:
+            self.root.adopt(OBJECTS + key, source, file, md5)
+        except UnusableName:
+            self.root.adopt(OVERFLOW + _digest(key), source, file, md5)
+        return self.write_label(key, label)
 
 
 class ObjectStore:
@@ -22,34 +81,126 @@ class ObjectStore:
     def __init__(self, spark: SparkSession, location: str, existing: DataFrame | None = None):
         self.spark = spark
         self.root = Folder(spark, location)
-        self.manifest = PublishedTable(spark, f"{location}/manifest")
+        self.arrivals = f"{self.root.uri}/arrivals"
+        self.manifest = KeyedTable(spark, f"{location}/manifest", ["object_key"], ["revision"])
         self.outcomes = PublishedTable(spark, f"{location}/outcomes")
         self._existing = no_rows(spark, SCHEMAS["stored_objects"]) if existing is None else existing
+        self._bodies = _Bodies(self.root)
 
     def objects(self) -> DataFrame:
-        """The current objects with their size, ETag, metadata and tags."""
-        return self.manifest.read(default=self._existing)
+        """The manifest's current objects with their size, ETag, metadata and tags."""
+        return self._entries().where("NOT deleted").drop("deleted", "revision")
+
+    def record(self, changed: DataFrame, deleted_keys: DataFrame, **notes) -> None:
+        """Commit these objects and deletes to the manifest. Only the first commit writes the other rows too."""
+        commit = self.manifest.last_commit()
+        gone = deleted_keys.select("object_key", F.lit(True).alias("deleted"))
+        rows = changed.withColumn("deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+        rows = rows.withColumn("revision", F.lit(commit.version + 1))
+        self.manifest.upsert(rows if commit.version else self._entries().unionByName(rows), **notes)
+
+    def replace_manifest(self, objects: DataFrame, **notes) -> None:
+        self.manifest.publish(objects.withColumns({"deleted": F.lit(False), "revision": F.lit(0)}), **notes)
 
     def upload(self, uploads: DataFrame, source: Folder) -> None:
-        """Store each row's `file` from `source` under its `object_key`. Fails unless it arrives with its `md5`."""
-        root = self.root
+        """Store each `file` of `source`, labelled with its manifest row. Refuses bytes whose MD5 is not the ETag."""
+        md5 = unquoted(F.col("etag"))
+        label = F.to_json(F.struct(*self._existing.columns, content_md5(md5).alias("content_md5")), _LABEL_FORMAT)
+        rows = uploads.select("object_key", "file", md5.alias("md5"), label.alias("label"))
+        self._for_each(rows, partial(self._bodies.adopt, source))
+        self._announce(uploads.select("object_key", "size", md5.alias("md5")))
 
-        def put(object_key: str, file: str, md5: str) -> dict:
-            with suppress(UnusableName):
-                return root.write(OBJECTS + object_key, source.chunks(file), expected_md5=md5)
-            digest = hashlib.sha256(object_key.encode()).hexdigest()
-            return root.write(OVERFLOW + digest, source.chunks(file), expected_md5=md5)
+    def mark_deleted(self, keys: DataFrame) -> None:
+        """Label objects as deleted. Their bytes stay until their owner expires the `unreferenced_bodies`."""
+        label = F.to_json(F.struct("object_key", F.lit(True).alias("deleted")))
+        self._for_each(keys.select("object_key", label.alias("label")), self._bodies.write_label)
 
-        arguments = ["object_key", "file", "md5"]
-        rows = spread_files(uploads.select(*arguments), *arguments)
-        run_to_completion(with_io_results(rows, put, arguments, "size bigint"))
+    def put(self, parts: DataFrame) -> None:
+        """Write each object whole from its `parts(object_key, part, content)`, and announce it.
+
+        With a `version` column, every version is kept and announced with its own `path`, and the one that
+        `is_current` also becomes the object. The manifest is the syncs' own, and does not change.
+        """
+        if "version" not in parts.columns:
+            parts = parts.withColumns({"version": F.lit(None).cast("bigint"), "is_current": F.lit(True)})
+        identity, bodies = ["object_key", "version", "is_current"], self._bodies
+        schema = StructType(StructType.fromDDL(ARRIVAL_SCHEMA).fields[:-1])
+
+        def write(spare: Folder, key: str, version: int | None, is_current: bool, chunks: Iterable[bytes]) -> dict:
+            kept_at = None if version is None else f"versions/{_digest(key)}/{version}"
+            folder, path = (bodies.root, kept_at) if kept_at else (spare, _digest(key))
+            written = folder.write(path, chunks)
+            if is_current:
+                label = {"object_key": key, "size": written["size"], "etag": f'"{written["md5"]}"'}
+                bodies.adopt(folder, key, path, written["md5"], json.dumps(label))
+            return {"object_key": key, "version": version, "path": kept_at, **written}
+
+        def write_all(spare: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            objects = groupby(rows, lambda row: row[:-1])
+            written = (write(spare, *own, (row[-1] for row in own_parts)) for own, own_parts in objects)
+            for done in batched(written, 10_000):
+                yield pa.RecordBatch.from_pylist(list(done), schema=to_arrow_schema(schema))
+
+        ordered = spread_files(parts, *identity).dropDuplicates([*identity, "part"])
+        ordered = ordered.sortWithinPartitions(*identity, "part").select(*identity, "content")
+        with temporary_scratch():
+            task = partial(write_all, Folder(self.spark, scratch_path(self.spark, "outgoing")))
+            self._announce(ordered.mapInArrow(task, schema))
+
+    def with_sizes(self, rows: DataFrame) -> DataFrame:
+        """Add the `path` and `size` of the bytes at each `object_key`, null if there are none, without reading any."""
+        spread = spread_files(rows, "object_key")
+        return with_io_results(spread, self._bodies.find, ["object_key"], "path string, size bigint")
+
+    def with_fingerprints(self, rows: DataFrame) -> DataFrame:
+        """Read each `object_key` and add its `path`, `size` and `md5`; null if it has no bytes or is deleted."""
+        spread = spread_files(rows, "object_key")
+        return with_io_results(spread, self._bodies.examine, ["object_key"], "path string, size bigint, md5 string")
+
+    def read_lines(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every `line` of its `object_key`, with `line_no` from 0. Lines end with a line feed."""
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        lines = F.split(F.regexp_replace(text, r"\n\z", ""), "\n")
+        blocks = read_line_blocks(self.with_sizes(rows), self.root).where(F.length("content") > 0)
+        blocks = materialize(blocks.select(*rows.columns, "block", lines.alias("lines")), "line-blocks")
+        before = F.sum(F.size("lines")).over(Window.partitionBy("object_key").orderBy("block")) - F.size("lines")
+        numbered = blocks.join(blocks.select("object_key", "block", before.alias("before")), ["object_key", "block"])
+        numbered = numbered.select("*", F.posexplode("lines").alias("position", "line"))
+        return numbered.select(*rows.columns, (F.col("before") + F.col("position")).alias("line_no"), "line")
+
+    def stored_keys(self) -> DataFrame:
+        """The `object_key`, `path` and `size` of all bytes in the store, by listing it."""
+        files = scan_files(self.spark, self.root, top_names=r"\A(?:objects|overflow)\z")
+        name = F.regexp_replace("path", r"\A[a-z]+/", "")
+        plain = files.where(F.col("path").startswith(OBJECTS)).withColumn("object_key", name)
+        moved = files.where(F.col("path").startswith(OVERFLOW)).withColumn("label_path", F.concat(F.lit(LABELS), name))
+        return plain.unionByName(self._with_labels(moved).select("path", "size", "label.object_key"))
+
+    def labelled_objects(self) -> DataFrame:
+        """The manifest rows, and the `content_md5`, that the labels of the objects with bytes hold. No body is read."""
+        files = scan_files(self.spark, self.root, top_names=r"\Alabels\z").select(F.col("path").alias("label_path"))
+        labels = self._with_labels(files).select("label.*").where(F.col("deleted").isNull()).drop("deleted")
+        return labels.join(self.stored_keys(), "object_key", "left_semi")
 
     def unreferenced_bodies(self) -> DataFrame:
         """The `path` and `size` of the bodies that the manifest does not name, such as those of deleted objects.
 
-        The store removes no bytes itself. Between runs, this is the list for its owner to expire.
+        The store removes no bytes itself. Between runs, this is the list for its owner to go through.
         """
-        key = F.col("object_key")
-        places = F.array(F.concat(F.lit(OBJECTS), key), F.concat(F.lit(OVERFLOW), F.sha2(key, 256)))
-        bodies = scan_files(self.spark, self.root, top_names=r"\A(?:objects|overflow)\z")
-        return bodies.join(self.objects().select(F.explode(places).alias("path")), "path", "left_anti")
+        return self.stored_keys().join(self.objects(), "object_key", "left_anti").drop("object_key")
+
+    def _entries(self) -> DataFrame:
+        return self.manifest.read(default=self._existing.withColumns({"deleted": F.lit(False), "revision": F.lit(0)}))
+
+    def _with_labels(self, files: DataFrame) -> DataFrame:
+        spread = spread_files(files, "label_path")
+        texts = with_io_results(spread, self._bodies.read_label, ["label_path"], "label string")
+        return texts.withColumn("label", F.from_json("label", _LABEL_SCHEMA, _LABEL_FORMAT))
+
+    def _announce(self, written: DataFrame) -> None:
+        written.withColumn("written_at", utc_now()).write.parquet(f"{self.arrivals}/{uuid.uuid4().hex}")
+
+    @staticmethod
+    def _for_each(rows: DataFrame, action: Callable[..., dict]) -> None:
+        run_to_completion(with_io_results(spread_files(rows, "object_key"), action, rows.columns, "size bigint"))

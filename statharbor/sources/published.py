@@ -3,19 +3,26 @@
 A writer fills a new folder and then adds a numbered commit file that names it. Readers follow the last commit, so a
 stopped job leaves the earlier version in place. Nothing is overwritten or removed; expiring `superseded` folders is
 left to the storage's owner. An output has one writer at a time.
+
+The folders lie under `_versions`, a name that Spark, pandas and Arrow skip. A plain reader therefore cannot add the
+versions up by mistake; point it at `current_paths` instead.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statharbor.operators.ranking import greatest_per_key
 from statharbor.sources.locations import Location
 
+_VERSIONS = "_versions"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -36,7 +43,7 @@ class Versions:
 
     @staticmethod
     def new_folder() -> str:
-        return f"data-{uuid.uuid4().hex}"
+        return f"{_VERSIONS}/data-{uuid.uuid4().hex}"
 
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
@@ -57,10 +64,18 @@ class Versions:
         draft = f"_commits/draft-{uuid.uuid4().hex}"
         self._root.create_text(self._commit_file(commit.version), json.dumps(asdict(commit)), draft)
 
+    def current_paths(self) -> list[str]:
+        """The folders that hold the current version."""
+        return [self.path(folder) for folder in self.last_commit().folders]
+
     def superseded(self) -> list[str]:
         """The folders of earlier versions and of stopped runs. They may be expired while no job uses the output."""
-        current = self.last_commit().folders
-        return [self.path(name) for name in self._root.names() if name.startswith("data-") and name not in current]
+        current = {"/".join(folder.split("/")[:2]) for folder in self.last_commit().folders}
+        return [self.path(folder) for folder in self._subfolders(_VERSIONS) if folder not in current]
+
+    def _subfolders(self, folder: str) -> list[str]:
+        names = Location(self.spark, self.path(folder)).names() if self._root.has(folder) else []
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
     @staticmethod
     def _commit_file(version: int) -> str:
@@ -81,6 +96,11 @@ class PublishedTable(Versions):
         self.commit(previous, folders, schema=df.schema.jsonValue(), **notes)
         return self._load(folders, df.schema)
 
+    def append(self, df: DataFrame, **notes) -> None:
+        """Add rows to the table in one commit."""
+        previous = self.last_commit()
+        self.commit(previous, [*previous.folders, self._write(df)], schema=df.schema.jsonValue(), **notes)
+
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The current version, or `default` before the first one."""
         commit = self.last_commit()
@@ -90,41 +110,79 @@ class PublishedTable(Versions):
             raise FileNotFoundError(f"nothing has been published at {self.location}")
         return default
 
-    def _write(self, df: DataFrame) -> str:
+    def _write(self, df: DataFrame, partition_by: str | None = None) -> str:
         folder = self.new_folder()
-        df.write.format(self.file_format).option("ignoreNullFields", False).save(self.path(folder))
+        df.write.save(self.path(folder), self.file_format, partitionBy=partition_by, ignoreNullFields=False)
         return folder
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([self.path(folder) for folder in folders])
+        reader = self.spark.read.format(self.file_format).schema(schema).option("recursiveFileLookup", True)
+        return reader.load([self.path(folder) for folder in folders]) if folders else no_rows(self.spark, schema)
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class KeyedTable(PublishedTable):
     """A table with one row per key, in which a row that is greater by `order` replaces the stored one.
 
-    An upsert writes only its own rows, which readers merge with the stored ones. Once there are `max_folders`
-    folders the next upsert rewrites them as one, so a small load rarely pays for the size of the table.
+    Rows lie in `buckets` by a hash of their first key; a table keeps the number that it was created with. An upsert
+    writes only its own rows, which readers merge with the stored ones, and rewrites only those buckets that have
+    reached `max_folders` folders. With `read_like`, a small change therefore costs its buckets and not the table.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], order: Sequence[str], max_folders: int = 16
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        max_folders: int = 16,
+        buckets: int = 1,
     ):
         super().__init__(spark, location)
         self.keys, self.order, self.max_folders = keys, order, max_folders
+        self.buckets = self.last_commit().notes.get("buckets", buckets)
+
+    def publish(self, df: DataFrame, **notes) -> DataFrame:
+        self._commit_rows(self.last_commit(), [], df, notes)
+        return self.read()
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert new keys and update existing ones in one commit. Upserting the same rows again changes nothing."""
         previous = self.last_commit()
-        folders = previous.folders
-        if len(folders) >= self.max_folders:
-            rows, folders = super()._load(folders, rows.schema).unionByName(rows), []
-        written = self._write(greatest_per_key(rows, self.keys, self.order))
-        self.commit(previous, [*folders, written], schema=rows.schema.jsonValue(), **notes)
+        sizes = Counter(map(_bucket_of, previous.folders))
+        full = {folder for folder in previous.folders if sizes[_bucket_of(folder)] >= self.max_folders}
+        kept = [folder for folder in previous.folders if folder not in full]
+        self._commit_rows(previous, kept, rows.unionByName(super()._load(sorted(full), rows.schema)), notes)
+
+    append = upsert
+
+    def read_like(self, rows: DataFrame, default: DataFrame | None = None) -> DataFrame:
+        """The stored rows that share their first key with one of `rows`. Only the buckets of those keys are read."""
+        commit, key = self.last_commit(), self.keys[0]
+        if not commit.version:
+            return self.read(default)
+        touched = {bucket for bucket, in rows.select(self._bucket()).distinct().take(self.buckets)}
+        folders = [folder for folder in commit.folders if _bucket_of(folder) in touched]
+        stored = super()._load(folders, StructType.fromJson(commit.notes["schema"]))
+        wanted = rows.select(F.col(key).alias("_wanted")).distinct()
+        alike = stored.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+        return greatest_per_key(alike, self.keys, self.order)
+
+    def _commit_rows(self, previous: Commit, kept: list[str], rows: DataFrame, notes: dict) -> None:
+        merged = greatest_per_key(rows, self.keys, self.order).withColumn("key_bucket", self._bucket())
+        written = self._write(merged.hint("rebalance", "key_bucket") if self.buckets > 1 else merged, "key_bucket")
+        folders = kept + self._subfolders(written)
+        self.commit(previous, folders, schema=rows.schema.jsonValue(), buckets=self.buckets, **notes)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        rows = super()._load(folders, schema)
-        return greatest_per_key(rows, self.keys, self.order) if len(folders) > 1 else rows
+        rows, overlap = super()._load(folders, schema), len(set(map(_bucket_of, folders))) < len(folders)
+        return greatest_per_key(rows, self.keys, self.order) if overlap else rows
 
 
 def publish(df: DataFrame, location: str) -> DataFrame:

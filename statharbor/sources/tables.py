@@ -18,6 +18,7 @@ SCHEMAS = {
     "stored_objects": (
         f"object_key string, size bigint, etag string, stored_at timestamp_ntz, metadata {ENTRIES}, tags {ENTRIES}"
     ),
+    "stored_bodies": "object_key string, content binary",
     "local_files": "mirror_id bigint, rel_path string, content binary",
     "queue_batches": (
         "batch_id bigint, received_at timestamp_ntz, "

@@ -68,7 +68,7 @@ def group_upload_bursts(stream: Stream, gap_seconds: int = BURST_GAP_SECONDS) ->
     joined to an earlier one is retired by a row with no writes.
     """
     writes = first_occurrences(creation_events(stream.read("queue_batches")).select("object_key", "event_time"))
-    table = stream.table("bursts", ("folder", "first_at"), ("step", "write_count"))
+    table = stream.table("bursts", ("folder", "first_at"), ("step", "write_count"), looked_up=True)
 
     def live(bursts: DataFrame) -> DataFrame:
         return bursts.where(F.col("write_count") > 0).select(*BURST_COLUMNS)
@@ -77,7 +77,7 @@ def group_upload_bursts(stream: Stream, gap_seconds: int = BURST_GAP_SECONDS) ->
         time = F.col("event_time")
         slots = batch.groupBy(parent_folder(F.col("object_key")), time_slot(time, gap_seconds).alias("slot"))
         slots = slots.agg(F.min(time), F.max(time), F.count("*")).drop("slot").toDF(*BURST_COLUMNS)
-        touched = live(table.read(default=slots.limit(0))).join(slots, "folder", "left_semi")
+        touched = live(table.read_like(slots, default=slots.limit(0)))
         retired = touched.withColumn("write_count", F.lit(0))
         return merge_spans(touched.unionByName(slots), gap_seconds).unionByName(retired).withColumn("step", F.lit(step))
 

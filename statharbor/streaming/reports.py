@@ -14,16 +14,14 @@ def track_best_years(stream: Stream) -> DataFrame:
     """Keep each series' best year current without rereading earlier files.
 
     Negative values can make a leading year fall back, so the totals of all years are kept. Each step ranks again
-    only the series whose totals it changed.
+    only the series whose totals it changed, and reads only their buckets.
     """
     running = yearly_totals(clean_observations(stream.read("observations"))).drop("value_count")
-    totals = stream.table("totals", ("series_id", "year"), ("step",))
+    totals = stream.table("totals", ("series_id", "year"), ("step",), looked_up=True)
 
     def changes(changed: DataFrame, step: int) -> DataFrame:
         totals.upsert(changed.withColumn("step", F.lit(step)))
-        touched = changed.select(F.col("series_id").alias("touched"))
-        affected = totals.read().join(touched, F.col("series_id").eqNullSafe(F.col("touched")), "left_semi")
-        return best_of_totals(affected).withColumn("step", F.lit(step))
+        return best_of_totals(totals.read_like(changed)).withColumn("step", F.lit(step))
 
     report = stream.table("best_years", ("series_id",), ("step",))
     return stream.upsert(running, report, changes, cache_steps=True).drop("step")

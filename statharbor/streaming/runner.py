@@ -10,6 +10,7 @@ from statharbor.operators.evaluation import run_to_completion
 from statharbor.session import default_settings, task_count
 from statharbor.sources.published import KeyedTable, no_rows
 from statharbor.sources.tables import SCHEMAS
+from statharbor.sources.workspace import temporary_scratch
 
 # Repeats are recognised however late they come, so the state must be able to outgrow the heap.
 STATE_SETTINGS = {
@@ -27,6 +28,7 @@ class Stream:
     """One job's landing folder and output location. The checkpoint lies in the output, so a rerun resumes.
 
     Without an `interval` such as "1 minute", a job consumes what has landed and returns. With one it keeps running.
+    A job that looks keys up in its own tables keeps them in `buckets`; choose enough that one is quick to read.
     """
 
     spark: SparkSession
@@ -34,16 +36,17 @@ class Stream:
     output: str
     files_per_step: int = 1
     interval: str | None = None
+    buckets: int = 32
 
     def read(self, table: str) -> DataFrame:
         """The Parquet files of a raw table, as they arrive."""
-        return self.read_files(SCHEMAS[table], "parquet")
+        return self.read_files(SCHEMAS[table], self.source)
 
-    def read_files(self, schema: str, file_format: str) -> DataFrame:
-        """The files that arrive at any depth, oldest first. A path is read once, so new data needs a new name."""
+    def read_files(self, schema: str, folder: str) -> DataFrame:
+        """The Parquet files that arrive at any depth, oldest first. Each path is read once."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_step, recursiveFileLookup=True)
         # By default a file is ignored if it was last modified a week before the newest one.
-        return reader.schema(schema).format(file_format).option("maxFileAge", "36500d").load(self.source)
+        return reader.schema(schema).option("maxFileAge", "36500d").parquet(folder)
 
     def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -61,9 +64,9 @@ class Stream:
         self.run(rows.writeStream.format("parquet").option("path", sink))
         return self.spark.read.schema(rows.schema).parquet(sink)
 
-    def table(self, name: str, keys: tuple[str, ...], order: tuple[str, ...]) -> KeyedTable:
-        """The keyed table `<output>/<name>`."""
-        return KeyedTable(self.spark, f"{self.output}/{name}", keys, order)
+    def table(self, name: str, keys: tuple[str, ...], order: tuple[str, ...], looked_up: bool = False) -> KeyedTable:
+        """The keyed table `<output>/<name>`, in buckets if it is `looked_up` in every step."""
+        return KeyedTable(self.spark, f"{self.output}/{name}", keys, order, buckets=self.buckets if looked_up else 1)
 
     def upsert(self, rows: DataFrame, table: KeyedTable, changes: Changes, cache_steps: bool = False) -> DataFrame:
         """Upsert `changes(step's rows, step number)` into the table after each step, and return the table.
@@ -80,7 +83,8 @@ class Stream:
             try:
                 if cache_steps:
                     batch.persist().count()
-                table.upsert(changes(batch, step), step=step)
+                with temporary_scratch():
+                    table.upsert(changes(batch, step), step=step)
             finally:
                 batch.unpersist()
 

@@ -96,7 +96,9 @@ UNUSABLE_BODIES = [
     *(None, b"", b"{}", b'{"data": []}', b'{"data": null}', b'{"data": ""}', b'{"data": "soon"}', b'{"data": {}}'),
     *(b'{"Data": [{}]}', b'{"data": [{}, null]}', b'{"data": [{}, 1]}', b'{"data": ["{}"]}', b'{"data": [[{}]]}'),
     *(b'{"data": [{}]} x', b'{"data": [{}], "source": [', b'[{"data": [{}]}]', b'{"data": [{"a": "\xff"}]}', b"null"),
+    b'{"data":[{"a":1}]}],"items":[{"data":[{"b":1},{"b":2}]}',
 ]
+EXTREME_NUMBERS = '{"a":1e400,"b":[12345678901234567.89,-0,-1.50E-400,7],"c":"1.5 \\" 2.5"}'
 
 
 def envelope(*records):
@@ -108,7 +110,7 @@ def _responses():
     calls = [(1, 200, envelope(*RECORDS)), (2, 203, envelope(*RECORDS)), (2, None, envelope(*RECORDS))]
     calls += [(pick.choice([1, 2]), 200, body) for body in UNUSABLE_BODIES]
     calls += [(3, pick.choice([200, 503, 503]), envelope(*pick.sample(RECORDS, 3))) for _ in range(120)]
-    calls += [(5, 200, envelope("{}"))]
+    calls += [(5, 200, envelope("{}")), (6, 200, envelope(EXTREME_NUMBERS))]
     return [(n, feed, at(15 * pick.randrange(90)), status, body) for n, (feed, status, body) in enumerate(calls)]
 
 
@@ -203,6 +205,13 @@ TABLES = {
         ("damaged", 3, '"c"', START, entries(None, source_md5="C", source_length="3"), None),
         ("tags", 0, '""', START, [], _ODD_TAGS),
     ],
+    "stored_bodies": [
+        *[("m/pub/pr.grown", b"grown"), ("m/pub/pr.edited", b"OLD!"), ("m/pub/pr.touched", b"touched")],
+        *[("m/pub/pr.tagged", b"tag"), ("m/pub/pr.dead", b""), ("m/pub/pr.gone", b"same"), ("m/pub/", b"")],
+        *[("m/pub/pr.garbled", b"stray"), ("m/public//pr.same", b"same"), ("/rooted", b"rooted"), ("bare", b"x")],
+        *[("m", b"a file and a folder"), (".a/_b/" + "é" * 200, b"long"), ("a/x.data.0", _TSV), ("a/y.data.0", _TSV)],
+        *[("a/z.data.0", b'header\n"A\t2018\tQ01\t4'), ("a/.data.empty", b""), ("a/unannounced.data.0", _TSV)],
+    ],
     "local_files": [
         *[(1, "pr.same", b"same"), (1, "pr.grown", b"grown"), (1, "pr.edited", b"old!"), (1, "pr.dead", b"dead")],
         *[(1, "pr.gone", b"gone"), (1, "backup/pr.same", b"copy"), (1, ".a/_b/ é?#%20", b"")],
@@ -220,9 +229,13 @@ TABLES = {
         batch(6, [creation(key, at(0)) for key in ("%", "%zz", "%FF", "%+1", "%C3", None)]),
         batch(7, [creation("k", time) for time in ("yesterday", "2025-02-30T00:00:00Z", "2025", "")]),
         batch(8, [1, None, "text", [], {"s3": "flat"}, creation("after/junk", at(1), size=3)]),
+        batch(16, [json.dumps(creation("in/a/string", at(0))), creation({"x": 1}, at(0)), creation(7, at(0))]),
         batch(9, [creation("k", at(0), "ObjectRemoved:Delete")], None, "", "{}", '{"Records": [', '{"Records": 1}'),
         batch(10, json.dumps({"Records": [creation("k", at(0))]}) + " x"),
         batch(14, json.dumps({"records": [creation("k", at(0))]})),
+        batch(17, [creation(f"a/{name}.data.0", at(0), eTag="old") for name in "wxy"], [creation("a/z.data.0", at(0))]),
+        batch(70, [creation("a/x.data.0", at(1), eTag=hashlib.md5(_TSV).hexdigest()), creation("a/z.data.0", at(1))]),
+        batch(71, [creation("a/.data.empty", at(1), eTag="a-2"), creation("a/z.data.0", at(2), eTag="old")]),
         (11, at(11), None),
         (12, at(12), []),
         (13, at(13), [None, {"message_id": None, "sent_at": None, "body": None}]),

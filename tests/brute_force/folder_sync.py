@@ -42,12 +42,12 @@ def _outcomes(data, plan):
     return [(*key, outcome, *fingerprint(content)) for key, outcome, content in _run(data, plan)]
 
 
-def _plan_by_name(data):
+def _plan_by_name(data, local=None):
     listed = {
         (mirror, name): (url, _size(length), "reject" if name in (".", "..") else None)
         for mirror, name, url, _, length, _, _ in source_manifest(data)
     }
-    return _plan(listed, _local(data), {mirror for mirror, _ in listed})
+    return _plan(listed, local or _local(data), {mirror for mirror, _ in listed})
 
 
 def plan(data):
@@ -58,6 +58,23 @@ def by_name(data):
     return _outcomes(data, _plan_by_name(data))
 
 
+def twice_in_place(data):
+    def run(local):
+        planned = [(*row[:-1], "keep" if row[-1] == "delete" else row[-1]) for row in _plan_by_name(data, local)]
+        return [row for row in _run(data, planned) if row[2] is not None]
+
+    first = run(_local(data))
+    earlier = {key: outcome for key, outcome, _ in first}
+    return [
+        (*key, earlier[key], outcome, *fingerprint(content))
+        for key, outcome, content in run({row[0]: row[2] for row in first})
+    ]
+
+
+def _folders(key):
+    return {(key[0], key[1][: slash.start()]) for slash in re.finditer("/", key[1])}
+
+
 def by_raw_href(data):
     listed = {}
     for page in data.rows("index_pages"):
@@ -65,7 +82,17 @@ def by_raw_href(data):
             url = resolve(base_of(page), href)
             refusal = "reject" if {"", ".", ".."} & set(href.split("/")) else None
             listed[page.mirror_id, href] = url, _size(probe(data, url)[1]), refusal
-    return _outcomes(data, _plan(listed, _local(data), {key[0] for key, offer in listed.items() if not offer[2]}))
+    accepted, local = {key for key, offer in listed.items() if not offer[2]}, _local(data)
+    folders = {folder for key in accepted | local.keys() for folder in _folders(key)}
+
+    def checked(key, action):
+        cannot_exist = key in folders or _folders(key) & local.keys() or max(
+            map(len, key[1].encode().split(b"/"))
+        ) > 255
+        return "fail" if action in ("add", "update") and cannot_exist else action
+
+    planned = _plan(listed, local, {mirror for mirror, _ in accepted})
+    return _outcomes(data, [(*row[:-1], checked(row[0], row[-1])) for row in planned])
 
 
 def by_pattern(data):
@@ -89,10 +116,14 @@ def missed_edits(data):
 
 
 def best_years(data):
+    files = _run(data, _plan_by_name(data))
+    return best_years_of((key[0], content) for key, _, content in files if ".data." in key[1] and "/" not in key[1])
+
+
+def best_years_of(files):
     lines = [
-        (mirror, series and series.strip(" "), integer(year, 32), decimal(value))
-        for (mirror, path), _, content in _run(data, _plan_by_name(data))
-        if ".data." in path and "/" not in path
+        (group, series and series.strip(" "), integer(year, 32), decimal(value))
+        for group, content in files
         for series, year, _, value, _ in tsv_rows(content or b"")
     ]
     for key, series_lines in grouped(lines, lambda line: line[:2]).items():

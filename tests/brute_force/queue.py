@@ -1,10 +1,14 @@
+import math
 import re
 from collections import Counter, namedtuple
 from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote_plus
 
 from tests.brute_force import grouped
+from tests.brute_force.downloads import md5, tsv_rows
 from tests.brute_force.population import json_object
+from tests.brute_force.products import decimal
+from tests.brute_force.store_sync import bodies
 
 Event = namedtuple("Event", "batch_id message_id name time key size etag delay_ms")
 
@@ -76,3 +80,14 @@ def bursts(data):
                 runs.append([])
             runs[-1].append(time)
         yield from ((folder, run[0], run[-1], len(run)) for run in runs)
+
+
+def announced_loads(data):
+    held = bodies(data)
+    for key, group in grouped((e for e in events(data) if ".data." in e.key.split("/")[-1]), lambda e: e.key).items():
+        if key in held and any(event.etag in (None, md5(held[key])) or "-" in event.etag for event in group):
+            rows = tsv_rows(held[key])
+            values = [value for row in rows if (value := decimal(row[3])) is not None]
+            yield key, "loaded", len(rows), round(math.fsum(values), 6) if values else None
+        else:
+            yield key, "mismatch" if key in held else "missing", 0, None

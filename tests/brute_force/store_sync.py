@@ -1,8 +1,9 @@
+import base64
 from collections import namedtuple
 from urllib.parse import quote_plus
 
 from tests.brute_force import grouped
-from tests.brute_force.downloads import as_dict, download, md5, source_manifest
+from tests.brute_force.downloads import as_dict, download, fingerprint, md5, source_manifest
 from tests.brute_force.links import base_of, is_listing
 
 Stored = namedtuple("Stored", "size etag metadata tags")
@@ -57,11 +58,11 @@ def plan(data):
             yield page.mirror_id, name, "delete" if reason == "stale" else "keep", reason
 
 
-def _sync(data, store, strict=False):
+def _sync(data, store, strict=False, unsound=()):
     rows, changes = [], {}
     for page, prefix, listed, held in _mirrors(data, store):
         for name, (url, length, modified, etag) in listed.items():
-            stored = held.get(name)
+            stored = None if prefix + name in unsound else held.get(name)
             if rule := _rule(stored, length, modified, etag):
                 rows.append((page.mirror_id, name, "skipped", False, rule, 0))
                 continue
@@ -113,10 +114,67 @@ def summary(data):
         yield page.mirror_id, is_listing(page), *counts, unfetched, sum(row[5] for row in rows)
 
 
-def tag_strings(data):
+def _tagging(tags):
     def encode(text):
         return quote_plus(text or "", safe="*").replace("~", "%7E")
 
-    for key, stored in _initial_store(data).items():
-        pairs = [f"{encode(name)}={encode(stored.tags[name])}" for name in sorted(stored.tags)]
-        yield key, len(pairs), "&".join(pairs)
+    return "&".join(f"{encode(name)}={encode(tags[name])}" for name in sorted(tags))
+
+
+def tag_strings(data):
+    return [(key, len(stored.tags), _tagging(stored.tags)) for key, stored in _initial_store(data).items()]
+
+
+def bodies(data):
+    return {row.object_key: row.content for row in data.rows("stored_bodies")}
+
+
+def _found(stored, body):
+    if stored is None:
+        return "absent" if body is None else "unrecorded"
+    return "lost" if body is None else "present" if len(body) == stored.size else "resized"
+
+
+def _repair(data):
+    """The outcomes, the manifest and the bodies after a sync that checks the store."""
+    before, held = _initial_store(data), bodies(data)
+    rows, after = _sync(
+        data, before, unsound={key for key in before if _found(before[key], held.get(key)) != "present"}
+    )
+    for key, stored in after.items():
+        if key not in before or stored.tags is not before[key].tags:
+            held[key] = download(data, stored.metadata["source_url"], 5)
+    return rows, after, {key: body for key, body in held.items() if key in after or key not in before}
+
+
+def repaired(data):
+    before, held, (rows, _, final) = _initial_store(data), bodies(data), _repair(data)
+    prefixes = {page.mirror_id: prefix for page, prefix, _, _ in _mirrors(data, {})}
+    for mirror, name, outcome, fetched, *_ in rows:
+        key = prefixes[mirror] + name
+        yield mirror, name, _found(before.get(key), held.get(key)), outcome, fetched, *fingerprint(final.get(key))
+
+
+def data_files_after_sync(data):
+    before, held = _initial_store(data), bodies(data)
+    for key, stored in _sync(data, before)[1].items():
+        is_upload = key not in before or stored.tags is not before[key].tags
+        if ".data." in key.split("/")[-1]:
+            yield download(data, stored.metadata["source_url"], 5) if is_upload else held.get(key)
+
+
+def rebuilt_manifest(data):
+    for key, stored in _sync(data, {})[1].items():
+        checksum = base64.b64encode(bytes.fromhex(stored.etag)).decode()
+        yield key, stored.size, *map(stored.metadata.get, (*_RECORDED, "source_url")), checksum, _tagging(stored.tags)
+
+
+def body_audit(data):
+    manifest, held = _initial_store(data), bodies(data)
+    for key in manifest.keys() | held.keys():
+        stored, (size, digest) = manifest.get(key), fingerprint(held.get(key))
+        expected = stored and (stored.metadata.get("source_md5") or "-" not in stored.etag and stored.etag) or None
+        verdict = _found(stored, held.get(key))
+        if verdict == "present":
+            verdict = "unverifiable" if expected is None else "ok" if digest == expected else "altered"
+        yield key, size, digest, stored and stored.size, expected, verdict

@@ -16,7 +16,7 @@ from statharbor.sources.folders import CHUNK_BYTES
 from statharbor.sources.live_web import LiveWeb, limit_per_host
 from statharbor.sources.mirror_folders import MirrorFolders
 from statharbor.sources.object_store import ObjectStore
-from tests.support import assert_rows, files_in, local_path
+from tests.support import assert_rows, files_in
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -99,9 +99,12 @@ def run_live(spark, web, tmp_path, monkeypatch):
     return lambda *command: cli.main([*command, "--output", str(tmp_path / "out"), "--user-agent", AGENT], spark)
 
 
-def test_feeds_are_called_and_ingested(run_live, tmp_path):
-    run_live("ingest", "--feeds", str(tmp_path / "feeds"), "--feed-files")
-    assert {file.name: file.read_text() for file in tmp_path.rglob("*.jsonl")} == {"1.00000000.jsonl": '{"a":1}\n'}
+def test_feeds_are_called_and_ingested_and_their_snapshots_are_announced(spark, run_live, tmp_path):
+    run_live("ingest", "--feeds", str(tmp_path / "feeds"))
+    assert files_in(tmp_path / "out/objects") == {"feeds/1/population.jsonl": b'{"a":1}\n'}
+    places = ["--source", str(tmp_path / "out"), "--output", str(tmp_path / "seen")]
+    cli.main(["stream", "object-arrivals", *places, "--files-per-step", "100"], spark)
+    assert_rows(spark.read.parquet(str(tmp_path / "seen/events")).select("object_key"), [("feeds/1/population.jsonl",)])
 
 
 def test_single_files_are_landed(run_live, tmp_path):
@@ -111,8 +114,7 @@ def test_single_files_are_landed(run_live, tmp_path):
 
 def test_one_directory_is_mirrored_into_a_new_folder_and_kept_in_step(spark, run_live, tmp_path):
     def mirrored():
-        files = files_in(local_path(MirrorFolders(spark, str(tmp_path / "out")).current().uri))
-        return {path.partition("/")[2]: len(content) for path, content in files.items()}
+        return dict(MirrorFolders(spark, str(tmp_path / "out")).inventory().select("rel_path", "size").collect())
 
     run_live("sync-folders", "--base-url", f"{SITE}/pub")
     assert mirrored() == {"large": len(LARGE), "moved": 20, "é": 20}
@@ -124,5 +126,5 @@ def test_a_host_is_served_by_a_bounded_number_of_tasks(spark):
     urls = spark.range(2_000).select(F.format_string("https://h%d.example/%d", F.col("id") % 20, "id").alias("url"))
     placed = limit_per_host(urls, 2).select(F.substring_index("url", "/", 3).alias("host"), F.spark_partition_id())
     tasks = placed.toDF("host", "task").distinct()
-    assert tasks.groupBy("host").count().agg(F.max("count")).first()[0] == 2
+    assert_rows(tasks.groupBy("host").count().select("count").distinct(), [(2,)])
     assert tasks.select("task").distinct().count() > 2

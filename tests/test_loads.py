@@ -4,11 +4,13 @@ import pytest
 
 from statharbor import cli
 from statharbor.operators.sequences import time_spans
-from statharbor.plans import ingest, notifications, observations, population
+from statharbor.plans import ingest, notifications, observations, population, products
 from statharbor.plans.series_sql import CURRENT_FIGURES
+from statharbor.sources.feed_files import feeds_folder
+from statharbor.sources.object_store import ObjectStore
 from statharbor.sources.published import PublishedTable
 from statharbor.sources.tables import load_table
-from tests.awkward_tables import at, batch, creation, envelope
+from tests.awkward_tables import EXTREME_NUMBERS, at, batch, creation, envelope
 from tests.brute_force import population as slow_population
 from tests.support import assert_matches_sql, assert_rows, lay_out, table
 
@@ -79,17 +81,52 @@ def test_population_lines_are_split_into_records_and_quarantine(spark, data, tmp
     assert_rows(statistics, slow_population.range_statistics(data))
 
 
-def test_only_a_usable_response_replaces_a_snapshot(spark, tmp_path):
+def test_members_whose_names_differ_in_spaces_or_case_keep_their_values(spark, tmp_path):
+    lines = [
+        '{"ID Year": 2013, "Population": 1, "Base": {"n": 1.5}, "Twins": {"a": 1, "A": 2}}',
+        '{"IDYear": 2014.5, "population": 2, "Note": " x ", "Note": " y ", "Base": {"m": null}}',
+        '{"cut": 1',
+    ]
+    lay_out(tmp_path, {"records.jsonl": "\n".join(lines).encode()})
+    members = population.read_all_members(spark, str(tmp_path))
+    assert members.columns == ["Base", "IDYear", "Note", "Population", "Twins", "population_2"]
+    expected = [((None, 1.5), 2013.0, None, 1, '{"a":1,"A":2}', None), ((None, None), 2014.5, "y", None, None, 2)]
+    assert [tuple(row) for row in members.orderBy("IDYear").collect()] == expected
+
+
+def test_product_files_are_typed_by_position(spark, tmp_path):
+    lay_out(tmp_path, {"p.csv": b'any,header\n"A, 6"" x",u,b,1,"12,999",,,,U1,4.5,2 GB\nshort\n'})
+    expected = [('A, 6" x', "u", "b", 1, None, None, None, None, "U1", 4.5, "2 GB"), ("short", *[None] * 10)]
+    assert_rows(products.read_products(spark, str(tmp_path)), expected)
+
+
+def test_only_a_newer_usable_response_replaces_a_snapshot(spark, tmp_path):
     def run(*calls):
-        return ingest.ingest_responses(table(spark, "api_responses", calls), str(tmp_path))
+        ingest.ingest_responses(table(spark, "api_responses", calls), store)
+        return ingest.read_snapshots(store)
 
+    store = ObjectStore(spark, str(tmp_path))
     run((1, 1, at(0), 200, envelope('{"a":1}', '{"a":null}')), (2, 2, at(0), 200, envelope('{"b":1}', '{"b":2}')))
     later = (3, 1, at(1), 200, b'{"data": []}'), (4, 1, at(2), 503, None), (5, 2, at(1), 200, envelope('{"b":3}'))
     expected = [(1, 0, 1, '{"a":1}'), (1, 1, 1, '{"a":null}'), (2, 0, 5, '{"b":3}')]
     assert_rows(run(*later), expected)
     assert_rows(run(*later), expected)
-    failures = published(spark, tmp_path / "failures").select("response_id", "status", "reason")
-    assert_rows(failures, [(3, 200, "empty"), (4, 503, "http_error")])
+    assert_rows(run((9, 2, at(-1), 200, envelope('{"b":0}')), (6, 1, at(3), None, None)), expected)
+    assert spark.read.parquet(f"{store.arrivals}/*").count() == 3
+    failures = ingest.failure_table(store).read().select("response_id", "status", "reason")
+    assert_rows(failures, [(3, 200, "empty"), (4, 503, "http_error"), (6, None, "no_answer")])
+
+
+def test_ingested_snapshots_are_plain_json_lines(spark, tmp_path):
+    store, record = ObjectStore(spark, str(tmp_path)), '{"ID Year":2018,"Population":7}'
+    ingest.ingest_responses(table(spark, "api_responses", [(1, 5, at(0), 200, envelope(record, record))]), store)
+    assert (tmp_path / "objects/feeds/5/population.jsonl").read_text() == f"{record}\n" * 2
+    assert_rows(population.range_statistics(population.read_population(spark, feeds_folder(store))), [(2, 7.0, 0.0)])
+
+
+def test_numbers_keep_their_text_when_an_envelope_is_unnested(spark):
+    responses = table(spark, "api_responses", [(1, 1, at(0), 200, envelope(*[EXTREME_NUMBERS] * 2, *["{}"] * 50_000))])
+    assert_rows(ingest.unnest_envelopes(responses).where("position < 2").select("line"), [(EXTREME_NUMBERS,)] * 2)
 
 
 def test_messages_without_events_are_quarantined_with_the_reason(spark, tmp_path):

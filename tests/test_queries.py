@@ -79,6 +79,7 @@ BRUTE_FORCE = {
     fingerprint_sync.fingerprint_sync_manifest: store_sync.final_manifest,
     fingerprint_sync.fingerprint_sync_summary: store_sync.summary,
     fingerprint_sync.fingerprint_sync_restart: store_sync.second_run,
+    fingerprint_sync.store_manifest_rebuild: store_sync.rebuilt_manifest,
     store_audit.object_tag_strings: store_sync.tag_strings,
     notifications.object_created_events: queue.events,
     notifications.notification_reconcile: queue.reconciled,

@@ -1,13 +1,16 @@
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from statharbor.sources import feed_files, folders, text_files, workspace
 from statharbor.sources.mirror_folders import mirror_inventory
+from statharbor.sources.object_store import ObjectStore
 from statharbor.sources.published import Commit, KeyedTable, PublishedTable
 from tests.brute_force.downloads import tsv_rows
+from tests.buckets import bucket_folder
 from tests.support import assert_rows, files_in, lay_out, local_path
 
 
@@ -34,6 +37,38 @@ def test_a_failed_write_leaves_the_published_version(spark, tmp_path):
     assert len(table.superseded()) == 2 and table.path(table.last_commit().folders[0]) not in table.superseded()
 
 
+def test_a_plain_reader_sees_one_version_or_none(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.publish(spark.range(3))
+    (current,) = table.current_paths()
+    assert len(pd.read_parquet(tmp_path)) == 0
+    assert len(pd.read_parquet(local_path(current))) == spark.read.parquet(current).count() == 3
+
+
+def test_scratch_is_released_by_the_block_that_made_it(spark):
+    def job():
+        inner.extend(workspace.materialize(outer, "inner").inputFiles())
+        return spark.read.parquet(*inner)
+
+    outer, inner = workspace.materialize(spark.range(3), "outer"), []
+    assert workspace.materialize_result(spark, job, "result").count() == outer.count() == 3
+    assert inner and not any(local_path(file).exists() for file in inner)
+
+
+def test_a_small_change_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"], max_folders=2, buckets=8)
+    table.upsert(spark.range(1_000).withColumn("version", F.lit(0)))
+    first = set(table.last_commit().folders)
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], ["version"], max_folders=2)
+    for version in (1, 2):
+        reopened.upsert(spark.range(1).withColumn("version", F.lit(version)))
+    assert len(first & set(table.last_commit().folders)) == 7
+    found = table.read_like(spark.range(1))
+    assert_rows(found, [(0, 2)])
+    assert len(found.inputFiles()) == 1 and table.read().count() == 1_000
+
+
 def test_a_version_number_is_taken_once(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     for version in range(1, 12):
@@ -60,13 +95,13 @@ def test_json_lines_round_trip_keeps_null_members(spark, tmp_path):
     assert_rows(text_files.read_jsonl(spark, str(tmp_path / "out"), df.schema), df.collect())
 
 
-def test_feed_files_hold_each_snapshot_in_order_and_in_bounded_parts(spark, tmp_path):
+def test_feed_files_hold_each_snapshot_in_order_although_it_is_written_in_parts(spark, tmp_path):
     rows = [(1, 2, '{"cut'), (1, 0, '{"a": "é"}'), (1, 1, ""), (-2, 0, "{}")]
     lines = spark.createDataFrame(rows, "feed_id bigint, line_no bigint, line string")
-    folder = feed_files.write_feed_files(lines, str(tmp_path), lines_per_part=2)
-    parts = sorted(local_path(folder).glob("1.*.jsonl"))
-    assert [part.read_text(encoding="utf-8") for part in parts] == ['{"a": "é"}\n\n', '{"cut\n']
-    assert_rows(feed_files.read_feed_files(spark, folder), [(feed, line) for feed, _, line in rows])
+    store = ObjectStore(spark, str(tmp_path))
+    feed_files.write_feed_files(lines, store, lines_per_part=2)
+    assert (tmp_path / "objects/feeds/1/population.jsonl").read_text(encoding="utf-8") == '{"a": "é"}\n\n{"cut\n'
+    assert_rows(feed_files.read_feed_files(lines.select("feed_id").distinct(), store), rows)
 
 
 def test_csv_names_and_types_can_be_inferred(spark, tmp_path):
@@ -78,9 +113,13 @@ def test_csv_names_and_types_can_be_inferred(spark, tmp_path):
     }
 
 
-def test_tsv_cells_bind_by_position(spark, tmp_path):
-    lay_out(tmp_path, {"a": b'other  \tnames\r\n1 \t2\t3\r\nshort\r\n\t""\r\n', "b": b"header alone\n"})
-    assert_rows(text_files.read_tsv(spark, str(tmp_path), ["x", "y"]), [("1 ", "2"), ("short", None), (None, "")])
+def test_both_tsv_readers_bind_by_position_and_take_quotes_literally(spark, tmp_path):
+    content = b'other  \tnames\r\n1 \t2\t3\r\nshort\r\n\t""\r\n"open\t\\"x\r\n'
+    lay_out(tmp_path, {"a": content, "b": b"header alone\n"})
+    expected = [("1 ", "2"), ("short", None), (None, '""'), ('"open', '\\"x')]
+    assert_rows(text_files.read_tsv(spark, str(tmp_path), ["x", "y"]), expected)
+    block = spark.createDataFrame([(content,)], "content binary")
+    assert_rows(text_files.split_tsv(block, [], ["x", "y"], F.lit(True)), expected)
 
 
 @pytest.mark.parametrize("entries_per_task", [0, 2, 1_000])
@@ -107,13 +146,23 @@ def test_unusable_names_write_nothing(spark, tmp_path, path):
 
 
 def test_folders_work_through_arrow_alone_as_on_a_bucket(spark, tmp_path):
-    source, target = folders.Folder(spark, str(tmp_path / "a")), folders.Folder(spark, str(tmp_path / "b"))
-    source._is_mounted = target._is_mounted = False
+    source, target = bucket_folder(spark, str(tmp_path / "a")), bucket_folder(spark, str(tmp_path / "b"))
     assert folders.scan_files(spark, target).isEmpty()
     written = source.write("x/file.gz", [b"not ", b"compressed"])
-    target.adopt("y/z/copy.gz", source, "x/file.gz")
+    target.adopt("y/z/copy.gz", source, "x/file.gz", written["md5"])
     assert target.fingerprint("y/z/copy.gz") == written
     assert_rows(folders.scan_files(spark, target), [("y/z/copy.gz", 14)])
+    with pytest.raises(OSError, match="MD5"):
+        target.adopt("refused", source, "x/file.gz", "0" * 32)
+    assert [entry.name for entry in (tmp_path / "b").iterdir()] == ["y"]
+
+
+def test_tasks_get_the_sessions_bucket_settings(spark):
+    session = spark.newSession()
+    # The address and keys are made up.
+    for name, value in {"endpoint": "https://s3.example", "access.key": "any", "bucket.b.access.key": "own"}.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    assert folders._s3_options(session, "b") == {"endpoint_override": "https://s3.example", "access_key": "own"}
 
 
 def test_a_cut_or_corrupted_write_leaves_the_earlier_file(spark, tmp_path):

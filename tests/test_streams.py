@@ -1,12 +1,16 @@
 """Streams give the batch answer although their input arrives shuffled and they are stopped in the middle of a step."""
 
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from statharbor.plans.ingest import ingest_responses
 from statharbor.plans.series_sql import WITH_CLEAN_INPUTS
+from statharbor.sources.object_store import ObjectStore
 from statharbor.sources.published import KeyedTable
 from statharbor.streaming import arrivals, queue, reports
 from statharbor.streaming.repeats import thin_repeats
@@ -106,6 +110,34 @@ def test_a_late_write_joins_two_bursts(stream):
 def test_every_stored_version_is_received_once(spark, awkward, stream):
     first, second, third = shuffled_thirds("api_responses")
     for responses in (first, second + third + first):
-        arrivals.land_versions(table(spark, "api_responses", responses).coalesce(2), stream.source)
-        received = arrivals.consume_versions(stream)
+        ingest_responses(
+            table(spark, "api_responses", responses), ObjectStore(spark, stream.source), keep_versions=True
+        )
+        received = arrivals.consume_versions(replace(stream, files_per_step=5))
     assert_rows(received, population.versions(awkward))
+
+
+def test_every_write_of_any_object_raises_one_event(spark, stream):
+    stream, store, stored = replace(
+        stream, files_per_step=5
+    ), ObjectStore(spark, stream.source), TABLES["stored_bodies"]
+    assert arrivals.consume_arrivals(stream).isEmpty()
+    for rows in (stored, stored[:2]):
+        store.put(table(spark, "stored_bodies", rows).withColumn("part", F.lit(0)))
+        events = arrivals.consume_arrivals(stream).drop("version")
+    writes = [(key, number, len(body)) for number, rows in ((1, stored), (2, stored[:2])) for key, body in rows]
+    assert_rows(events, writes)
+
+
+def test_an_announced_file_is_loaded_once_despite_a_stop(spark, awkward, stream, tmp_path, monkeypatch):
+    def stop(*arguments, **notes):
+        raise InterruptedError("stopped for the test")
+
+    store = ObjectStore(spark, str(tmp_path / "store"))
+    store.put(table(spark, "stored_bodies", TABLES["stored_bodies"]).withColumn("part", F.lit(0)))
+    for number, rows in enumerate([[row for row in TABLES["queue_batches"] if row[0] < 20], TABLES["queue_batches"]]):
+        land(stream, "queue_batches", number, rows)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(KeyedTable, "upsert", stop)
+        arrivals.load_announced_files(stream, store)
+    assert_rows(arrivals.load_announced_files(stream, store), slow_queue.announced_loads(awkward))
