@@ -80,12 +80,12 @@ def train_language_classifier(
     """
     labelled = docs.where(F.col(label_column).isNotNull() & has_letter(text_column))
     labelled = labelled.select(F.col(label_column).cast("string"), text_bytes(text_column)).toDF("language", "text")
-    languages = sorted(row.language for row in labelled.select("language").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    if docs.select(label_column).dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} distinct values")
     partial = labelled.mapInArrow(_count_features, "language string, feature bigint, count bigint")
     totals = partial.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
 
+    languages = sorted(totals["language"].unique().to_pylist())
     matrix = np.zeros((len(languages), _NO_FEATURE + 1))
     rows = pc.index_in(totals["language"], pa.array(languages, pa.string())).to_numpy()
     matrix[rows, totals["feature"].to_numpy()] = totals["count"].to_numpy()
