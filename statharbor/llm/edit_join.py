@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statharbor.llm.edit_distance import characters, edit_distance
+from statharbor.operators.joins import likely_matches
 from statharbor.sources.workspace import materialize
 
 # A segment that more strings share than this is too common to pair them by itself.
@@ -78,8 +79,8 @@ def similar_pairs(strings: DataFrame, max_edits: int = 2, crowd_size: int = CROW
     """
     strings = strings.select("id", "text", "length")
     met = materialize(_probe(strings, max_edits, crowd_size), "segment-matches")
-    involved = met.select(F.explode(F.array_compact(F.array("id", "other"))).alias("id")).distinct()
-    texts = materialize(strings.join(involved, "id", "left_semi"), "candidate-texts")
+    involved = met.select(F.explode(F.array_compact(F.array("id", "other"))).alias("id"))
+    texts = materialize(likely_matches(strings, involved, ["id"]), "candidate-texts")
 
     direct = met.where(F.col("crowd").isNull()).select(F.least("id", "other"), F.greatest("id", "other"))
     candidates = _pairs_in_crowds(met.where(F.col("crowd").isNotNull()), texts, max_edits).union(direct).distinct()

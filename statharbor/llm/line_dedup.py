@@ -1,12 +1,14 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly. Only DataFrame operations are used."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statharbor.llm.columns import digest, unused_name
-from statharbor.llm.edit_join import CROWD_SIZE, similar_pairs
+from statharbor.llm.edit_join import similar_pairs
 from statharbor.operators.joins import salted_join
-from statharbor.sources.workspace import materialize
+from statharbor.sources.workspace import materialize, materialize_result
 
 
 def _trimmed(line: Column) -> Column:
@@ -24,20 +26,20 @@ def _occurrences(docs: DataFrame, id_column: str, text_column: str, min_length:
     return lines.where(F.substring("text", min_length, 1) != "")
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The `digest` of each distinct line that is near one which appears before it."""
-    pairs = materialize(similar_pairs(lines, max_edits, crowd_size).drop("distance"), "near-lines")
+    pairs = materialize(similar_pairs(lines, max_edits).drop("distance"), "near-lines")
     ends = pairs.select(F.struct("id", "other").alias("pair"), F.explode(F.array("id", "other")).alias("id"))
     later = ends.join(lines, "id").groupBy("pair").agg(F.max_by("digest", F.struct("first", "digest")).alias("digest"))
     return later.select("digest")
 
 
-def _cuts(occurrences: DataFrame, max_edits: int, min_near_length: int, crowd_size: int) -> DataFrame:
+def _cuts(occurrences: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
     """Per `document` that loses lines: the numbers of its `exact` repeats and of its `near` ones."""
     lines = occurrences.groupBy("text").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     derived = {"id": F.monotonically_increasing_id(), "digest": digest("text"), "length": F.length("text")}
     lines = materialize(lines.withColumns(derived), "lines")
-    near = _near_repeats(lines.where(F.col("length") >= min_near_length), max_edits, crowd_size)
+    near = _near_repeats(lines.where(F.col("length") >= min_near_length), max_edits)
     repeated = lines.where("copies > 1").select("digest", "first", F.lit(False).alias("is_near"))
     suspects = repeated.unionByName(near.withColumn("is_near", F.lit(True)), allowMissingColumns=True)
     suspects = suspects.groupBy("digest").agg(F.min("first").alias("first"), F.max("is_near").alias("is_near"))
@@ -54,7 +56,6 @@ def dedup_lines(
     max_edits: int = 2,
     min_length: int = 10,
     min_near_length: int = 20,
-    crowd_size: int = CROWD_SIZE,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -71,9 +72,10 @@ def dedup_lines(
     """
     if min_length < 1 or min_near_length <= max_edits:
         raise ValueError("min_length must be positive and min_near_length above max_edits")
-    cuts = _cuts(_occurrences(docs, id_column, text_column, min_length), max_edits, min_near_length, crowd_size)
+    find_cuts = partial(_cuts, _occurrences(docs, id_column, text_column, min_length), max_edits, min_near_length)
+    cuts = materialize_result(docs.sparkSession, find_cuts, "line-cuts")
     key, cut, lines, kept = (unused_name(docs, name) for name in ("document", "cut", "lines", "kept"))
-    cuts = materialize(cuts, "line-cuts").select(F.col("document").alias(key), F.struct("exact", "near").alias(cut))
+    cuts = cuts.select(F.col("document").alias(key), F.struct("exact", "near").alias(cut))
     joined = docs.withColumn(key, digest(id_column, text_column)).join(cuts, key, "left")
 
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.concat(F.col(cut).exact, F.col(cut).near))
