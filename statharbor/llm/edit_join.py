@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statharbor.llm.edit_distance import characters, edit_distance
+from statharbor.operators.evaluation import with_costly_column
 from statharbor.operators.joins import likely_matches
 from statharbor.sources.workspace import materialize
 
@@ -49,25 +50,40 @@ def _probe(strings: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
     return met.select("id", "other", F.when(F.col("other").isNull(), F.col("key")).alias("crowd"))
 
 
+def _parities(items: Column) -> Column:
+    """64 bits, of which every item flips one. Adding or removing an item changes one bit."""
+
+    def flip(bits: Column, item: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(item), F.lit(64))))
+
+    return F.aggregate(items, F.lit(0).cast("bigint"), flip)
+
+
 def _pairs_in_crowds(members: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
-    """Split the crowds by a second pigeonhole, which loses no pair.
+    """Split the crowds by a second pigeonhole, and pair only strings whose counts are close. Neither loses a pair.
 
     The alphabet is dealt into `2 * max_edits + 1` classes. An edit touches at most two, so near strings read the same
-    when all characters but those of some class are left out.
+    when all characters but those of some class are left out. An edit also changes the counts of at most two
+    characters and of four pairs of neighbours, which their parities show in a few instructions.
     """
-    classes = 2 * max_edits + 1
+    classes, points = 2 * max_edits + 1, F.col("points")
 
     def reading(number: Column) -> Column:
-        return F.xxhash64(number, F.filter("points", lambda point: point % classes == number))
-
-    crowds = members.groupBy("id").agg(F.collect_set("crowd").alias("crowds"))
-    points = F.transform(characters(F.col("text")), lambda character: F.ascii(character))
-    spelled = strings.join(crowds, "id").select("id", "length", "crowds", F.explode(F.array(points)).alias("points"))
-    readings = F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), reading)
-    keyed = spelled.select("id", "length", "crowds", F.explode(readings).alias("reading"))
-    keyed = materialize(keyed.select("id", "length", "reading", F.explode("crowds").alias("crowd")), "readings")
-    met = keyed.join(keyed.toDF("other", "other_length", "reading", "crowd"), ["reading", "crowd"])
-    close = F.abs(F.col("length") - F.col("other_length")) <= max_edits
+        return F.xxhash64(number, F.filter(points, lambda point: point % classes == number))
+
+    def differing(name: str) -> Column:
+        return F.bit_count(F.col("counts")[name].bitwiseXOR(F.col("other_counts")[name]))
+
+    crowded = strings.join(members.groupBy("id").agg(F.collect_set("crowd").alias("crowds")), "id")
+    spelled = with_costly_column(crowded, "points", F.transform(characters(F.col("text")), lambda one: F.ascii(one)))
+    neighbours = F.transform(points, lambda point, at: F.struct(point, F.get(points, at + 1)))
+    counts = F.struct("length", _parities(points).alias("single"), _parities(neighbours).alias("paired"))
+    keyed = with_costly_column(spelled, "counts", counts)
+    keyed = keyed.withColumn("reading", F.explode(F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), reading)))
+    keyed = materialize(keyed.select("id", "counts", "reading", F.explode("crowds").alias("crowd")), "readings")
+    met = keyed.join(keyed.toDF("other", "other_counts", "reading", "crowd"), ["reading", "crowd"])
+    close = F.abs(F.col("counts.length") - F.col("other_counts.length")) <= max_edits
+    close &= (differing("single") <= 2 * max_edits) & (differing("paired") <= 4 * max_edits)
     return met.where((F.col("id") < F.col("other")) & close).select("id", "other")
 
 
