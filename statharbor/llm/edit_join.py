@@ -15,13 +15,16 @@ from statharbor.sources.workspace import materialize
 
 # A segment that more strings share than this is too common to pair them by itself.
 CROWD_SIZE = 16
+# Substrings are cut from UTF-32, where finding a position takes no scan.
+_POINT_BYTES = 4
 
 
 def _segment_key(number: int, max_edits: int, shorter_by: int = 0, shift: int = 0) -> Column:
     """The key of the substring that, moved by `shift`, is this segment of a string `shorter_by` characters shorter."""
     length = F.col("length").cast("bigint") - shorter_by
     start, end = (F.floor(length * edge / (max_edits + 1)).cast("int") for edge in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.substr("text", start + (shift + 1), end - start))
+    substring = F.substr("wide", (start + shift) * _POINT_BYTES + 1, (end - start) * _POINT_BYTES)
+    return F.xxhash64(length, F.lit(number), substring)
 
 
 def _index_keys(max_edits: int) -> list[Column]:
@@ -41,6 +44,7 @@ def _probe_keys(max_edits: int) -> list[Column]:
 
 def _probe(strings: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
     """`(id, other)` for each probe that meets another string's segment, or `(id, crowd)` if that segment is common."""
+    strings = strings.withColumn("wide", F.encode("text", "UTF-32"))
     index = strings.select(F.col("id").alias("other"), F.explode(F.array(_index_keys(max_edits))).alias("key"))
     index = materialize(index, "segments")
     crowded = materialize(index.groupBy("key").count().where(F.col("count") > crowd_size).select("key"), "crowded")
