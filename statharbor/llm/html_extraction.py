@@ -75,7 +75,7 @@ def _is_record(term: Term) -> bool:
     """Whether a term is an entry in a list of comments or teasers: repeated, of several parts, and not a section."""
     if not (term.repeated and _tag(term) in ("article", "div", "li") and len(term.children) > 1):
         return False
-    first = term.members()[0]
+    first = next(iter(term.members()), term)
     return not (_tag(first) in ("h2", "h3") and any(child.label == TEXT for child in first.children))
 
 

@@ -47,8 +47,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAMING = re.compile(r"(?:^|[\s\"'])(?:class|id|role|style|hidden)\b", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HASH_LIKE = re.compile(r"[A-Za-z]*\d+[A-Za-z][A-Za-z\d]*")
+_HASH_LIKE = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no)[-_]\S*")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 
@@ -56,6 +58,11 @@ def text_hash(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
+def _decode_references(text: str) -> str:
+    """Python refuses to read numbers of thousands of digits, so those are cut to a length that is just as invalid."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _tokens(source: str) -> Iterator[tuple[str, str | None, bool, str]]:
     """Each run of text with the tag after it: its name, whether it is an end tag, and its attributes."""
     position = 0
@@ -74,7 +81,7 @@ def _describe(attributes: str) -> tuple[str, set[str]]:
         return "", set()
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_HASH_LIKE.sub("", names))}
+    words = {word.lower() for word in _NAME_WORD.findall(_HASH_LIKE.sub("", _MODIFIER.sub("", names)))}
     if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
         words.add(_HIDDEN)
     return _SERIAL_NUMBER.sub("", "".join(names.split()[:1]))[:40], words
@@ -112,13 +119,16 @@ class Page:
         self._prose = self._free_prose = self._titles = 0
         for text, tag, is_end, attributes in _tokens(source):
             if text:
-                self._run.append(html.unescape(text))
+                self._run.append(_decode_references(text))
                 self._linked_chars += self._in_link and len(self._run[-1].strip())
+            if tag == "a":
+                self._in_link = not is_end
             if tag in ("br", "hr"):
                 self._run.append(" ")
+            elif tag and is_end:
+                self._end(tag)
             elif tag:
-                self._in_link = not is_end if tag == "a" else self._in_link
-                self._end(tag) if is_end else self._start(tag, attributes)
+                self._start(tag, attributes)
         self._finish()
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -173,7 +183,7 @@ class Page:
     def _finish(self) -> None:
         """Close what is open, and tell this page's article from others by its title and its fullest slot.
 
-        A frame such as "with-sidebar" is no furniture after all if it holds a title and more prose than lies free.
+        A frame such as "sidebar-layout" is no furniture after all if it holds a title and more prose than lies free.
         """
         self._end_block()
         while self._stack:

@@ -20,7 +20,8 @@ TEMPLATES = {
         "<form><label>Mail</label><input name=a><button>Send</button></form><script>if (a<b) x='</p>'</script>"
     ),
     "named": (
-        '<div class="page with-sidebar"><div id=topMenu>{menu}</div><div class="post post-{number}"><h1>{title}</h1>'
+        '<div class="page sidebar-layout"><div id=topMenu>{menu}</div>'
+        '<div class="post has-comments n-{number}"><h1>{title}</h1>'
         '<div class="entry">{body}<div class="ad-slot">{aside}</div></div></div><div class=sidebar>{aside}</div></div>'
         '<div class="comment-list">{comments}</div><div style="display: none">{aside}</div>'
     ),
@@ -85,8 +86,9 @@ def test_named_furniture_is_left_out_even_of_a_hosts_only_page(template):
         ("<nav>menu</nav><footer>legal</footer><style>p {", ""),
         ("<div>" * 5_000 + "deep<nav>menu</nav>" + "</span>" * 5_000, "deep"),
         ("<div><p>" + "<" * 50_000, "<" * 50_000),
+        (f"<p class={'x' * 200_000}>&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_markup_is_repaired_and_decoded(source, text):
     assert main_text(source) == main_text(source, infer(source, source)) == text
