@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows, and cheap when few rows match."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,12 +41,22 @@ def salted_join(
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def _filter_by_slots(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_SLOTS))
+    name = f"slot_{uuid.uuid4().hex}"
+    return rows.join(F.broadcast(others.select(slot.alias(name)).distinct()), slot == F.col(name), how)
+
+
 def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All `rows` whose `keys` are among the `wanted`, and a few others, without shuffling `rows`.
 
     This is a Bloom filter with one hash: the slots that the wanted keys fall in are broadcast. Use it to thin wide
     rows before the exact join. The keys must have the same types on both sides.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_SLOTS))
-    slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
-    return rows.withColumn("_slot", slot).join(slots, "_slot", "left_semi").drop("_slot")
+    return _filter_by_slots(rows, wanted, keys, "left_semi")
+
+
+def without_matches(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The anti-join of wide `rows` with `unwanted` keys. It scans `rows` twice and shuffles only likely matches."""
+    spared = likely_matches(rows, unwanted, keys).join(unwanted, list(keys), "left_anti")
+    return _filter_by_slots(rows, unwanted, keys, "left_anti").unionByName(spared)
