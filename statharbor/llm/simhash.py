@@ -4,6 +4,7 @@ Fingerprints at most `k` bits apart, cut into `k // 2 + 1` segments, have a segm
 They therefore share a variant of it in which one bit is a wildcard. Only distinct fingerprints are indexed.
 """
 
+from collections.abc import Iterable
 from itertools import combinations, repeat
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statharbor.llm.columns import digest, text_bytes, unused_name
 from statharbor.llm.components import connected_components
-from statharbor.operators.joins import salted_join
+from statharbor.operators.joins import likely_matches, salted_join, without_matches
 from statharbor.sources.workspace import materialize
 
 HASH_SEED = 42
@@ -45,7 +46,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     return fingerprints(text_bytes(text))
 
 
-def _masks(bit_sets: list) -> Column:
+def _masks(bit_sets: Iterable[Iterable[int]]) -> Column:
     """A constant array with one 64-bit mask for each set of bit numbers."""
     signed = (sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits) for bits in bit_sets)
     return F.split(F.lit(",".join(map(str, signed))), ",").cast("array<bigint>")
@@ -141,5 +142,6 @@ def drop_near_duplicates(
 
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, row_key)
-    one_of_each_tie = keyed.join(ties.select(F.col("winner").alias(key)), key, "left_semi").dropDuplicates([key])
-    return keyed.join(gone.toDF(key), key, "left_anti").unionByName(one_of_each_tie).drop(key)
+    winners = ties.select(F.col("winner").alias(key))
+    one_of_each_tie = likely_matches(keyed, winners, [key]).join(winners, key, "left_semi").dropDuplicates([key])
+    return without_matches(keyed, gone.toDF(key), [key]).unionByName(one_of_each_tie).drop(key)
