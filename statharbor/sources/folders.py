@@ -167,13 +167,14 @@ class Folder:
             with self._fs.open_output_stream(place, compression=None) as stream:
                 return _verify(path, _fingerprint(chunks, stream.write), expected_md5)
 
-    def adopt(self, path: str, source: "Folder", source_path: str, md5: str) -> None:
+    def adopt(self, path: str, source: "Folder", source_path: str, md5: str) -> dict:
         """Put a file of another folder at `path`, whole, if it has this MD5: as a hard link or else as a copy."""
-        _verify(path, source.fingerprint(source_path), md5)
+        fingerprint = _verify(path, source.fingerprint(source_path), md5)
         if self._is_mounted and source._is_mounted:
             with suppress(OSError), self._draft_of(path) as draft:
-                return os.link(source._locate(source_path), draft)
-        self.write(path, source.chunks(source_path), md5)
+                os.link(source._locate(source_path), draft)
+                return fingerprint
+        return self.write(path, source.chunks(source_path), md5)
 
     @contextmanager
     def _draft_of(self, path: str) -> Iterator[str]:

@@ -69,10 +69,11 @@ class _Bodies:
 
     def adopt(self, source: Folder, key: str, file: str, md5: str, label: str) -> dict:
         try:
-            self.root.adopt(OBJECTS + key, source, file, md5)
+            stored = self.root.adopt(OBJECTS + key, source, file, md5)
         except UnusableName:
-            self.root.adopt(OVERFLOW + _digest(key), source, file, md5)
-        return self.write_label(key, label)
+            stored = self.root.adopt(OVERFLOW + _digest(key), source, file, md5)
+        self.write_label(key, label)
+        return stored
 
 
 class ObjectStore:
@@ -107,13 +108,12 @@ class ObjectStore:
         md5 = unquoted(F.col("etag"))
         label = F.to_json(F.struct(*self._existing.columns, content_md5(md5).alias("content_md5")), _LABEL_FORMAT)
         rows = uploads.select("object_key", "file", md5.alias("md5"), label.alias("label"))
-        self._for_each(rows, partial(self._bodies.adopt, source))
-        self._announce(uploads.select("object_key", "size", md5.alias("md5")))
+        self._announce(self._for_each(rows, partial(self._bodies.adopt, source)).select("object_key", "size", "md5"))
 
     def mark_deleted(self, keys: DataFrame) -> None:
         """Label objects as deleted. Their bytes stay until their owner expires the `unreferenced_bodies`."""
         label = F.to_json(F.struct("object_key", F.lit(True).alias("deleted")))
-        self._for_each(keys.select("object_key", label.alias("label")), self._bodies.write_label)
+        run_to_completion(self._for_each(keys.select("object_key", label.alias("label")), self._bodies.write_label))
 
     def put(self, parts: DataFrame) -> None:
         """Write each object whole from its `parts(object_key, part, content)`, and announce it.
@@ -202,5 +202,5 @@ class ObjectStore:
         written.withColumn("written_at", utc_now()).write.parquet(f"{self.arrivals}/{uuid.uuid4().hex}")
 
     @staticmethod
-    def _for_each(rows: DataFrame, action: Callable[..., dict]) -> None:
-        run_to_completion(with_io_results(spread_files(rows, "object_key"), action, rows.columns, "size bigint"))
+    def _for_each(rows: DataFrame, action: Callable[..., dict]) -> DataFrame:
+        return with_io_results(spread_files(rows, "object_key"), action, rows.columns, "size bigint", drop=["label"])
