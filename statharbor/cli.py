@@ -232,8 +232,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("statharbor").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        with temporary_scratch():
-            args.run(spark or build_session(), args)
+        with temporary_scratch(spark):
+            args.run(spark, args)
     except FileNotFoundError as error:
         raise SystemExit(f"statharbor: {error}") from error

@@ -183,7 +183,7 @@ def sync_folders(
     from the folders, so running a stopped sync again ends with the same files.
     """
     mirrors = MirrorFolders(index_pages.sparkSession, destination)
-    with temporary_scratch():
+    with temporary_scratch(mirrors.spark):
         offered = layout.offered(parse_listings(index_pages), web, concurrency)
         plan = materialize(plan_by_size(offered, mirrors.inventory(layout.recursive), delete), "size-plan")
         placed = _download_into_place(materialize(_yield_to_folders(plan), "wanted"), web, mirrors.root, concurrency)

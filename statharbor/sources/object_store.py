@@ -144,7 +144,7 @@ class ObjectStore:
 
         ordered = spread_files(parts, *identity).dropDuplicates([*identity, "part"])
         ordered = ordered.sortWithinPartitions(*identity, "part").select(*identity, "content")
-        with temporary_scratch():
+        with temporary_scratch(self.spark):
             task = partial(write_all, Folder(self.spark, scratch_path(self.spark, "outgoing")))
             self._announce(ordered.mapInArrow(task, schema))
 

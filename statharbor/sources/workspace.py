@@ -1,10 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nothing reads the shuffles behind a written table again, so their disk space need not wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
+# By thread, the scratch folders of its innermost `temporary_scratch` block. Plain data, as tasks may get a copy.
+_made_in_block: dict[int, list[str] | None] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,22 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder."""
-    location = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    _made_in_block.get([]).append(location)
-    return location.uri
+    path = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}").uri
+    if (made := _made_in_block.get(threading.get_ident())) is not None:
+        made.append(path)
+    return path
 
 
 @contextmanager
-def temporary_scratch() -> Iterator[None]:
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that the block makes, and only those, when it ends. Nothing may read them later."""
-    made: list[Location] = []
-    token = _made_in_block.set(made)
+    thread, made = threading.get_ident(), []
+    outer, _made_in_block[thread] = _made_in_block.get(thread), made
     try:
         yield
     finally:
-        _made_in_block.reset(token)
-        for location in made:
-            location.remove()
+        _made_in_block[thread] = outer
+        for path in made:
+            Location(spark, path).remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -58,7 +60,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what `job` returns, and release the scratch that it needed on the way."""
     path = scratch_path(spark, label)
-    with temporary_scratch():
+    with temporary_scratch(spark):
         df = job()
         with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
             df.write.parquet(path)

@@ -83,7 +83,7 @@ class Stream:
             try:
                 if cache_steps:
                     batch.persist().count()
-                with temporary_scratch():
+                with temporary_scratch(self.spark):
                     table.upsert(changes(batch, step), step=step)
             finally:
                 batch.unpersist()
