@@ -106,6 +106,7 @@ def assign_shards(
 
     The shards get near-equal sums of `size`. The map at `map_location` is created, or edited and stored as a new
     version. Positions follow slot, key and size, and are counted per slot, so no task numbers a whole shard.
+    `records` is read twice and must give the same rows both times.
 
     The three columns replace any of the same names. A null size counts as 0. Rows with equal or null keys share a
     slot and still get distinct positions; equal contents under different keys spread like any others. No rows give
