@@ -12,8 +12,12 @@ from statharbor.session import default_settings, is_single_machine
 from statharbor.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Nothing reads the shuffles behind a written table again, so their disk space need not wait for garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Nothing reads the shuffles behind a written table again, so their disk space need not wait for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap, while it passes to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # By thread, the scratch folders of its innermost `temporary_scratch` block. Plain data, as tasks may get a copy.
 _made_in_block: dict[int, list[str] | None] = {}
@@ -62,6 +66,6 @@ def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label:
     path = scratch_path(spark, label)
     with temporary_scratch(spark):
         df = job()
-        with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        with default_settings(df.sparkSession, _WRITE_SETTINGS):
             df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
