@@ -54,13 +54,18 @@ def _probe(strings: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
     return met.select("id", "other", F.when(F.col("other").isNull(), F.col("key")).alias("crowd"))
 
 
-def _parities(items: Column) -> Column:
-    """64 bits, of which every item flips one. Adding or removing an item changes one bit."""
+def _counters(numbers: Column, width: int) -> Column:
+    """64 bits of wrapping counters, `width` (1 or 2) bits each, of which every number advances one.
 
-    def flip(bits: Column, item: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(item), F.lit(64))))
+    They count in Gray code, so a number more or less changes exactly one bit.
+    """
+
+    def advance(bits: Column, number: Column) -> Column:
+        low = F.pmod(number, F.lit(64 // width)) * width
+        flipped = low if width == 1 else low + F.getbit(bits, low).bitwiseXOR(F.getbit(bits, low + 1))
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), flipped))
 
-    return F.aggregate(items, F.lit(0).cast("bigint"), flip)
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), advance)
 
 
 def _pairs_in_crowds(members: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
@@ -68,7 +73,7 @@ def _pairs_in_crowds(members: DataFrame, strings: DataFrame, max_edits: int) ->
 
     The alphabet is dealt into `2 * max_edits + 1` classes. An edit touches at most two, so near strings read the same
     when all characters but those of some class are left out. An edit also changes the counts of at most two
-    characters and of four pairs of neighbours, which their parities show in a few instructions.
+    characters and of four pairs of neighbours, which `_counters` show in a few instructions.
     """
     classes, points = 2 * max_edits + 1, F.col("points")
 
@@ -80,8 +85,8 @@ def _pairs_in_crowds(members: DataFrame, strings: DataFrame, max_edits: int) ->
 
     crowded = strings.join(members.groupBy("id").agg(F.collect_set("crowd").alias("crowds")), "id")
     spelled = with_costly_column(crowded, "points", F.transform(characters(F.col("text")), lambda one: F.ascii(one)))
-    neighbours = F.transform(points, lambda point, at: F.struct(point, F.get(points, at + 1)))
-    counts = F.struct("length", _parities(points).alias("single"), _parities(neighbours).alias("paired"))
+    neighbours = F.transform(points, lambda point, at: F.hash(point, F.get(points, at + 1)))
+    counts = F.struct("length", _counters(points, 2).alias("single"), _counters(neighbours, 1).alias("paired"))
     keyed = with_costly_column(spelled, "counts", counts)
     keyed = keyed.withColumn("reading", F.explode(F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), reading)))
     keyed = materialize(keyed.select("id", "counts", "reading", F.explode("crowds").alias("crowd")), "readings")
