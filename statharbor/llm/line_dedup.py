@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statharbor.llm.columns import digest, unused_name
 from statharbor.llm.edit_join import similar_pairs
+from statharbor.operators.evaluation import with_costly_column
 from statharbor.operators.joins import salted_join
 from statharbor.sources.workspace import materialize, materialize_result
 
@@ -79,8 +80,8 @@ def dedup_lines(
     joined = docs.withColumn(key, digest(id_column, text_column)).join(cuts, key, "left")
 
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.concat(F.col(cut).exact, F.col(cut).near))
-    split = joined.withColumn(lines, F.split(text_column, "\n"))
-    split = split.withColumn(kept, F.transform(numbers, lambda number: F.get(lines, number)))
+    split = with_costly_column(joined, lines, F.split(text_column, "\n"))
+    split = with_costly_column(split, kept, F.transform(numbers, lambda number: F.get(lines, number)))
     counted = {"n_lines": F.col(lines), "n_exact": F.col(cut).exact, "n_near": F.col(cut).near}
     results = {
         text_column: F.coalesce(F.array_join(kept, "\n"), text_column),
