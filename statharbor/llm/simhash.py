@@ -70,7 +70,9 @@ def _variant_links(segments: DataFrame, max_distance: int) -> DataFrame:
     variants = segments.withColumn("wildcard", F.explode(wildcards)).where("(wildcard & mask) = wildcard")
     variants = variants.withColumn("signature", F.xxhash64("mask", "wildcard", F.expr("value | wildcard")))
     ones, zeros = variants.where("(value & wildcard) = wildcard"), variants.where("(value & wildcard) = 0")
-    from_crowds = _verified(ones.where("crowded AND wildcard != 0"), zeros.where("NOT crowded"), max_distance)
+    in_crowds = ones.where("crowded AND wildcard != 0")
+    beside_crowds = likely_matches(zeros.where("NOT crowded"), in_crowds, ["signature"])
+    from_crowds = _verified(in_crowds, beside_crowds, max_distance)
     return _verified(ones.where("NOT crowded"), zeros, max_distance).union(from_crowds)
 
 
