@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statharbor.llm.batches import LOWER_CASE, MIXER, Words, offsets_of, run_sums, text_chunks
+from statharbor.llm.batches import CHUNK_BYTES, LOWER_CASE, MIXER, Words, offsets_of, run_sums, text_chunks
 from statharbor.llm.columns import text_bytes
 from statharbor.llm.log_bilinear import Network, Shape
 from statharbor.sources.workspace import materialize
@@ -34,7 +34,6 @@ AVERAGING_POINTS = (0, 1, 4, 16)
 # Together these bound the broadcast.
 BROADCAST_TOKENS, MAX_BROADCAST_TOKEN_BYTES = 250_000, 32
 
-_CHUNK_BYTES = 4 << 20
 _STATE_BLOCKS = 64
 
 
@@ -94,7 +93,7 @@ class LanguageModel:
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * _CHUNK_BYTES):
+        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             tokens, counts = Words(chunk["text"].to_pylist(), LOWER_CASE).array(end_marks=True).value_counts().flatten()
             yield pa.record_batch({"token": tokens.cast(pa.binary()), "ending": _endings(tokens), "count": counts})
 
@@ -132,7 +131,7 @@ def _train_and_average(texts: DataFrame, shared: Broadcast, shape: Shape, state:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, replica, seen = Lexicon(**shared.value), state.copy(), 0
         network = Network(shape, replica, lexicon.shares)
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             encoded = _Encoded(chunk["text"], lexicon, shape)
             seen += len(encoded.targets)
             network.train(encoded.contexts, encoded.targets, np.random.default_rng(seen))
@@ -187,7 +186,7 @@ def _score_with_lexicon(texts: DataFrame, shared: Broadcast, shape: Shape, state
         network = Network(shape, state, lexicon.shares)
         log_counts = np.log10(np.append(lexicon.counts, 0) + SMOOTHING)
         log_mass = np.log10(np.maximum(lexicon.mass, SMOOTHING))
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             encoded = _Encoded(chunk["text"], lexicon, shape)
             log_count, rare = log_counts[encoded.rank], np.flatnonzero(encoded.rank < 0)
             of_unit = network.log10_probabilities(encoded.contexts, encoded.targets)
