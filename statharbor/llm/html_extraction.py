@@ -169,12 +169,13 @@ def _article_parts(match: _Match, in_article: bool = False) -> list[_Match]:
 
 def _variable_blocks(match: _Match, page: Page, keep_links: bool = False) -> Iterator[int]:
     """The blocks of a term, less template texts and the links of elements that hold little else."""
-    if match.own.label == TEXT or match.own.label == LINK and keep_links:
+    if not match.own.is_slot:
+        text_over_links = sum(-term.chars if term.label == LINK else term.chars for term in match.known.members())
+        for child in match.children:
+            yield from _variable_blocks(child, page, keep_links=match.is_prose or text_over_links >= 0)
+    elif match.own.label == TEXT or keep_links:
         template = match.known.template_texts
         yield from (block for block in match.own.blocks if not (template and text_hash(page.blocks[block]) in template))
-    chars = {label: sum(term.chars for term in match.known.members() if term.label == label) for label in (TEXT, LINK)}
-    for child in match.children:
-        yield from _variable_blocks(child, page, keep_links=match.is_prose or chars[TEXT] >= chars[LINK])
 
 
 def main_text(source: str, wrapper: Term | None = None) -> str:

@@ -63,6 +63,11 @@ def _decode_references(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _single_spaced(text: str) -> str:
+    """The space is the only printable white space, so most texts need no splitting."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _tokens(source: str) -> Iterator[tuple[str, str | None, bool, str]]:
     """Each run of text with the tag after it: its name, whether it is an end tag, and its attributes."""
     position = 0
@@ -77,7 +82,7 @@ def _tokens(source: str) -> Iterator[tuple[str, str | None, bool, str]]:
 
 def _describe(attributes: str) -> tuple[str, set[str]]:
     """An element's name, without the numbers that vary between pages, and the words of its class, id and role."""
-    if not _NAMING.search(attributes):
+    if not (attributes and _NAMING.search(attributes)):
         return "", set()
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
@@ -98,13 +103,17 @@ def _is_furniture(tag: str, words: set[str], in_article: bool) -> bool:
 
 @dataclass
 class _Open:
-    """An element whose end has not come yet, and how much prose and how many titles the page had before it."""
+    """An element whose end has not come yet, and how much prose and how many titles the page had before it.
+
+    Furniture that cannot turn out to be a frame `is_opaque`: it is one term, and only its nesting is followed.
+    """
 
     tag: str
     term: Term
     prose_before: int
     titles_before: int
     in_furniture: bool = False
+    is_opaque: bool = False
 
 
 class Page:
@@ -118,7 +127,7 @@ class Page:
         self._slots, self._headings, self._doubtful = [], [], []
         self._prose = self._free_prose = self._titles = 0
         for text, tag, is_end, attributes in _tokens(source):
-            if text:
+            if text and not self._stack[-1].is_opaque:
                 self._run.append(_decode_references(text))
                 self._linked_chars += self._in_link and len(self._run[-1].strip())
             if tag == "a":
@@ -133,7 +142,7 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         in_code = self._open_tags["pre"] and tag not in _BLOCKS
-        name, words = _describe("" if in_code else attributes)
+        name, words = _describe("" if in_code or self._stack[-1].is_opaque else attributes)
         is_furniture = _is_furniture(tag, words, self._open_tags["article"] + self._open_tags["main"] > 0)
         if not (is_furniture or tag in _BLOCKS or tag in _FURNITURE_TAGS):
             return
@@ -141,11 +150,14 @@ class Page:
         if tag in _BLOCKS:
             while self._stack[-1].tag in ("p", *_ENDED_BY_SIBLING.get(tag, ())):
                 self._pop()
-        term = parent = self._stack[-1].term
-        if len(self._stack) < _MAX_DEPTH or (is_furniture and not parent.label.startswith(FURNITURE)):
+        parent = self._stack[-1]
+        term = parent.term
+        has_room = len(self._stack) < _MAX_DEPTH or (is_furniture and not term.label.startswith(FURNITURE))
+        if has_room and not parent.is_opaque:
             term = Term(FURNITURE * is_furniture + (f"{tag}.{name}" if name else tag))
-            parent.children.append(term)
-        self._stack.append(_Open(tag, term, self._prose, self._titles, is_furniture or self._stack[-1].in_furniture))
+            parent.term.children.append(term)
+        is_opaque = parent.is_opaque or (is_furniture and tag not in _FRAMES)
+        self._stack.append(_Open(tag, term, self._prose, self._titles, is_furniture or parent.in_furniture, is_opaque))
         self._open_tags[tag] += 1
         self._titles += tag in ("h1", "main")
 
@@ -167,7 +179,9 @@ class Page:
         return element.tag
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._run).split()):
+        if not self._run:
+            return
+        if text := _single_spaced("".join(self._run)):
             slot = Term(LINK if self._linked_chars >= _LINK_SHARE * len(text) else TEXT)
             slot.chars, slot.literals, slot.blocks = len(text), {text_hash(text): len(text)}, [len(self.blocks)]
             element, prose = self._stack[-1], len(text) * (slot.label == TEXT)

@@ -81,14 +81,22 @@ def _repeats(left: Term, right: Term) -> bool:
     return alike(left, right, max)
 
 
+def _resume(left: Sequence[Term], right: Sequence[Term], i: int, j: int) -> tuple[int, int] | None:
+    """The fewest terms to skip on each side, from `i` and `j` on, for the two to agree; None if that is too far."""
+    for total in range(min(_LOOKAHEAD, len(left) - i + len(right) - j - 1)):
+        for ours in range(min(total, len(left) - i - 1), max(-1, total - len(right) + j), -1):
+            if alike(left[i + ours], right[j + total - ours]):
+                return ours, total - ours
+    return None
+
+
 def align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Walk both sequences together. At a mismatch, skip as few terms as it takes for them to agree again."""
+    """Walk both sequences together, giving the pairs that agree and, alone, the terms skipped at a mismatch."""
     i = j = 0
     while i < len(left) and j < len(right):
-        skips = ((ours, total - ours) for total in range(_LOOKAHEAD) for ours in range(total, -1, -1))
-        inside = ((a, b) for a, b in skips if i + a < len(left) and j + b < len(right))
-        agreeing = ((a, b) for a, b in inside if alike(left[i + a], right[j + b]))
-        if (skip := next(agreeing, None)) is None:
+        if alike(left[i], right[j]):
+            yield left[i], right[j]
+        elif (skip := _resume(left, right, i, j)) is None:
             yield from ((left[i], None), (None, right[j]))
         else:
             yield from ((term, None) for term in left[i : i + skip[0]])
@@ -102,7 +110,7 @@ def align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term |
 
 def _bracket(terms: list[Term], others: Sequence[Term]) -> list[Term]:
     """Make a group of each stretch that is one turn of a group among the `others`, so that the two can be aligned."""
-    for body in (other.children for other in others if other.label == GROUP and len(other.children) > 1):
+    for body in [other.children for other in others if other.label == GROUP and len(other.children) > 1]:
         terms, start = list(terms), 0
         while (stop := start + len(body)) <= len(terms):
             if all(map(alike, terms[start:stop], body)):
