@@ -21,12 +21,13 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    hint: str | None = None,
 ) -> DataFrame:
     """The inner or left join of `facts` and `lookup` on `key`, with each hot key split over several tasks.
 
     A count of the key column finds the hot keys. Their facts are spread by a hash of `spread_by`, and only their
     lookup rows are repeated. Unlike adaptive skew handling this also works when `lookup` is an aggregate.
-    `facts` is scanned twice, so it should be cheap to compute.
+    `facts` is scanned twice, so it should be cheap to compute. `hint` names a strategy for the salted join itself.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -38,6 +39,7 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     spread = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = repeated.hint(hint) if hint else repeated
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
