@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from statharbor.llm.columns import text_bytes
 from statharbor.llm.html_pages import FURNITURE, HEADINGS, Page, text_hash
 from statharbor.llm.wrappers import LINK, TEXT, Term, align, alike, from_json, generalise, prune, to_json
+from statharbor.operators.joins import salted_join
 from statharbor.sources.workspace import materialize
 
 # A task holds the wrappers of this many hosts at most.
 HOSTS_AT_ONCE = 500
 # The partial wrappers of a host are merged in this many lanes first, so that no task gets those of all tasks.
 LANES = 16
+# Wrappers of up to this size in all are broadcast, and no page is shuffled.
+BROADCAST_BYTES = 32 << 20
 
 _PRUNE_EVERY = 32
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "dl", "ol", "ul", "figure"}
@@ -191,11 +194,13 @@ def extract_main_text(
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per page: its id, its URL and the `text` of its article, with blocks joined by single spaces.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out, and
-    character references are decoded. `wrappers` from an earlier `infer_wrappers` may be reused.
+    character references are decoded. `wrappers` from an earlier `infer_wrappers` may be reused. They are broadcast
+    if they fit into `broadcast_bytes`; otherwise pages are shuffled by host, with a busy host split over many tasks.
 
     Pages of any length and nesting are read whole, and null or empty HTML gives an empty text. A page without a host
     is judged by itself. Null and repeated ids are fine, and copies of one article do not make it template text. Other
@@ -213,5 +218,10 @@ def extract_main_text(
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages, url_column, html_column), "wrappers")
     rows = pages.select(id_column, url_column, text_bytes(html_column)).toDF("id", "url", "html")
-    matched = rows.withColumn("host", host_of("url")).join(wrappers, "host", "left")
+    rows = rows.withColumn("host", host_of("url"))
+    if (wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0) <= broadcast_bytes:
+        matched = rows.join(F.broadcast(wrappers), "host", "left")
+    else:
+        # Wrappers compress so well that their files can look small enough to broadcast.
+        matched = salted_join(rows, wrappers, "host", ["id", "url"], "left", hint="merge")
     return matched.select("id", "url", extract("html", "wrapper")).toDF(id_column, url_column, "text")

@@ -5,9 +5,9 @@ import random
 from statharbor.llm.tables import SCHEMAS
 
 # Names that the operators use for their own working and result columns.
-CLASHING = "id key KEY_ cut lines kept document overlap entry own_slot bits score n_words Shard host vector node".split(
-    
-)
+CLASHING = (
+    "id key KEY_ cut lines kept document overlap entry own_slot bits score n_words Shard host vector node"
+).split()
 
 
 def prose(seed, words, syllables=("th", "er", "an", "ing", "ou", "st", "ly", "re", "ble", "nd")):

@@ -4,11 +4,11 @@ import re
 import pytest
 
 from statharbor.llm import queries, wrappers
-from statharbor.llm.html_extraction import extract_main_text, main_text
+from statharbor.llm.html_extraction import BROADCAST_BYTES, extract_main_text, main_text
 from statharbor.llm.html_pages import Page
 from statharbor.llm.tables import SCHEMAS
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 # Made-up site templates. `body` is the article; everything else is furniture.
 MENU = "".join(f'<a href="/{name}">{name}</a> | ' for name in ("Homepage", "Archives", "Contacts"))
@@ -102,7 +102,8 @@ def test_a_wrapper_stays_bounded_and_a_page_beyond_it_is_still_read_whole():
     assert main_text(source, wrapper) == " ".join(names)
 
 
-def test_odd_pages_and_hosts(spark):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_odd_pages_and_hosts(spark, broadcast_bytes):
     long_text = prose(1, 150_000)
     cases = [(f"https://{'ONE' if n % 2 else 'one'}.example:80/{n}", *page("opaque", n)) for n in range(40)]
     cases += [("http://copies.example/", *page("semantic", 1))] * 5 + [
@@ -110,7 +111,9 @@ def test_odd_pages_and_hosts(spark):
     ]
     cases += [(None, *page("named", 2)), ("http://one.example/long", f"<main><p>{long_text}", long_text)]
     rows = [(number // 2 or None, url, source) for number, (url, source, _) in enumerate(cases)]
-    extracted = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["pages"])))
+    pages = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["pages"]))
+    extracted = extract_main_text(pages, broadcast_bytes=broadcast_bytes)
+    assert ("SortMergeJoin" in physical_plan(extracted)) == (broadcast_bytes == 0)
     assert_rows(extracted, [(*row[:2], case[2]) for row, case in zip(rows, cases)])
 
 
