@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from statharbor.llm.columns import unused_name
 from statharbor.sources.locations import Location
+from statharbor.sources.workspace import materialize
 
-# Bounds the map, which is all that is collected or broadcast.
+# Bounds the map and the number of hot keys, which are all that is collected or broadcast.
 VIRTUAL_SLOTS = 16_384
 # A shard gives up slots only when it is this much above the mean.
 TOLERANCE = 0.01
+# A key is hot if it has more rows than this, and more than an average slot.
+HOT_KEY_ROWS = 8
 
 _MAP_SCHEMA = "virtual_slot int, shard int, bytes bigint, rows bigint"
 
@@ -94,6 +97,17 @@ def _update_map(maps: SlotMaps, loads: DataFrame, slots: int, shards: int) -> Da
     return maps.read(maps.versions()[-1])
 
 
+def _with_slots(records: DataFrame, key_column: str, slots: int, name: str) -> DataFrame:
+    """Add each record's slot. Rows of a hot key are dealt over all slots, and stored so that they stay as dealt."""
+    key = F.xxhash64(key_column)
+    counts = records.groupBy(key.alias(name)).count()
+    hot = counts.where(F.col("count") > max(HOT_KEY_ROWS, records.count() / slots)).select(name)
+    hot, keyed = F.broadcast(materialize(hot, "hot-keys")), records.withColumn(name, key)
+    dealt = keyed.join(hot, name, "left_semi").withColumn(name, F.xxhash64(name, F.monotonically_increasing_id()))
+    hashed = keyed.join(hot, name, "left_anti").unionByName(materialize(dealt, "hot-records"))
+    return hashed.withColumn(name, F.pmod(name, F.lit(slots)).cast("int"))
+
+
 def assign_shards(
     records: DataFrame,
     shards: int,
@@ -106,23 +120,24 @@ def assign_shards(
 
     The shards get near-equal sums of `size`. The map at `map_location` is created, or edited and stored as a new
     version. Positions follow slot, key and size, and are counted per slot, so no task numbers a whole shard.
-    `records` is read twice and must give the same rows both times.
+    `records` is read several times, all but once for its key and size only, and must always give the same rows.
 
     The three columns replace any of the same names. A null size counts as 0. Rows with equal or null keys share a
-    slot and still get distinct positions; equal contents under different keys spread like any others. No rows give
-    no rows, and a map that deals the slots evenly.
+    slot and still get distinct positions, unless the key is hot: its rows then spread over all slots by their place
+    in the input, and may move when that changes. Equal contents under different keys spread like any others. No rows
+    give no rows, and a map that deals the slots evenly.
     """
     if not 0 < shards <= slots:
         raise ValueError(f"shards must lie between 1 and {slots}; got {shards}")
-    slot = F.pmod(F.xxhash64(key_column), F.lit(slots)).cast("int")
-    loads = records.groupBy(slot).agg(F.sum(size), F.count("*"))
+    own, entry = unused_name(records, "own_slot"), unused_name(records, "entry")
+    slotted = _with_slots(records, key_column, slots, own)
+    loads = slotted.groupBy(own).agg(F.sum(size), F.count("*"))
     slot_map = _update_map(SlotMaps(records.sparkSession, map_location), loads, slots, shards)
 
-    own, entry = unused_name(records, "own_slot"), unused_name(records, "entry")
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("rows")
     entries = slot_map.select(F.col("virtual_slot").alias(own), F.struct("shard", before.alias("before")).alias(entry))
     position = F.col(entry).before + F.row_number().over(Window.partitionBy(own).orderBy(key_column, size)) - 1
-    placed = records.withColumn(own, slot).join(F.broadcast(entries), own)
+    placed = slotted.join(F.broadcast(entries), own)
     results = {"virtual_slot": F.col(own), "shard": F.col(entry).shard, "position": position}
     return placed.withColumns(results).drop(own, entry)
 

@@ -63,6 +63,16 @@ def test_odd_records(spark, tmp_path):
     assert sorted(row["count"] for row in assigned.where("text = 'copy'").groupBy("shard").count().collect())[0] > 90
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_a_third_of_the_rows_fills_no_single_slot_or_shard(spark, tmp_path, hot_key):
+    records = spark.range(9_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS doc_id", "20 AS size")
+    rows = assign_shards(records, 10, str(tmp_path), "size", slots=512).collect()
+    assert_rows([row[:2] for row in rows], records.collect())
+    assert_gapless((row.shard, row.position) for row in rows)
+    assert max(Counter(row.virtual_slot for row in rows).values()) < 60
+    assert max(Counter(row.shard for row in rows).values()) <= 1.02 * 900
+
+
 def test_no_records_give_an_even_map(spark, tmp_path):
     assert assign_shards(documents(spark, []), 4, str(tmp_path), "n_chars", slots=64).isEmpty()
     assert Counter(row[1] for row in SlotMaps(spark, str(tmp_path)).latest()) == dict.fromkeys(range(4), 16)
