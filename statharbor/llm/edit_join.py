@@ -9,12 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statharbor.llm.edit_distance import characters, edit_distance
+from statharbor.llm.edit_patterns import earlier_neighbours
 from statharbor.operators.evaluation import with_costly_column
 from statharbor.operators.joins import likely_matches
 from statharbor.sources.workspace import materialize
 
 # A segment that more strings share than this is too common to pair them by itself.
 CROWD_SIZE = 16
+# A bucket of more strings than this is cut into tiles, which different tasks compare.
+TILE_ROWS = 1024
+# A bucket that also outnumbers this share of its squared string length is a throng: patterns cost it less than pairs.
+THRONG_SHARE = 1 / 8
 # Substrings are cut from UTF-32, where finding a position takes no scan.
 _POINT_BYTES = 4
 
@@ -68,8 +73,8 @@ def _counters(numbers: Column, width: int) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), advance)
 
 
-def _pairs_in_crowds(members: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
-    """Split the crowds by a second pigeonhole, and pair only strings whose counts are close. Neither loses a pair.
+def _split_crowds(members: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
+    """`(id, counts, bucket)`: the crowds split by a second pigeonhole, so that each near pair still shares a bucket.
 
     The alphabet is dealt into `2 * max_edits + 1` classes. An edit touches at most two, so near strings read the same
     when all characters but those of some class are left out. An edit also changes the counts of at most two
@@ -80,36 +85,69 @@ def _pairs_in_crowds(members: DataFrame, strings: DataFrame, max_edits: int) ->
     def reading(number: Column) -> Column:
         return F.xxhash64(number, F.filter(points, lambda point: point % classes == number))
 
-    def differing(name: str) -> Column:
-        return F.bit_count(F.col("counts")[name].bitwiseXOR(F.col("other_counts")[name]))
-
     crowded = strings.join(members.groupBy("id").agg(F.collect_set("crowd").alias("crowds")), "id")
     spelled = with_costly_column(crowded, "points", F.transform(characters(F.col("text")), lambda one: F.ascii(one)))
     neighbours = F.transform(points, lambda point, at: F.hash(point, F.get(points, at + 1)))
     counts = F.struct("length", _counters(points, 2).alias("single"), _counters(neighbours, 1).alias("paired"))
     keyed = with_costly_column(spelled, "counts", counts)
     keyed = keyed.withColumn("reading", F.explode(F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), reading)))
-    keyed = materialize(keyed.select("id", "counts", "reading", F.explode("crowds").alias("crowd")), "readings")
-    met = keyed.join(keyed.toDF("other", "other_counts", "reading", "crowd"), ["reading", "crowd"])
+    keyed = keyed.withColumn("crowd", F.explode("crowds"))
+    return keyed.select("id", "counts", F.xxhash64("reading", "crowd").alias("bucket"))
+
+
+def _with_bucket_sizes(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Add into how many `strips` each member's bucket is cut, and whether it `is_throng`."""
+    rows, longest = F.count("*"), F.max("counts.length")
+    strips, is_throng = F.ceil(rows / tile_rows).cast("int"), rows > longest**2 * THRONG_SHARE
+    sizes = members.groupBy("bucket").agg(strips.alias("strips"), is_throng.alias("is_throng"))
+    large = materialize(sizes.where("strips > 1"), "large-buckets")
+    return members.join(large, "bucket", "left").fillna({"strips": 1, "is_throng": False})
+
+
+def _pairs_in_tiles(members: DataFrame, max_edits: int) -> DataFrame:
+    """The members of a bucket whose counts are close. Any two strips meet in a tile of their own."""
+
+    def differing(name: str) -> Column:
+        return F.bit_count(F.col("counts")[name].bitwiseXOR(F.col("other_counts")[name]))
+
+    own, every = F.pmod(F.hash("id"), "strips"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+    tiled = members.select("id", "counts", "bucket", own.alias("down"), every.alias("across"))
+    met = tiled.join(tiled.toDF("other", "other_counts", "bucket", "across", "down"), ["bucket", "down", "across"])
     close = F.abs(F.col("counts.length") - F.col("other_counts.length")) <= max_edits
     close &= (differing("single") <= 2 * max_edits) & (differing("paired") <= 4 * max_edits)
     return met.where((F.col("id") < F.col("other")) & close).select("id", "other")
 
 
-def similar_pairs(strings: DataFrame, max_edits: int = 2, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def similar_pairs(
+    strings: DataFrame,
+    max_edits: int = 2,
+    crowd_size: int = CROWD_SIZE,
+    tile_rows: int = TILE_ROWS,
+    order: Column | None = None,
+) -> DataFrame:
     """`(id, other, distance)`, with `id < other`, for all strings at most `max_edits` edits apart.
 
     `strings` has a unique `id`, a `text` of more than `max_edits` characters and its `length`. It is read three
     times, so it should be a stored table, and equal texts should have been made one row.
+
+    Give a unique `order` to learn only which strings are near an earlier one. Each of those is then in at least one
+    pair with an earlier one, and a throng of look-alikes costs work in proportion to its size, not to its pairs.
     """
-    strings = strings.select("id", "text", "length")
+    strings = strings.select("id", "text", "length", (F.col("id") if order is None else order).alias("order"))
     met = materialize(_probe(strings, max_edits, crowd_size), "segment-matches")
     involved = met.select(F.explode(F.array_compact(F.array("id", "other"))).alias("id"))
     texts = materialize(likely_matches(strings, involved, ["id"]), "candidate-texts")
 
-    direct = met.where(F.col("crowd").isNull()).select(F.least("id", "other"), F.greatest("id", "other"))
-    candidates = _pairs_in_crowds(met.where(F.col("crowd").isNotNull()), texts, max_edits).union(direct).distinct()
-    texts = texts.drop("length")
+    members = materialize(_split_crowds(met.where(F.col("crowd").isNotNull()), texts, max_edits), "readings")
+    members, by_patterns = _with_bucket_sizes(members, tile_rows), F.col("is_throng") & F.lit(order is not None)
+    thronged = members.where(by_patterns).select("id")
+    found = met.where(F.col("crowd").isNull()).select("id", "other")
+    found = found.union(_pairs_in_tiles(members.where(~by_patterns), max_edits))
+    if not thronged.isEmpty():
+        throngs = materialize(texts.join(thronged, "id", "left_semi"), "throngs")
+        found = found.union(earlier_neighbours(throngs, max_edits))
+    candidates = found.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    texts = texts.select("id", "text")
     compared = candidates.join(texts, "id").join(texts.toDF("other", "other_text"), "other")
     distance = edit_distance(F.col("text"), F.col("other_text"), max_edits)
     return compared.select("id", "other", distance.alias("distance")).where(F.col("distance").isNotNull())

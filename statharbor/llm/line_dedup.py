@@ -29,9 +29,10 @@ def _occurrences(docs: DataFrame, id_column: str, text_column: str, min_length:
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The `digest` of each distinct line that is near one which appears before it."""
-    pairs = materialize(similar_pairs(lines, max_edits).drop("distance"), "near-lines")
+    order = F.struct("first", "digest")
+    pairs = materialize(similar_pairs(lines, max_edits, order=order).drop("distance"), "near-lines")
     ends = pairs.select(F.struct("id", "other").alias("pair"), F.explode(F.array("id", "other")).alias("id"))
-    later = ends.join(lines, "id").groupBy("pair").agg(F.max_by("digest", F.struct("first", "digest")).alias("digest"))
+    later = ends.join(lines, "id").groupBy("pair").agg(F.max_by("digest", order).alias("digest"))
     return later.select("digest")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statharbor.llm import edit_join, line_dedup, queries
 from statharbor.llm.edit_distance import edit_distance
 from statharbor.llm.edit_join import similar_pairs
+from statharbor.llm.edit_patterns import earlier_neighbours
 from statharbor.llm.line_dedup import dedup_lines
 from statharbor.sources.workspace import materialize
 from tests.llm import brute_force
@@ -56,6 +57,36 @@ def test_the_join_finds_every_near_pair_with_and_without_crowds(spark, max_edits
     assert_rows(similar_pairs(strings, max_edits, crowd_size), [row for row in distances if row[2] <= max_edits])
 
 
+def numbered(spark, texts):
+    rows = [(n, text, len(text), n) for n, text in enumerate(texts)]
+    return materialize(spark.createDataFrame(rows, "id bigint, text string, length int, order bigint"), "strings")
+
+
+def near_pairs(texts, max_edits):
+    numbered_pairs = combinations(enumerate(texts), 2)
+    return {(i, j) for (i, a), (j, b) in numbered_pairs if distance_up_to(a, b, max_edits) <= max_edits}
+
+
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_patterns_name_an_earlier_neighbour_of_exactly_the_strings_that_have_one(spark, max_edits):
+    pick = random.Random(max_edits)
+    stems = ["".join(pick.choices("aaé😀b", k=pick.randrange(4, 24))) for _ in range(90)]
+    texts = list(dict.fromkeys(edited(stem, pick.randrange(max_edits + 2), pick) for stem in stems * 3))
+    found, near = earlier_neighbours(numbered(spark, texts), max_edits).collect(), near_pairs(texts, max_edits)
+    assert sorted(row.id for row in found) == sorted({later for _, later in near})
+    assert {(row.other, row.id) for row in found} <= near
+
+
+def test_a_throng_gives_all_pairs_in_tiles_and_far_fewer_with_an_order(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "THRONG_SHARE", 0)
+    texts = [f"You are visitor number {n} today" for n in random.Random(9).sample(range(20_000), 400)]
+    strings, near = numbered(spark, texts), near_pairs(texts, 2)
+    assert_rows(similar_pairs(strings, tile_rows=40).drop("distance"), near)
+    some = {row[:2] for row in similar_pairs(strings, crowd_size=1, tile_rows=1, order=F.col("order")).collect()}
+    assert some <= near and len(some) < len(texts) < len(near) / 4
+    assert {later for _, later in some} == {later for _, later in near}
+
+
 def test_templated_and_hot_lines_match_brute_force(spark):
     pick = random.Random(8)
     lines = [f"Posted on day {pick.randrange(400)} by reader {pick.randrange(30)}" for _ in range(150)]
