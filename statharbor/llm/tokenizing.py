@@ -1,17 +1,19 @@
 """Turn documents into pieces of token ids with a ready-made `tokenizers` vocabulary."""
 
+import re
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statharbor.llm.batches import offsets_of, text_chunks
+from statharbor.llm.batches import VERBATIM, Words, offsets_of, text_chunks
 from statharbor.llm.columns import text_bytes
 
 WORD_CACHE_BYTES = 160 << 20
@@ -19,6 +21,7 @@ WORD_CACHE_BYTES = 160 << 20
 _ID = np.dtype("<u4")
 _ENTRY_OVERHEAD_BYTES = 120
 _WORDS_PER_CALL = 256
+_MARK_AFTER_LETTER = re.compile(rb"[.,:;!?](?<=[A-Za-z].)")
 
 
 class _WholeTextEncoder:
@@ -34,7 +37,7 @@ class _WholeTextEncoder:
 
 
 class _WordEncoder(_WholeTextEncoder):
-    """Tokenizes each distinct word once and looks its repeats up, which is many times faster."""
+    """Tokenizes each distinct word once and looks its repeats up. Punctuation after a word counts as another."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -43,10 +46,14 @@ class _WordEncoder(_WholeTextEncoder):
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if self._held_bytes > WORD_CACHE_BYTES:
             self._known, self._held_bytes = {}, 0
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        words = Words([_MARK_AFTER_LETTER.sub(rb" \g<0>", text) for text in texts], VERBATIM)
+        coded = words.array().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for new in batched(filterfalse(self._known.__contains__, distinct), _WORDS_PER_CALL):
+            self._learn(new)
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        by_text = pa.LargeListArray.from_arrays(words.text_offsets, ids)
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
 
     def _learn(self, words: Sequence[bytes]) -> None:
         decoded = [word.decode(errors="replace") for word in words]
@@ -72,7 +79,8 @@ def tokenize_pieces(
 
     Gives the id, `piece` (from 0), `start`, `length`, `ids_crc32` (of the little-endian 32-bit ids) and, `with_ids`,
     the `ids`. `tokenizer_file` is read where the job is submitted and broadcast. Set `by_word` for a tokenizer that
-    drops white space and never joins across it: the ids are the same and come much faster.
+    drops white space and joins neither across it nor a letter to one of `.,:;!?` after it: the ids are the same and
+    come much faster.
 
     A null or empty text is one piece that holds `end_id`. Rows with null or repeated ids are tokenized like any other.
     Other columns are ignored, and no rows give no rows.

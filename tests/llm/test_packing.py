@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import struct
 import zlib
 from collections import defaultdict
@@ -46,6 +47,12 @@ def test_no_two_bins_could_be_one(lengths):
     assert count < 2 or sum(loads[:2]) > 30
 
 
+def test_tokenizing_by_word_gives_the_ids_of_whole_texts_around_any_punctuation(spark):
+    bits = [*"aZé7.,:;!?'-< \n\u0301\u00a0Σ", "'s", "'ll", "word", "<|endoftext|>"]
+    rows = [(n, "".join(random.Random(n).choices(bits, k=n % 40))) for n in range(1_500)]
+    assert_rows(tokenize_pieces(documents(spark, rows), vocabulary(), 1, by_word=True), plain_pieces(rows))
+
+
 def test_large_items_take_the_largest_partner_and_small_ones_the_tightest_gap():
     lengths = [2, 4, 11, 12, 15, 16]
     assert pack_lengths(lengths, 30) == ([0, 1, 1, 0, 1, 0], [28, 26, 15, 16, 0, 0])
