@@ -152,7 +152,8 @@ def _download_into_place(wanted: DataFrame, web: Web, root: Folder, concurrency:
     """Download each distinct URL once, and put it at every path that wants it. `error` says why a file failed."""
     incoming = Folder(wanted.sparkSession, scratch_path(wanted.sparkSession, "incoming"))
     downloads = web.download(download_requests(wanted.where(F.col("clash").isNull())), incoming, ONE_TRY, concurrency)
-    fetched = wanted.join(materialize(downloads.select("url", "file", "md5", "error"), "downloads"), "url", "left")
+    downloads = materialize(downloads.select("url", "file", "md5", "error"), "downloads")
+    fetched = salted_join(wanted, downloads, "url", FILE_KEY, "left")
 
     def place(target: str, file: str, md5: str, error: str | None) -> dict:
         try:
