@@ -50,6 +50,22 @@ def with_io_results(
     return df.mapInArrow(run, StructType(kept.fields + added.fields))
 
 
+def with_batch_io_results(
+    df: DataFrame, action: Callable[..., list[dict]], arguments: Sequence[str], results: str
+) -> DataFrame:
+    """Like `with_io_results`, for small results: `action` takes a batch's columns as lists and answers every row."""
+    added = StructType.fromDDL(results)
+    added_arrow = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = action(*(batch.column(name).to_pylist() for name in arguments))
+            columns = batch.columns + pa.RecordBatch.from_pylist(answers, schema=added_arrow).columns
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names + added.names)
+
+    return df.mapInArrow(run, StructType(df.schema.fields + added.fields))
+
+
 def run_to_completion(df: DataFrame) -> None:
     """Compute every row for its side effects and keep none."""
     df.write.format("noop").mode("append").save()

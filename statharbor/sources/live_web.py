@@ -1,7 +1,9 @@
 """Real HTTP requests, made by executors."""
 
+import heapq
 import time
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -13,7 +15,7 @@ from urllib3.exceptions import HTTPError as TransportError
 from statharbor.functions.paths import with_trailing_slash
 from statharbor.functions.times import utc_now
 from statharbor.functions.urls import host
-from statharbor.operators.evaluation import with_io_results
+from statharbor.operators.evaluation import with_batch_io_results, with_io_results
 from statharbor.session import task_count
 from statharbor.sources.folders import CHUNK_BYTES, Folder, UnusableName
 from statharbor.sources.web import VALIDATORS, RetryPolicy
@@ -70,8 +72,9 @@ class LiveWeb:
 
     def download(self, requests: DataFrame, folder: Folder, policy: RetryPolicy, concurrency: int) -> DataFrame:
         results = "status int, ok boolean, error string, size bigint, md5 string"
-        land = partial(self._land, folder, policy)
-        return with_io_results(limit_per_host(requests, concurrency), land, ["url", "file"], results)
+        lanes = limit_per_host(requests, concurrency).withColumn("_host", host(F.col("url")))
+        land = partial(self._land_all, folder, policy)
+        return with_batch_io_results(lanes, land, ["_host", "url", "file"], results).drop("_host")
 
     @cached_property
     def _session(self) -> http.Session:
@@ -105,7 +108,31 @@ class LiveWeb:
 
         return self._ask("HEAD", url, read, self.header_timeout)
 
-    def _land(self, folder: Folder, policy: RetryPolicy, url: str, file: str) -> dict:
+    def _land_all(
+        self, folder: Folder, policy: RetryPolicy, hosts: list[str], urls: list[str], files: list[str]
+    ) -> list[dict]:
+        """Download one URL at a time. A host that has failed is left alone, and the others go on meanwhile."""
+        answers, rows_by_host = [{}] * len(urls), defaultdict(list)
+        for row, name in enumerate(hosts):
+            rows_by_host[name].append(row)
+
+        def waits_of(rows: list[int]) -> Iterator[int]:
+            for row in rows:
+                answers[row] = yield from self._land(folder, policy, urls[row], files[row])
+
+        turns, slept = [(0, rows[0], waits_of(rows)) for rows in rows_by_host.values()], 0
+        while turns:
+            due, first_row, waits = heapq.heappop(turns)
+            if due > slept:
+                self.sleep(due - slept)
+                slept = due
+            if (wait := next(waits, None)) is not None:
+                heapq.heappush(turns, (slept + wait, first_row, waits))
+        return answers
+
+    def _land(self, folder: Folder, policy: RetryPolicy, url: str, file: str) -> Generator[int, None, dict]:
+        """Yield the seconds to wait after each failed try, and return the last answer."""
+
         def store(response: http.Response) -> dict:
             if not policy.accepts(response.status_code):
                 return {"error": f"HTTP {response.status_code}"}
@@ -118,4 +145,4 @@ class LiveWeb:
                 return {"ok": False, "error": str(problem)}
             if "error" not in answer or number == policy.max_tries:
                 return {"ok": "error" not in answer, **answer}
-            self.sleep(policy.wait_after(number))
+            yield policy.wait_after(number)

@@ -12,10 +12,11 @@ from urllib3 import HTTPResponse
 
 from statharbor import cli
 from statharbor.plans.fingerprint_sync import SyncOptions, sync_store
-from statharbor.sources.folders import CHUNK_BYTES
+from statharbor.sources.folders import CHUNK_BYTES, Folder
 from statharbor.sources.live_web import LiveWeb, limit_per_host
 from statharbor.sources.mirror_folders import MirrorFolders
 from statharbor.sources.object_store import ObjectStore
+from statharbor.sources.web import WITH_RETRIES
 from tests.support import assert_rows, files_in
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,6 +92,20 @@ def test_live_sync_follows_redirects_backs_off_and_survives_failures(spark, web,
     assert_rows(second, failed + [(name, "skipped", reason) for name, reason in reasons.items()])
 
 
+def test_hosts_that_back_off_hold_up_neither_a_healthy_host_nor_each_other(spark, web, tmp_path, monkeypatch):
+    def note_wait(seconds, log=str(tmp_path / "waits"), healthy=str(tmp_path / "files/2")):
+        with Path(log).open("a") as waits:
+            waits.write(f"{seconds if Path(healthy).exists() else 'early'} ")
+
+    web.sleep = note_wait
+    monkeypatch.setattr("statharbor.sources.live_web.task_count", lambda spark: 1)
+    urls = ["https://a.example/gone", "https://b.example/gone", f"{SITE}/elsewhere"]
+    wanted = spark.createDataFrame([(url, str(n)) for n, url in enumerate(urls)], "url string, file string")
+    landed = web.download(wanted.coalesce(1), Folder(spark, str(tmp_path / "files")), WITH_RETRIES, 1)
+    assert_rows(landed.select("url", "ok"), list(zip(urls, (False, False, True))))
+    assert (tmp_path / "waits").read_text().split() == ["1", "2", "4", "8"]
+
+
 @pytest.fixture
 def run_live(spark, web, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "LiveWeb", lambda user_agent: web)
