@@ -25,6 +25,8 @@ _MIXER = np.uint32(0x9E3779B1)
 # Stands for n-grams that would run past the end of their text; it has no weight.
 _NO_FEATURE = 1 << FEATURE_BITS
 _CHUNK_BYTES = 256 << 10
+# A language hardly uses a letter that it finds less likely than this, the log-probability of a random feature.
+_BY_CHANCE = -FEATURE_BITS * np.log(2)
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,15 @@ def has_letter(text: Column | str) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A sparse count matrix of the texts: the features, one row for each n-gram length, and where each text starts."""
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the lower-cased texts, each between two spaces, and where each text starts."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
-    offsets = offsets_of([len(text) for text in padded])
     characters = np.frombuffer("".join([*padded, " " * LONGEST_NGRAM]).encode("utf-32-le"), np.uint32)
+    return characters, offsets_of([len(text) for text in padded])
+
+
+def _features(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A sparse count matrix of the texts: the feature at each position, in one row for each n-gram length."""
     rolling, features = np.ones(offsets[-1], np.uint32), np.empty((LONGEST_NGRAM, offsets[-1]), np.intp)
     for extra in range(LONGEST_NGRAM):
         rolling += characters[extra : extra + len(rolling)]
@@ -52,7 +58,14 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         features[extra] = rolling >> np.uint32(32 - FEATURE_BITS)
     for extra in range(1, LONGEST_NGRAM):
         features[extra:, np.maximum(offsets[1:] - extra, offsets[:-1])] = _NO_FEATURE
-    return features, offsets
+    return features
+
+
+def _own_letter_shares(characters: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The share of each text's letters that its language uses, given the `weights` of its characters there."""
+    letters = np.strings.isalpha(characters[: offsets[-1]].view("U1"))
+    own = letters & (weights > _BY_CHANCE) & (weights < 0)
+    return run_sums(own, offsets) / np.maximum(run_sums(letters, offsets), 1)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +76,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             texts_seen[language] += len(texts)
             for rows in chunk_rows(texts, _CHUNK_BYTES):
-                counts[language] += np.bincount(_features(texts[rows])[0].ravel(), minlength=_NO_FEATURE + 1)
+                features = _features(*_characters(texts[rows]))
+                counts[language] += np.bincount(features.ravel(), minlength=_NO_FEATURE + 1)
     for language, row in counts.items():
         row[_NO_FEATURE] = texts_seen[language]
         seen = np.flatnonzero(row)
@@ -97,25 +111,32 @@ def train_language_classifier(
 
 
 def predict_language(text: Column | str, classifier: LanguageClassifier) -> Column:
-    """A struct of the likeliest language, `lang_pred`, and its posterior probability, `score`.
+    """A struct of the likeliest language, `lang_pred`, its posterior probability, `score`, and `own_letters`.
+
+    A posterior only compares the learned languages, so it can be high for a text in none of them. `own_letters` is the
+    share of the text's letters that the predicted language uses, which is low for a text in another script.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if no language was learned. The first
-    language in sorted order wins a tie. N-grams that training never saw are ignored.
+    A text that is null or has no letter is `und` with zeros, as is every text if no language was learned. The first
+    language in sorted order wins a tie. N-grams that training never saw do not count towards the posterior.
     """
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), *map(F.lit(0.0).alias, ("score", "own_letters")))
     if not classifier.languages:
         return unknown
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, own_letters double")
     def classify(texts: pa.Array) -> pa.Array:
-        joint = np.tile(classifier.log_priors, (len(texts), 1))
+        matrix = classifier.log_probabilities.value
+        joint, shares = np.tile(classifier.log_priors, (len(texts), 1)), np.zeros(len(texts))
         for rows in chunk_rows(texts, _CHUNK_BYTES):
-            features, offsets = _features(texts[rows])
-            for language, weights in enumerate(classifier.log_probabilities.value):
+            characters, offsets = _characters(texts[rows])
+            features = _features(characters, offsets)
+            for language, weights in enumerate(matrix):
                 joint[rows, language] += run_sums(weights.take(features).sum(axis=0), offsets)
+            row_starts = np.repeat(joint[rows].argmax(axis=1) * matrix.shape[1], np.diff(offsets))
+            shares[rows] = _own_letter_shares(characters, offsets, matrix.take(row_starts + features[0]))
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(classifier.languages).take(joint.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, pa.array(posterior)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([best, posterior, shares], ["lang_pred", "score", "own_letters"])
 
     return F.when(has_letter(text), classify(text_bytes(text))).otherwise(unknown)
 
@@ -125,7 +146,7 @@ def identify_languages(
 ) -> DataFrame:
     """One row per input row, whatever its id: the id, `lang_pred` and `score`. Only the text is looked at."""
     predicted = docs.select(id_column, predict_language(text_column, classifier).alias("prediction"))
-    return predicted.select(id_column, "prediction.*")
+    return predicted.select(id_column, "prediction.lang_pred", "prediction.score")
 
 
 def keep_languages(
@@ -133,14 +154,17 @@ def keep_languages(
     classifier: LanguageClassifier,
     languages: Collection[str] | None = None,
     min_score: float = 0.65,
+    min_own_letters: float = 0.5,
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that are in one of `languages` (default: any learned one) with at least `min_score`.
 
-    Texts without a letter always go. A classifier that learned no language has no ground to reject any others.
+    A text also goes if its language uses less than `min_own_letters` of its letters, as happens to a script that was
+    never learned. Texts without a letter always go. A classifier that learned no language rejects no others.
     """
     if not classifier.languages:
         return docs.where(has_letter(text_column))
     wanted = set(classifier.languages if languages is None else languages) - {UNDETERMINED}
     prediction = predict_language(text_column, classifier)
-    return docs.where(prediction.lang_pred.isin(sorted(wanted)) & (prediction.score >= min_score))
+    is_sure = (prediction.score >= min_score) & (prediction.own_letters >= min_own_letters)
+    return docs.where(prediction.lang_pred.isin(sorted(wanted)) & is_sure)
