@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from statharbor.llm.batches import CHUNK_BYTES, LOWER_CASE, MIXER, Words, offsets_of, run_sums, text_chunks
 from statharbor.llm.columns import text_bytes
 from statharbor.llm.log_bilinear import Network, Shape
+from statharbor.operators.joins import salted_join
 from statharbor.sources.workspace import materialize
 
 SMOOTHING = 0.5
@@ -206,6 +207,17 @@ def _score_with_lexicon(texts: DataFrame, shared: Broadcast, shape: Shape, state
     return texts.mapInArrow(score, f"id bigint, {sums}, rare array<binary>")
 
 
+def _rare_counts(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """The `row` and training `count` of each `rare` token that was seen.
+
+    Such a token can still be hot: it may be too long for the lexicon, or frequent only in the texts being scored.
+    Hot ones are salted by their hash, so that their broadcast is bounded however long they are.
+    """
+    used = scored.select("row", F.explode("rare").alias("used")).withColumn("hash", F.xxhash64("used"))
+    met = salted_join(used, counts.withColumn("hash", F.xxhash64("token")), "hash", ["row"])
+    return met.where(F.col("used") == F.col("token")).select("row", "count")
+
+
 def score_documents(
     docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -218,7 +230,7 @@ def score_documents(
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), text_bytes(text_column).alias("text"))
     scored = _score_with_lexicon(texts, model.lexicon, model.shape, model.state)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    seen = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
+    seen = _rare_counts(scored, model.counts)
     gains = seen.groupBy("row").agg(
         F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
     )

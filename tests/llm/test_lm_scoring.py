@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from statharbor.llm import queries
-from statharbor.llm.lm_scoring import OUTPUT_CLASSES, score_documents, train_language_model
+from statharbor.llm.lm_scoring import MAX_BROADCAST_TOKEN_BYTES, OUTPUT_CLASSES, score_documents, train_language_model
 from statharbor.llm.log_bilinear import NOISE_SAMPLES, Network, Shape
+from statharbor.operators.joins import ROWS_PER_SALT
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, texts_of, with_clashing_columns
 from tests.support import assert_rows
@@ -67,6 +68,14 @@ def test_odd_documents_get_exact_counts_however_few_tokens_are_broadcast(spark,
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
+def test_a_hot_token_outside_the_lexicon_is_counted_once_for_each_use(spark):
+    hot = " " + "x" * (MAX_BROADCAST_TOKEN_BYTES + 1)
+    rows = [(n, prose(n, 20) + hot * (ROWS_PER_SALT // 10)) for n in range(40)]
+    docs = documents(spark, rows)
+    scores = score_documents(docs, train_language_model(docs)).drop("score")
+    assert_rows(scores, brute_force.unigram_scores([text for _, text in rows], rows))
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()
