@@ -1,13 +1,12 @@
 """Finding the links of an HTML page."""
 
 import html
-import re
+import json
+import sys
 from html.entities import html5
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 # Quantifiers are possessive and an unclosed construct runs to the end of the page, so the scan stays linear.
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
@@ -23,23 +22,38 @@ _MARKUP = "(?is)" + "|".join(
 )
 _HREF = rf"(?is)\A<a(?:[\s/]++|href\s*+=\s*+({_VALUE})|{_ATTRIBUTE})*+"
 _QUOTED = r"""(?s)\A(["'])(.*)\1\z"""
-_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
+# Inside an attribute only a whole entity name counts, so that "?a=1&copy=2" stays a query.
+_REFERENCE = r"\A&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z][a-zA-Z0-9]*+[;=]?)"
 
+# Control characters and non-characters, most of which a numeric reference does not stand for.
+_IRREGULAR_POINTS = [
+    *range(0xA0),
+    *range(0xFDD0, 0xFDF0),
+    *(plane + last for plane in range(0, sys.maxunicode, 0x10000) for last in (0xFFFE, 0xFFFF)),
+]
 
-def _decode_reference(match: re.Match) -> str:
-    """Inside an attribute only a whole entity name counts, so that "?a=1&copy=2" stays a query."""
-    if match[1] is not None:
-        return html5.get(match[1], match[0])
-    try:
-        return html.unescape(match[0])
-    except ValueError:
-        return "�"
 
+def _look_up(table: dict, key: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), key.cast("string"))
 
-@F.arrow_udf(ArrayType(StringType()))
-def _decode_references(pages: pa.Array) -> pa.Array:
-    decoded = [hrefs and [_REFERENCE.sub(_decode_reference, href) for href in hrefs] for hrefs in pages.to_pylist()]
-    return pa.array(decoded, pa.list_(pa.string()))
+
+def _numbered_character(reference: Column) -> Column:
+    """What a numeric reference stands for. A very long number is cut to a length that is just as invalid."""
+    decimal = F.regexp_extract(reference, "#0*([0-9]{1,8})", 1)
+    hexadecimal = F.regexp_extract(reference, "[xX]0*([0-9a-fA-F]{1,7})", 1)
+    point = F.coalesce(F.conv(hexadecimal, 16, 10), decimal).cast("int")
+    irregular = _look_up({number: html.unescape(f"&#{number};") for number in _IRREGULAR_POINTS}, point)
+    regular = F.decode(F.unhex(F.format_string("0000FEFF%08X", point)), "UTF-32")
+    is_invalid = (point > sys.maxunicode) | point.between(0xD800, 0xDFFF)
+    return F.when(is_invalid, "\N{REPLACEMENT CHARACTER}").otherwise(F.coalesce(irregular, regular))
+
+
+def _decode_start(piece: Column) -> Column:
+    """A text with the character reference at its start, if there is one, decoded."""
+    reference = F.regexp_extract(piece, _REFERENCE, 0)
+    named = F.coalesce(_look_up(html5, F.substr(reference, F.lit(2))), reference)
+    decoded = F.when(reference.startswith("&#"), _numbered_character(reference)).otherwise(named)
+    return F.concat(decoded, F.substr(piece, F.length(reference) + 1))
 
 
 def anchor_hrefs(page: Column) -> Column:
@@ -53,7 +67,10 @@ def anchor_hrefs(page: Column) -> Column:
 
 
 def decode_references(hrefs: Column) -> Column:
-    """Decode character references in an array of hrefs. Python sees only arrays with an "&" other than "&amp;"."""
-    unusual = F.exists(hrefs, lambda href: href.rlike("&(?!amp;)"))
-    usual = F.transform(hrefs, lambda href: F.replace(href, F.lit("&amp;"), F.lit("&")))
-    return F.coalesce(_decode_references(F.when(unusual, hrefs)), usual)
+    """Decode character references in an array of hrefs. Only those with an "&" other than "&amp;" are taken apart."""
+
+    def decode(href: Column) -> Column:
+        piecewise = F.array_join(F.transform(F.split(href, "(?=&)"), _decode_start), "")
+        return F.when(href.rlike("&(?!amp;)"), piecewise).otherwise(F.replace(href, F.lit("&amp;"), F.lit("&")))
+
+    return F.transform(hrefs, decode)
