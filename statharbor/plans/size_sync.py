@@ -241,7 +241,7 @@ def missed_edits(offered: DataFrame, local_files: DataFrame, fetches: DataFrame)
     skipped = offered.where(F.col("refusal").isNull()).join(local, [*FILE_KEY, "remote_size"])
     remote = replay_attempts(fetches, WITH_RETRIES, remote=digests(body_bytes(content))).select("url", "remote")
     return (
-        skipped.join(materialize(remote, "remote-digests"), "url")
+        salted_join(materialize(skipped, "local-digests"), materialize(remote, "remote-digests"), "url", FILE_KEY)
         .where(F.col("local.sha256") != F.col("remote.sha256"))
         .select(*FILE_KEY, "url", F.col("local.md5").alias("local_md5"), F.col("remote.md5").alias("remote_md5"))
     )

@@ -18,7 +18,7 @@ from statharbor.functions.urls import host
 from statharbor.operators.evaluation import with_batch_io_results, with_io_results
 from statharbor.session import task_count
 from statharbor.sources.folders import CHUNK_BYTES, Folder, UnusableName
-from statharbor.sources.web import VALIDATORS, RetryPolicy
+from statharbor.sources.web import VALIDATORS, RetryPolicy, with_answers
 from statharbor.sources.workspace import materialize
 
 # Malformed URLs and redirects surface as ValueError or as errors of the underlying transport.
@@ -66,9 +66,10 @@ class LiveWeb:
         return materialize(answers.withColumn("fetched_at", utc_now()), "responses")
 
     def probe(self, requests: DataFrame, concurrency: int) -> DataFrame:
+        requests = materialize(requests, "requests")
         urls = limit_per_host(requests.select("url").distinct(), concurrency)
         results = "status int, error string, " + ", ".join(f"{name} string" for name in VALIDATORS)
-        return requests.join(materialize(with_io_results(urls, self._head, ["url"], results), "probes"), "url", "left")
+        return with_answers(requests, materialize(with_io_results(urls, self._head, ["url"], results), "probes"))
 
     def download(self, requests: DataFrame, folder: Folder, policy: RetryPolicy, concurrency: int) -> DataFrame:
         results = "status int, ok boolean, error string, size bigint, md5 string"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statharbor.functions.entries import entry_value
 from statharbor.functions.responses import FIRST_ERROR_STATUS, OK, body_bytes, failure_text
 from statharbor.operators.evaluation import with_io_results
-from statharbor.operators.joins import likely_matches
+from statharbor.operators.joins import likely_matches, salted_join
 from statharbor.sources.folders import Folder, UnusableName, spread_files
 from statharbor.sources.tables import load_table
 from statharbor.sources.workspace import materialize
@@ -57,6 +57,11 @@ class Web(Protocol):
         """Land each distinct `url` at its `file` in `folder`; adds `ok`, `status`, `error`, `size` and `md5`."""
 
 
+def with_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Stored `requests`, each with the answer for its `url` if there is one. A URL that many ask for is salted."""
+    return salted_join(requests, answers, "url", requests.columns, "left")
+
+
 def replay_attempts(attempts: DataFrame, policy: RetryPolicy, **body: Column) -> DataFrame:
     """Apply a retry policy to recorded `attempts(url, attempt, status, error)`, giving one row per URL.
 
@@ -96,7 +101,8 @@ class RecordedWeb:
     def probe(self, requests: DataFrame, concurrency: int) -> DataFrame:
         headers = F.col("headers")
         validators = [entry_value(headers, header, any_case=True).alias(name) for name, header in VALIDATORS.items()]
-        return requests.join(self.probes.select("url", "status", "error", *validators), "url", "left")
+        answers = self.probes.select("url", "status", "error", *validators)
+        return with_answers(materialize(requests, "requests"), answers)
 
     def bodies_of(self, attempts: DataFrame) -> DataFrame:
         """The `content` of these `(url, attempt)` rows and of very few others, picked before any shuffle."""

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from statharbor.plans import downloads, ingest, links, notifications, population, products, reports, series, store_audit
 from statharbor.plans.observations import load_clean
+from statharbor.sources.web import RecordedWeb
 from tests.support import physical_plan
 
 
@@ -43,9 +45,22 @@ def test_pages_are_scanned_for_links_once(spark, generated):
     assert physical_plan(links.link_counts(spark, generated.path)).count("regexp_extract_all") == 1
 
 
+def test_links_are_decoded_without_a_python_stage(spark, generated):
+    plan = physical_plan(links.link_counts(spark, generated.path))
+    assert "Python" not in plan and "MapInArrow" not in plan and "Exchange" not in plan
+
+
 def test_responses_are_validated_once(spark, generated):
     assert physical_plan(ingest.feed_outages(spark, generated.path)).count("from_json") == 1
 
 
 def test_the_status_filter_reaches_the_scan(spark, generated):
     assert "LessThan(status,400)" in physical_plan(downloads.payload_fingerprints(spark, generated.path))
+
+
+def test_a_url_that_every_listing_links_to_is_probed_in_several_tasks(spark, generated, with_settings):
+    with_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    url = next(row.url for row in generated.rows("url_probes") if row.status == 200)
+    probed = RecordedWeb.from_tables(spark, generated.path).probe(spark.range(200_000).withColumn("url", F.lit(url)), 1)
+    loads = [row["count"] for row in probed.groupBy(F.spark_partition_id(), "status").count().collect() if row.status]
+    assert sum(loads) == 200_000 and max(loads) < 100_000
