@@ -61,6 +61,13 @@ class Lexicon:
     def shares(self) -> np.ndarray:
         return self.mass / self.mass.sum()
 
+    def ranks(self, distinct: pa.LargeBinaryArray) -> np.ndarray:
+        """The place of each distinct token, or -1. Arrow builds a table per call, so it gets the smaller side."""
+        places = pc.index_in(self.tokens, distinct).fill_null(-1).to_numpy()
+        ranks, found = np.full(len(distinct), -1, np.int32), np.flatnonzero(places >= 0)
+        ranks[places[found]] = found
+        return ranks
+
 
 class _Encoded:
     """A chunk of texts as the network sees it. `rank` is a token's place in the lexicon, or -1."""
@@ -70,7 +77,7 @@ class _Encoded:
         self.tokens, self.offsets = words.array(end_marks=True), offsets_of(words.counts + 1)
         encoded = self.tokens.dictionary_encode()
         each, endings = encoded.indices.to_numpy(), _endings(encoded.dictionary)
-        rank = pc.index_in(encoded.dictionary, lexicon.tokens).fill_null(-1).to_numpy()
+        rank = lexicon.ranks(encoded.dictionary)
         self.rank = rank[each]
         self.targets = np.where((rank >= 0) & (rank < OUTPUT_TOKENS), rank, lexicon.ending_units[endings])[each]
         inputs = np.where((rank >= 0) & (rank < INPUT_TOKENS), rank, INPUT_TOKENS + endings)[each]

@@ -91,15 +91,27 @@ class Network:
 
     def log10_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The probability of each target after its context, normalised over all outputs."""
-        shares, outputs = self._shares.astype(np.float32), np.ascontiguousarray(self._outputs.T)
         ratios = np.empty(len(targets))
-        for start in range(0, len(targets), _SCORED_AT_ONCE):
-            block = slice(start, start + _SCORED_AT_ONCE)
-            scores = self._predict(contexts[block])[1] @ outputs
-            odds = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
-            ratios[block] = odds[np.arange(len(odds)), targets[block]] / (odds @ shares)
+        for start in range(0, len(targets), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            predicted = self._predict(contexts[batch])[1]
+            scores = np.einsum("ij,ij->i", predicted, self._outputs.take(targets[batch], axis=0))
+            ratios[batch] = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE)) / self._normalisers(predicted)
         return np.log10(ratios * self._shares[targets])
 
+    def _normalisers(self, predicted: np.ndarray) -> np.ndarray:
+        """The odds of all outputs after each prediction, summed. Short vectors cannot reach the cap and skip it."""
+        shares, outputs = self._shares.astype(np.float32), np.ascontiguousarray(self._outputs.T)
+        highest = np.linalg.norm(predicted, axis=1).max() * np.linalg.norm(outputs, axis=0).max()
+        sums, room = np.empty(len(predicted), np.float32), np.empty((_SCORED_AT_ONCE, len(shares)), np.float32)
+        for start in range(0, len(predicted), _SCORED_AT_ONCE):
+            block = predicted[start : start + _SCORED_AT_ONCE]
+            scores = np.matmul(block, outputs, out=room[: len(block)])
+            if highest > _MAX_SCORE:
+                scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+            sums[start : start + len(block)] = np.exp(scores, out=scores) @ shares
+        return sums
+
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The context vectors side by side, and the prediction with a last component of one for the biases."""
         seen = self._inputs.take(contexts, axis=0).reshape(len(contexts), -1)
