@@ -74,7 +74,9 @@ def web(tmp_path):
     return LiveWeb(AGENT, open_session=open_session, sleep=note_wait)
 
 
-def test_live_sync_follows_redirects_backs_off_and_survives_failures(spark, web, tmp_path):
+def test_live_sync_follows_redirects_backs_off_and_survives_failures(spark, web, tmp_path, monkeypatch):
+    # Hosts that share a task share their waits. With this many tasks, the two hosts here do not.
+    monkeypatch.setattr("statharbor.sources.live_web.task_count", lambda spark: 8)
     mirrors = [(1, f"{SITE}/pub", "m"), (2, f"{SITE}/absent/", "n")]
     pages = web.list_directories(spark.createDataFrame(mirrors, "mirror_id long, base_url string, prefix string"), 2)
     assert_rows(pages.select("mirror_id", "status"), [(1, 200), (2, 404)])
