@@ -16,15 +16,15 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
-def _occurrences(docs: DataFrame, id_column: str, text_column: str, min_length: int) -> DataFrame:
-    """The lines that are compared, each with its `document`, its `line_no` and its `place` in the whole corpus."""
+def _occurrences(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The lines that are not blank, each with its `document`, its `line_no` and its `place` in the whole corpus."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     texts = texts.withColumn("document", digest("id", "text"))
     lines = texts.select("id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # One number in place of a struct keeps its minimum a hash aggregate.
     place = F.col("id").cast("decimal(19,0)") * (1 << 31) + F.col("line_no")
     lines = lines.select("document", "line_no", place.alias("place"), _trimmed(F.col("line")).alias("text"))
-    return lines.where(F.substring("text", min_length, 1) != "")
+    return lines.where(F.col("text") != "")
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -64,9 +64,9 @@ def dedup_lines(
     """All rows of `docs`, with the lines that repeat an earlier line taken out of the text.
 
     Lines end at a line feed, are ordered by document id and position, and are compared whole, without outer spaces,
-    tabs and carriage returns. A line of at least `min_length` characters goes if an earlier line equals it. Among
-    lines of at least `min_near_length`, it also goes if an earlier one is at most `max_edits` edits away, whether or
-    not that one stays. Shorter lines, such as "Yes." or "}", recur by chance and stay.
+    tabs and carriage returns. Blank lines stay. Any other line, however short, goes if an earlier line equals it.
+    Among lines of at least `min_near_length`, it also goes if an earlier one is at most `max_edits` edits away, whether
+    or not that one stays.
 
     Adds `n_lines`, `n_exact`, `n_near` and `emptied` (lines went, and only short ones are left), in place of any
     columns of those names. A null text stays null and has no lines. A row with a null id is left alone and removes
@@ -74,7 +74,7 @@ def dedup_lines(
     """
     if min_length < 1 or min_near_length <= max_edits:
         raise ValueError("min_length must be positive and min_near_length above max_edits")
-    find_cuts = partial(_cuts, _occurrences(docs, id_column, text_column, min_length), max_edits, min_near_length)
+    find_cuts = partial(_cuts, _occurrences(docs, id_column, text_column), max_edits, min_near_length)
     cuts = materialize_result(docs.sparkSession, find_cuts, "line-cuts")
     key, cut, lines, kept = (unused_name(docs, name) for name in ("document", "cut", "lines", "kept"))
     cuts = cuts.select(F.col("document").alias(key), F.struct("exact", "near").alias(cut))

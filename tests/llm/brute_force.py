@@ -102,11 +102,11 @@ def levenshtein(left, right):
     return row[-1]
 
 
-def deduplicated_lines(rows, max_edits=2, min_length=10, min_near_length=20, distance=levenshtein):
+def deduplicated_lines(rows, max_edits=2, min_near_length=20, distance=levenshtein):
     seen = defaultdict(set)
 
     def kind_of(line):
-        if len(line) < min_length:
+        if not line:
             return "kept"
         if line in seen[len(line)]:
             return "exact"

@@ -99,6 +99,12 @@ def test_templated_and_hot_lines_match_brute_force(spark):
     assert_rows(cleaned, brute_force.deduplicated_lines(rows))
 
 
+def test_repeats_go_however_short_and_blank_lines_stay(spark):
+    rows = [(1, "Menu\n\nx\nx\n \nx"), (2, " Menu\r\n\nHello\n \ny")]
+    cleaned = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_exact", "n_near")
+    assert_rows(cleaned, [(1, "Menu\n\nx\n ", 2, 0), (2, "\nHello\n \ny", 1, 0)])
+
+
 def test_odd_documents(spark):
     line, long_line = prose(1, 10), prose(2, 40_000)
     rows = [(1, None), (2, ""), (3, line), (3, line), (None, line), (2**63 - 1, f"Yes.\n{line}"), (-(2**63), long_line)]
