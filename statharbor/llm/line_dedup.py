@@ -56,7 +56,6 @@ def _cuts(occurrences: DataFrame, max_edits: int, min_near_length: int) -> DataF
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = 2,
-    min_length: int = 10,
     min_near_length: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -68,12 +67,12 @@ def dedup_lines(
     Among lines of at least `min_near_length`, it also goes if an earlier one is at most `max_edits` edits away, whether
     or not that one stays.
 
-    Adds `n_lines`, `n_exact`, `n_near` and `emptied` (lines went, and only short ones are left), in place of any
+    Adds `n_lines`, `n_exact`, `n_near` and `emptied` (lines went, and only blank ones are left), in place of any
     columns of those names. A null text stays null and has no lines. A row with a null id is left alone and removes
     nothing. Rows with the same id share their places in the order, so repeated rows get the same result.
     """
-    if min_length < 1 or min_near_length <= max_edits:
-        raise ValueError("min_length must be positive and min_near_length above max_edits")
+    if min_near_length <= max_edits:
+        raise ValueError("min_near_length must be above max_edits")
     find_cuts = partial(_cuts, _occurrences(docs, id_column, text_column), max_edits, min_near_length)
     cuts = materialize_result(docs.sparkSession, find_cuts, "line-cuts")
     key, cut, lines, kept = (unused_name(docs, name) for name in ("document", "cut", "lines", "kept"))
@@ -87,6 +86,6 @@ def dedup_lines(
     results = {
         text_column: F.coalesce(F.array_join(kept, "\n"), text_column),
         **{name: F.coalesce(F.array_size(items), F.lit(0)).cast("bigint") for name, items in counted.items()},
-        "emptied": F.coalesce(F.forall(kept, lambda line: F.length(_trimmed(line)) < min_length), F.lit(False)),
+        "emptied": F.coalesce(F.forall(kept, lambda line: _trimmed(line) == ""), F.lit(False)),
     }
     return split.withColumns(results).drop(key, cut, lines, kept)

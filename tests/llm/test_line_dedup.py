@@ -110,7 +110,7 @@ def test_odd_documents(spark):
     rows = [(1, None), (2, ""), (3, line), (3, line), (None, line), (2**63 - 1, f"Yes.\n{line}"), (-(2**63), long_line)]
     rows += [(4, f"x{long_line}y\n{prose(3, 10)}\n{prose(3, 10)}"), (5, f"xx{long_line}zz")]
     cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)).withColumn("N_LINES", F.lit("replaced")))
-    expected = [(1, None, 0, 0, 0, False), (2, "", 1, 0, 0, False), (2**63 - 1, "Yes.", 2, 1, 0, True)]
+    expected = [(1, None, 0, 0, 0, False), (2, "", 1, 0, 0, False), (2**63 - 1, "Yes.", 2, 1, 0, False)]
     expected += [(*row, 1, 0, 0, False) for row in (*rows[2:5], rows[6], rows[8])] + [(4, prose(3, 10), 3, 1, 1, False)]
     found = cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near", "emptied", *CLASHING)
     assert_rows(found, [(*row, *CLASHING) for row in expected])
