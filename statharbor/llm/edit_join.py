@@ -5,6 +5,8 @@ by its length and segments, and probes the index with the few substrings that co
 longer than itself (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +106,12 @@ def _with_bucket_sizes(members: DataFrame, tile_rows: int) -> DataFrame:
     return members.join(large, "bucket", "left").fillna({"strips": 1, "is_throng": False})
 
 
-def _pairs_in_tiles(members: DataFrame, max_edits: int) -> DataFrame:
+def _allowed_edits(length: Column, other_length: Column, min_lengths: Mapping[int, int]) -> Column:
+    longer = F.greatest(length, other_length)
+    return F.greatest(F.lit(0), *(F.when(longer >= least, edits) for edits, least in min_lengths.items()))
+
+
+def _pairs_in_tiles(members: DataFrame, min_lengths: Mapping[int, int]) -> DataFrame:
     """The members of a bucket whose counts are close. Any two strips meet in a tile of their own."""
 
     def differing(name: str) -> Column:
@@ -113,8 +120,10 @@ def _pairs_in_tiles(members: DataFrame, max_edits: int) -> DataFrame:
     own, every = F.pmod(F.hash("id"), "strips"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
     tiled = members.select("id", "counts", "bucket", own.alias("down"), every.alias("across"))
     met = tiled.join(tiled.toDF("other", "other_counts", "bucket", "across", "down"), ["bucket", "down", "across"])
-    close = F.abs(F.col("counts.length") - F.col("other_counts.length")) <= max_edits
-    close &= (differing("single") <= 2 * max_edits) & (differing("paired") <= 4 * max_edits)
+    length, other_length = F.col("counts.length"), F.col("other_counts.length")
+    edits = _allowed_edits(length, other_length, min_lengths)
+    close = F.abs(length - other_length) <= edits
+    close &= (differing("single") <= 2 * edits) & (differing("paired") <= 4 * edits)
     return met.where((F.col("id") < F.col("other")) & close).select("id", "other")
 
 
@@ -124,6 +133,7 @@ def similar_pairs(
     crowd_size: int = CROWD_SIZE,
     tile_rows: int = TILE_ROWS,
     order: Column | None = None,
+    min_lengths: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """`(id, other, distance)`, with `id < other`, for all strings at most `max_edits` edits apart.
 
@@ -132,7 +142,11 @@ def similar_pairs(
 
     Give a unique `order` to learn only which strings are near an earlier one. Each of those is then in at least one
     pair with an earlier one, and a throng of look-alikes costs work in proportion to its size, not to its pairs.
+
+    Give `min_lengths` to allow short strings fewer edits. It maps numbers of edits, up to `max_edits`, to the length
+    that the longer string of a pair needs to be allowed that many.
     """
+    min_lengths = min_lengths or {max_edits: 0}
     strings = strings.select("id", "text", "length", (F.col("id") if order is None else order).alias("order"))
     met = materialize(_probe(strings, max_edits, crowd_size), "segment-matches")
     involved = met.select(F.explode(F.array_compact(F.array("id", "other"))).alias("id"))
@@ -142,12 +156,16 @@ def similar_pairs(
     members, by_patterns = _with_bucket_sizes(members, tile_rows), F.col("is_throng") & F.lit(order is not None)
     thronged = members.where(by_patterns).select("id")
     found = met.where(F.col("crowd").isNull()).select("id", "other")
-    found = found.union(_pairs_in_tiles(members.where(~by_patterns), max_edits))
+    found = found.union(_pairs_in_tiles(members.where(~by_patterns), min_lengths))
     if not thronged.isEmpty():
         throngs = materialize(texts.join(thronged, "id", "left_semi"), "throngs")
-        found = found.union(earlier_neighbours(throngs, max_edits))
+        # Patterns name only one neighbour, so each allowance needs its own search for that one to be near enough.
+        for edits, least in sorted(min_lengths.items(), reverse=True):
+            found = found.union(earlier_neighbours(throngs.where(F.col("length") >= least - edits), edits, least))
+            throngs = throngs.where(F.col("length") < least)
     candidates = found.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
     texts = texts.select("id", "text")
     compared = candidates.join(texts, "id").join(texts.toDF("other", "other_text"), "other")
     distance = edit_distance(F.col("text"), F.col("other_text"), max_edits)
-    return compared.select("id", "other", distance.alias("distance")).where(F.col("distance").isNotNull())
+    is_near = F.col("distance") <= _allowed_edits(F.length("text"), F.length("other_text"), min_lengths)
+    return compared.withColumn("distance", distance).where(is_near).select("id", "other", "distance")

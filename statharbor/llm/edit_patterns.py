@@ -24,7 +24,7 @@ def _forks(strings: DataFrame) -> DataFrame:
 
 
 def _patterns(strings: DataFrame, max_edits: int) -> DataFrame:
-    """Each string's `id` and `order`, once for every `pattern` that it may share with another."""
+    """Each string's `id`, `order` and `length`, once for every `pattern` that it may share with another."""
     rest, core = F.col("length") - F.col("head"), F.col("core")
     cut = strings.join(_forks(strings), "id").withColumn("head", F.explode("heads"))
     # Characters inserted into a repetition leave no fork behind them, so the shortest cores are always tried.
@@ -41,15 +41,19 @@ def _patterns(strings: DataFrame, max_edits: int) -> DataFrame:
         before = F.left(core, F.shiftright("place", 1))
         after = F.substr(core, F.shiftright(F.col("place") + 1, 1) + 1)
         cut = cut.withColumns({"fixed": F.array_append("fixed", before), "core": after})
-    return cut.select("id", "order", digest("fixed", "core").alias("pattern"))
+    return cut.select("id", "order", "length", digest("fixed", "core").alias("pattern"))
 
 
-def earlier_neighbours(strings: DataFrame, max_edits: int) -> DataFrame:
+def earlier_neighbours(strings: DataFrame, max_edits: int, min_length: int = 0) -> DataFrame:
     """`(id, other)`: for each string that has any, one string at most `max_edits` edits away and earlier in `order`.
 
     `strings(id, text, length, order)` is a stored table in which ids, texts and orders are unique. The number of
-    strings that fit one pattern is bounded by the alphabet, whatever the size of the table.
+    strings that fit one pattern is bounded by the alphabet, whatever the size of the table. Two strings are
+    neighbours only if the longer one has at least `min_length` characters.
     """
-    earliest = F.min_by("id", "order").over(Window.partitionBy("pattern"))
-    linked = _patterns(strings, max_edits).select("id", earliest.alias("other")).where("id != other")
+    fitting, is_long = Window.partitionBy("pattern"), F.col("length") >= min_length
+    earliest = F.min_by("id", "order").over(fitting)
+    earliest_long = F.min_by("id", F.when(is_long, F.col("order"))).over(fitting)
+    other = F.when(is_long, earliest).otherwise(earliest_long)
+    linked = _patterns(strings, max_edits).select("id", other.alias("other")).where("id != other")
     return linked.groupBy("id").agg(F.min("other").alias("other"))

@@ -11,6 +11,9 @@ from statharbor.operators.evaluation import with_costly_column
 from statharbor.operators.joins import salted_join
 from statharbor.sources.workspace import materialize, materialize_result
 
+# One edit in fewer characters than this makes another line, as in "1990" and "1991", and not a copy.
+ONE_EDIT_LENGTH = 10
+
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
@@ -27,10 +30,13 @@ def _occurrences(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
     return lines.where(F.col("text") != "")
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
     """The `digest` of each distinct line that is near one which appears before it."""
     order = F.struct("first", "digest")
-    pairs = materialize(similar_pairs(lines, max_edits, order=order).drop("distance"), "near-lines")
+    min_lengths = {max_edits: min_near_length} | {min(1, max_edits): min(ONE_EDIT_LENGTH, min_near_length)}
+    lines = lines.where(F.col("length") >= min(least - edits for edits, least in min_lengths.items()))
+    pairs = similar_pairs(lines, max_edits, order=order, min_lengths=min_lengths)
+    pairs = materialize(pairs.drop("distance"), "near-lines")
     ends = pairs.select(F.struct("id", "other").alias("pair"), F.explode(F.array("id", "other")).alias("id"))
     later = ends.join(lines, "id").groupBy("pair").agg(F.max_by("digest", order).alias("digest"))
     return later.select("digest")
@@ -41,7 +47,7 @@ def _cuts(occurrences: DataFrame, max_edits: int, min_near_length: int) -> DataF
     lines = occurrences.groupBy("text").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     derived = {"id": F.monotonically_increasing_id(), "digest": digest("text"), "length": F.length("text")}
     lines = materialize(lines.withColumns(derived), "lines")
-    near = _near_repeats(lines.where(F.col("length") >= min_near_length), max_edits)
+    near = _near_repeats(lines, max_edits, min_near_length)
     repeated = lines.where("copies > 1").select("digest", "first", F.lit(False).alias("is_near"))
     suspects = repeated.unionByName(near.withColumn("is_near", F.lit(True)), allowMissingColumns=True)
     suspects = suspects.groupBy("digest").agg(F.min("first").alias("first"), F.max("is_near").alias("is_near"))
@@ -64,8 +70,8 @@ def dedup_lines(
 
     Lines end at a line feed, are ordered by document id and position, and are compared whole, without outer spaces,
     tabs and carriage returns. Blank lines stay. Any other line, however short, goes if an earlier line equals it.
-    Among lines of at least `min_near_length`, it also goes if an earlier one is at most `max_edits` edits away, whether
-    or not that one stays.
+    It also goes if an earlier one is near it, whether or not that one stays. The longer line of the two decides what
+    is near: up to `max_edits` edits from `min_near_length` characters on, and at most one from `ONE_EDIT_LENGTH` on.
 
     Adds `n_lines`, `n_exact`, `n_near` and `emptied` (lines went, and only blank ones are left), in place of any
     columns of those names. A null text stays null and has no lines. A row with a null id is left alone and removes

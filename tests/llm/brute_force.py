@@ -105,14 +105,17 @@ def levenshtein(left, right):
 def deduplicated_lines(rows, max_edits=2, min_near_length=20, distance=levenshtein):
     seen = defaultdict(set)
 
+    def allowed_edits(longer):
+        return max_edits if longer >= min_near_length else min(max_edits, 1) if longer >= 10 else 0
+
     def kind_of(line):
         if not line:
             return "kept"
         if line in seen[len(line)]:
             return "exact"
-        lengths = range(max(min_near_length, len(line) - max_edits), len(line) + max_edits + 1)
-        others = (other for length in lengths for other in seen[length] if len(line) >= min_near_length)
-        is_near = any(distance(line, other) <= max_edits for other in others)
+        lengths = range(len(line) - max_edits, len(line) + max_edits + 1)
+        others = (other for length in lengths for other in seen[length])
+        is_near = any(distance(line, other) <= allowed_edits(max(len(line), len(other))) for other in others)
         seen[len(line)].add(line)
         return "near" if is_near else "kept"
 

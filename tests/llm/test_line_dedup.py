@@ -1,4 +1,5 @@
 import random
+from functools import partial
 from itertools import combinations, product
 from os.path import commonprefix
 
@@ -105,6 +106,23 @@ def test_repeats_go_however_short_and_blank_lines_stay(spark):
     assert_rows(cleaned, [(1, "Menu\n\nx\n ", 2, 0), (2, "\nHello\n \ny", 1, 0)])
 
 
+def test_the_longer_line_of_a_pair_decides_how_many_edits_are_near(spark):
+    cases = [(10, 9, 1), (9, 10, 1), (9, 8, 0), (20, 19, 1), (20, 18, 1), (18, 20, 1), (19, 18, 1), (19, 17, 0)]
+    rows = [(n, "\n".join(chr(97 + n) * length for length in case[:2])) for n, case in enumerate(cases)]
+    cleaned = dedup_lines(documents(spark, rows)).select("doc_id", "n_near")
+    assert_rows(cleaned, [(n, n_near) for n, (_, _, n_near) in enumerate(cases)])
+
+
+def test_throngs_of_short_lines_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "THRONG_SHARE", 0)
+    monkeypatch.setattr(line_dedup, "similar_pairs", partial(similar_pairs, crowd_size=0, tile_rows=1))
+    pick = random.Random(10)
+    stems = ["".join(pick.choices("abcé", k=length)) for length in (8, 9, 10, 11, 17, 18, 19, 20, 21)]
+    rows = list(enumerate(edited(stem, pick.randrange(4), pick) for stem in stems * 30))
+    cleaned = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "n_exact", "n_near")
+    assert_rows(cleaned, brute_force.deduplicated_lines(rows, distance=distance_up_to))
+
+
 def test_odd_documents(spark):
     line, long_line = prose(1, 10), prose(2, 40_000)
     rows = [(1, None), (2, ""), (3, line), (3, line), (None, line), (2**63 - 1, f"Yes.\n{line}"), (-(2**63), long_line)]
