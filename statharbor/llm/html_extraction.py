@@ -12,8 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statharbor.llm.columns import text_bytes
-from statharbor.llm.html_pages import FURNITURE, HEADINGS, Page, text_hash
-from statharbor.llm.wrappers import LINK, TEXT, Term, align, alike, from_json, generalise, prune, to_json
+from statharbor.llm.html_pages import HEADINGS, Page, text_hash
+from statharbor.llm.wrappers import (
+    FURNITURE,
+    LINK,
+    TEXT,
+    Term,
+    align,
+    alike,
+    from_json,
+    generalise,
+    is_record,
+    to_json,
+    variable_prose,
+)
 from statharbor.operators.joins import salted_join
 from statharbor.sources.workspace import materialize
 
@@ -24,7 +36,6 @@ LANES = 16
 # Wrappers of up to this size in all are broadcast, and no page is shuffled.
 BROADCAST_BYTES = 32 << 20
 
-_PRUNE_EVERY = 32
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "dl", "ol", "ul", "figure"}
 _RICH_CONTENT = frozenset({"blockquote", "figure", "pre", "table"})
 # What weighs less than this share of the heaviest part beside it is minor.
@@ -36,11 +47,11 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _merge_by_host(rows: DataFrame, parse: Callable[[str], Term]) -> DataFrame:
+def _merge_by_host(rows: DataFrame, parse: Callable[[str], Term], is_partial: bool) -> DataFrame:
     """Align the `(host, source)` rows of each task one after another into `(host, source)` of wrappers."""
 
     def as_batch(wrappers: dict[str, Term]) -> pa.RecordBatch:
-        stored = [to_json(wrapper).encode() for wrapper in wrappers.values()]
+        stored = [to_json(wrapper, is_partial).encode() for wrapper in wrappers.values()]
         return pa.record_batch({"host": list(wrappers), "source": stored})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +62,7 @@ def _merge_by_host(rows: DataFrame, parse: Callable[[str], Term]) -> DataFrame:
                     yield as_batch(wrappers)
                     wrappers = {}
                 new = parse(source.as_py().decode(errors="replace"))
-                wrapper = wrappers[host] = generalise(wrappers[host], new) if host in wrappers else new
-                if wrapper.pages % _PRUNE_EVERY < new.pages:
-                    prune(wrapper)
+                wrappers[host] = generalise(wrappers[host], new) if host in wrappers else new
         if wrappers:
             yield as_batch(wrappers)
 
@@ -63,40 +72,18 @@ def _merge_by_host(rows: DataFrame, parse: Callable[[str], Term]) -> DataFrame:
 def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row per `host` with its `wrapper` as JSON, inferred from all its pages. Only wrappers are shuffled."""
     sources = pages.select(host_of(url_column).alias("host"), F.col(html_column).cast("binary").alias("source"))
-    wrappers = _merge_by_host(sources.dropna(), lambda source: Page(source).wrapper)
+    wrappers = _merge_by_host(sources.dropna(), lambda source: Page(source).wrapper, is_partial=True)
     for spread in ([F.pmod(F.hash("source"), F.lit(LANES))], []):
         gathered = wrappers.repartition("host", *spread).sortWithinPartitions("host", "source")
-        wrappers = _merge_by_host(gathered, from_json)
+        wrappers = _merge_by_host(gathered, from_json, is_partial=bool(spread))
     return wrappers.select("host", F.col("source").cast("string").alias("wrapper"))
 
 
-def _tag(term: Term) -> str:
-    return term.label.partition(".")[0]
-
-
-def _is_record(term: Term) -> bool:
-    """Whether a term is an entry in a list of comments or teasers: repeated, of several parts, and not a section."""
-    if not (term.repeated and _tag(term) in ("article", "div", "li") and len(term.children) > 1):
-        return False
-    first = next(iter(term.members()), term)
-    return not (_tag(first) in ("h2", "h3") and any(child.label == TEXT for child in first.children))
-
-
-def _variable_prose(term: Term) -> float:
-    """The characters, over all pages, that are neither furniture, links nor template. A list of records counts once."""
-    if term.label == TEXT:
-        return max(0, term.chars - term.pages * sum(term.template_texts.values()))
-    if term.label.startswith(FURNITURE):
-        return 0
-    total = sum(map(_variable_prose, term.children))
-    return total * term.pages / term.times if _is_record(term) else total
-
-
 class _Match:
     """A term of the page, and the term of the host's wrapper that it aligns with, or else itself."""
 
     def __init__(self, own: Term, known: Term):
-        self.own, self.known, self.tag = own, known, _tag(own)
+        self.own, self.known, self.tag = own, known, own.tag
         self.is_prose = own.is_slot or self.tag in _PROSE
 
     @cached_property
@@ -111,7 +98,7 @@ class _Match:
     @cached_property
     def weight(self) -> float:
         """How much variable prose the host has here on an average page."""
-        return _variable_prose(self.known) / self.known.pages
+        return variable_prose(self.known) / self.known.pages
 
     @cached_property
     def holds_title(self) -> bool:
@@ -119,7 +106,7 @@ class _Match:
 
     @cached_property
     def holds_article(self) -> bool:
-        is_article = self.tag in ("article", "main") and not self.own.repeated and not _is_record(self.known)
+        is_article = self.tag in ("article", "main") and not self.own.repeated and not is_record(self.known)
         return is_article or any(child.holds_article for child in self.children)
 
     def holds(self, wanted: Callable[["_Match"], bool]) -> bool:
@@ -139,7 +126,7 @@ def _is_inset(box: _Match, core: _Match) -> bool:
     if box.tag not in ("article", "div", "section") or box.holds(lambda inner: inner.tag in _RICH_CONTENT):
         return False
     is_small = box.own.label != box.tag and box.weight < _MINOR_SHARE * core.weight
-    return is_small or box.holds(lambda inner: _is_record(inner.known))
+    return is_small or box.holds(lambda inner: is_record(inner.known))
 
 
 def _article_parts(match: _Match, in_article: bool = False) -> list[_Match]:
@@ -173,7 +160,8 @@ def _article_parts(match: _Match, in_article: bool = False) -> list[_Match]:
 def _variable_blocks(match: _Match, page: Page, keep_links: bool = False) -> Iterator[int]:
     """The blocks of a term, less template texts and the links of elements that hold little else."""
     if not match.own.is_slot:
-        text_over_links = sum(-term.chars if term.label == LINK else term.chars for term in match.known.members())
+        slots = (term for term in match.known.members() if term.is_slot)
+        text_over_links = sum(-slot.chars if slot.label == LINK else slot.chars for slot in slots)
         for child in match.children:
             yield from _variable_blocks(child, page, keep_links=match.is_prose or text_over_links >= 0)
     elif match.own.label == TEXT or keep_links:

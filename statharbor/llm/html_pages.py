@@ -7,10 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from statharbor.llm.wrappers import LINK, TEXT, Term, fold_repeats
-
-# Starts the label of an element that is page furniture and not part of an article.
-FURNITURE = "!"
+from statharbor.llm.wrappers import FURNITURE, LINK, TEXT, Term, fold_repeats
 
 # Kinds of elements, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())

@@ -6,16 +6,16 @@ itself. Aligning two wrappers generalises them at each mismatch, after Crescenzi
 texts become a slot, a stretch that repeats its neighbour becomes a repeated group, and any other becomes optional.
 """
 
-import heapq
 import json
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count
 
 TEXT, LINK, GROUP = "#text", "#link", "()"
+# Starts the label of an element that is page furniture and not part of an article.
+FURNITURE = "!"
 # A text is part of the template once this many different articles, and all pages that have its slot, show it there.
 WITNESSES = 3
-# Bounds the stored wrapper of a host. What a page has beyond it is judged on that page's own evidence.
-MAX_TERMS, MAX_LITERALS = 2000, 256
+# Beyond this size, a host's finished wrapper leaves out the parts that only one page has. That page supplies them.
+MAX_TERMS = 2000
 
 # Without a class, these tags say nothing about their purpose, so their content has to be similar as well.
 _PLAIN_CONTAINERS = frozenset({"div", "section", "table", "tbody", "tr", "td", "ul", "center", GROUP})
@@ -27,7 +27,8 @@ class Term:
     """One term with its evidence: on how many `pages` it was seen, how many `times`, and with how many `chars`.
 
     A slot's `literals` map the hash of each text that all those pages show to its length. `witnesses` identify a few
-    of their articles. `blocks` number the texts of one page in the slot, and are not stored.
+    of their articles. `blocks` number the texts of one page in the slot, and are not stored. The `chars` of any other
+    term are the variable prose of the children that were pruned from it.
     """
 
     def __init__(self, label: str):
@@ -46,6 +47,10 @@ class Term:
         mark = (("", "?"), ("+", "*"))[self.repeated][self.optional]
         return f"({body}){mark}" if mark else body
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(".")[0]
+
     @property
     def is_slot(self) -> bool:
         return self.label in (TEXT, LINK)
@@ -172,27 +177,55 @@ def fold_repeats(terms: Sequence[Term], same_page: bool) -> list[Term]:
     return folded
 
 
+def is_record(term: Term) -> bool:
+    """Whether a term is an entry in a list of comments or teasers: repeated, of several parts, and not a section."""
+    if not (term.repeated and term.tag in ("article", "div", "li") and len(term.children) > 1):
+        return False
+    first = next(iter(term.members()), term)
+    return not (first.tag in ("h2", "h3") and any(child.label == TEXT for child in first.children))
+
+
+def variable_prose(term: Term) -> float:
+    """The characters, over all pages, that are neither furniture, links nor template. A list of records counts once."""
+    if term.label == TEXT:
+        return max(0, term.chars - term.pages * sum(term.template_texts.values()))
+    if term.label.startswith(FURNITURE):
+        return 0
+    total = term.chars + sum(map(variable_prose, term.children))
+    return total * term.pages / term.times if is_record(term) else total
+
+
+def _size(term: Term) -> int:
+    return 1 + sum(map(_size, term.children))
+
+
 def prune(wrapper: Term) -> Term:
-    """Keep, in place, the `MAX_TERMS` terms that the most pages have."""
-    serial, kept = count(), {}
-    waiting = [(0, next(serial), wrapper)]
-    while waiting and len(kept) < MAX_TERMS:
-        term = heapq.heappop(waiting)[2]
-        kept[id(term)] = term
-        for child in term.children:
-            heapq.heappush(waiting, (-child.pages, next(serial), child))
-    for term in kept.values():
-        term.children = [child for child in term.children if id(child) in kept]
-        term.literals = dict(sorted(term.literals.items())[:MAX_LITERALS])
+    """Drop, in place, the parts beyond `MAX_TERMS` that only one page has. Their weight stays with their parent.
+
+    All terms that pages share are kept, and with them every template text.
+    """
+    shared = [wrapper]
+    for term in shared:
+        shared.extend(child for child in term.children if child.pages > 1)
+    room = MAX_TERMS - len(shared)
+    for term in shared:
+        children, term.children = term.children, []
+        for child in children:
+            if child.pages > 1 or (room := room - _size(child)) >= 0:
+                term.children.append(child)
+            else:
+                term.chars += variable_prose(child)
     return wrapper
 
 
-def to_json(wrapper: Term) -> str:
+def to_json(wrapper: Term, is_partial: bool = False) -> str:
+    """A wrapper that `is_partial` is stored whole, since pages still to be merged may share any part of it."""
+
     def fields(term: Term) -> list:
         evidence = [term.pages, term.times, term.chars, list(term.literals.items()), term.witnesses]
         return [term.label, term.optional, term.repeated, *evidence, term.children]
 
-    return json.dumps(prune(wrapper), default=fields, separators=(",", ":"))
+    return json.dumps(wrapper if is_partial else prune(wrapper), default=fields, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:

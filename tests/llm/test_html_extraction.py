@@ -5,7 +5,7 @@ import pytest
 
 from statharbor.llm import queries, wrappers
 from statharbor.llm.html_extraction import BROADCAST_BYTES, extract_main_text, main_text
-from statharbor.llm.html_pages import Page
+from statharbor.llm.html_pages import Page, text_hash
 from statharbor.llm.tables import SCHEMAS
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, physical_plan
@@ -102,6 +102,29 @@ def test_a_wrapper_stays_bounded_and_a_page_beyond_it_is_still_read_whole():
     assert main_text(source, wrapper) == " ".join(names)
 
 
+@pytest.mark.parametrize("paragraph, count", [("<p>{text}", 400), ("<p class=x{n}>{text}", 2_100)])
+def test_a_notice_is_left_out_of_long_pages_that_different_tasks_read(spark, paragraph, count):
+    # A made-up notice that comes last both on the page and by its hash.
+    notice = max((f"Thank you for reading issue {n}." for n in range(1_000)), key=text_hash)
+    rows, expected = [], []
+    for number in range(4):
+        texts = [prose(f"{number}.{n}", 6) for n in range(count)]
+        body = "".join(paragraph.format(n=n, text=text) for n, text in enumerate(texts))
+        rows.append((number, f"http://long.example/{number}", f"<article>{body}<p>{notice}"))
+        expected.append((*rows[-1][:2], " ".join(texts)))
+    pages = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), SCHEMAS["pages"])
+    assert_rows(extract_main_text(pages), expected)
+
+
+def test_the_parts_of_single_pages_still_weigh_when_they_are_pruned():
+    texts = [[prose(f"{number}.{n}", 6) for n in range(700)] for number in range(4)]
+    bodies = ["".join(f"<p id=p{number}x{n}>{text}" for n, text in enumerate(own)) for number, own in enumerate(texts)]
+    sources = [f"<div class=k>{prose(number, 12)}</div><div class=m>{body}</div>" for number, body in enumerate(bodies)]
+    wrapper = infer(*sources)
+    assert str(wrapper).count("</>") <= wrappers.MAX_TERMS
+    assert [main_text(source, wrapper) for source in sources] == [" ".join(own) for own in texts]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
 def test_odd_pages_and_hosts(spark, broadcast_bytes):
     long_text = prose(1, 150_000)
