@@ -53,10 +53,13 @@ def _masks(bit_sets: Iterable[Iterable[int]]) -> Column:
 
 
 def _verified(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
-    """The nodes that share a `signature` and are close enough."""
+    """The nodes that share a `signature` and are close enough.
+
+    Spark sizes each side by its fingerprints, not by their many signatures, and would broadcast it without the hint.
+    """
     others = right.select("signature", F.col("node").alias("other"), F.col("bits").alias("other_bits"))
     distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
-    met = left.select("signature", "node", "bits").join(others, "signature")
+    met = left.select("signature", "node", "bits").join(others.hint("merge"), "signature")
     return met.where(distance.between(1, max_distance)).select("node", "other")
 
 
@@ -105,7 +108,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 2, crowd_size: int =
     distinct = materialize(rows.groupBy("bits").agg(F.min("id").alias("node")).dropna(), "distinct-fingerprints")
     components = distinct.join(connected_components(_links(distinct, max_distance, crowd_size)), "node", "left")
     components = components.select("bits", F.coalesce("component_id", "node").alias("component_id"))
-    return salted_join(rows, components, "bits", ["id"], "left")
+    return salted_join(rows, components, "bits", ["id"], "left", hint="merge")
 
 
 def group_near_duplicates(

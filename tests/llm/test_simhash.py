@@ -1,12 +1,14 @@
 import random
+import re
 
 import pytest
 
 from statharbor.llm import queries
-from statharbor.llm.simhash import drop_near_duplicates, group_fingerprints, group_near_duplicates
+from statharbor.llm.simhash import _links, drop_near_duplicates, group_fingerprints, group_near_duplicates
+from statharbor.sources.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, texts_of, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def plain_groups(rows):
@@ -30,6 +32,13 @@ def test_signatures_lose_no_link_with_and_without_crowds(spark, max_distance, cr
     assert_rows(grouped, brute_force.bit_components(fingerprints, max_distance).items())
 
 
+@pytest.mark.parametrize("crowd_size", [0, 64])
+def test_signatures_are_never_broadcast_however_small_their_fingerprints_look(spark, crowd_size):
+    links = _links(materialize(spark.range(4).selectExpr("id AS node", "id AS bits"), "fingerprints"), 2, crowd_size)
+    assert len({frozenset(link) for link in links.collect()}) == 6
+    assert not re.search(r"BroadcastHashJoin \[signature", physical_plan(links))
+
+
 def test_odd_documents(spark):
     long_text = prose(1, 120_000)
     rows = [
