@@ -1,3 +1,4 @@
+from hashlib import md5
 from types import SimpleNamespace
 
 import pandas as pd
@@ -186,3 +187,22 @@ def test_lines_do_not_depend_on_how_a_file_is_cut_into_blocks(spark, tmp_path, b
     root = folders.Folder(spark, str(tmp_path))
     blocks = folders.read_line_blocks(folders.scan_files(spark, root), root, block_bytes)
     assert_rows(text_files.split_tsv(blocks, [], list("abcde"), F.col("is_first")), tsv_rows(content))
+
+
+def test_objects_on_a_mount_are_written_without_a_spare_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("statharbor.sources.object_store.scratch_path", lambda *_: str(tmp_path / "spare"))
+    bodies = {"a": b"1", "a/b": b"22", "x" * 300: b"333", "../out": b""}
+    parts = [(key, 0, body) for key, body in bodies.items()]
+    store = ObjectStore(spark, str(tmp_path / "store"))
+    store.put(spark.createDataFrame(parts * 2, "object_key string, part int, content binary"))
+    found = store.with_fingerprints(store.stored_keys().select("object_key")).drop("path")
+    assert_rows(found, [(key, len(body), md5(body).hexdigest()) for key, body in bodies.items()])
+    assert store.labelled_objects().count() == len(bodies) and not files_in(tmp_path / "spare")
+
+
+@pytest.mark.parametrize("open_folder", [folders.Folder, bucket_folder])
+def test_a_file_with_an_unusable_name_goes_to_its_fallback(spark, tmp_path, open_folder):
+    root, spare = (open_folder(spark, str(tmp_path / name)) for name in ("root", "spare"))
+    root.write_first_usable("a/b", "first", [b"1"], spare)
+    root.write_first_usable("a//b", "second", [b"2"], spare)
+    assert files_in(tmp_path / "root") == {"a/b": b"1", "second": b"2"}
