@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statharbor.functions.numbers import without_noise
 from statharbor.functions.times import ANNUAL, QUARTERS
+from statharbor.plans.observations import current_figures, load_clean
 from statharbor.plans.series import known_values, load_current, quarterly_values, varies
 from statharbor.sources.published import publish
 from statharbor.sources.workspace import materialize, scratch_path
@@ -174,4 +175,4 @@ def series_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> Dat
 
 def series_shape_clusters(spark: SparkSession, data_dir: str, years: tuple[int, int] = (2015, 2024)) -> DataFrame:
     """Group the series that rose and fell together, whatever their level."""
-    return cluster_shapes(annual_shapes(load_current(spark, data_dir), *years))
+    return cluster_shapes(annual_shapes(current_figures(load_clean(spark, data_dir)), *years))

@@ -9,6 +9,7 @@ from statharbor.functions.times import epoch_micros
 from statharbor.operators.cleaning import bad_cells, cast_columns, trim_strings
 from statharbor.operators.ranking import greatest_per_key
 from statharbor.operators.sequences import time_spans, with_previous
+from statharbor.session import tasks_for_rows
 from statharbor.sources.published import KeyedTable, publish
 from statharbor.sources.tables import load_table
 from statharbor.sources.text_files import read_tsv
@@ -19,6 +20,8 @@ NUMBER_TYPES = {"year": "int", "value": "double"}
 FIGURE_KEY = ("series_id", "year", "period")
 # The latest release wins; among files released together, the greatest value.
 RECENCY = ("released_at", "value")
+# A series of more rows than this is mostly repeats, and would crowd the task that gets it.
+HOT_SERIES_ROWS = 100_000
 
 
 class BadCellsError(ValueError):
@@ -46,6 +49,22 @@ def current_figures(clean: DataFrame) -> DataFrame:
     return greatest_per_key(released_figures(clean), FIGURE_KEY, RECENCY)
 
 
+def current_by_series(clean: DataFrame, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+    """The `current_figures` with each series in one task, and as many tasks as the number of rows calls for.
+
+    A compressed file holds too many rows to sort where it is read, and few of them are repeats. So only the series of
+    over `hot_rows` rows, which a count finds first, are reduced before the shuffle.
+    """
+    count, series_id = F.col("count"), F.col("series_id")
+    sizes = clean.groupBy(series_id).count()
+    rows, hot = sizes.agg(F.sum(count), F.collect_list(F.when(count > hot_rows, series_id))).first()
+    figures = released_figures(clean.where(~series_id.isin(hot)))
+    if hot:
+        figures = figures.unionByName(current_figures(clean.where(series_id.isin(hot))))
+    spread = figures.repartition(tasks_for_rows(clean.sparkSession, rows or 0), series_id)
+    return greatest_per_key(spread, FIGURE_KEY, RECENCY)
+
+
 def revisions(clean: DataFrame) -> DataFrame:
     """Every release that changed a figure, with the value and time of the release before it."""
     releases = released_figures(clean).groupBy(*FIGURE_KEY, "released_at").agg(F.max("value").alias("value"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statharbor.functions.numbers import NOISE, rounded, without_noise
 from statharbor.functions.times import ANNUAL, QUARTERS, quarter_index, quarter_period, quarter_year
 from statharbor.operators.ranking import top_per_group
-from statharbor.plans.observations import FIGURE_KEY, current_figures, load_clean
+from statharbor.plans.observations import FIGURE_KEY, current_by_series, load_clean
 from statharbor.plans.population import load_national, yearly_population
 from statharbor.plans.reports import best_first, yearly_totals
 
@@ -155,7 +155,7 @@ def seasonal_adjustment(current: DataFrame) -> DataFrame:
 
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current figures of a data folder's `observations`."""
-    return current_figures(load_clean(spark, data_dir))
+    return current_by_series(load_clean(spark, data_dir))
 
 
 def best_full_year_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
