@@ -40,3 +40,7 @@ def test_forecasts_are_fitted_in_small_tasks(spark, restated):
 def test_current_figures_do_not_depend_on_which_series_are_hot(spark, data, hot_rows):
     clean = observations.load_clean(spark, data.path)
     assert_rows(observations.current_by_series(clean, hot_rows), observations.current_figures(clean).collect())
+
+
+def test_revisions_are_found_in_small_tasks(spark, restated):
+    assert_thinly_spread(observations.observation_revisions(spark, restated.path), SERIES * 16)
