@@ -18,7 +18,7 @@ from statharbor.operators.joins import salted_join
 from statharbor.plans.downloads import DATA_FILE_MARK, download_requests, read_data_files
 from statharbor.plans.links import listed_files, parse_listings
 from statharbor.plans.manifests import probe_files
-from statharbor.sources.folders import Folder, UnusableName, spread_files
+from statharbor.sources.folders import Folder, TemporaryFolder, UnusableName, in_file_order
 from statharbor.sources.mirror_folders import MirrorFolders, mirror_file
 from statharbor.sources.published import publish
 from statharbor.sources.tables import load_table
@@ -148,9 +148,8 @@ def _yield_to_folders(plan: DataFrame) -> DataFrame:
     return wanted.join(clashes, folders.columns, "left").drop("folder")
 
 
-def _download_into_place(wanted: DataFrame, web: Web, root: Folder, concurrency: int) -> DataFrame:
+def _download_into_place(wanted: DataFrame, web: Web, incoming: Folder, root: Folder, concurrency: int) -> DataFrame:
     """Download each distinct URL once, and put it at every path that wants it. `error` says why a file failed."""
-    incoming = Folder(wanted.sparkSession, scratch_path(wanted.sparkSession, "incoming"))
     downloads = web.download(download_requests(wanted.where(F.col("clash").isNull())), incoming, ONE_TRY, concurrency)
     downloads = materialize(downloads.select("url", "file", "md5", "error"), "downloads")
     fetched = salted_join(wanted, downloads, "url", FILE_KEY, "left")
@@ -165,7 +164,7 @@ def _download_into_place(wanted: DataFrame, web: Web, root: Folder, concurrency:
 
     target, arguments = mirror_file(F.col("mirror_id"), F.col("path")), ["target", "file", "md5", "error"]
     files = fetched.withColumns({"target": target, "error": F.coalesce("clash", "error")})
-    files = spread_files(files.select(*FILE_KEY, "action", *arguments), "target")
+    files = in_file_order(files.select(*FILE_KEY, "action", *arguments), "target")
     return with_io_results(files, place, arguments, "error string", drop=arguments)
 
 
@@ -187,11 +186,14 @@ def sync_folders(
     with temporary_scratch(mirrors.spark):
         offered = layout.offered(parse_listings(index_pages), web, concurrency)
         plan = materialize(plan_by_size(offered, mirrors.inventory(layout.recursive), delete), "size-plan")
-        placed = _download_into_place(materialize(_yield_to_folders(plan), "wanted"), web, mirrors.root, concurrency)
+        wanted = materialize(_yield_to_folders(plan), "wanted")
+        incoming = TemporaryFolder(mirrors.spark, scratch_path(mirrors.spark, "incoming"))
+        placed = _download_into_place(wanted, web, incoming, mirrors.root, concurrency)
         files = placed.unionByName(plan.where(~F.col("action").isin(*DOWNLOADS)), allowMissingColumns=True)
         names = F.create_map(*[F.lit(word) for pair in OUTCOMES.items() for word in pair])
         outcome = F.when(F.col("error").isNotNull(), "failed").otherwise(names[F.col("action")])
         outcomes = mirrors.outcomes.publish(files.select(*FILE_KEY, outcome.alias("outcome"), "error"))
+        incoming.remove(mirrors.spark)
     mirrors.record(*(outcomes.where(F.col("outcome") == name).select(*FILE_KEY) for name in ("deleted", "added")))
     return outcomes
 
@@ -203,7 +205,7 @@ def fingerprint_files(files: DataFrame, destination: str) -> DataFrame:
     def describe(file: str) -> dict:
         return {} if root.size(file) is None else root.fingerprint(file)
 
-    located = spread_files(files.withColumn("_file", mirror_file(F.col("mirror_id"), F.col("path"))), "_file")
+    located = in_file_order(files.withColumn("_file", mirror_file(F.col("mirror_id"), F.col("path"))), "_file")
     return with_io_results(located, describe, ["_file"], "size bigint, md5 string", drop=["_file"])
 
 
