@@ -36,7 +36,7 @@ def audit_bodies(store: ObjectStore) -> DataFrame:
     etag, size, expected = unquoted(F.col("etag")), F.col("size"), F.col("expected_md5")
     md5 = F.coalesce(F.nullif(recorded("source_md5"), F.lit("")), F.when((etag != "") & ~etag.contains("-"), etag))
     manifest = store.objects().select("object_key", F.col("size").alias("recorded_size"), md5.alias("expected_md5"))
-    bodies = store.with_fingerprints(store.stored_keys().select("object_key")).drop("path").where(size.isNotNull())
+    bodies = store.fingerprinted_bodies()
     verdict = (
         F.when(F.col("recorded_size").isNull(), "unrecorded")
         .when(size.isNull(), "lost")
