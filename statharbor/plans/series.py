@@ -154,7 +154,7 @@ def seasonal_adjustment(current: DataFrame) -> DataFrame:
 
 
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current figures of a data folder's `observations`."""
+    """The current figures of a data folder's `observations`. Totals and windows by series need no further shuffle."""
     return current_by_series(load_clean(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statharbor import session
 from statharbor.functions.times import QUARTERS
-from statharbor.plans import models, observations
+from statharbor.plans import models, observations, series
 from tests.support import assert_rows, write_tables
 
 SERIES = 600
@@ -44,3 +44,7 @@ def test_current_figures_do_not_depend_on_which_series_are_hot(spark, data, hot_
 
 def test_revisions_are_found_in_small_tasks(spark, restated):
     assert_thinly_spread(observations.observation_revisions(spark, restated.path), SERIES * 16)
+
+
+def test_best_complete_years_are_found_in_small_tasks(spark, restated):
+    assert_thinly_spread(series.best_full_year_with_population(spark, restated.path), SERIES)
