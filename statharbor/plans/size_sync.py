@@ -4,6 +4,7 @@ Size is a cheap test that misses edits of equal length; `missed_edits` finds tho
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from statharbor.functions.paths import base_name, enclosing_folders, leaves_fold
 from statharbor.functions.responses import body_bytes, byte_count
 from statharbor.functions.urls import resolve
 from statharbor.operators.evaluation import with_io_results
-from statharbor.operators.joins import salted_join
+from statharbor.operators.joins import likely_matches, salted_join
 from statharbor.plans.downloads import DATA_FILE_MARK, download_requests, read_data_files
 from statharbor.plans.links import listed_files, parse_listings
 from statharbor.plans.manifests import probe_files
@@ -23,10 +24,11 @@ from statharbor.sources.mirror_folders import MirrorFolders, mirror_file
 from statharbor.sources.published import publish
 from statharbor.sources.tables import load_table
 from statharbor.sources.web import ONE_TRY, WITH_RETRIES, RecordedWeb, Web, replay_attempts
-from statharbor.sources.workspace import materialize, scratch_path, temporary_scratch
+from statharbor.sources.workspace import materialize, materialize_split, scratch_path, temporary_scratch
 
 UNKNOWN_SIZE = -1
 FILE_KEY = ["mirror_id", "path"]
+_PLANNED_FILE = [*FILE_KEY, "action"]
 DOWNLOADS = ("add", "update")
 # What each planned action is called once it is done.
 OUTCOMES = {
@@ -116,9 +118,9 @@ def plan_by_size(offered: DataFrame, inventory: DataFrame, delete: bool = False)
     its base name is not listed either, and its mirror lists something: a failed listing must not empty a mirror.
     Otherwise it gets keep.
     """
-    offered = materialize(offered, "offered")
     local = inventory.select("mirror_id", F.col("rel_path").alias("path"), F.col("size").alias("local_size"))
     if delete:
+        offered = materialize(offered, "offered")
         live = offered.where("is_evidence").select("mirror_id", F.lit(True).alias("mirror_is_live")).distinct()
         names = offered.select("mirror_id", F.col("path").alias("name"), F.lit(True).alias("name_is_listed"))
         local = (
@@ -149,22 +151,41 @@ def _yield_to_folders(plan: DataFrame) -> DataFrame:
 
 
 def _download_into_place(wanted: DataFrame, web: Web, incoming: Folder, root: Folder, concurrency: int) -> DataFrame:
-    """Download each distinct URL once, and put it at every path that wants it. `error` says why a file failed."""
-    downloads = web.download(download_requests(wanted.where(F.col("clash").isNull())), incoming, ONE_TRY, concurrency)
-    downloads = materialize(downloads.select("url", "file", "md5", "error"), "downloads")
-    fetched = salted_join(wanted, downloads, "url", FILE_KEY, "left")
+    """Download each distinct URL once, and put it at every path that wants it. `error` says why a file failed.
+
+    A URL that only one path wants is written straight to that path. The others wait in `incoming`, a folder inside
+    `root`, until they are handed out. In a bucket they all do, as a download that broke off would spoil the old copy.
+    """
+    is_asked = F.col("clash").isNull() & F.col("url").isNotNull()
+    asked = wanted.where(is_asked).select(*_PLANNED_FILE, "url")
+    refused = wanted.where(~is_asked).withColumn("error", F.coalesce("clash", F.lit("no address")))
+
+    is_direct = (F.count("*") == 1) & F.lit(root.has_drafts)
+    requests = download_requests(asked, *[F.when(is_direct, F.first(name)).alias(name) for name in _PLANNED_FILE])
+    waiting_file = F.concat_ws("/", F.lit(incoming.uri.removeprefix(root.uri).lstrip("/")), "file")
+    requests = requests.withColumn("file", F.coalesce(mirror_file(F.col("mirror_id"), F.col("path")), waiting_file))
+    downloads = web.download(requests, root, ONE_TRY, concurrency).select(*_PLANNED_FILE, "url", "file", "md5", "error")
+    downloads = materialize_split(downloads.withColumn("waits", F.col("mirror_id").isNull()), "downloads", "waits")
+
+    direct, waiting = downloads.where("NOT waits"), downloads.where("waits").drop(*_PLANNED_FILE)
+    handed_out = _hand_out(salted_join(likely_matches(asked, waiting, ["url"]), waiting, "url", FILE_KEY), root)
+    return reduce(DataFrame.union, [files.select(*_PLANNED_FILE, "error") for files in (direct, handed_out, refused)])
+
+
+def _hand_out(fetched: DataFrame, root: Folder) -> DataFrame:
+    """Put each waiting `file` at the path that wants it, unless its download has an `error`."""
 
     def place(target: str, file: str, md5: str, error: str | None) -> dict:
         try:
             if error is None:
-                root.adopt(target, incoming, file, md5)
+                root.adopt(target, root, file, md5)
             return {"error": error}
         except UnusableName as problem:
             return {"error": str(problem)}
 
-    target, arguments = mirror_file(F.col("mirror_id"), F.col("path")), ["target", "file", "md5", "error"]
-    files = fetched.withColumns({"target": target, "error": F.coalesce("clash", "error")})
-    files = in_file_order(files.select(*FILE_KEY, "action", *arguments), "target")
+    arguments = ["target", "file", "md5", "error"]
+    files = fetched.withColumn("target", mirror_file(F.col("mirror_id"), F.col("path")))
+    files = in_file_order(files.select(*_PLANNED_FILE, *arguments), "target")
     return with_io_results(files, place, arguments, "error string", drop=arguments)
 
 
@@ -187,13 +208,15 @@ def sync_folders(
         offered = layout.offered(parse_listings(index_pages), web, concurrency)
         plan = materialize(plan_by_size(offered, mirrors.inventory(layout.recursive), delete), "size-plan")
         wanted = materialize(_yield_to_folders(plan), "wanted")
-        incoming = TemporaryFolder(mirrors.spark, scratch_path(mirrors.spark, "incoming"))
-        placed = _download_into_place(wanted, web, incoming, mirrors.root, concurrency)
-        files = placed.unionByName(plan.where(~F.col("action").isin(*DOWNLOADS)), allowMissingColumns=True)
         names = F.create_map(*[F.lit(word) for pair in OUTCOMES.items() for word in pair])
         outcome = F.when(F.col("error").isNotNull(), "failed").otherwise(names[F.col("action")])
-        outcomes = mirrors.outcomes.publish(files.select(*FILE_KEY, outcome.alias("outcome"), "error"))
-        incoming.remove(mirrors.spark)
+        incoming = TemporaryFolder(mirrors.spark, f"{mirrors.root.uri}/_sync/incoming")
+        try:
+            placed = _download_into_place(wanted, web, incoming, mirrors.root, concurrency)
+            files = placed.unionByName(plan.where(~F.col("action").isin(*DOWNLOADS)), allowMissingColumns=True)
+            outcomes = mirrors.outcomes.publish(files.select(*FILE_KEY, outcome.alias("outcome"), "error"))
+        finally:
+            incoming.remove(mirrors.spark)
     mirrors.record(*(outcomes.where(F.col("outcome") == name).select(*FILE_KEY) for name in ("deleted", "added")))
     return outcomes
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from statharbor.plans.downloads import download_requests
 from statharbor.plans.fingerprint_sync import SyncOptions, sync_store
 from statharbor.plans.manifests import objects_by_mirror
+from statharbor.plans.size_sync import sync_folders
 from statharbor.sources import workspace
 from statharbor.sources.folders import Folder
 from statharbor.sources.object_store import ObjectStore
 from statharbor.sources.web import RecordedWeb, RetryPolicy
-from tests.awkward_tables import SITE, listing, stored
-from tests.support import assert_rows, physical_plan, table
+from tests.awkward_tables import SITE, listing, probe, stored
+from tests.buckets import bucket_folder
+from tests.support import assert_rows, files_in, lay_out, physical_plan, table
 
 
 @pytest.fixture
@@ -101,3 +103,44 @@ def test_odd_recorded_attempts_still_answer_every_request(spark, tmp_path):
     expected = [(url, None, "no answer", None) for url in (None, "early", "late", "unnumbered")]
     expected += [("retried", 200, None, 0), ("refused", 404, "HTTP 404", None), *[("twice", 200, None, 2)] * 2]
     assert_rows(landed.select("url", "status", "error", "size"), expected)
+
+
+@pytest.mark.parametrize("open_folder, direct", [(Folder, {"1/own"}), (bucket_folder, set())])
+def test_a_url_that_one_path_wants_is_downloaded_straight_to_it(spark, tmp_path, monkeypatch, open_folder, direct):
+    class NotingWeb(RecordedWeb):
+        def download(self, requests, *arguments):
+            files.extend(row.file for row in requests.collect())
+            return super().download(requests, *arguments)
+
+    monkeypatch.setattr("statharbor.sources.mirror_folders.Folder", open_folder)
+    lay_out(tmp_path, {"1/own": b"outdated", "_sync/incoming/earlier/file": b"of another run"})
+    pages, files = [(1, SITE, "", 200, listing("own", "shared")), (2, SITE, "", 200, listing("shared"))], []
+    fetches = table(spark, "url_fetches", [(SITE + name, 1, 200, None, name.encode()) for name in ("own", "shared")])
+    sync_folders(table(spark, "index_pages", pages), NotingWeb(table(spark, "url_probes", []), fetches), str(tmp_path))
+    assert len(files) == 2 and {file for file in files if not file.startswith("_sync/")} == direct
+    assert files_in(tmp_path / "1") == {"own": b"own", "shared": b"shared"}
+    assert files_in(tmp_path / "2") == {"shared": b"shared"}
+    assert files_in(tmp_path / "_sync/incoming") == {"earlier/file": b"of another run"}
+
+
+def test_a_folder_sync_gives_the_same_rows_for_own_and_shared_urls_with_odd_answers(spark, tmp_path):
+    names, other = ["empty", "lost", "probed twice", "fetched twice"], f"{SITE}other/"
+    pages = [(mirror, other if mirror == 1 else SITE, "", 200, listing(*names)) for mirror in (1, 1, 2, 3)]
+    answers = [("empty", 200, None), ("lost", None, None), *[("fetched twice", 200, b"2")] * 2, (names[2], 200, b"1")]
+    fetches = [(base + name, 1, status, None, body) for base in (SITE, other) for name, status, body in answers]
+    probes = [probe(f"{base}probed twice") for base in (SITE, other)] * 2
+    web = RecordedWeb(table(spark, "url_probes", probes), table(spark, "url_fetches", fetches))
+    lay_out(tmp_path, {f"{mirror}/lost": b"old" for mirror in (1, 2, 3)})
+    outcomes = sync_folders(table(spark, "index_pages", [*pages, (4, SITE, "", None, None)]), web, str(tmp_path))
+    rows = [("lost", "failed", "no answer"), *[(name, "added", None) for name in ["empty", *names[2:] * 2]]]
+    assert_rows(outcomes, [(mirror, *row) for mirror in (1, 2, 3) for row in rows])
+    for mirror in "123":
+        assert files_in(tmp_path / mirror) == dict(zip(names, [b"", b"old", b"1", b"2"]))
+
+
+def test_a_sync_without_deletes_does_not_store_its_offer_and_loses_no_link(spark, tmp_path, written_plans):
+    pages = table(spark, "index_pages", [(1, SITE, "", 200, listing("a")), (2, None, "", 200, listing("a", "b"))])
+    web = RecordedWeb(table(spark, "url_probes", []), table(spark, "url_fetches", [(SITE + "a", 1, 200, None, b"1")]))
+    outcomes = sync_folders(pages, web, str(tmp_path)).drop("error")
+    assert_rows(outcomes, [(1, "a", "added"), (2, "a", "failed"), (2, "b", "failed")])
+    assert not any("/offered-" in path for path in written_plans)
