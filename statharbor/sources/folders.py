mirror_in_place: spend less Python on each small file

Symptom: Python workers took nearly half of the CPU of a folder sync, although most files hold a few hundred bytes.
Evidence: The longest stages write, size and hash files. Each write built a buffered file and stacked context managers, then searched for the draft that it had just renamed.
Fix: On a mount, read and write through plain descriptors, catch name errors directly, and look for a draft only after a failure or a link. Files still appear whole.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1651 -> 1252 s, shuffle 1.52 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.83 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8632 -> 5901 s, shuffle 11.50 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 5.17 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 319 -> 235 MB; with hot keys, at 1 GB of input CPU 1440 -> 1327 s, shuffle 1.52 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.83 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,10 +14,10 @@ import shutil
 import stat
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, nullcontext, suppress
+from contextlib import suppress
 from functools import cached_property, partial, reduce
 from itertools import batched
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,6 +44,7 @@ _S3_OPTIONS = {
     "session.token": "session_token",
 }
 _NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
+_UNUSABLE_SEGMENTS = {"", ".", ".."}
 _LISTING = pa.schema([("path", pa.string()), ("size", pa.int64())])
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _NOT_BLANK = re.compile(rb"[^ \t\r\n]")
@@ -61,15 +62,9 @@ class UnusableName(Exception):
     """A path would leave its folder, or the file system cannot hold a file of that name."""
 
 
-@contextmanager
-def _name_errors(path: str) -> Iterator[None]:
+def _is_name_error(error: OSError) -> bool:
     """Tell a name that can never be written from a storage failure, which should fail the task and be retried."""
-    try:
-        yield
-    except OSError as error:
-        if error.errno in _NAME_ERRORS:
-            raise UnusableName(f"{path!r}: {os.strerror(error.errno)}") from error
-        raise
+    return error.errno in _NAME_ERRORS
 
 
 def _with_parents[T](target: str, create: Callable[[str], T]) -> T:
@@ -81,6 +76,16 @@ def _with_parents[T](target: str, create: Callable[[str], T]) -> T:
         return create(target)
 
 
+def _open_new(place: str) -> int:
+    return os.open(place, os.O_WRONLY | os.O_CREAT | os.O_TRUNC, 0o666)
+
+
+def _write_all(descriptor: int, chunk: bytes) -> None:
+    """The operating system may take only a part of the bytes at a time."""
+    while chunk:
+        chunk = chunk[os.write(descriptor, chunk) :]
+
+
 def _s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
     """The session's S3A settings for a bucket as Arrow names them, so that Spark and tasks reach the same store."""
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
@@ -133,7 +138,7 @@ class Folder:
         return not self._is_bucket
 
     def _locate(self, path: str) -> str:
-        if "\0" in path or {"", ".", ".."} & set(path.split("/")):
+        if "\0" in path or not _UNUSABLE_SEGMENTS.isdisjoint(path.split("/")):
             raise UnusableName(f"{path!r} names no file inside the folder")
         return f"{self._opened[1]}/{path}"
 
@@ -157,21 +162,29 @@ class Folder:
 
     def size(self, path: str) -> int | None:
         """A file's size in bytes; None if there is no such file, or can be none."""
-        with suppress(UnusableName, FileNotFoundError), _name_errors(path):
+        try:
             if not self._is_mounted:
                 return self._fs.get_file_info(self._locate(path)).size
             status = os.stat(self._locate(path))
             return status.st_size if stat.S_ISREG(status.st_mode) else None
-        return None
+        except (UnusableName, FileNotFoundError):
+            return None
+        except OSError as error:
+            if _is_name_error(error):
+                return None
+            raise
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's bytes, a piece at a time."""
         if self._is_mounted:
-            with open(self._locate(path), "rb", buffering=0) as file:
-                left = os.fstat(file.fileno()).st_size
-                while left and (chunk := file.read(min(CHUNK_BYTES, left))):
+            descriptor = os.open(self._locate(path), os.O_RDONLY)
+            try:
+                left = os.fstat(descriptor).st_size
+                while left and (chunk := os.read(descriptor, min(CHUNK_BYTES, left))):
                     left -= len(chunk)
                     yield chunk
+            finally:
+                os.close(descriptor)
             return
         with self._fs.open_input_file(self._locate(path)) as file:
             size = file.size()
@@ -190,8 +203,9 @@ class Folder:
         break off should be written to a spare name and then adopted.
         """
         target = self._locate(path)
-        with nullcontext(target) if self._is_bucket else self._draft_of(path) as place, self._create(place) as stream:
-            return _verify(path, _fingerprint(chunks, stream.write), expected_md5)
+        if self._is_bucket:
+            return _verify(path, self._fill(target, chunks), expected_md5)
+        return self._write_through_draft(path, chunks, expected_md5)
 
     def write_first_usable(self, path: str, fallback: str, chunks: Iterable[bytes], spare: "Folder") -> dict:
         """Write a file whole at `path`, or at `fallback` if that name is unusable, and return its fingerprint.
@@ -199,8 +213,7 @@ class Folder:
         Only a bucket, which has no drafts, needs the detour through the `spare` folder.
         """
         if not self._is_bucket:
-            with self._draft_of(path, fallback) as draft, self._create(draft) as stream:
-                return _fingerprint(chunks, stream.write)
+            return self._write_through_draft(path, chunks, fallback=fallback)
         md5 = spare.write(fallback, chunks)["md5"]
         try:
             return self.adopt(path, spare, fallback, md5)
@@ -216,40 +229,65 @@ class Folder:
             with suppress(OSError):
                 _with_parents(self._locate(path), link)
                 return fingerprint
-            with suppress(OSError), self._draft_of(path) as draft:
-                _with_parents(draft, link)
-                return fingerprint
+            draft = self._new_draft()
+            try:
+                with suppress(OSError):
+                    _with_parents(draft, link)
+                    self._move(draft, path)
+                    return fingerprint
+            finally:
+                # Renaming a link onto another link to the same file leaves both.
+                self._discard(draft)
         return self.write(path, source.chunks(source_path), md5)
 
-    @contextmanager
-    def _draft_of(self, path: str, fallback: str | None = None) -> Iterator[str]:
-        """An unused name for the block to fill, which then replaces `path` or else `fallback`. No draft is left."""
-        draft = f"{self._opened[1]}/.drafts/{os.getpid() % 256}/{uuid.uuid4().hex}"
+    def _write_through_draft(
+        self, path: str, chunks: Iterable[bytes], expected_md5: str | None = None, fallback: str | None = None
+    ) -> dict:
+        """Fill a file under an unused name, which then replaces `path` or else `fallback`. No draft is left."""
+        draft = self._new_draft()
         try:
-            yield draft
+            fingerprint = _verify(path, self._fill(draft, chunks), expected_md5)
             try:
                 self._move(draft, path)
             except UnusableName:
                 if fallback is None:
                     raise
                 self._move(draft, fallback)
-        finally:
-            if os.access(draft, os.F_OK) if self._is_mounted else self._fs.get_file_info(draft).is_file:
-                self._fs.delete_file(draft)
+            return fingerprint
+        except BaseException:
+            self._discard(draft)
+            raise
+
+    def _new_draft(self) -> str:
+        return f"{self._opened[1]}/.drafts/{os.getpid() % 256}/{os.urandom(16).hex()}"
 
-    def _create(self, place: str) -> BinaryIO | pa.NativeFile:
+    def _discard(self, draft: str) -> None:
+        if os.access(draft, os.F_OK) if self._is_mounted else self._fs.get_file_info(draft).is_file:
+            self._fs.delete_file(draft)
+
+    def _fill(self, place: str, chunks: Iterable[bytes]) -> dict:
+        """Create a file of these chunks and return its fingerprint."""
         if self._is_mounted:
-            return _with_parents(place, partial(open, mode="wb"))
+            descriptor = _with_parents(place, _open_new)
+            try:
+                return _fingerprint(chunks, partial(_write_all, descriptor))
+            finally:
+                os.close(descriptor)
         if not self._is_bucket:
             self._fs.create_dir(place.rpartition("/")[0])
-        return self._fs.open_output_stream(place, compression=None)
+        with self._fs.open_output_stream(place, compression=None) as stream:
+            return _fingerprint(chunks, stream.write)
 
     def _move(self, draft: str, path: str) -> None:
-        with _name_errors(path):
+        try:
             if self._is_mounted:
                 _with_parents(self._locate(path), partial(os.replace, draft))
             else:
                 self._fs.move(draft, self._make_room(path))
+        except OSError as error:
+            if _is_name_error(error):
+                raise UnusableName(f"{path!r}: {os.strerror(error.errno)}") from error
+            raise
 
     def line_block(self, path: str, start: int, stop: int) -> dict:
         """The whole lines that begin in a byte range as `content`; `is_first` if only blanks come before them."""

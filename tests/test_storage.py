@@ -1,3 +1,4 @@
+import os
 from hashlib import md5
 from types import SimpleNamespace
 
@@ -206,3 +207,29 @@ def test_a_file_with_an_unusable_name_goes_to_its_fallback(spark, tmp_path, open
     root.write_first_usable("a/b", "first", [b"1"], spare)
     root.write_first_usable("a//b", "second", [b"2"], spare)
     assert files_in(tmp_path / "root") == {"a/b": b"1", "second": b"2"}
+
+
+def test_a_written_file_costs_no_search_for_its_draft(spark, tmp_path, monkeypatch):
+    folder, searched = folders.Folder(spark, str(tmp_path)), []
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "access", lambda path, mode: searched.append(path))
+        folder.write("a/b", [b"1", b"", b"2"])
+        folder.write("empty", [])
+    assert not searched and files_in(tmp_path) == {"a/b": b"12", "empty": b""}
+
+
+def test_a_file_is_whole_when_the_system_takes_a_few_bytes_at_a_time(spark, tmp_path, monkeypatch):
+    folder, write = folders.Folder(spark, str(tmp_path)), os.write
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "write", lambda descriptor, chunk: write(descriptor, chunk[:3]))
+        written = folder.write("file", [b"0123456789"])
+    assert written == folder.fingerprint("file") == {"size": 10, "md5": md5(b"0123456789").hexdigest()}
+
+
+def test_a_file_that_is_adopted_twice_leaves_no_draft_and_odd_names_have_no_size(spark, tmp_path):
+    folder = folders.Folder(spark, str(tmp_path))
+    digest = folder.write("a/source", [b"1"])["md5"]
+    for _ in range(2):
+        folder.adopt("copy", folder, "a/source", digest)
+    assert files_in(tmp_path) == {"a/source": b"1", "copy": b"1"}
+    assert {folder.size(path) for path in ("a", "", "../out", "copy/below", "x" * 300, "nul\0", "missing")} == {None}
