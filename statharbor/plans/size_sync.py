@@ -141,13 +141,26 @@ def plan_by_size(offered: DataFrame, inventory: DataFrame, delete: bool = False)
     return both.select(*FILE_KEY, "url", "remote_size", "local_size", action.alias("action"))
 
 
+def _store_plan(plan: DataFrame) -> DataFrame:
+    """Store the plan by `kind`, so that each later step reads only its own rows.
+
+    A listed file that needs a subfolder is nested. Any other file is a download, or else is settled.
+    """
+    is_nested = F.col("path").contains("/") & F.col("action").isin("add", "update", "skip")
+    kind = F.when(is_nested, "nested").when(F.col("action").isin(*DOWNLOADS), "download").otherwise("settled")
+    return materialize_split(plan.withColumn("kind", kind), "size-plan", "kind")
+
+
 def _yield_to_folders(plan: DataFrame) -> DataFrame:
     """The files to download. One whose name another listed path needs for a folder gets that as its `clash`."""
-    nested = plan.where(F.col("path").contains("/") & F.col("action").isin("add", "update", "skip"))
+    nested = plan.where(F.col("kind") == "nested")
     folders = nested.select("mirror_id", F.explode(enclosing_folders(F.col("path"))).alias("folder")).distinct()
     clashes = folders.withColumn("clash", F.lit("the name is needed for a folder"))
-    wanted = plan.where(F.col("action").isin(*DOWNLOADS)).withColumn("folder", F.concat("path", F.lit("/")))
-    return wanted.join(clashes, folders.columns, "left").drop("folder")
+    wanted = plan.where((F.col("kind") != "settled") & F.col("action").isin(*DOWNLOADS))
+    if nested.isEmpty():
+        return wanted.withColumn("clash", F.lit(None).cast("string"))
+    wanted = wanted.withColumn("folder", F.concat("path", F.lit("/")))
+    return materialize(wanted.join(clashes, folders.columns, "left").drop("folder"), "wanted")
 
 
 def _download_into_place(wanted: DataFrame, web: Web, incoming: Folder, root: Folder, concurrency: int) -> DataFrame:
@@ -206,14 +219,15 @@ def sync_folders(
     mirrors = MirrorFolders(index_pages.sparkSession, destination)
     with temporary_scratch(mirrors.spark):
         offered = layout.offered(parse_listings(index_pages), web, concurrency)
-        plan = materialize(plan_by_size(offered, mirrors.inventory(layout.recursive), delete), "size-plan")
-        wanted = materialize(_yield_to_folders(plan), "wanted")
+        plan = _store_plan(plan_by_size(offered, mirrors.inventory(layout.recursive), delete))
+        wanted = _yield_to_folders(plan)
+        untouched = plan.where((F.col("kind") != "download") & ~F.col("action").isin(*DOWNLOADS))
         names = F.create_map(*[F.lit(word) for pair in OUTCOMES.items() for word in pair])
         outcome = F.when(F.col("error").isNotNull(), "failed").otherwise(names[F.col("action")])
         incoming = TemporaryFolder(mirrors.spark, f"{mirrors.root.uri}/_sync/incoming")
         try:
             placed = _download_into_place(wanted, web, incoming, mirrors.root, concurrency)
-            files = placed.unionByName(plan.where(~F.col("action").isin(*DOWNLOADS)), allowMissingColumns=True)
+            files = placed.unionByName(untouched, allowMissingColumns=True)
             outcomes = mirrors.outcomes.publish(files.select(*FILE_KEY, outcome.alias("outcome"), "error"))
         finally:
             incoming.remove(mirrors.spark)

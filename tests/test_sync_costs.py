@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statharbor.plans.downloads import download_requests
 from statharbor.plans.fingerprint_sync import SyncOptions, sync_store
 from statharbor.plans.manifests import objects_by_mirror
-from statharbor.plans.size_sync import sync_folders
+from statharbor.plans.size_sync import RawHrefs, sync_folders
 from statharbor.sources import workspace
 from statharbor.sources.folders import Folder
 from statharbor.sources.object_store import ObjectStore
@@ -144,3 +144,25 @@ def test_a_sync_without_deletes_does_not_store_its_offer_and_loses_no_link(spark
     outcomes = sync_folders(pages, web, str(tmp_path)).drop("error")
     assert_rows(outcomes, [(1, "a", "added"), (2, "a", "failed"), (2, "b", "failed")])
     assert not any("/offered-" in path for path in written_plans)
+
+
+def test_a_flat_folder_sync_reads_its_plan_by_kind_and_stores_no_copy(spark, tmp_path, written_plans, with_settings):
+    with_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    lay_out(tmp_path, {"1/sub/kept": b"old"})
+    pages = table(spark, "index_pages", [(1, SITE, "", 200, listing("a", "a", "lost"))])
+    web = RecordedWeb(table(spark, "url_probes", []), table(spark, "url_fetches", [(SITE + "a", 1, 200, None, b"1")]))
+    outcomes = sync_folders(pages, web, str(tmp_path)).drop("error")
+    assert_rows(outcomes, [(1, "a", "added"), (1, "lost", "failed"), (1, "sub/kept", "kept")])
+    scans = re.findall(r"FileScan .*/size-plan-.*", "\n".join(written_plans.values()))
+    assert scans and not any("PartitionFilters: []" in scan for scan in scans)
+    assert not any("/wanted-" in path for path in written_plans)
+
+
+def test_a_name_still_yields_to_the_folder_of_a_nested_file(spark, tmp_path):
+    names = ["a", "a/b", "c"]
+    pages = table(spark, "index_pages", [(1, SITE, "", 200, listing(*names))])
+    fetches = table(spark, "url_fetches", [(SITE + name, 1, 200, None, b"1") for name in names])
+    web = RecordedWeb(table(spark, "url_probes", []), fetches)
+    outcomes = sync_folders(pages, web, str(tmp_path), layout=RawHrefs())
+    clash = "the name is needed for a folder"
+    assert_rows(outcomes, [(1, "a", "failed", clash), (1, "a/b", "added", None), (1, "c", "added", None)])
